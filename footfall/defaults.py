@@ -11,7 +11,6 @@ HELD_OUT = Horizon.parse("20160925120000", "20160925145959")
 HELD_OUT_HOURS = ("2016-09-25-12", "2016-09-25-13", "2016-09-25-14")
 
 # The first day is incomplete, so the models do not learn from it.
-EVERY_DAY = DaySelection()
 TRAINING_DAYS = DaySelection(drop_dates=("2016-09-10",))
 
 # Model comparisons fit on the days before this one and validate on the rest.

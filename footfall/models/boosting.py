@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,13 @@ def first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
     if n_trees >= model.getNumTrees:
         return model
     # The constructor is public on the JVM but has no Python counterpart.
-    jvm, whole = SparkSession.active()._jvm, model._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(part, n_trees) for part in (whole.trees(), whole.treeWeights()))
-    shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
-    return GBTRegressionModel(shorter)
+    gateway, whole = SparkContext._gateway, model._java_obj
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
+    weights = gateway.new_array(gateway.jvm.double, n_trees)
+    for source, target in ((whole.trees(), trees), (whole.treeWeights(), weights)):
+        gateway.jvm.System.arraycopy(source, 0, target, 0, n_trees)
+    return GBTRegressionModel(regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))
 
 
 def feature_importance(spark: SparkSession, model: GBTRegressionModel, feature_names: Sequence[str]) -> DataFrame:

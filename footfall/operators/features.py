@@ -65,6 +65,7 @@ class FeatureSet:
 
 STANDARD = FeatureSet()
 LEAK_FREE = FeatureSet(mean="prior_mean", gate_pick="second", fill_scope="ap")
+FEATURE_SETS = {"standard": STANDARD, "leak_free": LEAK_FREE}
 
 
 def feature_table(

@@ -6,7 +6,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -61,7 +60,7 @@ def stream_csv(
 
 def write_stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store rows as a folder of headed CSV files, replacing an earlier one. Sorted rows give files in name order."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by) if partition_by else rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
     writer.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="static").csv(path)
 
 
@@ -78,7 +77,7 @@ def store_stage(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    paths = sorted(unquote(url) for url in spark.read.text(path).inputFiles())
+    paths = files.data_files(spark, path)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         lines = pool.map(partial(files.first_line, spark), paths)
     layouts = defaultdict(list)

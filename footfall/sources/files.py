@@ -2,6 +2,7 @@
 
 import posixpath
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,11 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location, name_filter))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would read for a file, folder or pattern."""
+    return sorted(unquote(url) for url in spark.read.text(path).inputFiles())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, with its parent folders."""
     file_system, location = _locate(spark, path)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,28 +33,34 @@ class Location:
     splittable: bool = False
 
     @classmethod
-    def of(cls, path: str | os.PathLike) -> Location:
-        """CSV if the path's last part has the extension ``.csv``, compressed or not; otherwise Parquet."""
+    def of(cls, spark: SparkSession, path: str | os.PathLike) -> Location:
+        """CSV if the path or a file in it has the extension ``.csv``, compressed or not; otherwise Parquet."""
         path = os.fspath(path)
-        extensions = posixpath.basename(path.rstrip("/")).lower().split(".")[1:]
-        return cls(path, "csv" if "csv" in extensions else "parquet")
+        is_csv = _is_csv_name(path) or any(map(_is_csv_name, files.data_files(spark, path)))
+        return cls(path, "csv" if is_csv else "parquet")
 
 
 Inputs = str | os.PathLike | Mapping[str, str | os.PathLike | Location | DataFrame]
 
 
+def find_tables(spark: SparkSession, folder: str | os.PathLike, names: Iterable[str] = SCHEMAS) -> dict[str, Location]:
+    """Those of the named tables that a folder holds. One that is there in both formats is read as Parquet."""
+    found = {}
+    for name, extension in product(names, ("csv", "parquet")):
+        path = files.join(os.fspath(folder), f"{name}.{extension}")
+        if files.exists(spark, path):
+            found[name] = Location(path, extension)
+    return found
+
+
 def locate(spark: SparkSession, inputs: Inputs, name: str) -> Location | DataFrame:
     """The files of the input table ``name``, or the DataFrame that was given for it."""
-    if isinstance(inputs, Mapping):
-        if name not in inputs:
-            raise FileNotFoundError(f"the job needs the input table {name}, but was given only {', '.join(inputs)}")
-        given = inputs[name]
-        return given if isinstance(given, (Location, DataFrame)) else Location.of(given)
-    for extension in ("parquet", "csv"):
-        path = files.join(os.fspath(inputs), f"{name}.{extension}")
-        if files.exists(spark, path):
-            return Location(path, extension)
-    raise FileNotFoundError(f"{inputs} holds neither {name}.parquet nor {name}.csv")
+    tables = inputs if isinstance(inputs, Mapping) else find_tables(spark, inputs, [name])
+    if name not in tables:
+        place = "the given inputs" if isinstance(inputs, Mapping) else inputs
+        raise FileNotFoundError(f"the job needs the table {name}, which is not in {place}")
+    given = tables[name]
+    return given if isinstance(given, (Location, DataFrame)) else Location.of(spark, given)
 
 
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
@@ -64,3 +71,7 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     if source.format == "csv":
         return read_csv(spark, source.path, schema, source.splittable)
     return conform(spark.read.format(source.format).load(source.path), schema, source.path)
+
+
+def _is_csv_name(path: str) -> bool:
+    return "csv" in posixpath.basename(path.rstrip("/")).lower().split(".")[1:]

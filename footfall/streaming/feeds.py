@@ -33,7 +33,7 @@ def open_feed(spark: SparkSession, inputs: Inputs, name: str, folder: str, batch
             writer = rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / batches))
             writer.parquet(source.path)
 
-    n_files = len(spark.read.text(source.path).inputFiles())
+    n_files = len(files.data_files(spark, source.path))
     files_per_batch = max(1, round(n_files / batches))
     if source.format == "csv":
         return stream_csv(spark, source.path, schema, files_per_batch, source.splittable)

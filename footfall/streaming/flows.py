@@ -1,6 +1,7 @@
 """The streaming jobs' logic. Each function takes streams from any source and returns a :class:`Flow`."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,22 +77,16 @@ def tod_forecast(readings: DataFrame, horizon: Horizon, folder: str) -> Flow:
         )
     )
     changes = place_in_horizon(profile, horizon).withColumn("passenger_count", rounded_mean_value("total", "n_days"))
-
-    def store(batch: DataFrame, number: int) -> None:
-        forecast.upsert(_change(number), batch, key=["ap_tag", "slot"])
-
-    return Flow(changes, store, forecast.read, folder)
+    return Flow(changes, partial(_store_updated_state, forecast, ["ap_tag", "slot"]), forecast.read, folder)
 
 
 def flight_lead_counts(flights: DataFrame, gates: DataFrame, folder: str, leads: Sequence[int] = LEADS) -> Flow:
     """Keep the counts of coming departures in the table ``lead_counts``. The state has one row per area and slot."""
     schema = ", ".join(["area string, slot string", *(f"{name} bigint" for name in lead_columns(leads)), "day date"])
     counts = MergeTable(flights.sparkSession, files.join(folder, "lead_counts"), schema, "day")
-
-    def store(batch: DataFrame, number: int) -> None:
-        counts.upsert(_change(number), _with_day(batch), key=["area", "slot"])
-
-    return Flow(lead_counts(departures(flights), gates, leads), store, lambda: counts.read().drop("day"), folder)
+    changes = _with_day(lead_counts(departures(flights), gates, leads))
+    store = partial(_store_updated_state, counts, ["area", "slot"])
+    return Flow(changes, store, lambda: counts.read().drop("day"), folder)
 
 
 def security_rate(checks: DataFrame, routes: DataFrame, folder: str) -> Flow:
@@ -180,6 +175,15 @@ def _change(batch_number: int) -> str:
     return f"batch-{batch_number}"
 
 
+def _store_updated_state(table: MergeTable, key: Sequence[str], batch: DataFrame, number: int) -> None:
+    table.recover()
+    if table.has_applied(_change(number)):
+        # Spark saves its state only while a batch is computed, so a repeated one must run even if it is stored.
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.upsert(_change(number), batch, key)
+
+
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", slot_date("slot"))
 
