@@ -12,7 +12,8 @@ from footfall.functions.columns import ColumnOrName, as_column, ascii_slice
 
 SLOT_MINUTES = 10
 SLOT_SECONDS = SLOT_MINUTES * 60
-SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
+SLOTS_PER_HOUR = 60 // SLOT_MINUTES
+SLOTS_PER_DAY = 24 * SLOTS_PER_HOUR
 
 
 def slot_from_text(time_stamp: ColumnOrName) -> Column:
@@ -20,12 +21,23 @@ def slot_from_text(time_stamp: ColumnOrName) -> Column:
     return ascii_slice(time_stamp, 1, 15)
 
 
+def slot_index(ts: ColumnOrName) -> Column:
+    """The slot of a zone-less timestamp as a running number, which is cheap to group by and to do arithmetic on."""
+    # date_format and window would convert through the session's zone and move times that daylight saving skips.
+    day = F.unix_date(as_column(ts).cast("date"))
+    return day * SLOTS_PER_DAY + F.floor((F.hour(ts) * 60 + F.minute(ts)) / SLOT_MINUTES).cast("int")
+
+
+def slot_at(index: ColumnOrName) -> Column:
+    """The label of the slot with a :func:`slot_index`."""
+    day = F.date_from_unix_date(F.floor(as_column(index) / SLOTS_PER_DAY).cast("int"))
+    hour = F.floor(F.pmod(index, F.lit(SLOTS_PER_DAY)) / SLOTS_PER_HOUR).cast("string")
+    return redate(F.concat(F.lpad(hour, 2, "0"), F.lit("-"), F.pmod(index, F.lit(SLOTS_PER_HOUR)).cast("string")), day)
+
+
 def slot_label(ts: ColumnOrName) -> Column:
     """The slot of a zone-less timestamp."""
-    # date_format would convert through the session's zone and move times that daylight saving skips.
-    hour = F.lpad(F.hour(ts).cast("string"), 2, "0")
-    tens_of_minutes = F.floor(F.minute(ts) / SLOT_MINUTES).cast("string")
-    return redate(F.concat(hour, F.lit("-"), tens_of_minutes), as_column(ts).cast("date"))
+    return slot_at(slot_index(ts))
 
 
 def slot_start(slot: ColumnOrName) -> Column:
@@ -69,9 +81,14 @@ def hour_of_day(slot: ColumnOrName) -> Column:
     return ascii_slice(slot, 12, 2).try_cast("int")
 
 
-def minute_of_day(time_stamp: ColumnOrName) -> Column:
-    """Minutes since midnight, 0 to 1439, of a reading's time stamp."""
-    return hour_of_day(time_stamp) * 60 + ascii_slice(time_stamp, 15, 2).try_cast("int")
+def first_minute_of_day(slot: ColumnOrName) -> Column:
+    """The minutes from midnight to the start of a slot: 910 for ``2016-09-25-15-1``."""
+    return hour_of_day(slot) * 60 + ascii_slice(slot, 15, 1).try_cast("int") * SLOT_MINUTES
+
+
+def minute_digit(time_stamp: ColumnOrName) -> Column:
+    """The character after a time stamp's slot label, which tells the minute within the slot."""
+    return ascii_slice(time_stamp, 16, 1)
 
 
 def slot_number(slot: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ nothing is trimmed, guessed or rolled over.
 """
 
 import re
+import string
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, as_column, ascii_slice
-from footfall.functions.slots import date_text, slot_date
+from footfall.functions.slots import date_text, minute_digit, slot_date
 
 # The forms in which each feed writes its times. Flight times are eight hours behind the airport's clock.
 FLIGHT_TIME_FORMAT = "yyyy/M/d H:m:s"
@@ -81,12 +82,7 @@ def is_real_slot(text: ColumnOrName) -> Column:
 
 def has_minute_digit(time_stamp: ColumnOrName) -> Column:
     """Whether a digit follows the slot label, which is all that the label itself cannot tell about a time stamp."""
-    return F.ascii(ascii_slice(time_stamp, 16, 1)).isin(*range(ord("0"), ord("9") + 1))
-
-
-def add_minutes(ts: ColumnOrName, minutes: Column) -> Column:
-    """A zone-less timestamp moved by a number of minutes, which may be negative."""
-    return as_column(ts) + F.lit(timedelta(minutes=1)) * minutes
+    return (F.octet_length(time_stamp) >= 16) & F.lit(string.digits).contains(minute_digit(time_stamp))
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import evaluated_once
 from footfall.functions.numbers import sum_or_zero
-from footfall.functions.slots import per_minute, slot_label
+from footfall.functions.slots import per_minute, slot_at, slot_index, slot_label
 from footfall.functions.times import CHECK_TIME_FORMATS, parse_time, seconds_between
 from footfall.operators.flights import departures, gate_listings, with_area
 from footfall.operators.joins import lookup
@@ -46,9 +46,15 @@ def security_counts(checks: DataFrame, routes: DataFrame) -> DataFrame:
 
     ``routes`` is the result of :func:`~footfall.operators.flights.flight_routes`.
     """
-    per_flight = timed_checks(checks).groupBy("flight_id", "day", "slot").agg(F.count("*").alias("n_checks"))
-    matched = per_flight.join(routes, ["flight_id", "day"])
-    return matched.groupBy("area", "slot", "day").agg(F.sum(F.col("n_checks") * F.col("n_pairs")).alias("n_matches"))
+    return (
+        timed_checks(checks)
+        .groupBy("flight_id", "day", slot_index("check_ts").alias("slot_index"))
+        .agg(F.count("*").alias("n_checks"))
+        .join(routes, ["flight_id", "day"])
+        .groupBy("area", "slot_index", "day")
+        .agg(F.sum(F.col("n_checks") * F.col("n_pairs")).alias("n_matches"))
+        .select("area", slot_at("slot_index").alias("slot"), "n_matches", "day")
+    )
 
 
 def security_rates(counts: DataFrame) -> DataFrame:

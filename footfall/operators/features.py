@@ -16,7 +16,7 @@ from footfall.operators.profiles import add_prior_mean, add_tod_mean
 from footfall.operators.readings import distinct_aps
 from footfall.operators.rules import repeat_over_horizon
 from footfall.periods import Horizon
-from footfall.sources.workspace import materialize
+from footfall.sources.workspace import materialize, materialize_table
 
 _MEANS = {"tod_mean": add_tod_mean, "prior_mean": add_prior_mean}
 _FILL_SCOPES = ("table", "ap")
@@ -84,7 +84,7 @@ def feature_table(
     rates = security_rates(security_counts(checks, flight_routes(schedule, gates)))
     activity = lead_counts(schedule, gates, feature_set.leads).join(rates, ["area", "slot"], "full")
 
-    rows = add_area_activity(stack_train_and_grid(materialize(slots), horizon), activity)
+    rows = add_area_activity(stack_train_and_grid(materialize(slots), horizon), materialize_table(activity))
     # One shuffle by access point serves the windows of both the mean and the fill.
     rows = _MEANS[feature_set.mean](rows.repartition("ap_tag"))
     if feature_set.fill_scope == "table":

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import evaluated_once
 from footfall.functions.places import gate_list, resolve_gate
-from footfall.functions.slots import SLOT_MINUTES, slot_label
-from footfall.functions.times import FLIGHT_SHIFT_HOURS, add_minutes, parse_flight_time
+from footfall.functions.slots import SLOT_MINUTES, slot_at, slot_index
+from footfall.functions.times import FLIGHT_SHIFT_HOURS, parse_flight_time
 from footfall.operators.joins import lookup
 
 # How many minutes ahead departures are counted.
@@ -76,12 +76,14 @@ def lead_counts(departures: DataFrame, gates: DataFrame, leads: Sequence[int] =
     """
     if not leads or len(set(leads)) != len(leads) or any(lead % SLOT_MINUTES for lead in leads):
         raise ValueError(f"leads must be distinct multiples of {SLOT_MINUTES} minutes, not {list(leads)}")
-    ahead = departures.join(gate_listings(gates), "gate_id").withColumn("lead", F.explode(F.lit(list(leads))))
+    placed = departures.withColumn("slot", slot_index("departure_ts")).join(gate_listings(gates), "gate_id")
+    ahead = placed.withColumn("lead", F.explode(F.lit(list(leads))))
     counts = [
         F.sum(F.when(F.col("lead") == lead, F.col("n_listings")).otherwise(0)).alias(name)
         for lead, name in zip(leads, lead_columns(leads))
     ]
-    return ahead.groupBy("area", slot_label(add_minutes("departure_ts", -F.col("lead"))).alias("slot")).agg(*counts)
+    earlier_slot = F.col("slot") - (F.col("lead") / SLOT_MINUTES).cast("int")
+    return ahead.groupBy("area", earlier_slot.alias("slot")).agg(*counts).withColumn("slot", slot_at("slot"))
 
 
 def flight_routes(departures: DataFrame, gates: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join raw rows, whose keys may be badly skewed, to a table that was aggregated on those keys.
+    """Join raw rows, whose keys may be badly skewed, to a table aggregated on keys of the same names and types.
 
     Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits a hot key's rows over
-    many tasks, but only where both sides come straight from a shuffle. A join would reuse the aggregate's
-    partitioning and rule that out, so the table is rebalanced first.
+    many tasks, but only where both sides come straight from a shuffle. A plain join would reuse the aggregate's
+    partitioning and rule that out. Joining on a hash of the keys as well matches the same rows and prevents the reuse.
     """
-    return rows.join(table.hint("rebalance"), list(on), how)
+    rows, table = (side.withColumn("_key_hash", F.hash(*on)) for side in (rows, table))
+    return rows.join(table, [*on, "_key_hash"], how).drop("_key_hash")
 
 
 def fan_out(rows: DataFrame, requests: DataFrame, spread_by: str, on: Sequence[str] = ()) -> DataFrame:

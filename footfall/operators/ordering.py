@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
 from footfall.operators.joins import lookup
-from footfall.sources.workspace import materialize
+from footfall.sources.workspace import materialize, materialize_table
 
 MAX_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_OF_LARGE_GROUP = 200
@@ -65,8 +65,9 @@ def fill_across_groups(
     is_last = F.lead(F.lit(False), 1, True).over(Window.partitionBy(*keys).orderBy(order))
     filled = materialize(fill_within_groups(rows, column, keys, order).withColumn("_is_last", is_last))
     endings = filled.where("_is_last").select(*keys, column)
-    inherited = _with_inherited_value(endings, column, key_order or keys).select(*keys, "_inherited")
-    return filled.join(inherited, list(keys), "left").withColumn(column, F.coalesce(column, "_inherited"))[rows.columns]
+    inherited = materialize_table(_with_inherited_value(endings, column, key_order or keys).select(*keys, "_inherited"))
+    carried = filled.join(inherited, list(keys), "left").withColumn(column, F.coalesce(column, "_inherited"))
+    return carried.select(*rows.columns)
 
 
 def _with_inherited_value(rows: DataFrame, column: str, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -84,8 +85,9 @@ def _sort_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFra
     """Sort, and give each row its ``_range`` and a ``_place`` that goes up by one within the range."""
     # Equal rows are told apart by the partition they come from, so that a mass of copies can span many ranges.
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    whereabouts = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Range bounds come from a sample. The checkpoint makes the summary and the rows see the same ones.
-    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    return materialize(ordered.withColumns(whereabouts))
 
 
 def _over_earlier_ranges(aggregate: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_or_zero
 from footfall.functions.places import area_of
-from footfall.functions.slots import SLOT_MINUTES, SLOT_SECONDS, slot_date, slot_start
-from footfall.functions.times import CHECK_TIME_FORMATS, is_reading_time, parse_flight_time, parse_time, seconds_between
+from footfall.functions.slots import SLOT_MINUTES, slot_date, slot_index, slot_start
+from footfall.functions.times import CHECK_TIME_FORMATS, is_reading_time, parse_flight_time, parse_time
 from footfall.operators.profiles import mean_value
 from footfall.operators.readings import has_tag
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS
@@ -78,7 +78,11 @@ def daily_coverage(slots: DataFrame) -> DataFrame:
 
 def reading_gaps(slots: DataFrame) -> DataFrame:
     """Each run of missing slots of an access point: the slots before and after it, and how many are missing."""
-    previous = F.lag("slot").over(Window.partitionBy("ap_tag").orderBy("slot"))
-    steps = slots.select("ap_tag", previous.alias("slot_before"), F.col("slot").alias("slot_after"))
-    apart = seconds_between(slot_start("slot_before"), slot_start("slot_after"))
-    return steps.withColumn("missing_slots", F.floor(apart / SLOT_SECONDS) - 1).where(F.col("missing_slots") > 0)
+    in_time = Window.partitionBy("ap_tag").orderBy("index")
+    steps = slots.withColumn("index", slot_index(slot_start("slot"))).select(
+        "ap_tag",
+        F.lag("slot").over(in_time).alias("slot_before"),
+        F.col("slot").alias("slot_after"),
+        (F.col("index") - F.lag("index").over(in_time) - 1).cast("bigint").alias("missing_slots"),
+    )
+    return steps.where(F.col("missing_slots") > 0)

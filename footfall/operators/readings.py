@@ -6,7 +6,7 @@ readings a tag has, it has at most 144 slot totals a day, so a hot tag is no lon
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +50,9 @@ def with_calendar_keys(readings: DataFrame) -> DataFrame:
     )
 
 
-def keep_valid_groups(groups: DataFrame, key: str, is_valid: Callable[[str], Column]) -> DataFrame:
-    """Filter an aggregate by its key after aggregating, so that a costly check runs once per group, not per row."""
-    return groups.withColumn("_valid", evaluated_once(is_valid(key))).where("_valid").drop("_valid")
+def real_slots(groups: DataFrame) -> DataFrame:
+    """Drop the groups whose ``slot`` does not exist. The check is costly, so it runs per group and not per reading."""
+    return groups.withColumn("_is_real", evaluated_once(is_real_slot("slot"))).where("_is_real").drop("_is_real")
 
 
 def slot_totals(readings: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def slot_totals(readings: DataFrame) -> DataFrame:
             F.count("passenger_count").alias("n_counts"),
         )
     )
-    return keep_valid_groups(groups, "slot", is_real_slot)
+    return real_slots(groups)
 
 
 def slot_value() -> Column:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import evaluated_once
-from footfall.functions.slots import SLOT_MINUTES, SLOT_SECONDS, SLOTS_PER_DAY, slot_label, time_of_day
-from footfall.functions.times import REQUEST_TIME_FORMAT, add_minutes, parse_time, seconds_between
+from footfall.functions.slots import SLOT_SECONDS, SLOTS_PER_DAY, slot_at, slot_index, time_of_day
+from footfall.functions.times import REQUEST_TIME_FORMAT, parse_time, seconds_between
 from footfall.operators.joins import fan_out
 from footfall.operators.readings import slot_totals
 from footfall.operators.rules import FORECAST_COLUMNS, RULES, ap_mean, tod_rule_values
@@ -32,10 +32,11 @@ def run_steps(runs: DataFrame) -> DataFrame:
     """One row per validated run and ten-minute step: ``run_id``, ``rule_name``, ``step_no`` from 0 and ``slot``."""
     last_step = F.floor(seconds_between("start_ts", "end_ts") / SLOT_SECONDS).cast("int")
     # Days first and then their steps, so that even a horizon of years builds no long array.
-    days = runs.where("has_horizon").withColumn("_day", F.explode(F.sequence(F.lit(0), last_step, F.lit(SLOTS_PER_DAY))))
-    steps = days.withColumn("step_no", F.explode(F.sequence("_day", F.least(F.col("_day") + SLOTS_PER_DAY - 1, last_step))))
-    step_ts = add_minutes("start_ts", F.col("step_no").cast("bigint") * SLOT_MINUTES)
-    return steps.select("run_id", "rule_name", "step_no", evaluated_once(slot_label(step_ts)).alias("slot"))
+    day_starts = F.sequence(F.lit(0), last_step, F.lit(SLOTS_PER_DAY))
+    day_steps = F.sequence("_day_start", F.least(F.col("_day_start") + SLOTS_PER_DAY - 1, last_step))
+    days = runs.where("has_horizon").withColumn("_day_start", F.explode(day_starts))
+    slot = evaluated_once(slot_at(slot_index("start_ts") + F.col("step_no")))
+    return days.withColumn("step_no", F.explode(day_steps)).select("run_id", "rule_name", "step_no", slot.alias("slot"))
 
 
 def serve_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:

@@ -6,15 +6,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ascii_slice
 from footfall.functions.numbers import sum_or_zero
 from footfall.functions.places import area_of
-from footfall.functions.slots import minute_of_day, per_minute, slot_date, slot_label, time_of_day
-from footfall.functions.times import is_reading_time, parse_reading_time
+from footfall.functions.slots import (
+    SLOT_MINUTES,
+    first_minute_of_day,
+    minute_digit,
+    per_minute,
+    slot_date,
+    slot_from_text,
+    slot_label,
+    time_of_day,
+)
+from footfall.functions.times import has_minute_digit, parse_reading_time
 from footfall.operators.features import add_gate_count
 from footfall.operators.flights import LEADS, lead_columns, lead_counts
 from footfall.operators.ordering import with_position
-from footfall.operators.readings import has_tag, keep_valid_groups, slot_value
+from footfall.operators.readings import has_tag, real_slots, slot_value
 
 
 def sort_readings(readings: DataFrame) -> DataFrame:
@@ -26,18 +34,27 @@ def sort_readings(readings: DataFrame) -> DataFrame:
 def daily_series(readings: DataFrame) -> DataFrame:
     """Each access point's day as ``points``: the lowest and highest count of every minute with a reading.
 
-    Minutes are aggregated first, so a series has at most 1,440 points however many devices share the tag.
+    Readings are reduced to one row per slot, holding its ten minutes, before any shuffle. A series therefore has at
+    most 1,440 points however many devices share the tag.
     """
-    minutes = (
-        readings.where(has_tag())
-        .groupBy("ap_tag", ascii_slice("time_stamp", 1, 16).alias("minute"))
-        .agg(F.count("*").alias("n"), F.min("passenger_count").alias("low"), F.max("passenger_count").alias("high"))
+
+    def point(minute: int) -> Column:
+        in_minute = F.col("minute") == minute
+        count = F.when(in_minute, F.col("passenger_count"))
+        minute_of_day = (first_minute_of_day("slot") + minute).alias("minute_of_day")
+        return F.when(F.bool_or(in_minute), F.struct(minute_of_day, F.min(count).alias("low"), F.max(count).alias("high")))
+
+    slots = (
+        readings.where(has_tag() & has_minute_digit("time_stamp"))
+        .withColumns({"slot": slot_from_text("time_stamp"), "minute": minute_digit("time_stamp").try_cast("int")})
+        .groupBy("ap_tag", "slot")
+        .agg(F.count("*").alias("n"), F.array(*map(point, range(SLOT_MINUTES))).alias("points"))
     )
-    point = F.struct(minute_of_day("minute").alias("minute_of_day"), "low", "high")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "points")))
     return (
-        keep_valid_groups(minutes, "minute", is_reading_time)
-        .groupBy("ap_tag", slot_date("minute").alias("reading_date"))
-        .agg(F.sum("n").alias("n_readings"), F.sort_array(F.collect_list(point)).alias("points"))
+        real_slots(slots)
+        .groupBy("ap_tag", slot_date("slot").alias("reading_date"))
+        .agg(F.sum("n").alias("n_readings"), F.array_compact(F.flatten(in_order["points"])).alias("points"))
     )
 
 

@@ -30,7 +30,7 @@ class ReadingStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.readings = MergeTable(spark, files.join(folder, "readings"), _READINGS, "day")
+        self.readings = MergeTable(spark, files.join(folder, "readings"), _READINGS, "day", rebalance=False)
         self.slots = MergeTable(spark, files.join(folder, "slots"), _SLOTS, "day")
         self.profile = MergeTable(spark, files.join(folder, "profile"), _PROFILE, "hour")
 

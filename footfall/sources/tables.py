@@ -7,6 +7,8 @@ the partitions that it touches. Each table has one writer at a time.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +29,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@dataclass
 class PartitionedTable:
-    """A Parquet table partitioned by one column with few, plain values, such as dates, that is never null."""
+    """A Parquet table partitioned by one column with few, plain values, such as dates, that is never null.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema)
-        self.partition_by = partition_by
-        self._data = files.join(folder, "data")
+    With ``rebalance``, rows are shuffled into few large files per partition. That suits aggregates, of which every
+    task holds a little of every date. Raw rows arrive roughly by date and are too many to shuffle for it.
+    """
+
+    spark: SparkSession
+    folder: str
+    columns: str
+    partition_by: str
+    rebalance: bool = True
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The stored columns, the partition column included."""
+        return StructType.fromDDL(self.columns)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was stored yet."""
@@ -43,28 +54,38 @@ class PartitionedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into. Other partitions' files are not even listed."""
-        # One value per folder of the table, whatever the number of rows.
-        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-        wanted = {f"{self.partition_by}={value}" for (value,) in values}
-        stored = files.list_names(self.spark, self._data, f"{self.partition_by}=")
-        return self._read_folders([files.join(self._data, name) for name in stored if name in wanted])
+        names = set(files.list_names(self.spark, self._data, f"{self.partition_by}="))
+        if names:
+            # One value per folder, whatever the number of rows.
+            values = rows.select(self.partition_by).distinct().collect()
+            names &= {f"{self.partition_by}={value}" for (value,) in values}
+        return self._read_folders([files.join(self._data, name) for name in sorted(names)])
+
+    @property
+    def _data(self) -> str:
+        return files.join(self.folder, "data")
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).options(**({"basePath": self._data} if folders else {}))
-        return rows.parquet(*folders).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema)
+        if folders:
+            reader = reader.option("basePath", self._data)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, overwrite: str, *subfolders: str) -> None:
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        writer = rows.to(self.schema).hint("rebalance", self.partition_by).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", overwrite)
+        rows = rows.to(self.schema)
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         writer.partitionBy(self.partition_by, *subfolders).parquet(self._data)
 
 
 class AppendTable(PartitionedTable):
     """A table that grows by numbered batches, each in a subfolder of its own within every partition."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str) -> None:
-        super().__init__(spark, folder, f"{schema}, batch bigint", partition_by)
+    @cached_property
+    def schema(self) -> StructType:
+        """The stored columns and the number of each row's ``batch``."""
+        return StructType.fromDDL(f"{self.columns}, batch bigint")
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch. Storing it again after a stop replaces its files instead of adding to them."""
@@ -79,10 +100,6 @@ class MergeTable(PartitionedTable):
     repeated, and a change with a marker is skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str) -> None:
-        super().__init__(spark, folder, schema, partition_by)
-        self._staged = files.join(folder, "staged")
-
     def is_loaded(self) -> bool:
         """Whether :meth:`load` has finished."""
         return self.has_applied(_FIRST_LOAD)
@@ -129,7 +146,7 @@ class MergeTable(PartitionedTable):
 
     def upsert(self, change: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key, which must be unique."""
-        self.merge(change, rows.to(self.schema), lambda old, new: old.join(new, list(key), "left_anti").unionByName(new))
+        self.merge(change, rows.to(self.schema), lambda old, new: old.join(new, list(key), "anti").unionByName(new))
 
     def add(self, change: str, rows: DataFrame, measures: Sequence[str]) -> None:
         """Add the ``measures`` of rows to those of the stored rows that agree in all other columns."""
@@ -137,6 +154,10 @@ class MergeTable(PartitionedTable):
         sums = [F.sum(name).alias(name) for name in measures]
         self.merge(change, rows.to(self.schema), lambda old, new: old.unionByName(new).groupBy(*key).agg(*sums))
 
+    @property
+    def _staged(self) -> str:
+        return files.join(self.folder, "staged")
+
     def _marker(self, change: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", change):
             raise ValueError(f"the name of a change may hold only letters, digits, '_', '.' and '-', not {change!r}")

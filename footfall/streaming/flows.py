@@ -21,6 +21,7 @@ from footfall.operators.rules import place_in_horizon
 from footfall.operators.scoring import align_with_truth, score
 from footfall.periods import Horizon
 from footfall.sources import files
+from footfall.sources.schemas import READINGS, SCHEMAS
 from footfall.sources.tables import AppendTable, MergeTable, cached
 from footfall.sources.workspace import materialize_table
 from footfall.streaming.flow import Flow
@@ -41,23 +42,23 @@ def slot_rollup(readings: DataFrame, folder: str) -> Flow:
 
 def distinct_readings(readings: DataFrame, folder: str) -> Flow:
     """Append the usable readings not seen before to the table ``readings``, and the unusable ones to ``quarantine``."""
-    spark, columns = readings.sparkSession, readings.columns
-    stored = AppendTable(spark, files.join(folder, "readings"), f"{_READING}, day date", "day")
-    quarantine = AppendTable(spark, files.join(folder, "quarantine"), f"{_READING}, reject_reason string", "reject_reason")
+    spark, columns = readings.sparkSession, SCHEMAS[READINGS].names
+    stored = AppendTable(spark, files.join(folder, "readings"), f"{_READING}, day date", "day", rebalance=False)
+    rejects = AppendTable(spark, files.join(folder, "quarantine"), f"{_READING}, reject_reason string", "reject_reason")
 
     def store(batch: DataFrame, number: int) -> None:
-        quarantine.append(number, batch.where(F.col("reject_reason").isNotNull()))
-        accepted = batch.where(F.col("reject_reason").isNull()).select(*columns).distinct()
-        with cached(accepted.withColumn("day", slot_date("time_stamp"))) as new:
-            # Copies share a date. Files of this same batch are left from a stopped attempt and will be replaced.
-            seen = stored.read_partitions_of(new).where(F.col("batch") < number)
-            stored.append(number, new.join(seen, [new[name].eqNullSafe(seen[name]) for name in columns], "left_anti"))
+        judged = batch.withColumn("reject_reason", evaluated_once(reject_reason(is_reading_time("time_stamp"))))
+        rejects.append(number, judged.where(F.col("reject_reason").isNotNull()))
+        # Copies share a date. Files of this same batch are left from a stopped attempt and will be replaced.
+        seen = stored.read_partitions_of(batch).where(F.col("batch") < number)
+        # One aggregate, unlike an anti join, also drops copies within the batch and merges them before its shuffle.
+        copies = usable(batch).withColumn("batch", F.lit(number)).unionByName(seen).groupBy(*columns, "day")
+        stored.append(number, copies.agg(F.min("batch").alias("batch")).where(F.col("batch") == number))
 
     def result() -> DataFrame:
         return stored.read().select(*columns, slot_from_text("time_stamp").alias("slot"))
 
-    judged = readings.withColumn("reject_reason", evaluated_once(reject_reason(is_reading_time("time_stamp"))))
-    return Flow(judged, store, result, folder)
+    return Flow(readings.select(*columns, slot_date("time_stamp").alias("day")), store, result, folder)
 
 
 def tod_forecast(readings: DataFrame, horizon: Horizon, folder: str) -> Flow:

@@ -70,9 +70,10 @@ def test_unusable_formats_are_refused(spark, formats):
         times.parse_time("value", formats)
 
 
-def test_every_slot_of_a_daylight_saving_day_survives_a_round_trip(spark):
-    labels = [f"2016-03-13-{hour:02}-{tens}" for hour in range(24) for tens in range(6)]
-    last_minute = times.add_minutes(slots.slot_start("value"), F.lit(9))
+def test_slots_on_daylight_saving_days_and_far_off_dates_survive_a_round_trip(spark):
+    days = ["2016-03-13", "2016-11-06", "1969-12-31", "0001-01-01", "9999-12-31"]
+    labels = [f"{day}-{hour:02}-{tens}" for day in days for hour in range(24) for tens in range(6)]
+    last_minute = slots.slot_start("value") + F.lit(timedelta(minutes=9))
     assert evaluate(spark, labels, "string", slots.slot_label(last_minute)) == list(zip(labels))
 
 
