@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = _settings(job, vars(arguments))
         spark = get_session(f"footfall {arguments.job}")
         result = job(spark, _inputs(spark, arguments), **settings)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         parser.exit(2, f"footfall {arguments.job}: {error}\n")
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -62,7 +61,6 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a table kept elsewhere"
         )
-        command.add_argument("--splittable", action="store_true", help="no CSV value spans lines")
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet instead of showing it")
         for parameter in _parameters(job):
             if parameter.annotation is DaySelection:
@@ -102,4 +100,4 @@ def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, Loc
         if name not in SCHEMAS:
             raise ValueError(f"unknown table {name!r}; choose from {', '.join(SCHEMAS)}")
         tables[name] = Location.of(spark, path)
-    return {name: replace(location, splittable=arguments.splittable) for name, location in tables.items()}
+    return tables

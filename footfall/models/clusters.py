@@ -47,10 +47,10 @@ def _assign_clusters(shapes: DataFrame, n_clusters: int, seed: int) -> DataFrame
     if k < 2:
         return shapes.withColumn("cluster_id", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
+    kmeans = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT, predictionCol="cluster_id")
     # The random start can leave a cluster empty, above all when most shapes are the same.
     for attempt in range(_ATTEMPTS):
-        kmeans = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt * k, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT)
-        model = kmeans.setPredictionCol("cluster_id").fit(points)
+        model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt * k).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model.transform(points).drop("features")

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import Column
 
 from footfall.models.boosting import first_trees, rmse_by_tree, trees_until_stop
-from footfall.models.matrix import SEED, VALIDATION_SHARE, TrainingSet
+from footfall.models.matrix import SEED, VALIDATION_SHARE, TrainingSet, in_random_share
 
 # Spark looks for splits among this many bins per feature. Its default of 32 is too coarse for the mean feature.
 _BINS = 128
@@ -23,6 +24,10 @@ class Learner(ABC):
     scale: float = 1.0
     validation_share: float = VALIDATION_SHARE
 
+    def validation_rows(self) -> Column:
+        """Whether a slot is set aside for validation."""
+        return in_random_share(self.validation_share)
+
     @abstractmethod
     def fit(self, data: TrainingSet) -> Model:
         """A model that adds a ``prediction`` to rows with ``features``."""

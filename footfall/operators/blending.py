@@ -1,4 +1,4 @@
-"""The best weighted mix of the three rules.
+"""Combining the three rules by how they did on held-out hours: the best one, or the best weighted mix.
 
 With weights that sum to 1, the error of the mix is the same mix of the rules' errors, so its sum of squares is
 ``w' G w``, where ``G`` holds the sums of products of those errors. One aggregate gives ``G``. The minimum over the
@@ -14,11 +14,44 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import exact_error
-from footfall.operators.rules import RULES
+from footfall.functions.numbers import exact_error, squared_error
+from footfall.functions.places import area_of
+from footfall.operators.joins import lookup
+from footfall.operators.rules import FORECAST_COLUMNS, RULES, all_rule_forecasts
+from footfall.operators.scoring import held_out_trials, pool_slots
+from footfall.periods import Horizon
+from footfall.sources.workspace import materialize
 
 _RULES = sorted(RULES)
-WEIGHT_COLUMNS = [f"w_{rule}" for rule in _RULES]
+_WEIGHT_COLUMNS = [f"w_{rule}" for rule in _RULES]
+
+
+def forecast_with_best_rules(slots: DataFrame, held_out: Horizon, horizon: Horizon) -> DataFrame:
+    """Forecast the horizon from all slots, each access point by the rule that did best on ``held_out``."""
+    trials, forecasts = _trials_and_forecasts(slots, held_out, horizon)
+    scores = trials.groupBy("ap_tag").agg(*(F.sum(squared_error(rule, "truth")).alias(rule) for rule in RULES))
+    best = F.coalesce(*(F.when(F.col(rule) == F.least(*RULES), rule) for rule in RULES), F.lit(RULES[0]))
+    chosen = forecasts.join(scores, "ap_tag", "left").where(F.col("rule_name") == best)
+    return chosen.select(*FORECAST_COLUMNS, "rule_name")
+
+
+def forecast_with_blends(slots: DataFrame, held_out: Horizon, horizon: Horizon) -> DataFrame:
+    """Forecast the horizon from all slots, each area by the mix of rules that did best on ``held_out``.
+
+    As in scoring, a rule without a value adds 0. An area that was silent in ``held_out`` follows the main rule.
+    """
+    trials, forecasts = (
+        rows.withColumn("area", area_of("ap_tag")) for rows in _trials_and_forecasts(slots, held_out, horizon)
+    )
+    fitted = [F.when(F.col("rule_name") == rule, F.col(column)) for rule, column in zip(_RULES, _WEIGHT_COLUMNS)]
+    weight = F.coalesce(*fitted, (F.col("rule_name") == RULES[0]).cast("double"))
+    weighted = lookup(forecasts, blend_weights(trials, by="area"), ["area"]).groupBy("ap_tag", "slot")
+    return weighted.agg(F.sum(weight * F.col("passenger_count")).alias("passenger_count")).select(*FORECAST_COLUMNS)
+
+
+def _trials_and_forecasts(slots: DataFrame, held_out: Horizon, horizon: Horizon) -> tuple[DataFrame, DataFrame]:
+    pooled = materialize(pool_slots(slots, held_out.covers_tod("slot") | horizon.covers_tod("slot")))
+    return held_out_trials(pooled, held_out), all_rule_forecasts(pooled, horizon)
 
 
 def blend_weights(trials: DataFrame, by: str) -> DataFrame:
@@ -36,7 +69,7 @@ def blend_weights(trials: DataFrame, by: str) -> DataFrame:
     candidates = [_best_on_edge(i, j) for i, j in combinations(range(3), 2)] + [_stationary_point()]
     allowed = F.filter(F.array(*(F.array(*weights) for weights in candidates)), lambda w: F.array_min(w) >= 0)
     best = F.array_min(F.transform(allowed, lambda w: F.struct(_sse(w).alias("sse"), w.alias("weights"))))
-    weights = [F.col("best.weights")[index].alias(name) for index, name in enumerate(WEIGHT_COLUMNS)]
+    weights = [F.col("best.weights")[index].alias(name) for index, name in enumerate(_WEIGHT_COLUMNS)]
     return groups.withColumn("best", best).select(by, "n_truth", *weights, "best.sse")
 
 

@@ -117,7 +117,7 @@ def add_gate_count(rows: DataFrame, gates: DataFrame) -> DataFrame:
 
 
 def add_area_activity(rows: DataFrame, activity: DataFrame) -> DataFrame:
-    """Attach a table keyed by ``area`` and ``slot`` to the slots of the area's access points; null where it has none."""
+    """Attach a table keyed by ``area`` and ``slot`` to each access point's slots; null where it has no row."""
     return lookup(rows.withColumn("area", area_of("ap_tag")), activity, ["area", "slot"]).drop("area")
 
 

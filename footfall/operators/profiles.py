@@ -53,10 +53,9 @@ def tod_profiles(slots: DataFrame, subsets: Mapping[str, Column], name: str) ->
     return tod_profile(slots.withColumn(name, F.explode(memberships)).where(F.col(name).isNotNull()), by=[name])
 
 
-def stack_daily_profiles(slots: DataFrame, first_date: str, target_dates: Sequence[str]) -> DataFrame:
-    """For each target date, the profile of the days from ``first_date`` to its eve, as slots of that date."""
-    targets = {target: slot_date("slot") < F.lit(parse_date(target)) for target in target_dates}
-    profiles = tod_profiles(slots.where(slot_date("slot") >= F.lit(parse_date(first_date))), targets, "target")
+def stack_daily_profiles(slots: DataFrame, target_dates: Sequence[str]) -> DataFrame:
+    """For each target date, the profile of the slots before it, as slots of that date."""
+    profiles = tod_profiles(slots, {day: slot_date("slot") < F.lit(parse_date(day)) for day in target_dates}, "target")
     return profiles.select(
         "ap_tag", redate("tod", "target").alias("slot"), "n_days", F.col("tod_mean").alias("profile_mean")
     )

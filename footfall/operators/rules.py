@@ -20,7 +20,7 @@ from footfall.operators.profiles import tod_profile
 from footfall.operators.readings import has_tag, slot_totals
 from footfall.periods import Horizon
 
-# In order of preference, for when two score the same.
+# When two rules score the same, the earlier one wins.
 RULES = ("tod_mean", "tod_median", "ap_mean")
 
 # The column of the time-of-day profile that each time-of-day rule forecasts.

@@ -42,7 +42,8 @@ def daily_series(readings: DataFrame) -> DataFrame:
         in_minute = F.col("minute") == minute
         count = F.when(in_minute, F.col("passenger_count"))
         minute_of_day = (first_minute_of_day("slot") + minute).alias("minute_of_day")
-        return F.when(F.bool_or(in_minute), F.struct(minute_of_day, F.min(count).alias("low"), F.max(count).alias("high")))
+        extremes = F.min(count).alias("low"), F.max(count).alias("high")
+        return F.when(F.bool_or(in_minute), F.struct(minute_of_day, *extremes))
 
     slots = (
         readings.where(has_tag() & has_minute_digit("time_stamp"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column
@@ -52,10 +52,6 @@ class Horizon:
         """The distinct dates, in order."""
         return sorted({slot[:10] for slot in self.slots})
 
-    def with_days_before(self, days: int) -> Horizon:
-        """The horizon extended back to the midnight that lies ``days`` dates before its start."""
-        return Horizon(datetime.combine(self.start.date() - timedelta(days=days), time.min), self.end + _STEP)
-
     def covers(self, slot: ColumnOrName) -> Column:
         """Whether a slot or time stamp lies in the horizon. It is a range on the text, which a scan can skip by."""
         # ":" sorts just after the digits, so the bound is above every time stamp in the last slot.

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.defaults import DAY_SELECTIONS, HELD_OUT, NEXT_HOURS
-from footfall.operators import profiles, readings, requests, rules, scoring
+from footfall.operators import blending, profiles, readings, requests, rules
 from footfall.periods import DaySelection, Horizon
 from footfall.plans.outputs import BY_AP, BY_SLOT, store_forecast
-from footfall.sources import files
 from footfall.sources.csv_files import read_stage, store_stage, write_stage
 from footfall.sources.inputs import Inputs, read_table
 from footfall.sources.schemas import READINGS, RUNS
@@ -55,10 +54,10 @@ def forecast_by_rule(spark: SparkSession, inputs: Inputs, output: str | None = N
     requested = read_table(spark, inputs, RUNS)
     runs = requests.validate_runs(requested)
     rejected = runs.where(F.col("reject_reason").isNotNull()).select(*requested.columns, "reject_reason")
-    write_stage(rejected, files.join(folder, "rejected_runs"))
+    write_stage(rejected, output_path(spark, folder, "rejected_runs"))
 
     forecasts = requests.serve_runs(read_table(spark, inputs, READINGS), runs)
-    path = files.join(folder, "forecasts")
+    path = output_path(spark, folder, "forecasts")
     write_stage(forecasts, path, partition_by=["run_id", "rule_name"])
     return read_stage(spark, path, forecasts.schema).select(*forecasts.columns)
 
@@ -84,7 +83,20 @@ def forecast_best_rule_per_ap(
     An access point that was silent in those hours gets the main rule.
     """
     slots = readings.slot_totals(read_table(spark, inputs, READINGS))
-    return scoring.forecast_with_best_rules(slots, held_out, horizon)
+    return blending.forecast_with_best_rules(slots, held_out, horizon)
+
+
+def forecast_rule_blend(
+    spark: SparkSession,
+    inputs: Inputs,
+    horizon: Horizon = NEXT_HOURS,
+    held_out: Horizon = HELD_OUT,
+    output: str | None = None,
+) -> DataFrame:
+    """Find each area's best mix of the three rules on the held-out hours, then forecast the horizon with it."""
+    slots = readings.slot_totals(read_table(spark, inputs, READINGS))
+    forecast = blending.forecast_with_blends(slots, held_out, horizon)
+    return store_forecast(forecast, output_path(spark, output, "forecast"), BY_SLOT)
 
 
 def slot_rollup(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

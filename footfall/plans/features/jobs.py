@@ -13,7 +13,7 @@ from footfall.operators.checks import security_rates
 from footfall.operators.features import LEAK_FREE, STANDARD, FeatureSet, add_area_activity
 from footfall.operators.readings import distinct_aps, slot_totals, slot_value, training_slots, usable
 from footfall.operators.rules import repeat_over_horizon
-from footfall.periods import DaySelection, Horizon
+from footfall.periods import DaySelection, Horizon, parse_date
 from footfall.plans.shared import read_feature_table, read_security_counts
 from footfall.sources.csv_files import read_stage, store_stage
 from footfall.sources.inputs import Inputs, read_table
@@ -91,8 +91,8 @@ def forward_fill_security_rate(spark: SparkSession, inputs: Inputs) -> DataFrame
     """Show each slot's security rate as measured, filled within its access point, and filled down the whole table."""
     slots = slot_totals(read_table(spark, inputs, READINGS)).select("ap_tag", "slot")
     measured = add_area_activity(slots, security_rates(read_security_counts(spark, inputs)))
-    rates = measured.select("ap_tag", "slot", *(F.col("security_rate").alias(f"{kind}_rate") for kind in ("raw", "ap", "table")))
-    filled = ordering.fill_within_groups(rates, "ap_rate", ["ap_tag"], "slot")
+    copies = [F.col("security_rate").alias(name) for name in ("raw_rate", "ap_rate", "table_rate")]
+    filled = ordering.fill_within_groups(measured.select("ap_tag", "slot", *copies), "ap_rate", ["ap_tag"], "slot")
     return ordering.fill_across_groups(filled, "table_rate", ["ap_tag"], "slot")
 
 
@@ -114,10 +114,10 @@ def stacked_daily_profiles(
     first_date: str = FIRST_PROFILE_DATE,
     target_dates: Sequence[str] = PROFILE_TARGET_DATES,
 ) -> DataFrame:
-    """Build a profile for each target date from the days before it, date it to that day, and stack them."""
-    is_source = (F.col("time_stamp") >= first_date) & (F.col("time_stamp") < max(target_dates))
+    """Stack a profile for each target date, made from ``first_date`` up to its eve and dated to that day."""
+    is_source = (F.col("time_stamp") >= str(parse_date(first_date))) & (F.col("time_stamp") < max(target_dates))
     slots = slot_totals(read_table(spark, inputs, READINGS).where(is_source))
-    return profiles.stack_daily_profiles(slots, first_date, target_dates)
+    return profiles.stack_daily_profiles(slots, target_dates)
 
 
 def save_profile(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

@@ -16,10 +16,9 @@ from footfall.operators.rules import place_in_horizon
 from footfall.periods import Horizon
 from footfall.plans.outputs import BY_SLOT, store_forecast
 from footfall.plans.refresh.store import ReadingStore, before
-from footfall.sources import files
 from footfall.sources.inputs import Inputs, read_table
 from footfall.sources.schemas import READINGS, UPDATES
-from footfall.sources.workspace import output_folder
+from footfall.sources.workspace import output_folder, output_path
 
 
 def merge_reading_updates(
@@ -73,11 +72,11 @@ def refresh_tod_profile(
         rounded_mean_value("total", "n_days").alias("passenger_count"),
         rounded_mean_value(before(delivery, "total"), before(delivery, "n_days")).alias("old_count"),
     )
-    store_forecast(forecast, files.join(folder, "forecast"), BY_SLOT)
+    store_forecast(forecast, output_path(spark, folder, "forecast"), BY_SLOT)
     return forecast
 
 
 def _open_store(spark: SparkSession, inputs: Inputs, folder: str) -> ReadingStore:
-    store = ReadingStore(spark, files.join(folder, "store"))
+    store = ReadingStore(spark, output_path(spark, folder, "store"))
     store.load(lambda: read_table(spark, inputs, READINGS))
     return store

@@ -40,4 +40,5 @@ def prepare_training(
 ) -> tuple[DataFrame, TrainingSet]:
     """The feature table and its training set. By default a seeded random 1% of the rows is kept for validation."""
     table = read_feature_table(spark, inputs, horizon, days, feature_set)
-    return table, TrainingSet.of(table, feature_set.columns, in_random_share() if is_validation is None else is_validation)
+    split = in_random_share() if is_validation is None else is_validation
+    return table, TrainingSet.of(table, feature_set.columns, split)

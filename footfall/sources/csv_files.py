@@ -3,11 +3,13 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.sources import files
@@ -26,36 +28,37 @@ _DIALECT = {
 # Spark writes null as nothing and empty text as "", but reads both as null unless null is given another spelling.
 _UNUSED_NULL_SPELLING = "\ufdd0null\ufdd0"
 
-_HEADER_READERS = 16
+_BYTE_ORDER_MARK = "\ufeff"
+_SPLIT_BYTES = 128 * 2**20
+_CONCURRENT_REQUESTS = 16
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, splittable: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns from a CSV file, folder or pattern. Empty text becomes null.
 
     Columns are found by name, so files may order them differently and hold others too; a file that lacks one raises
-    :class:`~footfall.sources.schemas.MissingColumnError` before any data is read.
-
-    A quoted value may span lines, so each file is read by one task. If no value does, ``splittable`` lets many tasks
-    share a large file.
+    :class:`~footfall.sources.schemas.MissingColumnError` before any rows are read. Quoted values may span lines.
     """
-    layouts = _files_by_header(spark, path) or {tuple(schema.names): [path]}
+    headers = _headers(spark, path)
+    examples = {header: file for file, header in headers.items()}
+    text_schemas = {header: _text_schema(header, schema, file) for header, file in examples.items()}
+    to_split = _files_to_split(spark, list(headers))
+    groups = defaultdict(list)
+    for file, header in headers.items():
+        groups[header, file in to_split].append(_escape_pattern(file))
+
     tables = []
-    for header, paths in layouts.items():
-        reader = spark.read.schema(_text_schema(header, schema, paths[0]))
-        locations = [path] if len(layouts) == 1 else [_escape_pattern(file) for file in paths]
-        tables.append(conform(reader.options(**_DIALECT, multiLine=not splittable).csv(locations), schema, path))
-    return reduce(DataFrame.unionByName, tables)
+    for (header, is_split), members in groups.items():
+        reader = spark.read.schema(text_schemas[header]).options(**_DIALECT, multiLine=not is_split)
+        tables.append(conform(reader.csv(path if len(groups) == 1 else members), schema, path))
+    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], schema)
 
 
-def stream_csv(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int, splittable: bool = False
-) -> DataFrame:
+def stream_csv(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
     """Follow a folder of CSV files. All must share one header; a file with another stops the stream."""
-    header = next(iter(_files_by_header(spark, path)), schema.names)
-    reader = spark.readStream.schema(_text_schema(header, schema, path)).options(
-        **_DIALECT, multiLine=not splittable, enforceSchema=False, maxFilesPerTrigger=files_per_batch
-    )
-    return conform(reader.csv(path), schema, path)
+    header = next(iter(_headers(spark, path).values()), schema.names)
+    reader = spark.readStream.schema(_text_schema(header, schema, path))
+    return conform(reader.options(**_DIALECT, **options, multiLine=True, enforceSchema=False).csv(path), schema, path)
 
 
 def write_stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -76,15 +79,36 @@ def store_stage(rows: DataFrame, path: str) -> DataFrame:
     return read_stage(rows.sparkSession, path, rows.schema)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    paths = files.data_files(spark, path)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = pool.map(partial(files.first_line, spark), paths)
-    layouts = defaultdict(list)
-    for file, line in zip(paths, lines):
-        if line is not None:
-            layouts[tuple(next(csv.reader([line.removeprefix("\ufeff")])))].append(file)
-    return layouts
+def _headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
+    """The column names of each file that is not empty."""
+    lines = _of_each_file(partial(files.first_line, spark), files.data_files(spark, path))
+    return {
+        file: tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])))
+        for file, line in lines.items()
+        if line is not None
+    }
+
+
+def _files_to_split(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The files that are too large for one task and that can safely be cut at any line end.
+
+    A file is too large if it exceeds both a normal split and one core's share of the input, so there are fewer such
+    files than cores. It can be cut if no line leaves a quote open, which a scan as plain text finds out.
+    """
+    sizes = _of_each_file(partial(files.size, spark), paths)
+    limit = max(_SPLIT_BYTES, sum(sizes.values()) / max(spark.sparkContext.defaultParallelism, 2))
+    large = {file for file, size in sizes.items() if size > limit}
+    if not large:
+        return set()
+    lines = spark.read.text([_escape_pattern(file) for file in large])
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    spanning = lines.where(n_quotes % 2 == 1).select("_metadata.file_path").distinct().collect()
+    return large - {files.path_of(url) for (url,) in spanning}
+
+
+def _of_each_file(look: Callable[[str], Any], paths: Sequence[str]) -> dict[str, Any]:
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        return dict(zip(paths, pool.map(look, paths)))
 
 
 def _text_schema(header: Sequence[str], schema: StructType, source: str) -> StructType:

@@ -40,7 +40,18 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The files that Spark would read for a file, folder or pattern."""
-    return sorted(unquote(url) for url in spark.read.text(path).inputFiles())
+    return sorted(map(path_of, spark.read.text(path).inputFiles()))
+
+
+def path_of(url: str) -> str:
+    """The one spelling of a file's path, from any of the URLs by which Spark reports it."""
+    return unquote(url).replace(":///", ":/", 1)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """A file's length in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
 
 
 def touch(spark: SparkSession, path: str) -> None:

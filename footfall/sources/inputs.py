@@ -23,14 +23,10 @@ from footfall.sources.schemas import SCHEMAS, conform
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table's files are, and in which of Spark's file formats.
-
-    ``splittable`` promises that no CSV value spans lines, so that many tasks can share one file.
-    """
+    """Where a table's files are, and in which of Spark's file formats."""
 
     path: str
     format: str = "parquet"
-    splittable: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession, path: str | os.PathLike) -> Location:
@@ -69,7 +65,7 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     if isinstance(source, DataFrame):
         return conform(source, schema, name)
     if source.format == "csv":
-        return read_csv(spark, source.path, schema, source.splittable)
+        return read_csv(spark, source.path, schema)
     return conform(spark.read.format(source.format).load(source.path), schema, source.path)
 
 

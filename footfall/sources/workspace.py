@@ -35,8 +35,18 @@ def output_folder(spark: SparkSession, output: str | os.PathLike | None = None)
 
 
 def output_path(spark: SparkSession, output: str | os.PathLike | None, name: str) -> str:
-    """Where a job keeps the result called ``name``. A rerun replaces only this, never the rest of ``output``."""
-    return files.join(output_folder(spark, output), name)
+    """The subfolder of ``output`` in which a job keeps the result called ``name``, and which a rerun replaces.
+
+    A marker beside the subfolder records that a job created it. Anything else of that name is refused, so that a
+    badly chosen ``output`` cannot cost anyone their files.
+    """
+    folder = output_folder(spark, output)
+    path, marker = files.join(folder, name), files.join(folder, f"_{name}.footfall")
+    if output is not None and not files.exists(spark, marker):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} exists and was not written by a job; choose another output folder")
+        files.touch(spark, marker)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from footfall.sources import files
 from footfall.sources.csv_files import stream_csv
 from footfall.sources.inputs import Inputs, Location, locate, read_table
-from footfall.sources.schemas import SCHEMAS, conform
+from footfall.sources.schemas import SCHEMAS, conform, match_columns
 
 BATCHES = 3
 
@@ -32,12 +33,19 @@ def open_feed(spark: SparkSession, inputs: Inputs, name: str, folder: str, batch
             rows = read_table(spark, inputs, name)
             writer = rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / batches))
             writer.parquet(source.path)
+    return _follow(spark, source, schema, batches)
 
+
+def _follow(spark: SparkSession, source: Location, schema: StructType, batches: int) -> DataFrame:
+    # By default Spark ignores a file that lands with a modification time a week behind the newest.
+    options = {"maxFileAge": "36500d"}
     n_files = len(files.data_files(spark, source.path))
-    files_per_batch = max(1, round(n_files / batches))
+    if n_files > 1 and batches > 1:
+        options["maxFilesPerTrigger"] = max(1, round(n_files / batches))
     if source.format == "csv":
-        return stream_csv(spark, source.path, schema, files_per_batch, source.splittable)
-    # Reading the stored columns, where there are any yet, lets a missing one fail instead of turning into nulls.
-    stored = spark.read.format(source.format).load(source.path).schema if n_files else schema
-    reader = spark.readStream.format(source.format).schema(stored).option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.load(source.path), schema, source.path)
+        return stream_csv(spark, source.path, schema, options)
+    # A declared column that the files lack would be read as nulls, so the files that are there are checked first.
+    stored = spark.read.format(source.format).load(source.path).columns if n_files else schema.names
+    names = match_columns(stored, schema, source.path)
+    declared = StructType([StructField(names[field.name], field.dataType) for field in schema])
+    return spark.readStream.format(source.format).schema(declared).load(source.path, **options).toDF(*schema.names)

@@ -47,8 +47,8 @@ def distinct_readings(readings: DataFrame, folder: str) -> Flow:
     rejects = AppendTable(spark, files.join(folder, "quarantine"), f"{_READING}, reject_reason string", "reject_reason")
 
     def store(batch: DataFrame, number: int) -> None:
-        judged = batch.withColumn("reject_reason", evaluated_once(reject_reason(is_reading_time("time_stamp"))))
-        rejects.append(number, judged.where(F.col("reject_reason").isNotNull()))
+        marked = batch.withColumn("reject_reason", evaluated_once(reject_reason(is_reading_time("time_stamp"))))
+        rejects.append(number, marked.where(F.col("reject_reason").isNotNull()))
         # Copies share a date. Files of this same batch are left from a stopped attempt and will be replaced.
         seen = stored.read_partitions_of(batch).where(F.col("batch") < number)
         # One aggregate, unlike an anti join, also drops copies within the batch and merges them before its shuffle.

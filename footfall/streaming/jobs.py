@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.defaults import HELD_OUT, NEXT_HOURS, TRAINING_DAYS
 from footfall.models.forecaster import Forecaster
 from footfall.models.learners import Learner, learner_for
-from footfall.models.matrix import in_random_share, is_grid
+from footfall.models.matrix import is_grid
 from footfall.operators.features import STANDARD, rows_behind_grid_rates
 from footfall.operators.rules import rule_forecast
 from footfall.periods import DaySelection, Horizon
@@ -115,7 +115,7 @@ def stream_model_forecast(
     if files.is_complete(spark, rows_path):
         forecaster = Forecaster.load(spark, model_path)
     else:
-        table, data = prepare_training(spark, inputs, horizon, days, STANDARD, in_random_share(learner.validation_share))
+        table, data = prepare_training(spark, inputs, horizon, days, STANDARD, learner.validation_rows())
         forecaster = Forecaster.fit(data, learner)
         forecaster.save(spark, model_path)
         rows = forecaster.predict(rows_behind_grid_rates(table), "batch_prediction")

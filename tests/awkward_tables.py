@@ -1,4 +1,4 @@
-"""Small input tables in which edge cases are the rule. All values, the corrupted ones too, are made up for the tests."""
+"""Small input tables that are mostly edge cases. All values, the corrupted ones too, are made up for the tests."""
 
 import random
 
@@ -23,12 +23,16 @@ FLIGHT_IDS = ["F1", "F2", "F3", "f1", " F1", "", None]
 GATE_LISTS = ["G1", "G1", "G2", "G3", "G4", "G5", "g1", "G9", "G1,G3", "G9,G2,G3", "G1, G3", "G2,", ",", "", None]
 FLIGHT_DATES = ["2016/3/12", "2016/09/23", "2016/9/24", "2016/9/25"]
 FLIGHT_CLOCKS = ["4:05:00", "04:30:00", "5:0:0", "7:15:30", "15:59:59", "16:00:00", "16:20:00", "18:40:00"]
-BAD_FLIGHT_TIMES = [None, "", "cancelled", "2016/9/31 4:00:00", "2016/9/24 4:05", "2016/9/24 24:00:00", " 2016/9/24 4:5:0"]
+BAD_FLIGHT_TIMES = [
+    None, "", "cancelled", "2016/9/31 4:00:00", "2016/9/24 4:05", "2016/9/24 24:00:00", " 2016/9/24 4:5:0",
+]
 
 PASSENGERS = ["P1", "P2", "P3", "p1", "UNREAD", 'gar"bled,\\\x00\r\n', "", None]
 CHECK_DATES = ["2016-03-13", "2016-09-23", "2016-9-24", "2016/09/24", "2016/9/25", "2016-09-25", "2016-09-28"]
 CHECK_CLOCKS = ["0:00", "2:30:00", "12:05", "12:05:00", "12:5:1", "14:59:59", "15:15:30", "23:59:59"]
-BAD_CHECK_TIMES = [None, "", "--", "2016-09-24", "12:05:00", "2016-09/24 12:05", "2016-09-24 12:05:60", "2016-09-24 1:05\n"]
+BAD_CHECK_TIMES = [
+    None, "", "--", "2016-09-24", "12:05:00", "2016-09/24 12:05", "2016-09-24 12:05:60", "2016-09-24 1:05\n",
+]
 
 GATES = [
     ("G1", "K1"), ("G1", "K1"), ("G2", "K1"), ("G3", "B2"), ("G3", "北廊"), ("G4", None), ("G5", "ZR"), ("", "k1"),
@@ -69,6 +73,7 @@ def awkward_tables():
         ("B2-no counts", None, "2016-09-25-12-00"),
         ("B2-first day only", 4, "2016-09-10-15-00"),
         ("B2-held out only", 4, "2016-09-25-13-00"),
+        ("Q7-never held out", 6, "2016-09-24-15-00"),
         ("B2-huge", 3_000_000_000, "2016-09-12-09-00"),
         *(("K1-full", -1, f"2016-09-12-08-0{minute}") for minute in range(10)),
         *[("K1-full", 3, "2016-09-12-08-10-00")] * 11,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import JOBS
 from footfall.models.clusters import cluster_shapes
 from footfall.operators.blending import blend_weights
-from tests.helpers import frames, query, rows_of
+from tests.helpers import assert_same_rows, frames, query, rows_of
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -69,7 +69,8 @@ def test_distinct_passengers(spark, folder):
         FROM timed_checks JOIN timed_flights USING (flight_id, day) JOIN gates USING (gate_id)
         WHERE area IS NOT NULL GROUP BY ALL
     """
-    exact, estimated = sorted(query(folder, statement)), sorted(rows_of(JOBS["approx_distinct_passengers"](spark, folder)))
+    exact = sorted(query(folder, statement))
+    estimated = sorted(rows_of(JOBS["approx_distinct_passengers"](spark, folder)))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05)
 
@@ -117,10 +118,27 @@ def test_blends_of_equal_missing_and_dependent_forecasts(spark):
         for area in range(400)
         for _ in range(pick([1, 1, 2, 3, 8]))
     ]
-    table = spark.createDataFrame(trials, "area string, truth double, ap_mean double, tod_mean double, tod_median double")
+    table = spark.createDataFrame(trials, ["area", "truth", "ap_mean", "tod_mean", "tod_median"])
     assert_best_blends(blend_weights(table, by="area"), trials)
 
 
+def test_the_blended_forecast_weighs_the_rules_by_area(spark, awkward):
+    weights = {row[0]: row[2:5] for row in rows_of(JOBS["rule_blend_weights"](spark, awkward))}
+    rules = """
+        SELECT ap_tag, slot, ap_mean, rounded_mean, tod_median
+        FROM (SELECT ap_tag, round_even(sum(total) * 10 / nullif(sum(n_counts), 0), 0) / 10 AS ap_mean
+            FROM slots GROUP BY ALL)
+        JOIN next_hours ON true LEFT JOIN profile USING (ap_tag, tod)
+        WHERE coalesce(ap_mean, rounded_mean) IS NOT NULL
+    """
+    expected = [
+        (float(np.dot(weights.get(tag[:2], (0, 1, 0)), [value or 0 for value in values])), tag, slot)
+        for tag, slot, *values in query(awkward, rules)
+    ]
+    assert_same_rows(JOBS["forecast_rule_blend"](spark, awkward), expected)
+    assert {tag[:2] for _, tag, _ in expected} > weights.keys()
+
+
 def test_each_access_point_joins_the_cluster_with_the_nearest_mean(spark, folder):
     hourly = defaultdict(lambda: np.zeros(24))
     for tag, hour, mean in query(folder, "SELECT ap_tag, tod[1:2]::INT, avg(total / 10) FROM slots GROUP BY ALL"):

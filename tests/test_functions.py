@@ -55,7 +55,8 @@ def test_flight_times_are_shifted_by_whole_hours_even_across_daylight_saving(spa
 
 def test_the_first_format_under_which_a_text_is_real_wins(spark):
     parsed = times.parse_time("value", ["d.M.yyyy H", "M.d.yyyy H", "yyyyMMdd"])
-    assert evaluate(spark, ["2.3.2016 7", "2.30.2016 7", "3.30.2016 7", "20160330", "2x3.2016 7"], "string", parsed) == [
+    texts = ["2.3.2016 7", "2.30.2016 7", "3.30.2016 7", "20160330", "2x3.2016 7"]
+    assert evaluate(spark, texts, "string", parsed) == [
         (datetime(2016, 3, 2, 7),),
         (None,),
         (datetime(2016, 3, 30, 7),),

@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,8 +16,9 @@ from footfall.models import boosting
 from footfall.models.forecaster import Forecaster
 from footfall.models.learners import BoostedTrees, LeastSquares, SparkRegressor
 from footfall.models.matrix import TrainingSet, in_random_share
+from footfall.sources.workspace import output_path
 from footfall.specifications import specifications
-from tests.helpers import data_files, query, read_csv_folder, rows_of, run_sql, stop_after_write
+from tests.helpers import assert_same_rows, data_files, query, read_csv_folder, rows_of, run_sql, stop_after_write
 
 
 def assert_fills_the_grid(forecast, folder, scale):
@@ -28,7 +30,7 @@ def assert_fills_the_grid(forecast, folder, scale):
 
 def assert_halves_the_error_of_the_mean(forecast, folder):
     ((mean_label,),) = query(folder, "SELECT avg(label) FROM features WHERE is_train = 1")
-    truth = {row[:2]: row[2] for row in query(folder, "SELECT ap_tag, slot, ln(1 + truth) FROM trials WHERE truth > -1")}
+    truth = dict(query(folder, "SELECT (ap_tag, slot), ln(1 + truth) FROM trials WHERE truth > -1"))
     predictions = {(row.ap_tag, row.slot): row.prediction for row in forecast.collect()}
     actual, predicted = np.array([(truth[key], predictions[key]) for key in truth.keys() & predictions]).T
     assert len(actual) >= 300
@@ -38,7 +40,8 @@ def assert_halves_the_error_of_the_mean(forecast, folder):
 def training_set(spark, columns, rows, is_validation):
     """``rows`` are (label, *columns)."""
     keyed = [(f"tag {number % 7}", f"slot {number:04}", 1, *map(float, row)) for number, row in enumerate(rows)]
-    return TrainingSet.of(spark.createDataFrame(keyed, ["ap_tag", "slot", "is_train", "label", *columns]), columns, is_validation)
+    table = spark.createDataFrame(keyed, ["ap_tag", "slot", "is_train", "label", *columns])
+    return TrainingSet.of(table, columns, is_validation)
 
 
 @pytest.mark.parametrize(
@@ -52,7 +55,8 @@ def test_tree_forecasts_are_accurate_on_held_out_hours(spark, larger_sample, tmp
     ordered = sorted(rows_of(forecast), key=lambda row: row[1:3])
     assert read_csv_folder(tmp_path / "forecast")[1] == [(str(count), tag, slot) for count, tag, slot, _ in ordered]
     _, ((n_train, n_val, mae),) = read_csv_folder(tmp_path / "validation")
-    assert [(int(n_train) + int(n_val),)] == query(larger_sample, "SELECT count(label) FROM features WHERE is_train = 1")
+    ((n_labelled,),) = query(larger_sample, "SELECT count(label) FROM features WHERE is_train = 1")
+    assert int(n_train) + int(n_val) == n_labelled
     assert float(mae) > 0
 
 
@@ -88,8 +92,10 @@ def test_least_squares_copes_with_constant_and_collinear_features(spark):
 
 def test_the_validation_split_is_one_percent_and_repeatable(spark, larger_sample):
     split = rows_of(JOBS["validation_split"](spark, larger_sample))
-    assert sorted(row[:3] for row in split) == sorted(query(larger_sample, "SELECT ap_tag, slot, total / 10 FROM training_slots"))
-    for part in (split, [row for row in split if row[1] < "2016-09-18"], [row for row in split if row[1] >= "2016-09-18"]):
+    training = query(larger_sample, "SELECT ap_tag, slot, total / 10 FROM training_slots")
+    assert sorted(row[:3] for row in split) == sorted(training)
+    early, late = ([row for row in split if (row[1] >= "2016-09-18") == side] for side in (False, True))
+    for part in (split, early, late):
         assert abs(sum(row[3] for row in part) - len(part) / 100) <= 0.4 * math.sqrt(len(part)) + 2
 
     shuffled = {"wifi_readings": spark.read.parquet(f"{larger_sample}/wifi_readings.parquet").repartition(5)}
@@ -203,8 +209,9 @@ def test_any_spark_regressor_can_forecast_and_never_sees_the_held_out_hours(spar
     readings = spark.read.parquet(f"{awkward}/wifi_readings.parquet")
     is_held = F.col("time_stamp").rlike("^2016-09-25-1[234]")
     tampered = readings.withColumn("passenger_count", F.when(is_held, 999).otherwise(F.col("passenger_count")))
+    one_tree = SparkRegressor(DecisionTreeRegressor(), scale=2)
     first, second = (
-        JOBS["forecast_with_model"](spark, tables | {"wifi_readings": rows}, SparkRegressor(DecisionTreeRegressor(), scale=2))
+        JOBS["forecast_with_model"](spark, tables | {"wifi_readings": rows}, one_tree)
         for rows in (readings, tampered.repartition(3))
     )
     assert_fills_the_grid(first, awkward, scale=2)
@@ -213,7 +220,7 @@ def test_any_spark_regressor_can_forecast_and_never_sees_the_held_out_hours(spar
 
 def test_all_methods_are_ranked_by_their_written_forecasts_and_finished_ones_are_kept(spark, awkward, tmp_path):
     # A forecast that an earlier run finished and one that it did not; made up for the test.
-    folder = tmp_path / "forecasts_2016-09-25-12-0_to_2016-09-25-14-5"
+    folder = Path(output_path(spark, tmp_path, "forecasts_2016-09-25-12-0_to_2016-09-25-14-5"))
     for method in ("boosted", "forest"):
         (folder / method).mkdir(parents=True)
         (folder / method / "part-0.csv").write_text("passenger_count,ap_tag,slot\n9,B2-no counts,2016-09-25-12-0\n")
@@ -234,6 +241,20 @@ def test_all_methods_are_ranked_by_their_written_forecasts_and_finished_ones_are
     assert {row.method_name: row.sse for row in ranking if row.method_name in rules} == pytest.approx(rules, rel=1e-12)
 
 
+def test_each_scale_is_scored_as_the_forecast_it_would_give(spark, sample):
+    predictions = {row[1:3]: row[3] for row in rows_of(JOBS["forecast_linear"](spark, sample))}
+    truth = {row[:2]: row[2] for row in query(sample, "SELECT ap_tag, slot, truth::DOUBLE FROM trials")}
+    scores = {
+        percent: sum((int(math.expm1(predictions.get(key, 0)) * percent / 100) - truth[key]) ** 2 for key in truth)
+        for percent in (50, 100, 150, 300)
+    }
+    n_matched, best = len(truth.keys() & predictions), min(scores, key=scores.get)
+    assert_same_rows(
+        JOBS["model_scale_sweep"](spark, sample, "linear", list(scores)),
+        [(percent, len(truth), n_matched, sse, percent == best) for percent, sse in scores.items()],
+    )
+
+
 def test_a_resumed_streamed_forecast_ends_at_the_batch_forecast(spark, awkward, tmp_path, monkeypatch):
     stop_after_write(monkeypatch, 3)
     with pytest.raises(StreamingQueryException, match="Stopped"):

@@ -27,8 +27,8 @@ def test_a_rerun_completes_a_delivery_that_stopped_before_any_marker(spark, awkw
         touch(spark, path)
 
     monkeypatch.setattr(files, "touch", stop_once_at_each_marker)
-    # Each of the three tables is loaded, staged and applied.
-    for _ in range(9):
+    # Each of the three tables is loaded, staged and applied, and the job claims two output folders.
+    for _ in range(3 * 3 + 2):
         with pytest.raises(Stopped):
             JOBS["refresh_tod_profile"](spark, awkward, output=tmp_path)
     JOBS["refresh_tod_profile"](spark, awkward, output=tmp_path)
@@ -54,7 +54,8 @@ def test_later_deliveries_read_neither_the_first_table_nor_untouched_dates(spark
     for path in untouched:
         path.write_bytes(b"unreadable")
     second = frames(spark, wifi_updates=[("a", None, "2016-09-23-15-00"), ("a", 10, "2016-09-24-15-01")])
-    assert_same_rows(JOBS["refresh_tod_profile"](spark, second, output=tmp_path), [("a", "2016-09-26-15-0", 3, 2.0, 3.0)])
+    forecast = JOBS["refresh_tod_profile"](spark, second, output=tmp_path)
+    assert_same_rows(forecast, [("a", "2016-09-26-15-0", 3, 2.0, 3.0)])
     assert read_csv_folder(tmp_path / "forecast")[1] == [("2.0", "a", "2016-09-26-15-0")]
 
     for path, contents in untouched.items():

@@ -1,5 +1,6 @@
 """Reading inputs and storing results as files."""
 
+import csv
 import gzip
 from collections import Counter
 from datetime import date, datetime
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from footfall.sources import csv_files
 from footfall.sources.csv_files import read_csv, read_stage, store_stage, write_stage
 from footfall.sources.inputs import Location, read_table
 from footfall.sources.schemas import GATES, READINGS, SCHEMAS, MissingColumnError
@@ -62,13 +64,15 @@ def test_a_missing_column_is_named_with_its_file(spark, tmp_path):
         read_table(spark, {GATES: spark.range(1)}, GATES)
 
 
-def test_a_splittable_file_is_shared_by_many_tasks(spark, tmp_path, set_conf):
+@pytest.mark.parametrize(("area", "is_split"), [('K1, "north"', True), ("K1\nnorth", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, set_conf, monkeypatch, area, is_split):
     set_conf({"spark.sql.files.maxPartitionBytes": "1k"})
-    rows = [(f"G{number}", "K1") for number in range(1000)]
-    path = tmp_path / "gates.csv"
-    path.write_text("gate_id,area\n" + "".join(f"{gate},{area}\n" for gate, area in rows))
-    gates = read_table(spark, {GATES: Location(str(path), "csv", splittable=True)}, GATES)
-    assert gates.rdd.getNumPartitions() > 4
+    monkeypatch.setattr(csv_files, "_SPLIT_BYTES", 1024)
+    rows = [(f"G{number}", area) for number in range(1000)]
+    with (tmp_path / "all gates.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("gate_id", "area"), *rows])
+    gates = read_csv(spark, str(tmp_path), SCHEMAS[GATES])
+    assert (gates.rdd.getNumPartitions() > 4) == is_split
     assert_same_rows(gates, rows)
 
 

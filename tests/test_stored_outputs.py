@@ -1,13 +1,15 @@
 """What the batch jobs leave in their output folder."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from footfall.catalog import JOBS
 from footfall.defaults import HELD_OUT
-from footfall.sources.schemas import READINGS
-from tests.helpers import assert_same_rows, query, read_csv_folder, rows_of
+from footfall.sources.schemas import READINGS, UPDATES
+from footfall.sources.workspace import output_path
+from tests.helpers import assert_meets_specification, assert_same_rows, query, read_csv_folder, rows_of
 
 FORECAST_HEADER = ("passenger_count", "ap_tag", "slot")
 
@@ -35,6 +37,21 @@ def test_forecast_files_are_ordered_and_a_rerun_replaces_only_them(spark, sample
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward, tmp_path):
+    (tmp_path / "flights").mkdir()
+    (tmp_path / "flights" / "only copy.csv").touch()
+    with pytest.raises(FileExistsError):
+        JOBS["ingest_flights"](spark, awkward, output=tmp_path)
+    assert (tmp_path / "flights" / "only copy.csv").exists()
+
+
+def test_a_saved_profile_serves_a_later_run_without_the_old_readings(spark, awkward, tmp_path):
+    JOBS["save_profile"](spark, awkward, tmp_path)
+    delivery = {UPDATES: f"{awkward}/{UPDATES}.parquet"}
+    slots = JOBS["stored_profile_feature"](spark, delivery, profile=str(tmp_path / "saved_profile"))
+    assert_meets_specification(slots, awkward, "stored_profile_feature")
+
+
 def test_an_unknown_rule_is_refused(spark, awkward):
     with pytest.raises(ValueError, match="unknown rule"):
         JOBS["forecast_with_rule"](spark, awkward, "weekly_max")
@@ -42,7 +59,7 @@ def test_an_unknown_rule_is_refused(spark, awkward):
 
 def test_each_run_gets_a_folder_and_each_rejected_run_a_reason(spark, awkward, tmp_path):
     # What a run leaves behind when it is killed while writing; made up for the test.
-    leftover = tmp_path / "forecasts" / "run_id=1" / "rule_name=tod_mean"
+    leftover = Path(output_path(spark, tmp_path, "forecasts"), "run_id=1", "rule_name=tod_mean")
     leftover.mkdir(parents=True)
     (leftover / "part-00000.csv").write_text("passenger_count,ap_tag,slot\n1.0,half written,2016-")
 
@@ -100,10 +117,8 @@ def test_ingested_readings_are_stored_by_date_or_quarantined_once(spark, awkward
     assert [(result.count(),)] == query(awkward, "SELECT count(*) FROM wifi_readings")
 
     one_day = spark.read.parquet(str(tmp_path / "readings" / "status=accepted" / "reading_date=2016-03-13"))
-    assert_same_rows(
-        one_day.select("ap_tag", "passenger_count", "ts", "slot", "tod", "area"),
-        query(awkward, "SELECT ap_tag, passenger_count, ts, slot, tod, area FROM usable_readings WHERE day = '2016-03-13'"),
-    )
+    accepted = "SELECT ap_tag, passenger_count, ts, slot, tod, area FROM usable_readings WHERE day = '2016-03-13'"
+    assert_same_rows(one_day["ap_tag", "passenger_count", "ts", "slot", "tod", "area"], query(awkward, accepted))
     quarantined = spark.read.parquet(str(tmp_path / "readings" / "status=quarantined"))
     unusable = """
         SELECT ap_tag, passenger_count, time_stamp, if(ap_tag <> '', 'bad_time', 'no_tag')
