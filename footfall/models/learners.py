@@ -10,8 +10,12 @@ from pyspark.sql import Column
 from footfall.models.boosting import first_trees, rmse_by_tree, trees_until_stop
 from footfall.models.matrix import SEED, VALIDATION_SHARE, TrainingSet, in_random_share
 
-# Spark looks for splits among this many bins per feature. Its default of 32 is too coarse for the mean feature.
-_BINS = 128
+# Spark splits a feature only at its quantiles. With the default of 32, the few busy slots that make up most of the
+# squared error would all share one bin.
+_BINS = 1024
+
+# What one task may spend on the bins of a forest's nodes. Spark takes more passes rather than exceed it.
+_HISTOGRAM_MEGABYTES = 64
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -75,7 +79,12 @@ class Forest(Learner):
     def fit(self, data: TrainingSet) -> Model:
         """Grow the forest."""
         forest = RandomForestRegressor(
-            numTrees=self.n_trees, maxDepth=self.max_depth, featureSubsetStrategy="all", maxBins=_BINS, seed=self.seed
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy="all",
+            maxBins=_BINS,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+            seed=self.seed,
         )
         return forest.fit(data.fitting)
 

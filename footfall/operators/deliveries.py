@@ -30,7 +30,7 @@ def merge_readings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return kept.withColumn("origin", F.lit("kept")).unionByName(fresh)
 
 
-def with_old_totals(old_slots: DataFrame, slots: DataFrame) -> DataFrame:
+def with_old_totals(slots: DataFrame, old_slots: DataFrame) -> DataFrame:
     """Add the total that each slot had before, as ``old_total``; null for a new slot."""
     return slots.join(old_slots.select("ap_tag", "slot", F.col("total").alias("old_total")), ["ap_tag", "slot"], "left")
 

@@ -1,17 +1,19 @@
 """Steps that run down a whole table in order, without putting the table into one task.
 
 The table is sorted into ranges. Each range is handled on its own, and what it needs to know about the ranges before
-it comes from a summary with one row per range. That summary is as long as the number of partitions, whatever the
-data, which is why it can be scanned by one window and broadcast.
+it comes from a summary with one row per range. A range is a shuffle partition, so that setting bounds the summary
+whatever the data, which is why it can be collected and broadcast.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
 from footfall.operators.joins import lookup
+from footfall.sources.literals import small_table
 from footfall.sources.workspace import materialize, materialize_table
 
 MAX_GROUP_ROWS = 100_000
@@ -21,9 +23,13 @@ _SAMPLED_ROWS_OF_LARGE_GROUP = 200
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows from 0 without gaps. The result is also laid out in that order, partition after partition."""
     ranges = _sort_into_ranges(rows, order)
-    summary = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-    rows_before = F.coalesce(_over_earlier_ranges(F.sum("size")), F.lit(0))
-    shifts = summary.select("_range", (rows_before - F.col("first_place")).alias("_shift"))
+    summary = _summarise(ranges, F.count("*").alias("size"), F.min("_place").alias("first_place"))
+    rows_before = accumulate((entry.size for entry in summary), initial=0)
+    shifts = small_table(
+        rows.sparkSession,
+        ((entry.range, before - entry.first_place) for entry, before in zip(summary, rows_before)),
+        "_range int, _shift bigint",
+    )
     numbered = ranges.join(F.broadcast(shifts), "_range")
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
@@ -74,8 +80,12 @@ def _with_inherited_value(rows: DataFrame, column: str, order: Sequence[ColumnOr
     """Add the last non-null value of ``column`` in the rows strictly before each row."""
     ranges = _sort_into_ranges(rows, order)
     place_of_value = F.when(F.col(column).isNotNull(), F.col("_place"))
-    summary = ranges.groupBy("_range").agg(F.max_by(column, place_of_value).alias("last_value"))
-    carried = summary.select("_range", _over_earlier_ranges(F.last("last_value", ignorenulls=True)).alias("_carried"))
+    summary = _summarise(ranges, F.max_by(column, place_of_value).alias("last_value"))
+    handed_on, value = [], None
+    for entry in summary:
+        handed_on.append((entry.range, value))
+        value = value if entry.last_value is None else entry.last_value
+    carried = small_table(rows.sparkSession, handed_on, f"_range int, _carried {dict(rows.dtypes)[column]}")
     earlier_rows = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.coalesce(F.last(column, ignorenulls=True).over(earlier_rows), "_carried")
     return ranges.join(F.broadcast(carried), "_range").withColumn("_inherited", inherited)
@@ -90,8 +100,9 @@ def _sort_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFra
     return materialize(ordered.withColumns(whereabouts))
 
 
-def _over_earlier_ranges(aggregate: Column) -> Column:
-    return aggregate.over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+def _summarise(ranges: DataFrame, *aggregates: Column) -> list[Row]:
+    """One row for each ``range``, in order."""
+    return sorted(ranges.groupBy(F.col("_range").alias("range")).agg(*aggregates).collect())
 
 
 def _with_group_start(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:

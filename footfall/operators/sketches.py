@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from footfall.functions.places import area_of
 from footfall.functions.slots import hour_of_day, time_of_day
 from footfall.operators.checks import timed_checks
-from footfall.operators.joins import lookup
 from footfall.operators.readings import usable
 from footfall.operators.rules import place_in_horizon
 from footfall.periods import Horizon
@@ -37,14 +36,22 @@ def area_count_quantiles(readings: DataFrame) -> DataFrame:
 
 
 def distinct_passengers(checks: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each area and date: its exact ``n_matches`` and an estimate of the different passengers behind them."""
-    # The hash keeps long garbled ids out of the shuffle, and makes the sketch count an empty id like any other.
-    passenger = F.when(F.col("passenger_id").isNotNull(), F.xxhash64("passenger_id")).alias("passenger")
-    matched = lookup(timed_checks(checks).select("flight_id", "day", passenger), routes, ["flight_id", "day"], "inner")
-    groups = matched.groupBy("area", F.col("day").alias("check_date")).agg(
-        F.sum("n_pairs").alias("n_matches"), F.hll_sketch_agg("passenger", _LOG_REGISTERS).alias("sketch")
+    """For each area and date: its exact ``n_matches`` and an estimate of the different passengers behind them.
+
+    Each flight's day is sketched before the join, so single checks are never shuffled.
+    """
+    # The sketch would skip an empty id, but not its hash.
+    passenger = F.when(F.col("passenger_id").isNotNull(), F.xxhash64("passenger_id"))
+    groups = (
+        timed_checks(checks)
+        .select("flight_id", "day", passenger.alias("passenger"))
+        .groupBy("flight_id", "day")
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("passenger", _LOG_REGISTERS).alias("sketch"))
+        .join(routes, ["flight_id", "day"])
+        .groupBy("area", F.col("day").alias("check_date"))
+        .agg(F.sum(F.col("n") * F.col("n_pairs")).alias("n_matches"), F.hll_union_agg("sketch").alias("sketch"))
     )
-    # A sketch that was never merged estimates from the order of its input. Merged, only its contents matter.
+    # Until it is merged with one as large, a sketch estimates from the order of its input, not just its contents.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     return groups.withColumn("approx_passengers", estimate).drop("sketch")
 

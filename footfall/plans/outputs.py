@@ -1,10 +1,8 @@
-"""Results that several jobs produce in the same form."""
+"""The forecast files that several jobs write."""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from footfall.operators.rules import FORECAST_COLUMNS
 from footfall.sources.csv_files import store_stage
@@ -17,9 +15,3 @@ BY_AP = ("ap_tag", "slot")
 def store_forecast(forecast: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Write a forecast as headed CSV files that follow ``order`` when taken by name, and return the stored table."""
     return store_stage(forecast.select(*FORECAST_COLUMNS).orderBy(*order), path)
-
-
-def report(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few figures about fitted models as a table. Going through Arrow spares starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows]), struct)

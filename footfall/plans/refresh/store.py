@@ -37,7 +37,7 @@ class ReadingStore:
     def load(self, first_readings: Callable[[], DataFrame]) -> None:
         """Store the usable rows of the starting table, unless an earlier run has."""
         if not self.readings.is_loaded():
-            self.readings.load(usable(first_readings()).withColumn("day", slot_date("time_stamp")))
+            self.readings.load(_dated_readings(first_readings()))
         self._catch_up()
 
     def add_slots(self) -> None:
@@ -49,8 +49,7 @@ class ReadingStore:
         """Start keeping the time-of-day profile."""
         self.add_slots()
         if not self.profile.is_loaded():
-            profile = tod_profile(self.slots.read()).withColumn("hour", _hour_of_tod())
-            self.profile.load(profile, including=self.readings.last_change())
+            self.profile.load(_with_hour(tod_profile(self.slots.read())), including=self.readings.last_change())
 
     def read_profile(self, tods: Sequence[str]) -> DataFrame:
         """The profile at some times of day. Only the partitions of their hours are read."""
@@ -62,8 +61,7 @@ class ReadingStore:
         name = name or deliveries.fingerprint(delivery)
         self._catch_up()
         if not self.readings.has_applied(name):
-            rows = usable(delivery).withColumn("day", slot_date("time_stamp"))
-            self.readings.merge(name, rows, _signed(name, deliveries.merge_readings))
+            self._update_readings(name, delivery)
             self._catch_up()
         return name
 
@@ -71,14 +69,27 @@ class ReadingStore:
         """Finish the last delivery in every table that is kept."""
         self.readings.recover()
         name = self.readings.last_change()
-        if name is None:
-            return
-        if self.slots.is_loaded() and not self.slots.has_applied(name):
-            rebuilt = _dated_slots(self.readings.read_last_change())
-            self.slots.merge(name, rebuilt, _signed(name, deliveries.with_old_totals))
-        if self.profile.is_loaded() and not self.profile.has_applied(name):
-            increments = deliveries.profile_increments(self.slots.read_last_change()).withColumn("hour", _hour_of_tod())
-            self.profile.merge(name, increments, _signed(name, deliveries.add_to_profile, hour=_hour_of_tod()))
+        for table, update in ((self.slots, self._update_slots), (self.profile, self._update_profile)):
+            if name is not None and table.is_loaded() and not table.has_applied(name):
+                update(name)
+
+    def _update_readings(self, name: str, delivery: DataFrame) -> None:
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return deliveries.merge_readings(stored, new).withColumn("delivery", F.lit(name))
+
+        self.readings.merge(name, _dated_readings(delivery), merge)
+
+    def _update_slots(self, name: str) -> None:
+        def compare(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+            return deliveries.with_old_totals(rebuilt, stored).withColumn("delivery", F.lit(name))
+
+        self.slots.merge(name, _dated_slots(self.readings.read_last_change()), compare)
+
+    def _update_profile(self, name: str) -> None:
+        def add(stored: DataFrame, increments: DataFrame) -> DataFrame:
+            return _with_hour(deliveries.add_to_profile(stored, increments)).withColumn("delivery", F.lit(name))
+
+        self.profile.merge(name, _with_hour(deliveries.profile_increments(self.slots.read_last_change())), add)
 
 
 def before(delivery: str, column: str) -> Column:
@@ -86,15 +97,13 @@ def before(delivery: str, column: str) -> Column:
     return F.when(F.col("delivery") == delivery, F.col(f"old_{column}")).otherwise(F.col(column))
 
 
-def _signed(
-    delivery: str, combine: Callable[[DataFrame, DataFrame], DataFrame], **columns: Column
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    return lambda stored, new: combine(stored, new).withColumns({"delivery": F.lit(delivery), **columns})
+def _dated_readings(readings: DataFrame) -> DataFrame:
+    return usable(readings).withColumn("day", slot_date("time_stamp"))
 
 
 def _dated_slots(readings: DataFrame) -> DataFrame:
     return slot_totals(readings).select("ap_tag", "slot", "total", slot_date("slot").alias("day"))
 
 
-def _hour_of_tod() -> Column:
-    return ascii_slice("tod", 1, 2).cast("int")
+def _with_hour(profile: DataFrame) -> DataFrame:
+    return profile.withColumn("hour", ascii_slice("tod", 1, 2).cast("int"))

@@ -16,7 +16,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def get_session(name: str = "footfall") -> SparkSession:
-    """A session with the recommended settings, except for those that the cluster or ``spark-submit`` has set."""
+    """A session with the recommended settings, except for those that the cluster or ``spark-submit`` has set.
+
+    It serves no web page; turn on Spark's event log to look into a run.
+    """
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
     given = SparkConf()
     for key, value in RECOMMENDED_SETTINGS.items():

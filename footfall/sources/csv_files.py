@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.sources import files
+from footfall.sources.literals import small_table
 from footfall.sources.schemas import conform, match_columns
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are ordinary text.
@@ -51,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     for (header, is_split), members in groups.items():
         reader = spark.read.schema(text_schemas[header]).options(**_DIALECT, multiLine=not is_split)
         tables.append(conform(reader.csv(path if len(groups) == 1 else members), schema, path))
-    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, tables) if tables else small_table(spark, [], schema)
 
 
 def stream_csv(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:

@@ -72,6 +72,7 @@ class PartitionedTable:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, overwrite: str, *subfolders: str) -> None:
+        """Write the table's columns; those that the rows lack are null."""
         rows = rows.to(self.schema)
         if self.rebalance:
             rows = rows.hint("rebalance", self.partition_by)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.helpers import write_tables
+from tests.planted_tables import planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,12 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted(tmp_path_factory):
+    """A folder of small tables with a pattern for the models to learn, and some odd rows."""
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """A folder of tables without rows."""

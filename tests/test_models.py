@@ -47,19 +47,23 @@ def training_set(spark, columns, rows, is_validation):
 @pytest.mark.parametrize(
     ("job", "scale"), [("forecast_boosted", 1), ("forecast_boosted_prior_days", 1), ("forecast_forest", 1.5)]
 )
-def test_tree_forecasts_are_accurate_on_held_out_hours(spark, larger_sample, tmp_path, job, scale):
-    forecast = JOBS[job](spark, larger_sample, output=tmp_path)
-    assert_fills_the_grid(forecast, larger_sample, scale)
-    assert_halves_the_error_of_the_mean(forecast, larger_sample)
+def test_tree_forecasts_are_accurate_on_held_out_hours(spark, planted, tmp_path, job, scale):
+    forecast = JOBS[job](spark, planted, output=tmp_path)
+    assert_fills_the_grid(forecast, planted, scale)
+    assert_halves_the_error_of_the_mean(forecast, planted)
 
     ordered = sorted(rows_of(forecast), key=lambda row: row[1:3])
     assert read_csv_folder(tmp_path / "forecast")[1] == [(str(count), tag, slot) for count, tag, slot, _ in ordered]
     _, ((n_train, n_val, mae),) = read_csv_folder(tmp_path / "validation")
-    ((n_labelled,),) = query(larger_sample, "SELECT count(label) FROM features WHERE is_train = 1")
+    ((n_labelled,),) = query(planted, "SELECT count(label) FROM features WHERE is_train = 1")
     assert int(n_train) + int(n_val) == n_labelled
     assert float(mae) > 0
 
 
+def test_the_forest_is_accurate_on_the_sample_tables(spark, larger_sample):
+    assert_halves_the_error_of_the_mean(JOBS["forecast_forest"](spark, larger_sample), larger_sample)
+
+
 def test_bad_requests_fail_before_any_fitting(spark, empty):
     with pytest.raises(ValueError, match="unknown model"):
         JOBS["forecast_with_model"](spark, empty, "crystal_ball")
@@ -90,17 +94,17 @@ def test_least_squares_copes_with_constant_and_collinear_features(spark):
     assert [row.prediction for row in fitted] == pytest.approx(expected, abs=1e-4)
 
 
-def test_the_validation_split_is_one_percent_and_repeatable(spark, larger_sample):
-    split = rows_of(JOBS["validation_split"](spark, larger_sample))
-    training = query(larger_sample, "SELECT ap_tag, slot, total / 10 FROM training_slots")
+def test_the_validation_split_is_one_percent_and_repeatable(spark, planted):
+    split = rows_of(JOBS["validation_split"](spark, planted))
+    training = query(planted, "SELECT ap_tag, slot, total / 10 FROM training_slots")
     assert sorted(row[:3] for row in split) == sorted(training)
     early, late = ([row for row in split if (row[1] >= "2016-09-18") == side] for side in (False, True))
     for part in (split, early, late):
         assert abs(sum(row[3] for row in part) - len(part) / 100) <= 0.4 * math.sqrt(len(part)) + 2
 
-    shuffled = {"wifi_readings": spark.read.parquet(f"{larger_sample}/wifi_readings.parquet").repartition(5)}
+    shuffled = {"wifi_readings": spark.read.parquet(f"{planted}/wifi_readings.parquet").repartition(5)}
     assert set(rows_of(JOBS["validation_split"](spark, shuffled))) == set(split)
-    assert set(rows_of(JOBS["validation_split"](spark, larger_sample, seed=1))) != set(split)
+    assert set(rows_of(JOBS["validation_split"](spark, planted, seed=1))) != set(split)
 
 
 @pytest.mark.parametrize(
@@ -137,18 +141,18 @@ def test_a_later_tree_takes_its_rate_of_the_residual_and_gets_credit_for_that(sp
     assert [row[3] for row in importance] == pytest.approx(removed / removed.sum())
 
 
-def test_the_learning_curve_ends_at_the_early_stop(spark, sample):
-    curve = JOBS["boosted_learning_curve"](spark, sample, learner=BoostedTrees(max_trees=10, patience=2))
+def test_the_learning_curve_ends_at_the_early_stop(spark, planted):
+    curve = JOBS["boosted_learning_curve"](spark, planted, learner=BoostedTrees(max_trees=10, patience=2))
     numbers, train, validation, best = zip(*rows_of(curve))
     assert numbers == tuple(range(1, len(numbers) + 1))
     assert best == tuple(np.argmin(validation[:number]) + 1 for number in numbers)
     assert all(number - leader < 2 for number, leader in zip(numbers[:-1], best))
     assert numbers[-1] in (10, best[-1] + 2)
-    assert train[-1] < train[0] < query(sample, "SELECT stddev(label) FROM features WHERE is_train = 1")[0][0]
+    assert train[-1] < train[0] < query(planted, "SELECT stddev(label) FROM features WHERE is_train = 1")[0][0]
 
 
-def test_the_mean_feature_matters_most(spark, sample):
-    importance = JOBS["boosted_feature_importance"](spark, sample, learner=BoostedTrees(max_trees=4)).collect()
+def test_the_mean_feature_matters_most(spark, planted):
+    importance = JOBS["boosted_feature_importance"](spark, planted, learner=BoostedTrees(max_trees=4)).collect()
     assert [row.feature_name for row in importance] == [
         "ap_tag", "slot", "gate_count", "tod_mean", *(f"flights_{lead}" for lead in range(60, 0, -10)), "security_rate"
     ]
@@ -157,9 +161,9 @@ def test_the_mean_feature_matters_most(spark, sample):
     assert 4 <= sum(row.split_count for row in importance) <= 4 * 63
 
 
-def test_models_are_validated_on_the_same_slots_in_passengers(spark, sample):
-    report = JOBS["validation_mae"](spark, sample, models=["forest", "linear"]).collect()
-    chosen = sorted(row[:3] for row in rows_of(JOBS["validation_split"](spark, sample)) if row[3] and row[2] > -1)
+def test_models_are_validated_on_the_same_slots_in_passengers(spark, planted):
+    report = JOBS["validation_mae"](spark, planted, models=["forest", "linear"]).collect()
+    chosen = sorted(row[:3] for row in rows_of(JOBS["validation_split"](spark, planted)) if row[3] and row[2] > -1)
     for model in ("forest", "linear"):
         rows = [row for row in report if row.model_name == model]
         assert sorted((row.ap_tag, row.slot, row.passenger_count) for row in rows) == chosen
@@ -173,22 +177,23 @@ def date_split_figures(folder):
     return len(fitting), len(validation), pytest.approx(np.sqrt(((validation - fitting.mean()) ** 2).mean()))
 
 
-def test_the_parameter_search_marks_the_lowest_error(spark, sample):
-    rows = JOBS["boosted_parameter_search"](spark, sample, learner=BoostedTrees(max_trees=5, patience=None)).collect()
+def test_the_parameter_search_marks_the_lowest_error(spark, planted):
+    rows = JOBS["boosted_parameter_search"](spark, planted, learner=BoostedTrees(max_trees=5, patience=None)).collect()
     assert [row[:2] for row in rows] == [(3, 10), (3, 30), (6, 10), (6, 30)]
-    assert [row[2:5] for row in rows] == [date_split_figures(sample)] * 4
+    assert [row[2:5] for row in rows] == [date_split_figures(planted)] * 4
     assert len({row.val_rmse for row in rows}) == 4
     assert all(row.val_rmse < row.baseline_rmse for row in rows)
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.val_rmse)]
 
 
-def test_the_ablation_leaves_out_one_group_at_a_time(spark, sample):
-    rows = {row.left_out: row for row in JOBS["feature_group_ablation"](spark, sample).collect()}
+def test_the_ablation_leaves_out_one_group_at_a_time(spark, planted):
+    rows = {row.left_out: row for row in JOBS["feature_group_ablation"](spark, planted).collect()}
     sizes = {group: row.n_features for group, row in rows.items()}
     assert sizes == {"none": 11, "gates": 10, "history": 10, "flights": 5, "security": 10}
-    assert [row[2:5] for row in rows.values()] == [date_split_figures(sample)] * 5
+    assert [row[2:5] for row in rows.values()] == [date_split_figures(planted)] * 5
     assert all(row.rmse_change == row.val_rmse - rows["none"].val_rmse for row in rows.values())
     assert rows["none"].val_rmse < min(rows["none"].baseline_rmse, rows["history"].val_rmse)
+    assert rows["flights"].rmse_change > 0.1 > abs(rows["security"].rmse_change)
 
 
 def test_a_saved_model_scores_like_the_fitted_one_and_serves_later_horizons(spark, awkward, tmp_path):
@@ -241,16 +246,16 @@ def test_all_methods_are_ranked_by_their_written_forecasts_and_finished_ones_are
     assert {row.method_name: row.sse for row in ranking if row.method_name in rules} == pytest.approx(rules, rel=1e-12)
 
 
-def test_each_scale_is_scored_as_the_forecast_it_would_give(spark, sample):
-    predictions = {row[1:3]: row[3] for row in rows_of(JOBS["forecast_linear"](spark, sample))}
-    truth = {row[:2]: row[2] for row in query(sample, "SELECT ap_tag, slot, truth::DOUBLE FROM trials")}
+def test_each_scale_is_scored_as_the_forecast_it_would_give(spark, planted):
+    predictions = {row[1:3]: row[3] for row in rows_of(JOBS["forecast_linear"](spark, planted))}
+    truth = {row[:2]: row[2] for row in query(planted, "SELECT ap_tag, slot, truth::DOUBLE FROM trials")}
     scores = {
         percent: sum((int(math.expm1(predictions.get(key, 0)) * percent / 100) - truth[key]) ** 2 for key in truth)
         for percent in (50, 100, 150, 300)
     }
     n_matched, best = len(truth.keys() & predictions), min(scores, key=scores.get)
     assert_same_rows(
-        JOBS["model_scale_sweep"](spark, sample, "linear", list(scores)),
+        JOBS["model_scale_sweep"](spark, planted, "linear", list(scores)),
         [(percent, len(truth), n_matched, sse, percent == best) for percent, sse in scores.items()],
     )
 
