@@ -41,16 +41,19 @@ def checks_with_area(checks: DataFrame, flights: DataFrame, gates: DataFrame) ->
     return with_area(checks_with_flight(checks, flights), gates)
 
 
-def security_counts(checks: DataFrame, routes: DataFrame) -> DataFrame:
+def checks_per_flight(checks: DataFrame) -> DataFrame:
+    """The ``n_checks`` of each ``flight_id`` in each slot, which is given by its ``slot_index`` and ``day``."""
+    groups = timed_checks(checks).groupBy("flight_id", "day", slot_index("check_ts").alias("slot_index"))
+    return groups.agg(F.count("*").alias("n_checks"))
+
+
+def security_counts(per_flight: DataFrame, routes: DataFrame) -> DataFrame:
     """``n_matches``: the (check, flight row, gate row) matches of each ``area`` and ``slot``, with the slot's ``day``.
 
-    ``routes`` is the result of :func:`~footfall.operators.flights.flight_routes`.
+    Takes the results of :func:`checks_per_flight` and :func:`~footfall.operators.flights.flight_routes`.
     """
     return (
-        timed_checks(checks)
-        .groupBy("flight_id", "day", slot_index("check_ts").alias("slot_index"))
-        .agg(F.count("*").alias("n_checks"))
-        .join(routes, ["flight_id", "day"])
+        per_flight.join(routes, ["flight_id", "day"])
         .groupBy("area", "slot_index", "day")
         .agg(F.sum(F.col("n_checks") * F.col("n_pairs")).alias("n_matches"))
         .select("area", slot_at("slot_index").alias("slot"), "n_matches", "day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import log_label
 from footfall.functions.places import GATE_PICKS, area_of
 from footfall.functions.slots import per_minute
-from footfall.operators.checks import security_counts, security_rates
+from footfall.operators.checks import checks_per_flight, security_counts, security_rates
 from footfall.operators.flights import LEADS, departures, flight_routes, gates_per_area, lead_columns, lead_counts
 from footfall.operators.joins import lookup
 from footfall.operators.ordering import fill_across_groups, fill_within_groups
@@ -81,7 +81,7 @@ def feature_table(
     Flights and checks are reduced to one row per area and slot before they meet the slots, in a single join.
     """
     schedule = departures(flights, gate_pick=feature_set.gate_pick)
-    rates = security_rates(security_counts(checks, flight_routes(schedule, gates)))
+    rates = security_rates(security_counts(checks_per_flight(checks), flight_routes(schedule, gates)))
     activity = lead_counts(schedule, gates, feature_set.leads).join(rates, ["area", "slot"], "full")
 
     rows = add_area_activity(stack_train_and_grid(materialize(slots), horizon), materialize_table(activity))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.models.matrix import TrainingSet, in_random_share
-from footfall.operators.checks import security_counts
+from footfall.operators.checks import checks_per_flight, security_counts
 from footfall.operators.features import STANDARD, FeatureSet, feature_table
 from footfall.operators.flights import departures, flight_routes
 from footfall.operators.readings import training_slots
@@ -19,7 +19,7 @@ def read_routes(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def read_security_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The matched security checks of each area and slot."""
-    return security_counts(read_table(spark, inputs, CHECKS), read_routes(spark, inputs))
+    return security_counts(checks_per_flight(read_table(spark, inputs, CHECKS)), read_routes(spark, inputs))
 
 
 def read_feature_table(

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from footfall.sources import files
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FIRST_LOAD = "first-load"
 _STAGED_MARKER = "_change-"
 
@@ -31,7 +32,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass
 class PartitionedTable:
-    """A Parquet table partitioned by one column with few, plain values, such as dates, that is never null.
+    """A Parquet table partitioned by one column with few, plain values, such as dates.
 
     With ``rebalance``, rows are shuffled into few large files per partition. That suits aggregates, of which every
     task holds a little of every date. Raw rows arrive roughly by date and are too many to shuffle for it.
@@ -58,7 +59,7 @@ class PartitionedTable:
         if names:
             # One value per folder, whatever the number of rows.
             values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-            names &= {f"{self.partition_by}={value}" for (value,) in values}
+            names &= {f"{self.partition_by}={value or _NULL_PARTITION}" for (value,) in values}
         return self._read_folders([files.join(self._data, name) for name in sorted(names)])
 
     @property

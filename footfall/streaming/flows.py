@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import evaluated_once
@@ -12,7 +12,7 @@ from footfall.functions.places import area_of
 from footfall.functions.slots import slot_date, slot_from_text, time_of_day
 from footfall.functions.times import is_reading_time
 from footfall.models.forecaster import Forecaster
-from footfall.operators.checks import security_counts, security_rates
+from footfall.operators.checks import checks_per_flight, security_counts, security_rates
 from footfall.operators.features import add_area_activity, fill_rate_down_table
 from footfall.operators.flights import LEADS, departures, lead_columns, lead_counts
 from footfall.operators.profiles import rounded_mean_value
@@ -23,10 +23,11 @@ from footfall.periods import Horizon
 from footfall.sources import files
 from footfall.sources.schemas import READINGS, SCHEMAS
 from footfall.sources.tables import AppendTable, MergeTable, cached
-from footfall.sources.workspace import materialize_table
 from footfall.streaming.flow import Flow
 
 _READING = "ap_tag string, passenger_count bigint, time_stamp string"
+_ROUTES = "flight_id string, area string, n_pairs bigint, day date"
+_SECURITY_COUNTS = "area string, slot string, n_matches bigint, day date"
 
 
 def slot_rollup(readings: DataFrame, folder: str) -> Flow:
@@ -92,12 +93,8 @@ def flight_lead_counts(flights: DataFrame, gates: DataFrame, folder: str, leads:
 
 def security_rate(checks: DataFrame, routes: DataFrame, folder: str) -> Flow:
     """Add each batch's matched checks to the table ``security_counts``."""
-    counts, routes = _security_counts_table(checks.sparkSession, folder), materialize_table(routes)
-
-    def store(batch: DataFrame, number: int) -> None:
-        counts.add(_change(number), security_counts(batch, routes), measures=["n_matches"])
-
-    return Flow(checks, store, lambda: security_rates(counts.read()), folder)
+    counts = _SecurityCounts(routes, folder)
+    return Flow(checks, counts.add, lambda: security_rates(counts.table.read()), folder)
 
 
 def slots_with_security_rate(readings: DataFrame, checks: DataFrame, routes: DataFrame, folder: str) -> Flow:
@@ -105,22 +102,21 @@ def slots_with_security_rate(readings: DataFrame, checks: DataFrame, routes: Dat
 
     Both streams advance in one query. A batch joins again just the dates on which either side has changed.
     """
-    spark, routes = readings.sparkSession, materialize_table(routes)
-    counts = _security_counts_table(spark, folder)
+    spark, counts = readings.sparkSession, _SecurityCounts(routes, folder)
     schema = "ap_tag string, slot string, total bigint, security_rate double, day date"
     slots = MergeTable(spark, files.join(folder, "slots"), schema, "day")
 
-    def join_again(new_totals: DataFrame, new_counts: DataFrame) -> DataFrame:
-        days = new_totals.select("day").union(new_counts.select("day"))
+    def join_again(new_totals: DataFrame) -> DataFrame:
+        days = new_totals.select("day").union(counts.table.read_last_change().select("day"))
         stacked = slots.read_partitions_of(days).unionByName(new_totals, allowMissingColumns=True)
         totals = stacked.groupBy("ap_tag", "slot", "day").agg(F.sum("total").alias("total"))
-        return add_area_activity(totals, security_rates(counts.read_partitions_of(days)))
+        return add_area_activity(totals, security_rates(counts.table.read_partitions_of(days)))
 
     def store(batch: DataFrame, number: int) -> None:
         # A row of one stream is null in the other's columns, and so is unusable to the other's aggregate.
-        with cached(_with_day(slot_totals(batch))) as new_totals, cached(security_counts(batch, routes)) as new_counts:
-            counts.add(_change(number), new_counts, measures=["n_matches"])
-            slots.replace(_change(number), lambda: join_again(new_totals, new_counts))
+        counts.add(batch, number)
+        with cached(_with_day(slot_totals(batch))) as new_totals:
+            slots.replace(_change(number), lambda: join_again(new_totals))
 
     def result() -> DataFrame:
         return slots.read().select("ap_tag", "slot", slot_value(), "security_rate")
@@ -156,17 +152,16 @@ def model_forecast(checks: DataFrame, routes: DataFrame, forecaster: Forecaster,
     ``rows`` is the result of :func:`~footfall.operators.features.rows_behind_grid_rates`, without ``security_rate``.
     One new rate can be carried down the whole grid, so every batch scores all of it.
     """
-    spark, routes = checks.sparkSession, materialize_table(routes)
-    counts = _security_counts_table(spark, folder)
+    spark, counts = checks.sparkSession, _SecurityCounts(routes, folder)
     schema = "passenger_count bigint, ap_tag string, slot string, security_rate double, prediction double, day date"
     forecast = MergeTable(spark, files.join(folder, "forecast"), schema, "day")
 
     def score_grid() -> DataFrame:
-        table = fill_rate_down_table(add_area_activity(rows, security_rates(counts.read())))
+        table = fill_rate_down_table(add_area_activity(rows, security_rates(counts.table.read())))
         return _with_day(forecaster.forecast(table.fillna({"security_rate": 0})))
 
     def store(batch: DataFrame, number: int) -> None:
-        counts.add(_change(number), security_counts(batch, routes), measures=["n_matches"])
+        counts.add(batch, number)
         forecast.replace(_change(number), score_grid)
 
     return Flow(checks, store, lambda: forecast.read().drop("day"), folder)
@@ -189,6 +184,16 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", slot_date("slot"))
 
 
-def _security_counts_table(spark: SparkSession, folder: str) -> MergeTable:
-    schema = "area string, slot string, n_matches bigint, day date"
-    return MergeTable(spark, files.join(folder, "security_counts"), schema, "day")
+class _SecurityCounts:
+    """The table of matched checks by area and slot. The routes are kept by day, so a batch reads only its own days."""
+
+    def __init__(self, routes: DataFrame, folder: str) -> None:
+        spark = routes.sparkSession
+        self.table = MergeTable(spark, files.join(folder, "security_counts"), _SECURITY_COUNTS, "day")
+        self._routes = MergeTable(spark, files.join(folder, "routes"), _ROUTES, "day")
+        self._routes.load(routes)
+
+    def add(self, checks: DataFrame, number: int) -> None:
+        with cached(checks_per_flight(checks)) as per_flight:
+            counts = security_counts(per_flight, self._routes.read_partitions_of(per_flight))
+            self.table.add(_change(number), counts, measures=["n_matches"])

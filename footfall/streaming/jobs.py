@@ -46,7 +46,7 @@ def stream_tod_forecast(
     output: str | None = None,
 ) -> DataFrame:
     """Keep the main forecast current as Wi-Fi readings arrive."""
-    folder = output_path(spark, output, "stream_tod_forecast")
+    folder = output_path(spark, output, f"stream_tod_forecast_{horizon.name}")
     return flows.tod_forecast(open_feed(spark, inputs, READINGS, folder, batches), horizon, folder).drain()
 
 
@@ -88,7 +88,7 @@ def stream_forecast_error(
 
     The forecast is issued once, from ``wifi_readings``. A resumed run scores that same forecast.
     """
-    folder = output_path(spark, output, "stream_forecast_error")
+    folder = output_path(spark, output, f"stream_forecast_error_{horizon.name}")
     issued = files.join(folder, "issued_forecast")
     if not files.is_complete(spark, issued):
         rule_forecast(read_table(spark, inputs, READINGS), horizon, "tod_mean").write.parquet(issued, mode="overwrite")
@@ -110,7 +110,7 @@ def stream_model_forecast(
     The model is trained once, beforehand, and a resumed run loads it. ``batch_prediction`` is its estimate with the
     checks that it was trained with, for comparison with the streamed ``prediction``.
     """
-    learner, folder = learner_for(model), output_path(spark, output, "stream_model_forecast")
+    learner, folder = learner_for(model), output_path(spark, output, f"stream_model_forecast_{horizon.name}")
     model_path, rows_path = files.join(folder, "model"), files.join(folder, "grid")
     if files.is_complete(spark, rows_path):
         forecaster = Forecaster.load(spark, model_path)

@@ -1,17 +1,22 @@
 """Properties of the physical plans that decide whether jobs hold up on large, skewed inputs."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.catalog import JOBS
 from footfall.defaults import HELD_OUT, NEXT_HOURS
-from footfall.operators.joins import fan_out, lookup
+from footfall.operators.checks import checks_with_area, with_next_departure
+from footfall.operators.deliveries import merge_readings
+from footfall.operators.features import add_gate_count
+from footfall.operators.joins import fan_out
+from footfall.operators.ordering import number_within_group
 from footfall.operators.readings import slot_totals
 from footfall.operators.rules import rule_forecast
 from footfall.sources.inputs import read_table
-from footfall.sources.schemas import READINGS
+from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS, SCHEMAS
 from tests.helpers import assert_meets_specification, assert_same_rows, largest_share, physical_plan
 
 NOTHING_IS_SMALL = {
@@ -23,14 +28,35 @@ NOTHING_IS_SMALL = {
 }
 
 
-def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, set_conf):
+@pytest.fixture
+def hot(spark):
+    """Tables in which one reading, one flight at one moment, one gate and one area each hold a third of the rows."""
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.md5(key.cast("string")).alias("key"), F.xxhash64("id").alias("noise")
+    )
+    keys, noise = rows.select("key").distinct(), F.col("noise").cast("string")
+    return SimpleNamespace(
+        readings=rows.select("key", "noise", F.lit("2016-09-24-15-00")).toDF(*SCHEMAS[READINGS].names),
+        checks=rows.select(noise, F.lit("2016-09-24 15:00"), "key").toDF(*SCHEMAS[CHECKS].names),
+        flights=keys.select("key", F.lit("2016/9/24 9:00:00"), F.lit(""), "key").toDF(*SCHEMAS[FLIGHTS].names),
+        gates=keys.select("key", F.substring("key", 1, 2)).toDF(*SCHEMAS[GATES].names).repartition(2),
+    )
+
+
+ROW_LEVEL_JOINS = {
+    "gate count": lambda hot: add_gate_count(hot.readings, hot.gates),
+    "checks with area": lambda hot: checks_with_area(hot.checks, hot.flights, hot.gates),
+    "next departure": lambda hot: with_next_departure(hot.checks, hot.flights),
+    "group starts": lambda hot: number_within_group(hot.checks, ["flight_id"], ["passenger_id"], "number", 1000),
+    "resent readings": lambda hot: merge_readings(hot.readings, hot.readings).where("origin <> 'kept'"),
+}
+
+
+@pytest.mark.parametrize("join", ROW_LEVEL_JOINS)
+def test_row_level_joins_split_a_key_that_holds_a_third_of_the_rows(hot, set_conf, join):
     set_conf(NOTHING_IS_SMALL)
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
-    rows = spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id"))
-    table = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
-    joined = lookup(rows, table, ["key"])
-    assert joined.toArrow().num_rows == 90_000
-    assert "skew=true" in physical_plan(joined)
+    assert largest_share(ROW_LEVEL_JOINS[join](hot)) < 0.15
 
 
 def test_a_fan_out_is_spread_over_all_partitions(spark, set_conf):

@@ -105,6 +105,12 @@ def test_separate_jobs_add_up_to_the_whole_backtest(spark, awkward, tmp_path):
     assert rows_of(JOBS["score_forecast_files"](spark, awkward, str(tmp_path / "forecast"))) == from_one_job
 
 
+def test_a_forecast_that_names_a_slot_twice_is_not_scored(spark, awkward, tmp_path):
+    (tmp_path / "forecast.csv").write_text("passengerCount,WIFIAPTag,slice10min\n" + "1.5,K1-a,2016-09-25-12-0\n" * 2)
+    with pytest.raises(ValueError, match="more than once"):
+        JOBS["score_forecast_files"](spark, awkward, str(tmp_path))
+
+
 def test_exported_files_follow_the_row_numbers(spark, awkward, tmp_path):
     numbered = sorted(rows_of(JOBS["sorted_readings_export"](spark, awkward, tmp_path)))
     assert len(list((tmp_path / "sorted_readings").glob("*.csv"))) > 4

@@ -23,7 +23,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_pa
     with pytest.raises(StreamingQueryException, match="Stopped"):
         JOBS[name](spark, awkward, output=tmp_path)
     assert_meets_specification(JOBS[name](spark, awkward, output=tmp_path), awkward, name)
-    assert len(list((tmp_path / name / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+    assert len(list(tmp_path.glob(f"{name}*/checkpoint/commits/[0-9]*"))) == 3
 
 
 def test_copies_in_later_files_are_dropped_and_unusable_rows_quarantined(spark, tmp_path):

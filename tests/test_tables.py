@@ -34,6 +34,12 @@ def test_only_touched_partitions_are_read(table, rows):
     assert touched and all("day=2" in path for path in touched)
 
 
+def test_rows_without_a_partition_value_are_merged_like_others(table, rows):
+    for change in ("first", "second"):
+        table.add(change, rows(("a", 10, None)), measures=["n"])
+    assert_same_rows(table.read().where("day IS NULL"), [("a", 20, None)])
+
+
 def test_upsert_replaces_by_key(table, rows):
     table.upsert("change", rows(("b", 7, 2)), key=["key", "day"])
     assert_same_rows(table.read(), [("a", 1, 1), ("a", 2, 2), ("b", 7, 2)])
