@@ -66,6 +66,7 @@ def write_stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Store rows as a folder of headed CSV files, replacing an earlier one. Sorted rows give files in name order."""
     writer = rows.write.mode("overwrite").partitionBy(*partition_by)
     writer.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="static").csv(path)
+    files.mark_complete(rows.sparkSession, path)
 
 
 def read_stage(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -6,6 +6,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_SUCCESS_MARKER = "_SUCCESS"
+
 
 def join(folder: str, *names: str) -> str:
     """The path or URL of something inside a folder."""
@@ -26,7 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job has finished writing the folder."""
-    return exists(spark, join(folder, "_SUCCESS"))
+    return exists(spark, join(folder, _SUCCESS_MARKER))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker that Spark writes after a finished job, in case the cluster has turned that off."""
+    touch(spark, join(folder, _SUCCESS_MARKER))
 
 
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
@@ -55,7 +62,7 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, with its parent folders."""
+    """Create an empty marker file, with its parent folders, unless it exists."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 

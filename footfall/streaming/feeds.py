@@ -33,6 +33,7 @@ def open_feed(spark: SparkSession, inputs: Inputs, name: str, folder: str, batch
             rows = read_table(spark, inputs, name)
             writer = rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / batches))
             writer.parquet(source.path)
+            files.mark_complete(spark, source.path)
     return _follow(spark, source, schema, batches)
 
 

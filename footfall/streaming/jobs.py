@@ -92,6 +92,7 @@ def stream_forecast_error(
     issued = files.join(folder, "issued_forecast")
     if not files.is_complete(spark, issued):
         rule_forecast(read_table(spark, inputs, READINGS), horizon, "tod_mean").write.parquet(issued, mode="overwrite")
+        files.mark_complete(spark, issued)
     updates = open_feed(spark, inputs, UPDATES, folder, batches)
     return flows.forecast_error(updates, spark.read.parquet(issued), horizon, folder).drain()
 
@@ -120,6 +121,7 @@ def stream_model_forecast(
         forecaster.save(spark, model_path)
         rows = forecaster.predict(rows_behind_grid_rates(table), "batch_prediction")
         rows.drop("security_rate").write.parquet(rows_path, mode="overwrite")
+        files.mark_complete(spark, rows_path)
 
     rows = spark.read.parquet(rows_path)
     checks = open_feed(spark, inputs, CHECKS, folder, batches)

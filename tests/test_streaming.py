@@ -26,6 +26,13 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_pa
     assert len(list(tmp_path.glob(f"{name}*/checkpoint/commits/[0-9]*"))) == 3
 
 
+def test_a_table_is_replayed_once_even_where_spark_leaves_no_success_markers(spark, tmp_path, set_conf):
+    set_conf({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    inputs = frames(spark, wifi_readings=[("a", 5, "2016-09-24-15-00")])
+    for _ in range(2):
+        assert rows_of(JOBS["stream_slot_rollup"](spark, inputs, output=tmp_path)) == [("a", "2016-09-24-15-0", 0.5, 1)]
+
+
 def test_copies_in_later_files_are_dropped_and_unusable_rows_quarantined(spark, tmp_path):
     landing = tmp_path / "wifi_readings.csv"
     landing.mkdir()
