@@ -27,8 +27,8 @@ def test_a_rerun_completes_a_delivery_that_stopped_before_any_marker(spark, awkw
         touch(spark, path)
 
     monkeypatch.setattr(files, "touch", stop_once_at_each_marker)
-    # Each of the three tables is loaded, staged and applied, and the job claims two output folders.
-    for _ in range(3 * 3 + 2):
+    # Three tables are each loaded, staged and applied, two output folders are claimed, and the forecast is completed.
+    for _ in range(3 * 3 + 2 + 1):
         with pytest.raises(Stopped):
             JOBS["refresh_tod_profile"](spark, awkward, output=tmp_path)
     JOBS["refresh_tod_profile"](spark, awkward, output=tmp_path)
