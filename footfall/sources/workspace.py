@@ -3,12 +3,17 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +62,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, as Parquet. Spark then knows the size, and broadcasts the table if it is small."""
-    path = output_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, output_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a :func:`materialize_table` for intermediate results, whose files are removed when the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _store(rows, files.join(folder, uuid.uuid4().hex))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back. Nothing needs the shuffle files that led to it, so Spark drops them at once."""
+    spark = rows.sparkSession
+    setting = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, setting)
+    return spark.read.schema(rows.schema).parquet(path)

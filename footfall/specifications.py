@@ -18,5 +18,5 @@ def with_common_terms(statement: str) -> str:
 
 def specifications() -> dict[str, str]:
     """The complete statement of every job that has one, by job name."""
-    paths = sorted(path for path in _PACKAGE.rglob("*.sql") if path != _COMMON_TERMS)
+    paths = sorted([*_PACKAGE.glob("plans/*/*.sql"), *_PACKAGE.glob("streaming/*.sql")])
     return {path.stem: with_common_terms(path.read_text(encoding="utf-8")) for path in paths}
