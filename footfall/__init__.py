@@ -1,5 +1,7 @@
 """Forecast the head count at every Wi-Fi access point of an airport, ten minutes at a time, on Apache Spark."""
 
+from footfall.functions.times import FeedTimes
 from footfall.periods import DaySelection, Horizon
+from footfall.sources.inputs import Feeds
 
-__all__ = ["DaySelection", "Horizon"]
+__all__ = ["DaySelection", "FeedTimes", "Feeds", "Horizon"]

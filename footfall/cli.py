@@ -13,22 +13,35 @@ from footfall.models.learners import LEARNERS, Learner
 from footfall.operators.features import FEATURE_SETS, FeatureSet
 from footfall.periods import DaySelection, Horizon
 from footfall.session import get_session
-from footfall.sources.inputs import Location, find_tables
+from footfall.sources.inputs import Feeds, Location, find_tables
 from footfall.sources.schemas import SCHEMAS
+from footfall.streaming.feeds import Batching
 
 # How a setting of each type is written. Settings of other types are open to Python callers only.
 _OPTIONS = {
+    bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[str] | None: {"nargs": "+"},
     Horizon: {"nargs": 2, "metavar": ("START", "END"), "help": "local times written yyyyMMddHHmmss"},
     FeatureSet: {"choices": FEATURE_SETS},
     str | Learner: {"choices": LEARNERS},
 }
-_DAY_OPTIONS = {"drop_dates": str, "drop_days_of_month": int, "only_dates": str}
+
+# Settings that are written as one option for each of their fields.
+_FIELD_OPTIONS = {
+    DaySelection: {
+        "drop_dates": {"nargs": "*"},
+        "drop_days_of_month": {"type": int, "nargs": "*"},
+        "only_dates": {"nargs": "*"},
+    },
+    Batching: {"max_batch_bytes": {"type": int}, "min_batches": {"type": int}},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,11 +74,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a table kept elsewhere"
         )
+        command.add_argument("--check-formats", nargs="+", metavar="FORMAT", help="how check times are written")
+        command.add_argument("--flight-shift", type=int, metavar="HOURS", help="what makes flight times local")
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet instead of showing it")
         for parameter in _parameters(job):
-            if parameter.annotation is DaySelection:
-                for field, kind in _DAY_OPTIONS.items():
-                    command.add_argument(_flag(field), type=kind, nargs="*", default=argparse.SUPPRESS)
+            if parameter.annotation in _FIELD_OPTIONS:
+                for field, options in _FIELD_OPTIONS[parameter.annotation].items():
+                    command.add_argument(_flag(field), default=argparse.SUPPRESS, **options)
             elif parameter.annotation in _OPTIONS:
                 required, options = parameter.default is parameter.empty, _OPTIONS[parameter.annotation]
                 command.add_argument(_flag(parameter.name), required=required, default=argparse.SUPPRESS, **options)
@@ -85,8 +100,8 @@ def _settings(job: Callable[..., DataFrame], given: dict[str, Any]) -> dict[str,
     settings = {}
     for parameter in _parameters(job):
         name, kind = parameter.name, parameter.annotation
-        if kind is DaySelection and given.keys() & _DAY_OPTIONS:
-            settings[name] = DaySelection(**{field: given[field] for field in given.keys() & _DAY_OPTIONS})
+        if fields := given.keys() & _FIELD_OPTIONS.get(kind, {}):
+            settings[name] = kind(**{field: given[field] for field in fields})
         elif name in given and kind is Horizon:
             settings[name] = Horizon.parse(*given[name])
         elif name in given:
@@ -94,10 +109,10 @@ def _settings(job: Callable[..., DataFrame], given: dict[str, Any]) -> dict[str,
     return settings
 
 
-def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, Location]:
+def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> Feeds:
     tables = find_tables(spark, arguments.input) if arguments.input else {}
     for name, path in arguments.table:
         if name not in SCHEMAS:
             raise ValueError(f"unknown table {name!r}; choose from {', '.join(SCHEMAS)}")
         tables[name] = Location.of(spark, path)
-    return tables
+    return Feeds.of(tables, arguments.check_formats, arguments.flight_shift)

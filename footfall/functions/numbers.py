@@ -1,5 +1,7 @@
 """Arithmetic whose result does not depend on the order in which Spark adds rows up, and the models' log scale."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from footfall.functions.columns import ColumnOrName, as_column
 # Head counts below 10^12 to six places. The square of a difference of two still fits Spark's 38 digits unrounded.
 _EXACT_COUNT = "decimal(18,6)"
 
+# Squares of counts below this can be summed as decimals over 10^11 rows.
+_LARGEST_SUMMED_EXACTLY = 1e7
+
+_DECIMAL_NUMBER = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def round_half_even(numerator: ColumnOrName, denominator: ColumnOrName, digits: int) -> Column:
     """The quotient of two whole numbers, rounded half to even; null if the denominator is 0.
@@ -24,10 +31,25 @@ def round_half_even(numerator: ColumnOrName, denominator: ColumnOrName, digits:
     return (floor + rounds_up.cast("bigint")) / 10**digits
 
 
+def parse_number(text: ColumnOrName) -> Column:
+    """The finite number that a whole text spells in decimal notation; null for anything else, such as ``NaN``."""
+    number = F.when(as_column(text).rlike(_DECIMAL_NUMBER), as_column(text).try_cast("double"))
+    return F.when(F.abs(number) < math.inf, number)
+
+
+def unless_nan(number: ColumnOrName) -> Column:
+    """The number, with null for NaN, which is how some tools write a missing value."""
+    return F.when(~F.isnan(number), as_column(number))
+
+
 def exact_error(forecast: ColumnOrName, truth: ColumnOrName) -> Column:
-    """Forecast minus truth as a decimal, so that sums of errors are exact and ties are real. No forecast is 0."""
-    difference = F.coalesce(forecast, F.lit(0)).cast(_EXACT_COUNT) - as_column(truth).cast(_EXACT_COUNT)
-    return difference.cast(_EXACT_COUNT)
+    """Forecast minus truth as a decimal, so that sums of errors are exact and ties are real.
+
+    A missing or NaN forecast is 0. One too large for the decimal raises an error; :func:`squared_error_sum` takes any.
+    """
+    given = F.zeroifnull(unless_nan(forecast))
+    refusal = F.raise_error(F.concat(given.cast("string"), F.lit(" is too large a head count to score exactly")))
+    return (F.coalesce(given.try_cast(_EXACT_COUNT), refusal) - as_column(truth).cast(_EXACT_COUNT)).cast(_EXACT_COUNT)
 
 
 def squared_error(forecast: ColumnOrName, truth: ColumnOrName) -> Column:
@@ -36,6 +58,20 @@ def squared_error(forecast: ColumnOrName, truth: ColumnOrName) -> Column:
     return error * error
 
 
+def squared_error_sum(forecast: ColumnOrName, truth: ColumnOrName) -> Column:
+    """Aggregate any forecast's squared errors into a struct that orders as the sums do. Its ``value`` is the sum.
+
+    A missing or NaN forecast is 0. Counts of ordinary size and at most six decimals are summed exactly, so equal scores
+    really tie. All others are summed as doubles, so a huge or infinite forecast gets a huge or infinite score.
+    """
+    counts = given, actual = F.zeroifnull(unless_nan(forecast)).cast("double"), as_column(truth).cast("double")
+    fits = [(F.abs(count) < _LARGEST_SUMMED_EXACTLY) & (F.rint(count * 1e6) / 1e6 == count) for count in counts]
+    is_exact = fits[0] & fits[1]
+    exact = sum_or_zero(squared_error(F.when(is_exact, given), F.when(is_exact, actual)))
+    value = exact.cast("double") + sum_or_zero(F.when(~is_exact, (given - actual) ** 2))
+    return F.struct(value.alias("value"), exact.alias("exact_part"))
+
+
 def sum_or_zero(column: ColumnOrName) -> Column:
     """A sum that is 0 where SQL's would be null."""
     return F.coalesce(F.sum(column), F.lit(0))

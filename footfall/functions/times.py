@@ -7,6 +7,7 @@ nothing is trimmed, guessed or rolled over.
 import re
 import string
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -28,6 +29,22 @@ _DIGITS_BY_FIELD_WIDTH = {1: r"\d\d?", 2: r"\d\d", 4: _YEAR}
 _CASTABLE_FORMAT = re.compile("yyyy-MM?-dd? HH?:mm?(:ss?)?")
 
 
+@dataclass(frozen=True)
+class FeedTimes:
+    """How the feeds write their times: the formats of check times, and the hours that make flight times local."""
+
+    check_formats: Sequence[str] = CHECK_TIME_FORMATS
+    flight_shift_hours: int = FLIGHT_SHIFT_HOURS
+
+    def of_check(self, text: ColumnOrName = "security_time") -> Column:
+        """A check's time; null if it is in none of the formats."""
+        return parse_time(text, self.check_formats)
+
+    def of_flight(self, text: ColumnOrName = "scheduled_time") -> Column:
+        """A departure time on the airport's clock; null if it is not real."""
+        return parse_flight_time(text, self.flight_shift_hours)
+
+
 def parse_time(text: ColumnOrName, formats: Sequence[str]) -> Column:
     """The time that a text names in the first of ``formats`` under which it is real, else null.
 

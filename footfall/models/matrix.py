@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.encoding import sorted_codes
+from footfall.operators.encoding import codes_between, sorted_codes
+from footfall.sources import files
 from footfall.sources.workspace import materialize, materialize_table
 
 SEED = 42
@@ -23,30 +23,54 @@ CODE_COLUMNS = {"ap_tag": "ap_code", "slot": "slot_code"}
 # Trees take one Spark job per level, so tiny tasks cost more in scheduling than they gain.
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_TASKS_BEFORE_THEY_GROW = 64
+
+_DICTIONARY_SCHEMA = "text_value string, code bigint"
 
 
 @dataclass(frozen=True)
 class KeyCodes:
-    """The dictionary that turns tags and slots into ordered numbers: (``column_name``, ``text_value``, ``code``)."""
+    """The dictionaries (``text_value``, ``code``) that turn tags and slots into ordered numbers.
+
+    Each is stored on its own, so the few slots are broadcast however many tags there are.
+    """
 
-    dictionary: DataFrame
+    dictionaries: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, table: DataFrame) -> KeyCodes:
         """Number the tags and the slots of a feature table, training and grid rows together, in sorted order."""
-        return cls(materialize_table(sorted_codes(table, list(CODE_COLUMNS))))
+        codes = sorted_codes(table, list(CODE_COLUMNS))
+        own = {key: codes.where(F.col("column_name") == key).drop("column_name") for key in CODE_COLUMNS}
+        return cls({key: materialize_table(dictionary) for key, dictionary in own.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KeyCodes:
+        """Read what :meth:`save` stored."""
+        reader = spark.read.schema(_DICTIONARY_SCHEMA)
+        return cls({key: reader.parquet(files.join(folder, key)) for key in CODE_COLUMNS})
+
+    def save(self, folder: str) -> None:
+        """Store the dictionaries, replacing earlier ones."""
+        for key, dictionary in self.dictionaries.items():
+            dictionary.write.mode("overwrite").parquet(files.join(folder, key))
+
+    def covering(self, table: DataFrame) -> KeyCodes:
+        """These codes, and for each other key of a table that of the next known value, or one past the last."""
+        extended = {}
+        for key, dictionary in self.dictionaries.items():
+            unknown = table.select(F.col(key).alias("text_value")).distinct().join(dictionary, "text_value", "anti")
+            extended[key] = dictionary.union(materialize_table(codes_between(dictionary, unknown)))
+        return KeyCodes(extended)
 
     def encode(self, table: DataFrame) -> DataFrame:
-        """Add both codes. A value that the dictionary lacks, such as a later slot, gets the code after the last."""
+        """Add both codes. A key without one raises an error; :meth:`covering` gives new keys theirs."""
         for key, name in CODE_COLUMNS.items():
-            codes = self.dictionary.where(F.col("column_name") == key).select("text_value", "code").toDF(key, name)
-            table = table.join(codes, key, "left").fillna({name: self._sizes.get(key, 0)})
+            refusal = F.raise_error(F.concat(F.lit(f"there is no code for the {key} "), key))
+            coded = table.join(self.dictionaries[key].toDF(key, name), key, "left")
+            table = coded.withColumn(name, F.coalesce(name, refusal))
         return table
 
-    @cached_property
-    def _sizes(self) -> dict[str, int]:
-        return dict(self.dictionary.groupBy("column_name").count().collect())
-
 
 def feature_array(feature_names: Sequence[str]) -> Column:
     """The named features of an encoded table as an array of doubles. Keys stand for their codes; null is 0."""
@@ -92,10 +116,11 @@ class TrainingSet:
         n_rows, n_validation = labelled.agg(F.count("*"), F.count_if("is_validation")).first()
         if n_rows == n_validation:
             raise ValueError("there are no labelled slots to fit a model on")
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
+        small_tasks = min(_TASKS_BEFORE_THEY_GROW, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+        n_tasks = max(small_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
         codes = KeyCodes.fit(table)
-        # Spark ML samples rows by their place in a partition. A fixed layout makes the seed give the same model again.
+        # Spark ML samples rows by their place in a partition. With a layout that follows from the rows alone, the seed
+        # gives the same model on any cluster.
         rows = codes.encode(labelled).repartition(n_tasks, *CODE_COLUMNS).sortWithinPartitions(*CODE_COLUMNS.values())
         return cls(materialize(rows), codes, (*CODE_COLUMNS, *feature_columns), n_rows - n_validation, n_validation)
 

@@ -4,46 +4,47 @@ A check belongs to the flights with its number that are scheduled on its own dat
 ``STAFF`` make ``flight_id`` a hot key, so counts are taken before joining wherever the result allows it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import evaluated_once
 from footfall.functions.numbers import sum_or_zero
 from footfall.functions.slots import per_minute, slot_at, slot_index, slot_label
-from footfall.functions.times import CHECK_TIME_FORMATS, parse_time, seconds_between
+from footfall.functions.times import FeedTimes, seconds_between
 from footfall.operators.flights import departures, gate_listings, with_area
 from footfall.operators.joins import lookup
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def parse_checks(checks: DataFrame, formats: Sequence[str] = CHECK_TIME_FORMATS) -> DataFrame:
+def parse_checks(checks: DataFrame, times: FeedTimes = FeedTimes()) -> DataFrame:
     """Add ``check_ts`` with its ``day`` and ``slot``; all null where the time is in none of the formats."""
-    parsed = checks.withColumn("check_ts", evaluated_once(parse_time("security_time", formats)))
+    parsed = checks.withColumn("check_ts", evaluated_once(times.of_check()))
     return parsed.withColumns({"day": F.col("check_ts").cast("date"), "slot": slot_label("check_ts")})
 
 
-def timed_checks(checks: DataFrame) -> DataFrame:
+def timed_checks(checks: DataFrame, times: FeedTimes = FeedTimes()) -> DataFrame:
     """The parsed checks that have a real time."""
-    return parse_checks(checks).where(F.col("check_ts").isNotNull())
+    return parse_checks(checks, times).where(F.col("check_ts").isNotNull())
 
 
-def checks_with_flight(checks: DataFrame, flights: DataFrame) -> DataFrame:
+def checks_with_flight(checks: DataFrame, flights: DataFrame, times: FeedTimes = FeedTimes()) -> DataFrame:
     """One parsed check per same-day flight row, with its ``gate_id``; a check without any stays, with a null gate."""
-    schedule = departures(flights).select("flight_id", F.col("departure_ts").cast("date").alias("day"), "gate_id")
-    return parse_checks(checks).join(schedule, ["flight_id", "day"], "left")
+    day = F.col("departure_ts").cast("date").alias("day")
+    schedule = departures(flights, times).select("flight_id", day, "gate_id")
+    return parse_checks(checks, times).join(schedule, ["flight_id", "day"], "left")
 
 
-def checks_with_area(checks: DataFrame, flights: DataFrame, gates: DataFrame) -> DataFrame:
+def checks_with_area(
+    checks: DataFrame, flights: DataFrame, gates: DataFrame, times: FeedTimes = FeedTimes()
+) -> DataFrame:
     """:func:`checks_with_flight`, with the ``area`` of each gate."""
-    return with_area(checks_with_flight(checks, flights), gates)
+    return with_area(checks_with_flight(checks, flights, times), gates)
 
 
-def checks_per_flight(checks: DataFrame) -> DataFrame:
+def checks_per_flight(checks: DataFrame, times: FeedTimes = FeedTimes()) -> DataFrame:
     """The ``n_checks`` of each ``flight_id`` in each slot, which is given by its ``slot_index`` and ``day``."""
-    groups = timed_checks(checks).groupBy("flight_id", "day", slot_index("check_ts").alias("slot_index"))
+    groups = timed_checks(checks, times).groupBy("flight_id", "day", slot_index("check_ts").alias("slot_index"))
     return groups.agg(F.count("*").alias("n_checks"))
 
 
@@ -65,7 +66,7 @@ def security_rates(counts: DataFrame) -> DataFrame:
     return counts.select("area", "slot", per_minute("n_matches").alias("security_rate"))
 
 
-def match_audit(checks: DataFrame, flights: DataFrame, gates: DataFrame) -> DataFrame:
+def match_audit(checks: DataFrame, flights: DataFrame, gates: DataFrame, times: FeedTimes = FeedTimes()) -> DataFrame:
     """For each ``check_date`` and ``outcome`` of matching: ``n_checks``, and how often they count (``n_counted``).
 
     The outcome is the first that applies of ``unknown_flight``, ``other_day`` (the flight is not scheduled that day),
@@ -73,7 +74,7 @@ def match_audit(checks: DataFrame, flights: DataFrame, gates: DataFrame) -> Data
     """
     known = flights.select("flight_id", F.lit(True).alias("is_known")).distinct()
     scheduled = (
-        departures(flights)
+        departures(flights, times)
         .join(gate_listings(gates), "gate_id", "left")
         .groupBy("flight_id", F.col("departure_ts").cast("date").alias("day"))
         .agg(sum_or_zero("n_listings").alias("n_pairs"))
@@ -85,7 +86,7 @@ def match_audit(checks: DataFrame, flights: DataFrame, gates: DataFrame) -> Data
         .when(F.col("n_pairs") == 1, "once")
         .otherwise("multiplied")
     )
-    per_flight = timed_checks(checks).groupBy("flight_id", "day").agg(F.count("*").alias("n"))
+    per_flight = timed_checks(checks, times).groupBy("flight_id", "day").agg(F.count("*").alias("n"))
     return (
         per_flight.join(scheduled, ["flight_id", "day"], "left")
         .join(known, "flight_id", "left")
@@ -94,16 +95,16 @@ def match_audit(checks: DataFrame, flights: DataFrame, gates: DataFrame) -> Data
     )
 
 
-def with_next_departure(checks: DataFrame, flights: DataFrame) -> DataFrame:
+def with_next_departure(checks: DataFrame, flights: DataFrame, times: FeedTimes = FeedTimes()) -> DataFrame:
     """Give each timed check its flight's next scheduled departure, if that is less than 24 hours away.
 
     Adds ``scheduled_ts``, ``lead_seconds`` and ``next_day``. Checks and departures are never paired up. Their distinct
     times are merged into one timeline per flight and day, where each moment takes the first departure at or after it.
     A departure also joins the timeline of the day before, so a timeline has at most one row per second of two days.
     """
-    timed = timed_checks(checks)
+    timed = timed_checks(checks, times)
     departure_day = F.col("departure_ts").cast("date")
-    leaving = departures(flights).select(
+    leaving = departures(flights, times).select(
         "flight_id", F.explode(F.array(departure_day, F.date_sub(departure_day, 1))), "departure_ts", F.lit(True)
     )
     moments = timed.select("flight_id", "day", "check_ts", F.lit(False)).union(leaving)

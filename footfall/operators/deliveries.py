@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_or_zero
 from footfall.functions.slots import time_of_day
-from footfall.operators.joins import lookup
+from footfall.operators.joins import flag_possible_matches, lookup
+from footfall.sources.workspace import Store, materialize_table
 
 READING_KEY = ["ap_tag", "time_stamp"]
 
@@ -17,15 +18,18 @@ def fingerprint(delivery: DataFrame) -> str:
     return f"{n_rows}-{int(digest) % 2**64:016x}"
 
 
-def merge_readings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+def merge_readings(stored: DataFrame, delivery: DataFrame, store: Store = materialize_table) -> DataFrame:
     """The delivery, and the stored readings whose tag and whole time stamp it does not send again.
 
     All old rows of a key give way to all its new rows. ``origin`` is ``kept`` for an old row, ``replaced`` for a new
-    row of a known key and ``added`` for the others.
+    row of a known key and ``added`` for the others. Only the stored rows that may be sent again are shuffled, once.
     """
-    new_keys = delivery.select(*READING_KEY).distinct()
-    kept = lookup(stored.select(*delivery.columns), new_keys, READING_KEY, "left_anti")
-    resent = lookup(stored.select(*READING_KEY), new_keys, READING_KEY, "left_semi").distinct()
+    flagged = flag_possible_matches(stored.select(*delivery.columns), delivery, READING_KEY, "may_match")
+    new_keys = delivery.select(*READING_KEY, F.lit(True).alias("is_resent")).distinct()
+    suspects = store(lookup(flagged.where("may_match"), new_keys, READING_KEY))
+    cleared = suspects.where(F.col("is_resent").isNull()).drop("is_resent")
+    kept = flagged.where(~F.col("may_match")).unionByName(cleared).drop("may_match")
+    resent = suspects.where("is_resent").select(*READING_KEY).distinct()
     fresh = lookup(delivery, resent.withColumn("origin", F.lit("replaced")), READING_KEY).fillna({"origin": "added"})
     return kept.withColumn("origin", F.lit("kept")).unionByName(fresh)
 

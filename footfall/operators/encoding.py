@@ -22,6 +22,17 @@ def sorted_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.join(starts, "column_name").select("column_name", "text_value", code.alias("code"))
 
 
+def codes_between(dictionary: DataFrame, unknown: DataFrame) -> DataFrame:
+    """A ``code`` for each ``text_value`` that a sorted dictionary lacks: the number of its values that sort before.
+
+    That is the value's place among all values less its place among the unknown ones.
+    """
+    among_unknown = with_position(unknown, ["text_value"], "_among_unknown")
+    everything = dictionary.select("text_value").unionByName(among_unknown, allowMissingColumns=True)
+    code = F.col("_among_all") - F.col("_among_unknown")
+    return with_position(everything, ["text_value"], "_among_all").select("text_value", code.alias("code")).dropna()
+
+
 def first_seen_codes(rows: DataFrame, column: str, time: ColumnOrName) -> DataFrame:
     """The distinct values of ``column``, each with its ``code`` in order of earliest ``time``, then of value."""
     first_seen = rows.groupBy(column).agg(F.min(time).alias("_first_seen"))

@@ -2,23 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import log_label
 from footfall.functions.places import GATE_PICKS, area_of
 from footfall.functions.slots import per_minute
+from footfall.functions.times import FeedTimes
 from footfall.operators.checks import checks_per_flight, security_counts, security_rates
 from footfall.operators.flights import LEADS, departures, flight_routes, gates_per_area, lead_columns, lead_counts
 from footfall.operators.joins import lookup
 from footfall.operators.ordering import fill_across_groups, fill_within_groups
-from footfall.operators.profiles import add_prior_mean, add_tod_mean
-from footfall.operators.readings import distinct_aps
-from footfall.operators.rules import repeat_over_horizon
+from footfall.operators.profiles import add_previous_day, add_prior_mean, add_stored_profile, add_tod_mean
 from footfall.periods import Horizon
-from footfall.sources.workspace import materialize, materialize_table
+from footfall.sources.workspace import Store, materialize_table
 
-_MEANS = {"tod_mean": add_tod_mean, "prior_mean": add_prior_mean}
+_MEANS = ("tod_mean", "prior_mean", "previous_value", "profile_mean")
 _FILL_SCOPES = ("table", "ap")
 
 
@@ -27,7 +26,8 @@ class FeatureSet:
     """The choices behind a feature table.
 
     ``mean``
-        ``tod_mean`` averages all dates, so a training row sees its own value. ``prior_mean`` uses earlier dates only.
+        ``tod_mean`` averages all dates, so a training row sees its own value. ``prior_mean`` uses earlier dates only,
+        ``previous_value`` the day before, and ``profile_mean`` the profile that an earlier run saved at ``profile``.
     ``gate_pick``
         Which gate of a changed list a flight leaves from. With ``whole``, such a flight counts in no area.
     ``fill_scope``
@@ -41,8 +41,11 @@ class FeatureSet:
     gate_pick: str = "whole"
     fill_scope: str = "table"
     leads: tuple[int, ...] = LEADS
+    profile: str | None = None
 
     def __post_init__(self) -> None:
+        if (self.mean == "profile_mean") != (self.profile is not None):
+            raise ValueError("the mean profile_mean, and no other, needs the path of a saved profile")
         for setting, choices in (("mean", _MEANS), ("gate_pick", GATE_PICKS), ("fill_scope", _FILL_SCOPES)):
             if getattr(self, setting) not in choices:
                 raise ValueError(f"unknown {setting} {getattr(self, setting)!r}; choose from {', '.join(choices)}")
@@ -75,26 +78,23 @@ def feature_table(
     checks: DataFrame,
     horizon: Horizon,
     feature_set: FeatureSet = STANDARD,
+    times: FeedTimes = FeedTimes(),
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Stack the training slot totals on the horizon's grid and add the ``label`` and all features.
 
-    Flights and checks are reduced to one row per area and slot before they meet the slots, in a single join.
+    Flights and checks are reduced to one row per area and slot before they meet the slots, in a single join. The
+    finished table is stored, once. ``profile`` holds the rows of the feature set's saved profile, if it has one.
     """
-    schedule = departures(flights, gate_pick=feature_set.gate_pick)
-    rates = security_rates(security_counts(checks_per_flight(checks), flight_routes(schedule, gates)))
+    schedule = departures(flights, times, gate_pick=feature_set.gate_pick)
+    rates = security_rates(security_counts(checks_per_flight(checks, times), flight_routes(schedule, gates)))
     activity = lead_counts(schedule, gates, feature_set.leads).join(rates, ["area", "slot"], "full")
 
-    rows = add_area_activity(stack_train_and_grid(materialize(slots), horizon), materialize_table(activity))
-    # One shuffle by access point serves the windows of both the mean and the fill.
-    rows = _MEANS[feature_set.mean](rows.repartition("ap_tag"))
-    if feature_set.fill_scope == "table":
-        rows = fill_rate_down_table(rows)
-    else:
-        rows = materialize(fill_within_groups(rows, "security_rate", ["ap_tag"], "slot").fillna({"security_rate": 0}))
-
+    # One shuffle by access point serves the windows of the grid, the mean and the fill.
+    rows = _add_mean(stack_train_and_grid(slots.repartition("ap_tag"), horizon), feature_set.mean, profile)
+    rows = add_gate_count(add_area_activity(rows, materialize_table(activity)), gates)
     value = F.coalesce(per_minute("total"), F.lit(0.0))
-    rows = add_gate_count(rows, gates).fillna(0, lead_columns(feature_set.leads))
-    return rows.select(
+    rows = rows.fillna(0, lead_columns(feature_set.leads)).select(
         "ap_tag",
         "slot",
         "is_train",
@@ -102,12 +102,28 @@ def feature_table(
         log_label(value).alias("label"),
         *feature_set.columns,
     )
+    if feature_set.fill_scope == "table":
+        return fill_rate_down_table(rows)
+    return materialize_table(fill_within_groups(rows, "security_rate", ["ap_tag"], "slot").fillna({"security_rate": 0}))
 
 
 def stack_train_and_grid(slots: DataFrame, horizon: Horizon) -> DataFrame:
     """The slots with ``is_train`` 1, and each of their access points in every horizon slot with 0 and no total."""
-    grid = repeat_over_horizon(distinct_aps(slots), horizon).withColumn("is_train", F.lit(0))
-    return slots.withColumn("is_train", F.lit(1)).unionByName(grid, allowMissingColumns=True)
+    # The grid grows out of each access point's first row, so the slots are computed only once.
+    is_first = F.row_number().over(Window.partitionBy("ap_tag").orderBy("ap_tag")) == 1
+    own, grid = F.array("slot"), F.split(F.lit(",".join(horizon.slots)), ",")
+    listed = slots.withColumn("_slots", F.when(is_first, F.concat(own, grid)).otherwise(own))
+    stacked = listed.select("ap_tag", "total", F.posexplode("_slots").alias("_place", "slot"))
+    is_train = F.col("_place") == 0
+    return stacked.select(
+        "ap_tag", "slot", F.when(is_train, F.col("total")).alias("total"), is_train.cast("int").alias("is_train")
+    )
+
+
+def _add_mean(rows: DataFrame, mean: str, profile: DataFrame | None) -> DataFrame:
+    if mean == "profile_mean":
+        return add_stored_profile(rows, profile)
+    return {"tod_mean": add_tod_mean, "prior_mean": add_prior_mean, "previous_value": add_previous_day}[mean](rows)
 
 
 def add_gate_count(rows: DataFrame, gates: DataFrame) -> DataFrame:
@@ -121,9 +137,10 @@ def add_area_activity(rows: DataFrame, activity: DataFrame) -> DataFrame:
     return lookup(rows.withColumn("area", area_of("ap_tag")), activity, ["area", "slot"]).drop("area")
 
 
-def fill_rate_down_table(rows: DataFrame) -> DataFrame:
+def fill_rate_down_table(rows: DataFrame, store: Store = materialize_table) -> DataFrame:
     """Carry ``security_rate`` forward through the training rows and then the grid, each by access point and slot."""
-    return fill_across_groups(rows, "security_rate", ["is_train", "ap_tag"], "slot", [F.desc("is_train"), "ap_tag"])
+    key_order = [F.desc("is_train"), "ap_tag"]
+    return fill_across_groups(rows, "security_rate", ["is_train", "ap_tag"], "slot", key_order, store)
 
 
 def rows_behind_grid_rates(table: DataFrame) -> DataFrame:

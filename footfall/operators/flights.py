@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import evaluated_once
 from footfall.functions.places import gate_list, resolve_gate
 from footfall.functions.slots import SLOT_MINUTES, slot_at, slot_index
-from footfall.functions.times import FLIGHT_SHIFT_HOURS, parse_flight_time
+from footfall.functions.times import FeedTimes
 from footfall.operators.joins import lookup
 
 # How many minutes ahead departures are counted.
@@ -20,11 +20,9 @@ def lead_columns(leads: Sequence[int] = LEADS) -> list[str]:
     return [f"flights_{lead}" for lead in leads]
 
 
-def parse_flights(flights: DataFrame, shift_hours: int = FLIGHT_SHIFT_HOURS) -> DataFrame:
+def parse_flights(flights: DataFrame, times: FeedTimes = FeedTimes()) -> DataFrame:
     """Add both times on the airport's clock, the scheduled ``flight_date``, and ``bad_time`` if one is unreadable."""
-    parsed = flights.withColumns(
-        {f"{kind}_ts": parse_flight_time(f"{kind}_time", shift_hours) for kind in ("scheduled", "actual")}
-    )
+    parsed = flights.withColumns({f"{kind}_ts": times.of_flight(f"{kind}_time") for kind in ("scheduled", "actual")})
     bad_scheduled = F.col("scheduled_time").isNotNull() & F.col("scheduled_ts").isNull()
     bad_actual = F.col("actual_time").isNotNull() & F.col("actual_ts").isNull()
     return parsed.withColumns(
@@ -32,11 +30,13 @@ def parse_flights(flights: DataFrame, shift_hours: int = FLIGHT_SHIFT_HOURS) ->
     )
 
 
-def departures(flights: DataFrame, time_column: str = "scheduled_time", gate_pick: str = "whole") -> DataFrame:
+def departures(
+    flights: DataFrame, times: FeedTimes = FeedTimes(), time_column: str = "scheduled_time", gate_pick: str = "whole"
+) -> DataFrame:
     """The flights with a real time, as ``flight_id``, local ``departure_ts`` and the ``gate_id`` picked."""
     timed = flights.select(
         "flight_id",
-        evaluated_once(parse_flight_time(time_column)).alias("departure_ts"),
+        evaluated_once(times.of_flight(time_column)).alias("departure_ts"),
         resolve_gate("gate_id", gate_pick).alias("gate_id"),
     )
     return timed.where(F.col("departure_ts").isNotNull())

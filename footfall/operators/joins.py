@@ -1,10 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows. Neither forces a broadcast."""
+"""Joins that stay balanced when one key holds a large share of the rows. They broadcast only what is bounded."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_REQUESTS = 100_000
+
+# The bitmap of a set of keys has so many bits, in at most 2^20 rows of 64.
+_BITMAP_BITS = 2**26
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join raw rows, whose keys may be badly skewed, to a table aggregated on keys of the same names and types.
@@ -17,14 +22,35 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table, [*on, "_key_hash"], how).drop("_key_hash")
 
 
-def fan_out(rows: DataFrame, requests: DataFrame, spread_by: str, on: Sequence[str] = ()) -> DataFrame:
+def flag_possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a flag that is true for every row whose key is among ``keys``, nulls included, and false for most others.
+
+    The keys are broadcast as a bitmap of their hashes, which has a fixed size. Unflagged rows can skip an exact join.
+    """
+    bit = F.pmod(F.xxhash64(*on), F.lit(_BITMAP_BITS))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    flagged = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    return flagged.select(*rows.columns, (F.zeroifnull("_bits").bitwiseAND(mask) != 0).alias(name))
+
+
+def fan_out(
+    rows: DataFrame,
+    requests: DataFrame,
+    spread_by: str,
+    on: Sequence[str] = (),
+    max_broadcast: int = MAX_BROADCAST_REQUESTS,
+) -> DataFrame:
     """Give each request a copy of the rows that match it ``on`` a key with few values, or of all rows.
 
-    Such a key would leave the work to a few tasks. The rows are therefore hashed into buckets by ``spread_by`` and
-    each request goes to every bucket. Nothing is produced that is not in the result.
+    The requests are counted, and up to ``max_broadcast`` are broadcast. With more, such a key would leave the work to a
+    few tasks, so the rows are hashed into buckets by ``spread_by`` and each request goes to every bucket.
     """
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if requests.count() <= max_broadcast:
+        buckets, strategy = 1, "broadcast"
+    else:
+        # Spark's size estimates ignore explode, so without the hint it could broadcast far more than it thinks.
+        buckets, strategy = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "merge"
     bucketed = rows.withColumn("_bucket", F.pmod(F.hash(spread_by), F.lit(buckets)))
     everywhere = requests.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    # Spark's size estimates ignore explode, so without the hint it could broadcast far more than it thinks.
-    return bucketed.join(everywhere.hint("merge"), ["_bucket", *on]).drop("_bucket")
+    return bucketed.join(everywhere.hint(strategy), ["_bucket", *on]).drop("_bucket")

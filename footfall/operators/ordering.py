@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import ColumnOrName
 from footfall.operators.joins import lookup
 from footfall.sources.literals import small_table
-from footfall.sources.workspace import materialize, materialize_table
+from footfall.sources.workspace import Store, materialize, materialize_table
 
 MAX_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_OF_LARGE_GROUP = 200
@@ -22,7 +22,7 @@ _SAMPLED_ROWS_OF_LARGE_GROUP = 200
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows from 0 without gaps. The result is also laid out in that order, partition after partition."""
-    ranges = _sort_into_ranges(rows, order)
+    ranges = _sort_into_ranges(rows, order, materialize)
     summary = _summarise(ranges, F.count("*").alias("size"), F.min("_place").alias("first_place"))
     rows_before = accumulate((entry.size for entry in summary), initial=0)
     shifts = small_table(
@@ -34,6 +34,16 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def number_sorted_files(stored: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number the rows from 1 of files that follow ``order`` when taken by name. Each file is one range."""
+    rows = stored.withColumn("_range", F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
+    summary = _summarise(rows, F.count("*").alias("size"))
+    rows_before = zip((entry.range for entry in summary), accumulate((entry.size for entry in summary), initial=0))
+    shifts = small_table(stored.sparkSession, rows_before, "_range int, _shift bigint")
+    number = F.col("_shift") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return rows.join(F.broadcast(shifts), "_range").select(*stored.columns, number.alias(name))
+
+
 def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Rank the rows by descending ``column``: 1 plus the number of rows with a strictly larger value."""
     numbered = with_position(rows, [F.desc(column)], "_position")
@@ -61,24 +71,30 @@ def fill_within_groups(rows: DataFrame, column: str, keys: Sequence[str], order:
 
 
 def fill_across_groups(
-    rows: DataFrame, column: str, keys: Sequence[str], order: str, key_order: Sequence[ColumnOrName] | None = None
+    rows: DataFrame,
+    column: str,
+    keys: Sequence[str],
+    order: str,
+    key_order: Sequence[ColumnOrName] | None = None,
+    store: Store = materialize_table,
 ) -> DataFrame:
     """Replace each null by the last value before it in the whole table; nulls before the first value stay.
 
     The table runs by ``key_order``, which is ascending ``keys`` by default, and then by ``order``. Each group is
-    filled on its own, and only its last row takes part in handing a value to later groups. Keys must not be null.
+    filled on its own, and only its last row takes part in handing a value to later groups. Only the rows that are
+    still null then are joined to those values. The result is stored. Keys must not be null.
     """
     is_last = F.lead(F.lit(False), 1, True).over(Window.partitionBy(*keys).orderBy(order))
-    filled = materialize(fill_within_groups(rows, column, keys, order).withColumn("_is_last", is_last))
+    filled = store(fill_within_groups(rows, column, keys, order).withColumn("_is_last", is_last))
     endings = filled.where("_is_last").select(*keys, column)
-    inherited = materialize_table(_with_inherited_value(endings, column, key_order or keys).select(*keys, "_inherited"))
-    carried = filled.join(inherited, list(keys), "left").withColumn(column, F.coalesce(column, "_inherited"))
-    return carried.select(*rows.columns)
+    inherited = _with_inherited_value(endings, column, key_order or keys, store).select(*keys, "_inherited")
+    gaps = filled.where(F.col(column).isNull()).join(inherited, list(keys)).withColumn(column, F.col("_inherited"))
+    return filled.where(F.col(column).isNotNull()).select(*rows.columns).union(store(gaps.select(*rows.columns)))
 
 
-def _with_inherited_value(rows: DataFrame, column: str, order: Sequence[ColumnOrName]) -> DataFrame:
+def _with_inherited_value(rows: DataFrame, column: str, order: Sequence[ColumnOrName], store: Store) -> DataFrame:
     """Add the last non-null value of ``column`` in the rows strictly before each row."""
-    ranges = _sort_into_ranges(rows, order)
+    ranges = _sort_into_ranges(rows, order, store)
     place_of_value = F.when(F.col(column).isNotNull(), F.col("_place"))
     summary = _summarise(ranges, F.max_by(column, place_of_value).alias("last_value"))
     handed_on, value = [], None
@@ -91,13 +107,13 @@ def _with_inherited_value(rows: DataFrame, column: str, order: Sequence[ColumnOr
     return ranges.join(F.broadcast(carried), "_range").withColumn("_inherited", inherited)
 
 
-def _sort_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _sort_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName], store: Store) -> DataFrame:
     """Sort, and give each row its ``_range`` and a ``_place`` that goes up by one within the range."""
     # Equal rows are told apart by the partition they come from, so that a mass of copies can span many ranges.
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
     whereabouts = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    # Range bounds come from a sample. The checkpoint makes the summary and the rows see the same ones.
-    return materialize(ordered.withColumns(whereabouts))
+    # Range bounds come from a sample. Storing the rows makes them and their summary see the same ones.
+    return store(ordered.withColumns(whereabouts))
 
 
 def _summarise(ranges: DataFrame, *aggregates: Column) -> list[Row]:

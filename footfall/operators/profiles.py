@@ -30,16 +30,15 @@ def same_tod() -> WindowSpec:
     return Window.partitionBy("ap_tag", time_of_day("slot"))
 
 
-def tod_profile(slots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tod_profile(slots: DataFrame, by: Sequence[str] = (), also_sum: Sequence[str] = ()) -> DataFrame:
     """Summarise slot totals across dates, for each ``ap_tag`` and ``tod`` and any further columns ``by``.
 
-    Gives ``n_days``, their ``total``, ``tod_mean``, ``rounded_mean`` and the exact ``tod_median``. Spark computes only
-    those that the caller goes on to use.
+    Gives ``n_days``, their ``total``, ``tod_mean``, ``rounded_mean``, the exact ``tod_median`` and the sum of each
+    column of ``also_sum``. Spark computes only those that the caller goes on to use.
     """
     groups = slots.groupBy(*by, "ap_tag", time_of_day("slot").alias("tod"))
-    profile = groups.agg(
-        F.count("*").alias("n_days"), F.sum("total").alias("total"), per_minute(F.median("total")).alias("tod_median")
-    )
+    sums = (F.sum(name).alias(name) for name in ("total", *also_sum))
+    profile = groups.agg(F.count("*").alias("n_days"), *sums, per_minute(F.median("total")).alias("tod_median"))
     return profile.withColumns(
         {"tod_mean": mean_value("total", "n_days"), "rounded_mean": rounded_mean_value("total", "n_days")}
     )
@@ -91,5 +90,5 @@ def add_previous_day(slots: DataFrame) -> DataFrame:
     """Add ``previous_value``, the value at this time of day exactly one day earlier or 0, and ``has_previous``."""
     by_date = same_tod().orderBy("slot")
     was_yesterday = slot_date(F.lag("slot").over(by_date)).eqNullSafe(F.date_sub(slot_date("slot"), 1))
-    value = F.when(was_yesterday, per_minute(F.lag("total").over(by_date))).otherwise(0.0)
+    value = F.coalesce(F.when(was_yesterday, per_minute(F.lag("total").over(by_date))), F.lit(0.0))
     return slots.withColumns({"previous_value": value, "has_previous": was_yesterday})

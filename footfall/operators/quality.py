@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import sum_or_zero
 from footfall.functions.places import area_of
 from footfall.functions.slots import SLOT_MINUTES, slot_date, slot_index, slot_start
-from footfall.functions.times import CHECK_TIME_FORMATS, is_reading_time, parse_flight_time, parse_time
+from footfall.functions.times import FeedTimes, is_reading_time
 from footfall.operators.profiles import mean_value
 from footfall.operators.readings import has_tag
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS
 
 
-def input_problems(readings: DataFrame, flights: DataFrame, checks: DataFrame, gates: DataFrame) -> DataFrame:
+def input_problems(
+    readings: DataFrame, flights: DataFrame, checks: DataFrame, gates: DataFrame, times: FeedTimes = FeedTimes()
+) -> DataFrame:
     """For each ``table_name`` and ``problem``, the rows that have it (``n_rows``) out of ``table_rows``."""
     reading_problems = {
         "no_tag": ~has_tag(),
@@ -26,8 +28,8 @@ def input_problems(readings: DataFrame, flights: DataFrame, checks: DataFrame, g
     shared_id = F.col("gate_id").isNotNull() & (F.col("count") > 1)
     reports = [
         _row_problems(READINGS, readings, reading_problems),
-        _row_problems(FLIGHTS, flights, {"bad_time": parse_flight_time("scheduled_time").isNull()}),
-        _row_problems(CHECKS, checks, {"bad_time": parse_time("security_time", CHECK_TIME_FORMATS).isNull()}),
+        _row_problems(FLIGHTS, flights, {"bad_time": times.of_flight().isNull()}),
+        _row_problems(CHECKS, checks, {"bad_time": times.of_check().isNull()}),
         _row_problems(GATES, gates, {"null_area": F.col("area").isNull()}),
         _unknown_keys(FLIGHTS, flights, "gate_id", gates, "unknown_gate"),
         _unknown_keys(CHECKS, checks, "flight_id", flights, "unknown_flight"),
@@ -36,6 +38,15 @@ def input_problems(readings: DataFrame, flights: DataFrame, checks: DataFrame, g
     return reduce(DataFrame.unionByName, reports)
 
 
+def unreadable_times(flights: DataFrame, checks: DataFrame, times: FeedTimes) -> DataFrame:
+    """For flights and checks, by ``table_name``: the ``n_rows`` out of ``table_rows`` without a readable time."""
+    reports = (
+        table.agg(F.lit(name), F.count_if(time.isNull()), F.count("*")).toDF("table_name", "n_rows", "table_rows")
+        for name, table, time in ((FLIGHTS, flights, times.of_flight()), (CHECKS, checks, times.of_check()))
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def _row_problems(name: str, table: DataFrame, problems: Mapping[str, Column]) -> DataFrame:
     """Count the rows that meet each condition, and the repeats, in one pass over the distinct rows."""
     affected = {problem: F.when(condition, F.col("count")) for problem, condition in problems.items()}

@@ -1,14 +1,18 @@
 """Serving a table of requested forecast runs, each with its own rule and horizon, in one plan."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import evaluated_once
-from footfall.functions.slots import SLOT_SECONDS, SLOTS_PER_DAY, slot_at, slot_index, time_of_day
-from footfall.functions.times import REQUEST_TIME_FORMAT, parse_time, seconds_between
+from footfall.functions.numbers import sum_or_zero
+from footfall.functions.slots import SLOT_SECONDS, SLOTS_PER_DAY, slot_at, slot_from_text, slot_index, time_of_day
+from footfall.functions.times import REQUEST_TIME_FORMAT, has_minute_digit, is_real_slot, parse_time, seconds_between
 from footfall.operators.joins import fan_out
-from footfall.operators.readings import slot_totals
-from footfall.operators.rules import FORECAST_COLUMNS, RULES, ap_mean, tod_rule_values
+from footfall.operators.profiles import tod_profile
+from footfall.operators.readings import has_tag
+from footfall.operators.rules import FORECAST_COLUMNS, PROFILE_COLUMNS, RULES, mean_count
 
 _ANY_TOD = "any"
 
@@ -40,20 +44,40 @@ def run_steps(runs: DataFrame) -> DataFrame:
 
 
 def serve_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Forecast every accepted run. The readings are aggregated once for all of them."""
+    """Forecast every accepted run. The readings are scanned and aggregated once for all of them."""
     follows_tod = F.col("rule_name") != "ap_mean"
     steps = run_steps(runs.where(F.col("reject_reason").isNull()))
     steps = steps.withColumn("tod", F.when(follows_tod, time_of_day("slot")).otherwise(_ANY_TOD))
 
-    # At most 144 values. As a literal list they drop the other readings before the first shuffle.
-    tods = [tod for (tod,) in steps.where(follows_tod).select("tod").distinct().collect()]
-    by_tod = tod_rule_values(slot_totals(readings.where(time_of_day("time_stamp").isin(tods))))
-    flat = ap_mean(readings).withColumns({"rule_name": F.lit("ap_mean"), "tod": F.lit(_ANY_TOD)})
-
-    forecasts = fan_out(by_tod.unionByName(flat), steps, spread_by="ap_tag", on=["rule_name", "tod"])
+    # At most 145 values. As a literal list they pool the other readings before the first shuffle.
+    tods = steps.agg(F.collect_set("tod")).first()[0]
+    forecasts = fan_out(_rule_values(readings, tods), steps, spread_by="ap_tag", on=["rule_name", "tod"])
     return forecasts.select("run_id", "rule_name", *FORECAST_COLUMNS)
 
 
+def _rule_values(readings: DataFrame, tods: Sequence[str]) -> DataFrame:
+    """What each rule forecasts at the given times of day: (``ap_tag``, ``rule_name``, ``tod``, ``passenger_count``).
+
+    Readings at other or unreal times matter only to the flat rule, so they are pooled under a null slot.
+    """
+    is_wanted = time_of_day("time_stamp").isin(tods) & has_minute_digit("time_stamp")
+    groups = readings.where(has_tag()).groupBy("ap_tag", F.when(is_wanted, slot_from_text("time_stamp")).alias("slot"))
+    slots = groups.agg(sum_or_zero("passenger_count").alias("total"), F.count("passenger_count").alias("n_counts"))
+    # One shuffle by access point serves both the profile and the sums over it.
+    slots = slots.withColumn("slot", F.when(is_real_slot("slot"), F.col("slot"))).repartition("ap_tag")
+    profile = tod_profile(slots, also_sum=["n_counts"])
+
+    of_ap = Window.partitionBy("ap_tag")
+    once = F.when(F.row_number().over(of_ap.orderBy("tod")) == 1, _ANY_TOD)
+    values = {rule: (F.col("tod"), F.col(column)) for rule, column in PROFILE_COLUMNS.items()}
+    values["ap_mean"] = once, mean_count(F.sum("total").over(of_ap), F.sum("n_counts").over(of_ap))
+    entries = (
+        F.struct(F.lit(rule).alias("rule_name"), tod.alias("tod"), value.alias("passenger_count"))
+        for rule, (tod, value) in values.items()
+    )
+    return profile.withColumn("entries", F.array(*entries)).select("ap_tag", F.inline("entries")).dropna(subset="tod")
+
+
 def run_grids(aps: DataFrame, runs: DataFrame) -> DataFrame:
     """Every access point in every slot of each validated run that has a horizon, with a placeholder count of 0."""
     grid = fan_out(aps, run_steps(runs), spread_by="ap_tag")

@@ -21,14 +21,12 @@ from footfall.functions.slots import (
 from footfall.functions.times import has_minute_digit, parse_reading_time
 from footfall.operators.features import add_gate_count
 from footfall.operators.flights import LEADS, lead_columns, lead_counts
-from footfall.operators.ordering import with_position
 from footfall.operators.readings import has_tag, real_slots, slot_value
 
 
-def sort_readings(readings: DataFrame) -> DataFrame:
-    """All readings by tag, time stamp and count, as plain text and with nulls last, numbered by ``row_no`` from 1."""
-    order = [F.asc_nulls_last(name) for name in ("ap_tag", "time_stamp", "passenger_count")]
-    return with_position(readings, order, "position").select((F.col("position") + 1).alias("row_no"), *readings.columns)
+def reading_order() -> list[Column]:
+    """Readings by tag, time stamp and count, as plain text and with nulls last."""
+    return [F.asc_nulls_last(name) for name in ("ap_tag", "time_stamp", "passenger_count")]
 
 
 def daily_series(readings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.places import area_of
 from footfall.functions.slots import hour_of_day, time_of_day
+from footfall.functions.times import FeedTimes
 from footfall.operators.checks import timed_checks
 from footfall.operators.readings import usable
 from footfall.operators.rules import place_in_horizon
@@ -35,7 +36,7 @@ def area_count_quantiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_passengers(checks: DataFrame, routes: DataFrame) -> DataFrame:
+def distinct_passengers(checks: DataFrame, routes: DataFrame, times: FeedTimes = FeedTimes()) -> DataFrame:
     """For each area and date: its exact ``n_matches`` and an estimate of the different passengers behind them.
 
     Each flight's day is sketched before the join, so single checks are never shuffled.
@@ -43,7 +44,7 @@ def distinct_passengers(checks: DataFrame, routes: DataFrame) -> DataFrame:
     # The sketch would skip an empty id, but not its hash.
     passenger = F.when(F.col("passenger_id").isNotNull(), F.xxhash64("passenger_id"))
     groups = (
-        timed_checks(checks)
+        timed_checks(checks, times)
         .select("flight_id", "day", passenger.alias("passenger"))
         .groupBy("flight_id", "day")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("passenger", _LOG_REGISTERS).alias("sketch"))

@@ -57,6 +57,10 @@ class Horizon:
         """The first and last slot, for naming folders whose contents hold for this horizon only."""
         return f"{self.slots[0]}_to_{self.slots[-1]}"
 
+    def days_earlier(self, n_days: int) -> Horizon:
+        """The same clock times on earlier dates."""
+        return Horizon(self.start - timedelta(days=n_days), self.end - timedelta(days=n_days))
+
     def covers(self, slot: ColumnOrName) -> Column:
         """Whether a slot or time stamp lies in the horizon. It is a range on the text, which a scan can skip by."""
         # ":" sorts just after the digits, so the bound is above every time stamp in the last slot.

@@ -16,11 +16,17 @@ from footfall.sources.workspace import output_folder, output_path
 
 
 def forecast_with_rule(
-    spark: SparkSession, inputs: Inputs, rule: str, horizon: Horizon = NEXT_HOURS, output: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    rule: str,
+    horizon: Horizon = NEXT_HOURS,
+    output: str | None = None,
+    export_headers: bool = False,
 ) -> DataFrame:
     """Forecast every access point by the named rule and write the result to ``forecast``."""
     forecast = rules.rule_forecast(read_table(spark, inputs, READINGS), horizon, rule)
-    return store_forecast(forecast, output_path(spark, output, "forecast"), BY_AP if rule == "ap_mean" else BY_SLOT)
+    order = BY_AP if rule == "ap_mean" else BY_SLOT
+    return store_forecast(forecast, output_path(spark, output, "forecast"), order, export_headers)
 
 
 def forecast_tod_mean(

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.defaults import NEXT_HOURS
 from footfall.models import clusters
 from footfall.operators import quality, series, sketches
+from footfall.operators.ordering import number_sorted_files
 from footfall.operators.readings import slot_totals
 from footfall.periods import Horizon
-from footfall.sources.csv_files import write_stage
+from footfall.sources.csv_files import store_sorted
 from footfall.sources.inputs import Inputs, read_table
 from footfall.sources.schemas import GATES, READINGS
 from footfall.sources.workspace import output_path
@@ -16,11 +17,11 @@ from footfall.sources.workspace import output_path
 def sorted_readings_export(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Write all readings to ``sorted_readings`` in order of access point and time, and return them numbered.
 
-    Taken in name order, the files follow ``row_no``.
+    Taken in name order, the files follow ``row_no``. They are the only copy: the numbers are derived from them.
     """
-    numbered = series.sort_readings(read_table(spark, inputs, READINGS))
-    write_stage(numbered.drop("row_no"), output_path(spark, output, "sorted_readings"))
-    return numbered
+    order, path = series.reading_order(), output_path(spark, output, "sorted_readings")
+    stored = store_sorted(read_table(spark, inputs, READINGS), order, path)
+    return number_sorted_files(stored, order, "row_no").select("row_no", *stored.columns)
 
 
 def ap_daily_series(spark: SparkSession, inputs: Inputs) -> DataFrame:

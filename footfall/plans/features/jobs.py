@@ -14,14 +14,12 @@ from footfall.operators.features import LEAK_FREE, STANDARD, FeatureSet, add_are
 from footfall.operators.readings import distinct_aps, slot_totals, slot_value, training_slots, usable
 from footfall.operators.rules import repeat_over_horizon
 from footfall.periods import DaySelection, Horizon, parse_date
-from footfall.plans.shared import read_feature_table, read_security_counts
-from footfall.sources.csv_files import read_stage, store_stage
+from footfall.plans.shared import read_feature_table, read_saved_profile, read_security_counts
+from footfall.sources.csv_files import store_stage
 from footfall.sources.inputs import Inputs, read_table
 from footfall.sources.schemas import READINGS, RUNS, UPDATES
 from footfall.sources.workspace import materialize, output_path
 
-_SAVED_PROFILE_SCHEMA = "ap_tag string, tod string, profile_mean double"
-
 
 def build_features(
     spark: SparkSession,
@@ -135,7 +133,7 @@ def stored_profile_feature(
     With ``profile``, the folder that :func:`save_profile` wrote, the old readings are not read at all. Without it,
     the profile is saved first.
     """
-    saved = read_stage(spark, profile, _SAVED_PROFILE_SCHEMA) if profile else save_profile(spark, inputs, output)
+    saved = read_saved_profile(spark, profile) if profile else save_profile(spark, inputs, output)
     slots = profiles.add_stored_profile(slot_totals(read_table(spark, inputs, UPDATES)), saved)
     return slots.select("ap_tag", "slot", slot_value(), "profile_mean", "has_profile")
 

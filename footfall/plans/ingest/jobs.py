@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import CHECK_TIME_FORMATS, FLIGHT_SHIFT_HOURS
 from footfall.operators import checks, flights, quality, readings
 from footfall.sources.csv_files import store_stage
-from footfall.sources.inputs import Inputs, read_table
+from footfall.sources.inputs import Feeds, Inputs, read_records, read_table, times_of
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS
 from footfall.sources.workspace import output_path
 
@@ -17,32 +16,32 @@ def ingest_readings(spark: SparkSession, inputs: Inputs, output: str | None = No
     """Load Wi-Fi readings into a typed table with calendar and slot keys, and quarantine the rows no job can use.
 
     Accepted rows go to ``readings/status=accepted``, partitioned by ``reading_date``. The others go to
-    ``readings/status=quarantined`` with their raw values and ``reject_reason``. One write replaces both, so the input
-    is parsed once and a rerun neither doubles nor loses rows. Returns the rows of both.
+    ``readings/status=quarantined`` with their raw values and ``reject_reason``, and a CSV record that cannot be read
+    also with its ``raw_record``. One write replaces both, so a rerun neither doubles nor loses rows. Returns both.
     """
-    typed = readings.with_calendar_keys(read_table(spark, inputs, READINGS))
+    typed = readings.with_calendar_keys(read_records(spark, inputs, READINGS))
+    typed = typed.withColumn("reject_reason", F.coalesce("problem", "reject_reason")).drop("problem")
     status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantined")
     path = output_path(spark, output, "readings")
     # Files arrive roughly in time order, so a task holds few dates and no shuffle is needed to keep files large.
     writer = typed.withColumn("status", status).write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("status", "reading_date").parquet(path)
-    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
+    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns).drop("raw_record")
 
 
 def ingest_flights(
-    spark: SparkSession, inputs: Inputs, shift_hours: int = FLIGHT_SHIFT_HOURS, output: str | None = None
+    spark: SparkSession, inputs: Inputs, shift_hours: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Load flights, move both departure times to the airport's clock and write the cleaned rows to ``flights``."""
-    parsed = flights.parse_flights(read_table(spark, inputs, FLIGHTS), shift_hours)
+    parsed = flights.parse_flights(read_table(spark, inputs, FLIGHTS), Feeds.of(inputs, shift_hours=shift_hours).times)
     cleaned = parsed.select("flight_id", "scheduled_ts", "actual_ts", "gate_id", "flight_date", "bad_time")
     return store_stage(cleaned, output_path(spark, output, "flights"))
 
 
-def ingest_security_checks(
-    spark: SparkSession, inputs: Inputs, formats: Sequence[str] = CHECK_TIME_FORMATS
-) -> DataFrame:
+def ingest_security_checks(spark: SparkSession, inputs: Inputs, formats: Sequence[str] | None = None) -> DataFrame:
     """Load security checks whose times come in several formats, and give each its timestamp, date and slot."""
-    return checks.parse_checks(read_table(spark, inputs, CHECKS), formats).withColumnRenamed("day", "check_date")
+    parsed = checks.parse_checks(read_table(spark, inputs, CHECKS), Feeds.of(inputs, formats).times)
+    return parsed.withColumnRenamed("day", "check_date")
 
 
 def gates_per_area(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -52,4 +51,5 @@ def gates_per_area(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def input_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the rows of each input that the other jobs would drop, fail to match or count twice."""
-    return quality.input_problems(*(read_table(spark, inputs, name) for name in (READINGS, FLIGHTS, CHECKS, GATES)))
+    tables = (read_table(spark, inputs, name) for name in (READINGS, FLIGHTS, CHECKS, GATES))
+    return quality.input_problems(*tables, times_of(inputs))

@@ -1,17 +1,46 @@
-"""The forecast files that several jobs write."""
+"""The forecast files that several jobs write, and the record of the settings behind results that are reused."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import fields, is_dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.param import Params
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.rules import FORECAST_COLUMNS
-from footfall.sources.csv_files import store_stage
+from footfall.sources import files
+from footfall.sources.csv_files import store_sorted
+from footfall.sources.schemas import EXPORT_HEADERS
 
 FORECAST_SCHEMA = "passenger_count double, ap_tag string, slot string"
 BY_SLOT = ("slot", "ap_tag")
 BY_AP = ("ap_tag", "slot")
 
 
-def store_forecast(forecast: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
-    """Write a forecast as headed CSV files that follow ``order`` when taken by name, and return the stored table."""
-    return store_stage(forecast.select(*FORECAST_COLUMNS).orderBy(*order), path)
+def store_forecast(forecast: DataFrame, path: str, order: Sequence[str], export_headers: bool = False) -> DataFrame:
+    """Write a forecast as headed CSV files that follow ``order`` when taken by name, and return the stored table.
+
+    With ``export_headers``, the files name the columns as the airport's own exports do.
+    """
+    headers = {name: EXPORT_HEADERS[name] if export_headers else name for name in FORECAST_COLUMNS}
+    headed = forecast.select(*headers).toDF(*headers.values())
+    return store_sorted(headed, [headers[name] for name in order], path).toDF(*headers)
+
+
+def require_same_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record the settings that a folder's results are made with, and refuse to add to them under any others."""
+    path, given = files.join(folder, "_settings.json"), json.dumps(settings, default=_describe)
+    recorded = files.read_bytes(spark, path).decode() if files.exists(spark, path) else ""
+    if not recorded:
+        files.write_bytes(spark, path, given.encode())
+    elif changed := [name for name, value in json.loads(given).items() if json.loads(recorded).get(name) != value]:
+        raise ValueError(f"{folder} was made with other settings for {', '.join(changed)}; choose another output")
+
+
+def _describe(setting: object) -> object:
+    if is_dataclass(setting):
+        return {type(setting).__name__: {field.name: getattr(setting, field.name) for field in fields(setting)}}
+    if isinstance(setting, Params):
+        chosen = (param for param in setting.params if setting.isSet(param))
+        return {type(setting).__name__: {param.name: setting.getOrDefault(param) for param in chosen}}
+    return str(setting)

@@ -12,6 +12,7 @@ from footfall.operators.profiles import tod_profile
 from footfall.operators.readings import slot_totals, usable
 from footfall.sources import files
 from footfall.sources.tables import MergeTable
+from footfall.sources.workspace import scratch_tables
 
 _READINGS = "ap_tag string, passenger_count bigint, time_stamp string, origin string, delivery string, day date"
 _SLOTS = "ap_tag string, slot string, total bigint, old_total bigint, delivery string, day date"
@@ -75,9 +76,10 @@ class ReadingStore:
 
     def _update_readings(self, name: str, delivery: DataFrame) -> None:
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return deliveries.merge_readings(stored, new).withColumn("delivery", F.lit(name))
+            return deliveries.merge_readings(stored, new, store).withColumn("delivery", F.lit(name))
 
-        self.readings.merge(name, _dated_readings(delivery), merge)
+        with scratch_tables(delivery.sparkSession) as store:
+            self.readings.merge(name, _dated_readings(delivery), merge)
 
     def _update_slots(self, name: str) -> None:
         def compare(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

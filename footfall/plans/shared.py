@@ -8,18 +8,30 @@ from footfall.operators.features import STANDARD, FeatureSet, feature_table
 from footfall.operators.flights import departures, flight_routes
 from footfall.operators.readings import training_slots
 from footfall.periods import DaySelection, Horizon
-from footfall.sources.inputs import Inputs, read_table
+from footfall.sources.csv_files import read_stage
+from footfall.sources.inputs import Inputs, read_table, times_of
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS
 
 
+def read_departures(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The flights with a real scheduled time, on the airport's clock."""
+    return departures(read_table(spark, inputs, FLIGHTS), times_of(inputs))
+
+
 def read_routes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The areas that each flight's passengers head for on each day."""
-    return flight_routes(departures(read_table(spark, inputs, FLIGHTS)), read_table(spark, inputs, GATES))
+    return flight_routes(read_departures(spark, inputs), read_table(spark, inputs, GATES))
 
 
 def read_security_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The matched security checks of each area and slot."""
-    return security_counts(checks_per_flight(read_table(spark, inputs, CHECKS)), read_routes(spark, inputs))
+    per_flight = checks_per_flight(read_table(spark, inputs, CHECKS), times_of(inputs))
+    return security_counts(per_flight, read_routes(spark, inputs))
+
+
+def read_saved_profile(spark: SparkSession, path: str) -> DataFrame:
+    """The time-of-day means that an earlier run saved."""
+    return read_stage(spark, path, "ap_tag string, tod string, profile_mean double")
 
 
 def read_feature_table(
@@ -27,7 +39,9 @@ def read_feature_table(
 ) -> DataFrame:
     """The feature table for a horizon. Readings inside the horizon have no influence on it."""
     readings, gates, flights, checks = (read_table(spark, inputs, name) for name in (READINGS, GATES, FLIGHTS, CHECKS))
-    return feature_table(training_slots(readings, horizon, days), gates, flights, checks, horizon, feature_set)
+    slots = training_slots(readings, horizon, days)
+    profile = read_saved_profile(spark, feature_set.profile) if feature_set.profile else None
+    return feature_table(slots, gates, flights, checks, horizon, feature_set, times_of(inputs), profile)
 
 
 def prepare_training(

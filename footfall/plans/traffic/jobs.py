@@ -9,16 +9,16 @@ from footfall.operators import checks, flights, series, sketches
 from footfall.operators.flights import LEADS
 from footfall.operators.ordering import number_within_group
 from footfall.operators.readings import slot_totals
-from footfall.plans.shared import read_routes, read_security_counts
+from footfall.plans.shared import read_departures, read_routes, read_security_counts
 from footfall.sources.csv_files import store_stage
-from footfall.sources.inputs import Inputs, read_table
+from footfall.sources.inputs import Inputs, read_table, times_of
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS
 from footfall.sources.workspace import output_path
 
 
 def flights_with_area(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each flight the area of its gate, keeping the flights whose gate is unknown."""
-    parsed = flights.parse_flights(read_table(spark, inputs, FLIGHTS))
+    parsed = flights.parse_flights(read_table(spark, inputs, FLIGHTS), times_of(inputs))
     placed = flights.with_area(parsed, read_table(spark, inputs, GATES))
     return placed.select("flight_id", "scheduled_ts", "gate_id", "area")
 
@@ -33,19 +33,19 @@ def resolve_gate_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def flight_lead_counts(spark: SparkSession, inputs: Inputs, leads: Sequence[int] = LEADS) -> DataFrame:
     """Count, for each area and slot, the flights due to leave 10 to 60 minutes later."""
-    scheduled = flights.departures(read_table(spark, inputs, FLIGHTS))
-    return flights.lead_counts(scheduled, read_table(spark, inputs, GATES), leads)
+    return flights.lead_counts(read_departures(spark, inputs), read_table(spark, inputs, GATES), leads)
 
 
 def flight_lead_counts_actual(spark: SparkSession, inputs: Inputs, leads: Sequence[int] = LEADS) -> DataFrame:
     """The lead counts by when and where flights really left: their actual time and last gate."""
-    departed = flights.departures(read_table(spark, inputs, FLIGHTS), time_column="actual_time", gate_pick="last")
+    departed = flights.departures(read_table(spark, inputs, FLIGHTS), times_of(inputs), "actual_time", gate_pick="last")
     return flights.lead_counts(departed, read_table(spark, inputs, GATES), leads)
 
 
 def checks_with_area(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Trace each security check through its same-day flight to a gate and an area, and write ``matched_checks``."""
-    matched = checks.checks_with_area(*(read_table(spark, inputs, name) for name in (CHECKS, FLIGHTS, GATES)))
+    tables = (read_table(spark, inputs, name) for name in (CHECKS, FLIGHTS, GATES))
+    matched = checks.checks_with_area(*tables, times_of(inputs))
     traced = matched.select("passenger_id", "flight_id", "check_ts", "slot", "gate_id", "area")
     return store_stage(traced, output_path(spark, output, "matched_checks"))
 
@@ -58,7 +58,7 @@ def security_rate(spark: SparkSession, inputs: Inputs, output: str | None = None
 
 def number_checks_within_group(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Number the checks that share a flight and a check time, by passenger, so that each has a key of its own."""
-    timed = checks.timed_checks(read_table(spark, inputs, CHECKS).where(F.col("flight_id").isNotNull()))
+    timed = checks.timed_checks(read_table(spark, inputs, CHECKS).dropna(subset="flight_id"), times_of(inputs))
     rows = timed.select("flight_id", "check_ts", "passenger_id")
     numbered = number_within_group(rows, ["flight_id", "check_ts"], [F.asc_nulls_last("passenger_id")], "seq_no")
     return numbered.select("flight_id", "check_ts", "seq_no", "passenger_id")
@@ -66,25 +66,26 @@ def number_checks_within_group(spark: SparkSession, inputs: Inputs) -> DataFrame
 
 def check_match_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Explain, for each day, how many checks the security feature loses or counts more than once, and why."""
-    return checks.match_audit(*(read_table(spark, inputs, name) for name in (CHECKS, FLIGHTS, GATES)))
+    return checks.match_audit(*(read_table(spark, inputs, name) for name in (CHECKS, FLIGHTS, GATES)), times_of(inputs))
 
 
 def checks_next_departure(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Match each check to its flight's next departure, also across midnight, and measure how early it came."""
-    matched = checks.with_next_departure(read_table(spark, inputs, CHECKS), read_table(spark, inputs, FLIGHTS))
+    tables = (read_table(spark, inputs, name) for name in (CHECKS, FLIGHTS))
+    matched = checks.with_next_departure(*tables, times_of(inputs))
     return matched.select("passenger_id", "flight_id", "check_ts", "scheduled_ts", "lead_seconds", "next_day")
 
 
 def approx_distinct_passengers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate how many different travellers head for each area each day, beside the raw number of matches."""
-    return sketches.distinct_passengers(read_table(spark, inputs, CHECKS), read_routes(spark, inputs))
+    return sketches.distinct_passengers(read_table(spark, inputs, CHECKS), read_routes(spark, inputs), times_of(inputs))
 
 
 def area_slot_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Put crowd size, departures and security flow side by side for every area and slot."""
     return series.area_activity(
         slot_totals(read_table(spark, inputs, READINGS)),
-        flights.departures(read_table(spark, inputs, FLIGHTS)),
+        read_departures(spark, inputs),
         read_table(spark, inputs, GATES),
         read_security_counts(spark, inputs),
     )
@@ -94,7 +95,7 @@ def flight_lead_correlation(spark: SparkSession, inputs: Inputs, leads: Sequence
     """Find how long before departures each area fills up, by correlating its crowd with each lead count."""
     return series.lead_correlation(
         slot_totals(read_table(spark, inputs, READINGS)),
-        flights.departures(read_table(spark, inputs, FLIGHTS)),
+        read_departures(spark, inputs),
         read_table(spark, inputs, GATES),
         leads,
     )

@@ -1,20 +1,14 @@
 """Headed CSV files: deliveries from other systems, and the results that jobs hand on."""
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from footfall.functions.columns import ColumnOrName
 from footfall.sources import files
-from footfall.sources.literals import small_table
-from footfall.sources.schemas import conform, match_columns
+from footfall.sources.csv_records import parse_lines, readable_rows, with_origin
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are ordinary text.
 _DIALECT = {
@@ -29,43 +23,30 @@ _DIALECT = {
 # Spark writes null as nothing and empty text as "", but reads both as null unless null is given another spelling.
 _UNUSED_NULL_SPELLING = "\ufdd0null\ufdd0"
 
-_BYTE_ORDER_MARK = "\ufeff"
-_SPLIT_BYTES = 128 * 2**20
-_CONCURRENT_REQUESTS = 16
+# Spark pads the numbers in file names to five digits, so more files than this would not sort by name.
+MAX_SORTED_FILES = 100_000
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns from a CSV file, folder or pattern. Empty text becomes null.
 
     Columns are found by name, so files may order them differently and hold others too; a file that lacks one raises
-    :class:`~footfall.sources.schemas.MissingColumnError` before any rows are read. Quoted values may span lines.
+    :class:`~footfall.sources.schemas.MissingColumnError` at once. Quoted values may span lines. A record that cannot
+    be read fails the job; :func:`read_csv_records` returns it instead.
     """
-    headers = _headers(spark, path)
-    examples = {header: file for file, header in headers.items()}
-    text_schemas = {header: _text_schema(header, schema, file) for header, file in examples.items()}
-    to_split = _files_to_split(spark, list(headers))
-    groups = defaultdict(list)
-    for file, header in headers.items():
-        groups[header, file in to_split].append(_escape_pattern(file))
+    return readable_rows(read_csv_records(spark, path, schema), path)
 
-    tables = []
-    for (header, is_split), members in groups.items():
-        reader = spark.read.schema(text_schemas[header]).options(**_DIALECT, multiLine=not is_split)
-        tables.append(conform(reader.csv(path if len(groups) == 1 else members), schema, path))
-    return reduce(DataFrame.unionByName, tables) if tables else small_table(spark, [], schema)
 
-
-def stream_csv(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
-    """Follow a folder of CSV files. All must share one header; a file with another stops the stream."""
-    header = next(iter(_headers(spark, path).values()), schema.names)
-    reader = spark.readStream.schema(_text_schema(header, schema, path))
-    return conform(reader.options(**_DIALECT, **options, multiLine=True, enforceSchema=False).csv(path), schema, path)
+def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_csv`, with a ``problem`` and the ``raw_record`` wherever a record cannot be read."""
+    return parse_lines(with_origin(spark.read.text(path, lineSep="\n")), schema)
 
 
 def write_stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store rows as a folder of headed CSV files, replacing an earlier one. Sorted rows give files in name order."""
+    """Store rows as a folder of headed CSV files, one per partition, replacing an earlier one."""
     writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="static").csv(path)
+    writer.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="static", maxRecordsPerFile=0).csv(path)
     files.mark_complete(rows.sparkSession, path)
 
 
@@ -81,43 +62,12 @@ def store_stage(rows: DataFrame, path: str) -> DataFrame:
     return read_stage(rows.sparkSession, path, rows.schema)
 
 
-def _headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
-    """The column names of each file that is not empty."""
-    lines = _of_each_file(partial(files.first_line, spark), files.data_files(spark, path))
-    return {
-        file: tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])))
-        for file, line in lines.items()
-        if line is not None
-    }
-
-
-def _files_to_split(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """The files that are too large for one task and that can safely be cut at any line end.
-
-    A file is too large if it exceeds both a normal split and one core's share of the input, so there are fewer such
-    files than cores. It can be cut if no line leaves a quote open, which a scan as plain text finds out.
-    """
-    sizes = _of_each_file(partial(files.size, spark), paths)
-    limit = max(_SPLIT_BYTES, sum(sizes.values()) / max(spark.sparkContext.defaultParallelism, 2))
-    large = {file for file, size in sizes.items() if size > limit}
-    if not large:
-        return set()
-    lines = spark.read.text([_escape_pattern(file) for file in large])
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    spanning = lines.where(n_quotes % 2 == 1).select("_metadata.file_path").distinct().collect()
-    return large - {files.path_of(url) for (url,) in spanning}
-
-
-def _of_each_file(look: Callable[[str], Any], paths: Sequence[str]) -> dict[str, Any]:
-    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
-        return dict(zip(paths, pool.map(look, paths)))
-
-
-def _text_schema(header: Sequence[str], schema: StructType, source: str) -> StructType:
-    """Every field of a file as text. Those that are not needed are named by position, as their names may clash."""
-    needed = {header.index(name): name for name in match_columns(header, schema, source).values()}
-    return StructType([StructField(needed.get(index, f"_{index}"), StringType()) for index in range(len(header))])
-
-
-def _escape_pattern(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def store_sorted(rows: DataFrame, order: Sequence[ColumnOrName], path: str) -> DataFrame:
+    """Like :func:`store_stage`, as files that follow ``order`` when they are taken by name."""
+    # Equal rows are told apart by the partition they come from, so that a mass of copies can span many files.
+    keyed, keys = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if max(int(rows.sparkSession.conf.get(setting) or 0) for setting in _PARTITION_SETTINGS) > MAX_SORTED_FILES:
+        ordered = keyed.repartitionByRange(MAX_SORTED_FILES, *keys).sortWithinPartitions(*keys)
+    else:
+        ordered = keyed.orderBy(*keys)
+    return store_stage(ordered.drop("_origin"), path)

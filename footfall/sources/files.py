@@ -1,13 +1,14 @@
 """File metadata on any file system that Spark can read. Table data never passes through here."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
 
@@ -48,20 +49,15 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location, name_filter))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The files that Spark would read for a file, folder or pattern."""
-    return sorted(map(path_of, spark.read.text(path).inputFiles()))
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``file_name`` and ``file_size`` of what Spark would read for a file, folder or pattern."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select("_metadata.file_path", "_metadata.file_name", "_metadata.file_size")
 
 
-def path_of(url: str) -> str:
-    """The one spelling of a file's path, from any of the URLs by which Spark reports it."""
-    return unquote(url).replace(":///", ":/", 1)
-
-
-def size(spark: SparkSession, path: str) -> int:
-    """A file's length in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def pattern_for(url: str) -> str:
+    """The path to give Spark's readers for exactly the file that Spark reports under this URL."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -80,6 +76,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The contents of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name on the same file system."""
     file_system, location = _locate(spark, path)
@@ -99,21 +105,6 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a UTF-8 text file, compressed or not; ``None`` if the file is empty."""
-    file_system, location = _locate(spark, path)
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
-    codec = codecs.getCodec(location)
-    stream = file_system.open(location)
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        characters = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-        return _java_class(spark, "java.io.BufferedReader")(characters).readLine()
-    finally:
-        stream.close()
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

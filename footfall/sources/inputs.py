@@ -4,22 +4,28 @@ Jobs take their inputs in one of two forms:
 
 * a folder that holds each table as ``NAME.parquet`` or ``NAME.csv``, be that one file or a folder of files;
 * a mapping from table name to a path, a :class:`Location` or a DataFrame, such as ``spark.table(...)``.
+
+Where the feeds write their times in other than the usual way, either form is wrapped in :class:`Feeds`.
 """
 
 from __future__ import annotations
 
 import os
-import posixpath
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.functions.times import FeedTimes
 from footfall.sources import files
-from footfall.sources.csv_files import read_csv
+from footfall.sources.csv_files import read_csv, read_csv_records
 from footfall.sources.schemas import SCHEMAS, conform
 
+_CSV_NAME = r"(?i)\.csv(\.[^/]*)?/*$"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -32,11 +38,36 @@ class Location:
     def of(cls, spark: SparkSession, path: str | os.PathLike) -> Location:
         """CSV if the path or a file in it has the extension ``.csv``, compressed or not; otherwise Parquet."""
         path = os.fspath(path)
-        is_csv = _is_csv_name(path) or any(map(_is_csv_name, files.data_files(spark, path)))
+        has_csv_name = F.col("file_name").rlike(_CSV_NAME)
+        is_csv = re.search(_CSV_NAME, path) or not files.data_files(spark, path).where(has_csv_name).isEmpty()
         return cls(path, "csv" if is_csv else "parquet")
 
 
-Inputs = str | os.PathLike | Mapping[str, str | os.PathLike | Location | DataFrame]
+Tables = str | os.PathLike | Mapping[str, str | os.PathLike | Location | DataFrame]
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """The input tables, with the way in which they write their times. Every job that reads those times follows it."""
+
+    tables: Tables
+    times: FeedTimes = FeedTimes()
+
+    @classmethod
+    def of(cls, inputs: Inputs, formats: Sequence[str] | None = None, shift_hours: int | None = None) -> Feeds:
+        """The inputs, with any check-time formats and flight shift that are given in place of their own."""
+        feeds = inputs if isinstance(inputs, cls) else cls(inputs)
+        given = {"check_formats": formats, "flight_shift_hours": shift_hours}
+        changes = {setting: value for setting, value in given.items() if value is not None}
+        return cls(feeds.tables, replace(feeds.times, **changes))
+
+
+Inputs = Tables | Feeds
+
+
+def times_of(inputs: Inputs) -> FeedTimes:
+    """How the inputs write their times."""
+    return Feeds.of(inputs).times
 
 
 def find_tables(spark: SparkSession, folder: str | os.PathLike, names: Iterable[str] = SCHEMAS) -> dict[str, Location]:
@@ -51,6 +82,7 @@ def find_tables(spark: SparkSession, folder: str | os.PathLike, names: Iterable[
 
 def locate(spark: SparkSession, inputs: Inputs, name: str) -> Location | DataFrame:
     """The files of the input table ``name``, or the DataFrame that was given for it."""
+    inputs = Feeds.of(inputs).tables
     tables = inputs if isinstance(inputs, Mapping) else find_tables(spark, inputs, [name])
     if name not in tables:
         place = "the given inputs" if isinstance(inputs, Mapping) else inputs
@@ -69,5 +101,17 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return conform(spark.read.format(source.format).load(source.path), schema, source.path)
 
 
-def _is_csv_name(path: str) -> bool:
-    return "csv" in posixpath.basename(path.rstrip("/")).lower().split(".")[1:]
+def restricted(spark: SparkSession, inputs: Inputs, name: str, condition: Column) -> Feeds:
+    """The same inputs, with only those rows of the table ``name`` that meet a condition."""
+    feeds = Feeds.of(inputs)
+    tables = feeds.tables if isinstance(feeds.tables, Mapping) else find_tables(spark, feeds.tables)
+    return Feeds({**tables, name: read_table(spark, inputs, name).where(condition)}, feeds.times)
+
+
+def read_records(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Like :func:`read_table`, but an unreadable CSV record is kept, with its ``problem`` and ``raw_record``."""
+    source = locate(spark, inputs, name)
+    if isinstance(source, Location) and source.format == "csv":
+        return read_csv_records(spark, source.path, SCHEMAS[name])
+    nothing = F.lit(None).cast("string")
+    return read_table(spark, {name: source}, name).withColumns({"problem": nothing, "raw_record": nothing})

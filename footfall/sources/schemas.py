@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 READINGS = "wifi_readings"
 UPDATES = "wifi_updates"
@@ -12,6 +12,7 @@ FLIGHTS = "flights"
 CHECKS = "security_checks"
 GATES = "gates"
 RUNS = "forecast_runs"
+FORECASTS = "outside_forecasts"
 
 
 def _schema(**types: type) -> StructType:
@@ -27,6 +28,7 @@ SCHEMAS = {
     CHECKS: _schema(passenger_id=StringType, security_time=StringType, flight_id=StringType),
     GATES: _schema(gate_id=StringType, area=StringType),
     RUNS: _schema(run_id=LongType, rule_name=StringType, start_time=StringType, end_time=StringType),
+    FORECASTS: _schema(forecast_name=StringType, passenger_count=StringType, ap_tag=StringType, slot=StringType),
 }
 
 # The headers under which the airport's own exports carry these columns.
@@ -58,17 +60,22 @@ def match_columns(available: Sequence[str], schema: StructType, source: str) ->
 
 
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """Just the declared columns, found by name and given their types. A value that does not fit becomes null."""
+    """Just the declared columns, found by name and given their types. Reading a value that does not fit fails."""
     found = match_columns(rows.columns, schema, source)
     columns = []
     for field in schema:
-        value = F.col(found[field.name])
+        value = given = F.col(found[field.name])
         if rows.schema[found[field.name]].dataType != field.dataType:
-            if field.dataType == LongType():
-                # Tools that keep a column with gaps as floating point write its whole numbers as "12.0".
-                without_zeros = F.regexp_replace(value.cast("string"), r"\.0*\z", "")
-                value = F.coalesce(value.cast("string").try_cast("bigint"), without_zeros.try_cast("bigint"))
-            else:
-                value = value.try_cast(field.dataType)
+            typed = as_type(given.cast("string"), field.dataType)
+            complaint = F.concat(F.lit(f"bad_value in {source}: {field.name} is "), given.cast("string"))
+            value = F.coalesce(typed, F.when(given.isNotNull(), F.raise_error(complaint)))
         columns.append(value.alias(field.name))
     return rows.select(*columns)
+
+
+def as_type(text: Column, data_type: DataType) -> Column:
+    """The value that a text stands for; null if it is none of that type."""
+    if data_type != LongType():
+        return text.try_cast(data_type)
+    # Tools that keep a column with gaps as floating point write its whole numbers as "12.0".
+    return F.coalesce(text.try_cast("bigint"), F.regexp_replace(text, r"\.0*\z", "").try_cast("bigint"))

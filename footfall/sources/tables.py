@@ -30,9 +30,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def add_up(stored: DataFrame, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Both tables in one, with the ``measures`` summed of rows that agree in all other columns.
+
+    Only the keys of ``rows`` are aggregated. The other stored rows pass through.
+    """
+    key = [name for name in stored.columns if name not in measures]
+    new_keys, has_new_key = rows.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key")
+    changed = stored.join(new_keys, has_new_key, "semi").unionByName(rows).groupBy(*key)
+    return stored.join(new_keys, has_new_key, "anti").unionByName(changed.agg(*(F.sum(m).alias(m) for m in measures)))
+
+
 @dataclass
 class PartitionedTable:
-    """A Parquet table partitioned by one column with few, plain values, such as dates.
+    """A Parquet table partitioned by one column with few, plain values, such as dates or hours.
 
     With ``rebalance``, rows are shuffled into few large files per partition. That suits aggregates, of which every
     task holds a little of every date. Raw rows arrive roughly by date and are too many to shuffle for it.
@@ -152,9 +163,7 @@ class MergeTable(PartitionedTable):
 
     def add(self, change: str, rows: DataFrame, measures: Sequence[str]) -> None:
         """Add the ``measures`` of rows to those of the stored rows that agree in all other columns."""
-        key = [name for name in self.schema.names if name not in measures]
-        sums = [F.sum(name).alias(name) for name in measures]
-        self.merge(change, rows.to(self.schema), lambda old, new: old.unionByName(new).groupBy(*key).agg(*sums))
+        self.merge(change, rows.to(self.schema), lambda old, new: add_up(old, new, measures))
 
     @property
     def _staged(self) -> str:

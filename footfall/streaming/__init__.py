@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
 Rows come in days late and some clocks are years off, so no job uses a watermark: a late row is never lost, and neither
-batch boundaries nor arrival order change a result. State that would grow with access points times history lives in the
-stored table, of which a batch touches only the dates that it has rows for. Smaller state lives in Spark's state store.
+batch boundaries nor arrival order change a result. Nothing is kept in Spark's state store. All state lives in stored
+tables, of which a batch touches only the hours that it has rows for.
 """

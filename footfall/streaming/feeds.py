@@ -1,52 +1,91 @@
 """Opening an input table as a stream."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footfall.sources import files
-from footfall.sources.csv_files import stream_csv
+from footfall.sources.csv_records import LINE_COLUMNS, parse_lines, readable_rows, with_origin
 from footfall.sources.inputs import Inputs, Location, locate, read_table
 from footfall.sources.schemas import SCHEMAS, conform, match_columns
 
-BATCHES = 3
+# One stream of a table's rows or of the lines of its CSV files, or several that together hold the table.
+Feed = DataFrame | Sequence[DataFrame]
 
 
-def open_feed(spark: SparkSession, inputs: Inputs, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """The input table ``name`` as a stream with its declared schema.
+@dataclass(frozen=True)
+class Batching:
+    """A micro-batch takes whole files of up to ``max_batch_bytes`` together, and at least one.
+
+    Files that are there at the start and would fit into fewer are still spread over about ``min_batches``.
+    """
+
+    max_batch_bytes: int = 2**36
+    min_batches: int = 3
+
+    def __post_init__(self) -> None:
+        if self.max_batch_bytes < 1 or self.min_batches < 1:
+            raise ValueError("a stream needs at least one batch of at least one byte")
+
+
+def open_feed(spark: SparkSession, inputs: Inputs, name: str, folder: str, batching: Batching = Batching()) -> Feed:
+    """The input table ``name`` as a feed for a :class:`~footfall.streaming.flow.Flow`.
 
     * A streaming DataFrame, from Kafka for example, is used as it is.
-    * A folder is followed where it is, and files that land in it later are picked up.
     * A single file or a static DataFrame is replayed: it is cut into files once, under ``folder``, in its own order.
-
-    The files that are there at the start are spread over about ``batches`` micro-batches.
+    * A folder is followed where it is, and files that land in it later are picked up. If it holds just one file when
+      the stream is first started, that file is replayed.
     """
-    if batches < 1:
-        raise ValueError("a stream needs at least one batch")
-    source, schema = locate(spark, inputs, name), SCHEMAS[name]
+    source, replay = locate(spark, inputs, name), files.join(folder, "replay", name)
     if isinstance(source, DataFrame) and source.isStreaming:
-        return conform(source, schema, name)
+        return source
     if isinstance(source, DataFrame) or files.is_file(spark, source.path):
-        source = Location(files.join(folder, "replay", name))
-        if not files.is_complete(spark, source.path):
-            rows = read_table(spark, inputs, name)
-            writer = rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(source.path)
-            files.mark_complete(spark, source.path)
-    return _follow(spark, source, schema, batches)
+        return _replay(spark, source, name, replay, batching)
 
+    # A resumed stream must have the same sources, so the choice is recorded.
+    record = f"{replay}.file"
+    if not files.exists(spark, record):
+        first_two = files.data_files(spark, source.path).head(2)
+        files.write_bytes(spark, record, first_two[0].file_path.encode() if len(first_two) == 1 else b"")
+    only_file = files.read_bytes(spark, record).decode()
+    followed = _follow(spark, source, name, batching, skipping=only_file)
+    if not only_file:
+        return followed
+    return [followed, _replay(spark, Location(files.pattern_for(only_file), source.format), name, replay, batching)]
 
-def _follow(spark: SparkSession, source: Location, schema: StructType, batches: int) -> DataFrame:
+
+def table_rows(batch: DataFrame, name: str) -> DataFrame:
+    """A micro-batch of one of a feed's streams as rows of the table ``name``. An unreadable record stops the stream."""
+    if batch.columns == LINE_COLUMNS:
+        return readable_rows(parse_lines(batch, SCHEMAS[name]), name)
+    return conform(batch, SCHEMAS[name], name)
+
+
+def _replay(spark: SparkSession, source: Location | DataFrame, name: str, path: str, batching: Batching) -> DataFrame:
+    if not files.is_complete(spark, path):
+        rows = read_table(spark, {name: source}, name)
+        rows_per_file = math.ceil(rows.count() / batching.min_batches)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files.mark_complete(spark, path)
+    return _follow(spark, Location(path), name, batching)
+
+
+def _follow(spark: SparkSession, source: Location, name: str, batching: Batching, skipping: str = "") -> DataFrame:
+    backlog = files.data_files(spark, source.path).agg(F.sum("file_size")).first()[0]
+    limit = min(batching.max_batch_bytes, math.ceil(backlog / batching.min_batches) if backlog else math.inf)
     # By default Spark ignores a file that lands with a modification time a week behind the newest.
-    options = {"maxFileAge": "36500d"}
-    n_files = len(files.data_files(spark, source.path))
-    if n_files > 1 and batches > 1:
-        options["maxFilesPerTrigger"] = max(1, round(n_files / batches))
+    reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+    is_wanted = F.col("_metadata.file_path") != skipping
     if source.format == "csv":
-        return stream_csv(spark, source.path, schema, options)
+        return with_origin(reader.text(source.path, lineSep="\n").where(is_wanted))
+
     # A declared column that the files lack would be read as nulls, so the files that are there are checked first.
-    stored = spark.read.format(source.format).load(source.path).columns if n_files else schema.names
+    schema = SCHEMAS[name]
+    stored = spark.read.format(source.format).load(source.path).columns if backlog else schema.names
     names = match_columns(stored, schema, source.path)
     declared = StructType([StructField(names[field.name], field.dataType) for field in schema])
-    return spark.readStream.format(source.format).schema(declared).load(source.path, **options).toDF(*schema.names)
+    return reader.format(source.format).schema(declared).load(source.path).where(is_wanted)

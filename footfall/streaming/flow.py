@@ -1,30 +1,55 @@
 """A stream together with the table that it maintains."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources import files
+from footfall.streaming.feeds import Feed, table_rows
+
+
+def session_of(feed: Feed) -> SparkSession:
+    """The session that a feed belongs to."""
+    return _streams(feed)[0].sparkSession
+
+
+def _streams(feed: Feed) -> list[DataFrame]:
+    return [feed] if isinstance(feed, DataFrame) else list(feed)
 
 
 @dataclass(frozen=True)
 class Flow:
-    """``store`` writes each numbered micro-batch of ``changes`` to tables in ``folder``, and ``result`` reads them.
+    """``store`` writes each micro-batch to tables in ``folder``, and ``result`` reads them.
 
-    After a stop, Spark hands the unfinished batch to ``store`` again under the same number. The tables apply a number
-    only once, so no row is lost or doubled. The checkpoint lies in the same folder and belongs with the tables.
+    ``feeds`` are named after their input tables and advance in one query. ``store`` gets the batch's number and then
+    its rows of each feed. After a stop, Spark hands the unfinished batch to ``store`` again under the same number. The
+    tables apply a number only once, so no row is lost or doubled. The checkpoint in the folder belongs with the tables.
     """
 
-    changes: DataFrame
-    store: Callable[[DataFrame, int], None]
+    feeds: Mapping[str, Feed]
+    store: Callable[..., None]
     result: Callable[[], DataFrame]
     folder: str
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take a batch ``every`` so often, such as ``"10 minutes"``; by default, take what is there and stop."""
-        writer = self.changes.writeStream.outputMode("update").foreachBatch(self.store)
+        # Each stream's rows travel in a column of their own, which is null in the rows of the others.
+        streams = [(name, stream) for name, feed in self.feeds.items() for stream in _streams(feed)]
+        packed = (stream.select(F.struct("*").alias(f"stream_{place}")) for place, (_, stream) in enumerate(streams))
+
+        def store(batch: DataFrame, number: int) -> None:
+            parts = defaultdict(list)
+            for column, (name, _) in zip(batch.columns, streams):
+                parts[name].append(table_rows(batch.dropna(subset=column).select(f"{column}.*"), name))
+            self.store(number, *(reduce(DataFrame.union, own) for own in parts.values()))
+
+        everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+        writer = everything.writeStream.foreachBatch(store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).start()
 

@@ -1,136 +1,158 @@
 """The streaming jobs' logic. Each function takes streams from any source and returns a :class:`Flow`."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import evaluated_once
-from footfall.functions.numbers import sum_or_zero
 from footfall.functions.places import area_of
-from footfall.functions.slots import slot_date, slot_from_text, time_of_day
-from footfall.functions.times import is_reading_time
+from footfall.functions.slots import date_hour, slot_date, slot_from_text
+from footfall.functions.times import FeedTimes, is_reading_time
 from footfall.models.forecaster import Forecaster
 from footfall.operators.checks import checks_per_flight, security_counts, security_rates
+from footfall.operators.deliveries import profile_increments
 from footfall.operators.features import add_area_activity, fill_rate_down_table
 from footfall.operators.flights import LEADS, departures, lead_columns, lead_counts
+from footfall.operators.joins import flag_possible_matches
 from footfall.operators.profiles import rounded_mean_value
-from footfall.operators.readings import reject_reason, slot_totals, slot_value, usable
-from footfall.operators.rules import place_in_horizon
+from footfall.operators.readings import reject_reason, slot_totals, slot_value
+from footfall.operators.rules import FORECAST_COLUMNS, place_in_horizon
 from footfall.operators.scoring import align_with_truth, score
 from footfall.periods import Horizon
 from footfall.sources import files
-from footfall.sources.schemas import READINGS, SCHEMAS
-from footfall.sources.tables import AppendTable, MergeTable, cached
-from footfall.streaming.flow import Flow
+from footfall.sources.schemas import CHECKS, FLIGHTS, READINGS, SCHEMAS
+from footfall.sources.tables import AppendTable, MergeTable, add_up, cached
+from footfall.sources.workspace import Store, scratch_tables
+from footfall.streaming.feeds import Feed
+from footfall.streaming.flow import Flow, session_of
 
 _READING = "ap_tag string, passenger_count bigint, time_stamp string"
 _ROUTES = "flight_id string, area string, n_pairs bigint, day date"
-_SECURITY_COUNTS = "area string, slot string, n_matches bigint, day date"
+_SECURITY_COUNTS = "area string, slot string, n_matches bigint, n_added bigint, day date"
 
 
-def slot_rollup(readings: DataFrame, folder: str) -> Flow:
+def slot_rollup(readings: Feed, folder: str) -> Flow:
     """Add each batch's slot totals to the table ``slots``."""
-    schema = "ap_tag string, slot string, total bigint, n_readings bigint, day date"
-    slots = MergeTable(readings.sparkSession, files.join(folder, "slots"), schema, "day")
+    schema = "ap_tag string, slot string, total bigint, n_readings bigint, date_hour string"
+    slots = MergeTable(session_of(readings), files.join(folder, "slots"), schema, "date_hour")
 
-    def store(batch: DataFrame, number: int) -> None:
-        slots.add(_change(number), _with_day(slot_totals(batch)), measures=["total", "n_readings"])
+    def store(number: int, batch: DataFrame) -> None:
+        slots.add(_change(number), _with_hour(slot_totals(batch)), measures=["total", "n_readings"])
 
-    return Flow(readings, store, lambda: slots.read().select("ap_tag", "slot", slot_value(), "n_readings"), folder)
+    def result() -> DataFrame:
+        return slots.read().select("ap_tag", "slot", slot_value(), "n_readings")
+
+    return Flow({READINGS: readings}, store, result, folder)
 
 
-def distinct_readings(readings: DataFrame, folder: str) -> Flow:
+def distinct_readings(readings: Feed, folder: str) -> Flow:
     """Append the usable readings not seen before to the table ``readings``, and the unusable ones to ``quarantine``."""
-    spark, columns = readings.sparkSession, SCHEMAS[READINGS].names
-    stored = AppendTable(spark, files.join(folder, "readings"), f"{_READING}, day date", "day", rebalance=False)
+    spark, columns = session_of(readings), SCHEMAS[READINGS].names
+    stored = AppendTable(spark, files.join(folder, "readings"), f"{_READING}, date_hour string", "date_hour")
     rejects = AppendTable(spark, files.join(folder, "quarantine"), f"{_READING}, reject_reason string", "reject_reason")
 
-    def store(batch: DataFrame, number: int) -> None:
+    def store(number: int, batch: DataFrame) -> None:
         marked = batch.withColumn("reject_reason", evaluated_once(reject_reason(is_reading_time("time_stamp"))))
         rejects.append(number, marked.where(F.col("reject_reason").isNotNull()))
-        # Copies share a date. Files of this same batch are left from a stopped attempt and will be replaced.
-        seen = stored.read_partitions_of(batch).where(F.col("batch") < number)
-        # One aggregate, unlike an anti join, also drops copies within the batch and merges them before its shuffle.
-        copies = usable(batch).withColumn("batch", F.lit(number)).unionByName(seen).groupBy(*columns, "day")
-        stored.append(number, copies.agg(F.min("batch").alias("batch")).where(F.col("batch") == number))
+        arrived = marked.where(F.col("reject_reason").isNull()).select(*columns).distinct()
+        with cached(arrived.withColumn("date_hour", date_hour("time_stamp"))) as new:
+            # Copies share an hour. Files of this same batch are left from a stopped attempt and will be replaced.
+            earlier = stored.read_partitions_of(new).where(F.col("batch") < number)
+            suspects = flag_possible_matches(earlier, new, columns, "may_match").where("may_match")
+            # As structs, two null counts are equal.
+            seen = suspects.select(F.struct(*columns).alias("seen"))
+            stored.append(number, new.join(seen, F.struct(*columns) == F.col("seen"), "anti"))
 
     def result() -> DataFrame:
         return stored.read().select(*columns, slot_from_text("time_stamp").alias("slot"))
 
-    return Flow(readings.select(*columns, slot_date("time_stamp").alias("day")), store, result, folder)
+    return Flow({READINGS: readings}, store, result, folder)
 
 
-def tod_forecast(readings: DataFrame, horizon: Horizon, folder: str) -> Flow:
+def tod_forecast(readings: Feed, horizon: Horizon, folder: str) -> Flow:
     """Keep the main forecast in the table ``forecast``.
 
-    The state is a total and a set of dates for each access point and time of day of the horizon, so a slot that
-    arrives in pieces counts as one day.
+    The table ``slots`` holds the totals at the horizon's times of day, each with what it was before the last batch. The
+    forecast moves by those differences, so a slot that arrives in pieces counts as one day.
     """
-    schema = "passenger_count double, ap_tag string, slot string, n_days bigint"
-    forecast = MergeTable(readings.sparkSession, files.join(folder, "forecast"), schema, "slot")
-    profile = (
-        usable(readings.where(horizon.covers_tod("time_stamp")))
-        .groupBy("ap_tag", time_of_day("time_stamp").alias("tod"))
-        .agg(
-            sum_or_zero("passenger_count").alias("total"),
-            F.size(F.collect_set(slot_date("time_stamp"))).alias("n_days"),
-        )
-    )
-    changes = place_in_horizon(profile, horizon).withColumn("passenger_count", rounded_mean_value("total", "n_days"))
-    return Flow(changes, partial(_store_updated_state, forecast, ["ap_tag", "slot"]), forecast.read, folder)
-
-
-def flight_lead_counts(flights: DataFrame, gates: DataFrame, folder: str, leads: Sequence[int] = LEADS) -> Flow:
-    """Keep the counts of coming departures in the table ``lead_counts``. The state has one row per area and slot."""
-    schema = ", ".join(["area string, slot string", *(f"{name} bigint" for name in lead_columns(leads)), "day date"])
-    counts = MergeTable(flights.sparkSession, files.join(folder, "lead_counts"), schema, "day")
-    changes = _with_day(lead_counts(departures(flights), gates, leads))
-    store = partial(_store_updated_state, counts, ["area", "slot"])
-    return Flow(changes, store, lambda: counts.read().drop("day"), folder)
-
-
-def security_rate(checks: DataFrame, routes: DataFrame, folder: str) -> Flow:
+    spark = session_of(readings)
+    schema = "ap_tag string, slot string, total bigint, old_total bigint, date_hour string"
+    slots = MergeTable(spark, files.join(folder, "slots"), schema, "date_hour")
+    schema = "passenger_count double, ap_tag string, slot string, n_days bigint, total bigint"
+    forecast = MergeTable(spark, files.join(folder, "forecast"), schema, "slot")
+
+    def add_to_slots(old: DataFrame, new: DataFrame) -> DataFrame:
+        return add_up(old.withColumn("old_total", F.col("total")), new, ["total", "old_total"])
+
+    def add_to_forecast(old: DataFrame, changes: DataFrame) -> DataFrame:
+        added = changes.withColumnsRenamed({"added_total": "total", "added_days": "n_days"})
+        summed = add_up(old.drop("passenger_count"), added, ["total", "n_days"])
+        return summed.withColumn("passenger_count", rounded_mean_value("total", "n_days"))
+
+    def store(number: int, batch: DataFrame) -> None:
+        totals = _with_hour(slot_totals(batch.where(horizon.covers_tod("time_stamp"))))
+        slots.merge(_change(number), totals.to(slots.schema), add_to_slots)
+        changes = place_in_horizon(profile_increments(slots.read_last_change()), horizon)
+        forecast.merge(_change(number), changes, add_to_forecast)
+
+    return Flow({READINGS: readings}, store, lambda: forecast.read().select(*FORECAST_COLUMNS, "n_days"), folder)
+
+
+def flight_lead_counts(
+    flights: Feed, gates: DataFrame, folder: str, leads: Sequence[int] = LEADS, times: FeedTimes = FeedTimes()
+) -> Flow:
+    """Add each batch's coming departures to the table ``lead_counts``."""
+    measures = lead_columns(leads)
+    schema = ", ".join(["area string, slot string", *(f"{name} bigint" for name in measures), "day date"])
+    counts = MergeTable(session_of(flights), files.join(folder, "lead_counts"), schema, "day")
+
+    def store(number: int, batch: DataFrame) -> None:
+        counts.add(_change(number), _with_day(lead_counts(departures(batch, times), gates, leads)), measures)
+
+    return Flow({FLIGHTS: flights}, store, lambda: counts.read().drop("day"), folder)
+
+
+def security_rate(checks: Feed, routes: DataFrame, folder: str, times: FeedTimes = FeedTimes()) -> Flow:
     """Add each batch's matched checks to the table ``security_counts``."""
-    counts = _SecurityCounts(routes, folder)
-    return Flow(checks, counts.add, lambda: security_rates(counts.table.read()), folder)
+    counts = _SecurityCounts(routes, folder, times)
+    return Flow({CHECKS: checks}, counts.add, lambda: security_rates(counts.table.read()), folder)
 
 
-def slots_with_security_rate(readings: DataFrame, checks: DataFrame, routes: DataFrame, folder: str) -> Flow:
+def slots_with_security_rate(
+    readings: Feed, checks: Feed, routes: DataFrame, folder: str, times: FeedTimes = FeedTimes()
+) -> Flow:
     """Keep each slot with its area's security rate in the table ``slots``. Either stream may run ahead.
 
-    Both streams advance in one query. A batch joins again just the dates on which either side has changed.
+    A batch joins again just the hours in which either side has changed.
     """
-    spark, counts = readings.sparkSession, _SecurityCounts(routes, folder)
-    schema = "ap_tag string, slot string, total bigint, security_rate double, day date"
-    slots = MergeTable(spark, files.join(folder, "slots"), schema, "day")
+    counts = _SecurityCounts(routes, folder, times)
+    schema = "ap_tag string, slot string, total bigint, security_rate double, date_hour string"
+    slots = MergeTable(session_of(readings), files.join(folder, "slots"), schema, "date_hour")
 
     def join_again(new_totals: DataFrame) -> DataFrame:
-        days = new_totals.select("day").union(counts.table.read_last_change().select("day"))
-        stacked = slots.read_partitions_of(days).unionByName(new_totals, allowMissingColumns=True)
-        totals = stacked.groupBy("ap_tag", "slot", "day").agg(F.sum("total").alias("total"))
-        return add_area_activity(totals, security_rates(counts.table.read_partitions_of(days)))
-
-    def store(batch: DataFrame, number: int) -> None:
-        # A row of one stream is null in the other's columns, and so is unusable to the other's aggregate.
-        counts.add(batch, number)
-        with cached(_with_day(slot_totals(batch))) as new_totals:
+        touched = _with_day(_with_hour(new_totals.select("slot").union(counts.changed_slots())))
+        totals = add_up(slots.read_partitions_of(touched).drop("security_rate"), new_totals, ["total"])
+        return add_area_activity(totals, security_rates(counts.table.read_partitions_of(touched)))
+
+    def store(number: int, new_readings: DataFrame, new_checks: DataFrame) -> None:
+        counts.add(number, new_checks)
+        with cached(_with_hour(slot_totals(new_readings).select("ap_tag", "slot", "total"))) as new_totals:
             slots.replace(_change(number), lambda: join_again(new_totals))
 
     def result() -> DataFrame:
         return slots.read().select("ap_tag", "slot", slot_value(), "security_rate")
 
-    return Flow(readings.unionByName(checks, allowMissingColumns=True), store, result, folder)
+    return Flow({READINGS: readings, CHECKS: checks}, store, result, folder)
 
 
-def forecast_error(readings: DataFrame, forecast: DataFrame, horizon: Horizon, folder: str) -> Flow:
+def forecast_error(readings: Feed, forecast: DataFrame, horizon: Horizon, folder: str) -> Flow:
     """Keep the score of an issued forecast, by area and slot, in the table ``scores``.
 
     Squared errors cannot be added up from parts of a slot. The table ``truth`` therefore collects the slot totals,
     and each batch scores the slots that it changed afresh.
     """
-    spark = readings.sparkSession
+    spark = session_of(readings)
     truth = MergeTable(spark, files.join(folder, "truth"), "ap_tag string, slot string, total bigint", "slot")
     schema = "area string, slot string, n_truth bigint, n_matched bigint, sse double"
     scores = MergeTable(spark, files.join(folder, "scores"), schema, "slot")
@@ -139,61 +161,75 @@ def forecast_error(readings: DataFrame, forecast: DataFrame, horizon: Horizon, f
         changed = truth.read_last_change().select("ap_tag", "slot", slot_value())
         return score(align_with_truth(changed, forecast), [area_of("ap_tag").alias("area"), "slot"])
 
-    def store(batch: DataFrame, number: int) -> None:
-        truth.add(_change(number), slot_totals(batch), measures=["total"])
+    def store(number: int, batch: DataFrame) -> None:
+        truth.add(_change(number), slot_totals(batch.where(horizon.covers("time_stamp"))), measures=["total"])
         scores.replace(_change(number), score_changed_slots)
 
-    return Flow(readings.where(horizon.covers("time_stamp")), store, scores.read, folder)
+    return Flow({READINGS: readings}, store, scores.read, folder)
 
 
-def model_forecast(checks: DataFrame, routes: DataFrame, forecaster: Forecaster, rows: DataFrame, folder: str) -> Flow:
+def model_forecast(
+    checks: Feed,
+    routes: DataFrame,
+    forecaster: Forecaster,
+    rows: DataFrame,
+    folder: str,
+    times: FeedTimes = FeedTimes(),
+) -> Flow:
     """Keep a model's forecast in the table ``forecast``, with the grid's security rate following the stream.
 
     ``rows`` is the result of :func:`~footfall.operators.features.rows_behind_grid_rates`, without ``security_rate``.
     One new rate can be carried down the whole grid, so every batch scores all of it.
     """
-    spark, counts = checks.sparkSession, _SecurityCounts(routes, folder)
+    spark, counts = session_of(checks), _SecurityCounts(routes, folder, times)
     schema = "passenger_count bigint, ap_tag string, slot string, security_rate double, prediction double, day date"
     forecast = MergeTable(spark, files.join(folder, "forecast"), schema, "day")
 
-    def score_grid() -> DataFrame:
-        table = fill_rate_down_table(add_area_activity(rows, security_rates(counts.table.read())))
+    def score_grid(scratch: Store) -> DataFrame:
+        table = fill_rate_down_table(add_area_activity(rows, security_rates(counts.table.read())), scratch)
         return _with_day(forecaster.forecast(table.fillna({"security_rate": 0})))
 
-    def store(batch: DataFrame, number: int) -> None:
-        counts.add(batch, number)
-        forecast.replace(_change(number), score_grid)
+    def store(number: int, batch: DataFrame) -> None:
+        counts.add(number, batch)
+        with scratch_tables(spark) as scratch:
+            forecast.replace(_change(number), lambda: score_grid(scratch))
 
-    return Flow(checks, store, lambda: forecast.read().drop("day"), folder)
+    return Flow({CHECKS: checks}, store, lambda: forecast.read().drop("day"), folder)
 
 
 def _change(batch_number: int) -> str:
     return f"batch-{batch_number}"
 
 
-def _store_updated_state(table: MergeTable, key: Sequence[str], batch: DataFrame, number: int) -> None:
-    table.recover()
-    if table.has_applied(_change(number)):
-        # Spark saves its state only while a batch is computed, so a repeated one must run even if it is stored.
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.upsert(_change(number), batch, key)
-
-
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", slot_date("slot"))
 
 
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("date_hour", date_hour("slot"))
+
+
 class _SecurityCounts:
-    """The table of matched checks by area and slot. The routes are kept by day, so a batch reads only its own days."""
+    """The table of matched checks by area and slot. The routes are kept by day, so a batch reads only its own days.
+
+    A day of counts has 144 rows per area whatever the number of checks, which is too few to be worth splitting by hour.
+    """
 
-    def __init__(self, routes: DataFrame, folder: str) -> None:
-        spark = routes.sparkSession
+    def __init__(self, routes: DataFrame, folder: str, times: FeedTimes) -> None:
+        spark, self._times = routes.sparkSession, times
         self.table = MergeTable(spark, files.join(folder, "security_counts"), _SECURITY_COUNTS, "day")
         self._routes = MergeTable(spark, files.join(folder, "routes"), _ROUTES, "day")
         self._routes.load(routes)
 
-    def add(self, checks: DataFrame, number: int) -> None:
-        with cached(checks_per_flight(checks)) as per_flight:
+    def add(self, number: int, checks: DataFrame) -> None:
+        def add_to_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+            added = new.withColumn("n_added", F.col("n_matches"))
+            return add_up(old.withColumn("n_added", F.lit(0)), added, ["n_matches", "n_added"])
+
+        with cached(checks_per_flight(checks, self._times)) as per_flight:
             counts = security_counts(per_flight, self._routes.read_partitions_of(per_flight))
-            self.table.add(_change(number), counts, measures=["n_matches"])
+            self.table.merge(_change(number), counts, add_to_counts)
+
+    def changed_slots(self) -> DataFrame:
+        """The slots that the last batch added to."""
+        return self.table.read_last_change().where(F.col("n_added") > 0).select("slot")

@@ -1,7 +1,8 @@
 """Streaming jobs over files. Each takes in what has arrived, stops, and returns its stored table.
 
-Run one again with the same ``output`` to resume it after a stop or to take in files that have landed since. For a job
-that keeps running, build its flow from :mod:`footfall.streaming.flows` and start that.
+Run one again with the same ``output`` to resume it after a stop or to take in files that have landed since. A rerun
+whose settings would change the result is refused. For a job that keeps running, build its flow from
+:mod:`footfall.streaming.flows` and start that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,75 +14,79 @@ from footfall.models.matrix import is_grid
 from footfall.operators.features import STANDARD, rows_behind_grid_rates
 from footfall.operators.rules import rule_forecast
 from footfall.periods import DaySelection, Horizon
+from footfall.plans.outputs import require_same_settings
 from footfall.plans.shared import prepare_training, read_routes
 from footfall.sources import files
-from footfall.sources.inputs import Inputs, read_table
+from footfall.sources.inputs import Inputs, read_table, times_of
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS, UPDATES
 from footfall.sources.workspace import output_path
 from footfall.streaming import flows
-from footfall.streaming.feeds import BATCHES, open_feed
+from footfall.streaming.feeds import Batching, open_feed
 
 
 def stream_slot_rollup(
-    spark: SparkSession, inputs: Inputs, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession, inputs: Inputs, batching: Batching = Batching(), output: str | None = None
 ) -> DataFrame:
     """Keep the ten-minute slot table current as Wi-Fi readings arrive."""
     folder = output_path(spark, output, "stream_slot_rollup")
-    return flows.slot_rollup(open_feed(spark, inputs, READINGS, folder, batches), folder).drain()
+    return flows.slot_rollup(open_feed(spark, inputs, READINGS, folder, batching), folder).drain()
 
 
 def stream_dedupe_readings(
-    spark: SparkSession, inputs: Inputs, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession, inputs: Inputs, batching: Batching = Batching(), output: str | None = None
 ) -> DataFrame:
     """Store each arriving reading once, however far apart its copies come, and quarantine the unusable ones."""
     folder = output_path(spark, output, "stream_dedupe_readings")
-    return flows.distinct_readings(open_feed(spark, inputs, READINGS, folder, batches), folder).drain()
+    return flows.distinct_readings(open_feed(spark, inputs, READINGS, folder, batching), folder).drain()
 
 
 def stream_tod_forecast(
     spark: SparkSession,
     inputs: Inputs,
     horizon: Horizon = NEXT_HOURS,
-    batches: int = BATCHES,
+    batching: Batching = Batching(),
     output: str | None = None,
 ) -> DataFrame:
     """Keep the main forecast current as Wi-Fi readings arrive."""
     folder = output_path(spark, output, f"stream_tod_forecast_{horizon.name}")
-    return flows.tod_forecast(open_feed(spark, inputs, READINGS, folder, batches), horizon, folder).drain()
+    return flows.tod_forecast(open_feed(spark, inputs, READINGS, folder, batching), horizon, folder).drain()
 
 
 def stream_flight_lead_counts(
-    spark: SparkSession, inputs: Inputs, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession, inputs: Inputs, batching: Batching = Batching(), output: str | None = None
 ) -> DataFrame:
     """Keep each area's counts of coming departures current as flight rows arrive. Each row adds to the others."""
-    folder = output_path(spark, output, "stream_flight_lead_counts")
-    flights = open_feed(spark, inputs, FLIGHTS, folder, batches)
-    return flows.flight_lead_counts(flights, read_table(spark, inputs, GATES), folder).drain()
+    folder, times = output_path(spark, output, "stream_flight_lead_counts"), times_of(inputs)
+    require_same_settings(spark, folder, times=times)
+    flights = open_feed(spark, inputs, FLIGHTS, folder, batching)
+    return flows.flight_lead_counts(flights, read_table(spark, inputs, GATES), folder, times=times).drain()
 
 
 def stream_security_rate(
-    spark: SparkSession, inputs: Inputs, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession, inputs: Inputs, batching: Batching = Batching(), output: str | None = None
 ) -> DataFrame:
     """Keep each area's security flow current as checks arrive, against the flights and gates known at the start."""
-    folder = output_path(spark, output, "stream_security_rate")
-    checks = open_feed(spark, inputs, CHECKS, folder, batches)
-    return flows.security_rate(checks, read_routes(spark, inputs), folder).drain()
+    folder, times = output_path(spark, output, "stream_security_rate"), times_of(inputs)
+    require_same_settings(spark, folder, times=times)
+    checks = open_feed(spark, inputs, CHECKS, folder, batching)
+    return flows.security_rate(checks, read_routes(spark, inputs), folder, times).drain()
 
 
 def stream_slots_with_security_rate(
-    spark: SparkSession, inputs: Inputs, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession, inputs: Inputs, batching: Batching = Batching(), output: str | None = None
 ) -> DataFrame:
     """Join the live Wi-Fi and security feeds, so that each access point's slot carries its area's security flow."""
-    folder = output_path(spark, output, "stream_slots_with_security_rate")
-    readings, checks = (open_feed(spark, inputs, name, folder, batches) for name in (READINGS, CHECKS))
-    return flows.slots_with_security_rate(readings, checks, read_routes(spark, inputs), folder).drain()
+    folder, times = output_path(spark, output, "stream_slots_with_security_rate"), times_of(inputs)
+    require_same_settings(spark, folder, times=times)
+    readings, checks = (open_feed(spark, inputs, name, folder, batching) for name in (READINGS, CHECKS))
+    return flows.slots_with_security_rate(readings, checks, read_routes(spark, inputs), folder, times).drain()
 
 
 def stream_forecast_error(
     spark: SparkSession,
     inputs: Inputs,
     horizon: Horizon = NEXT_HOURS,
-    batches: int = BATCHES,
+    batching: Batching = Batching(),
     output: str | None = None,
 ) -> DataFrame:
     """Score the main forecast live, area by area, as the readings of its hours arrive in ``wifi_updates``.
@@ -93,7 +98,7 @@ def stream_forecast_error(
     if not files.is_complete(spark, issued):
         rule_forecast(read_table(spark, inputs, READINGS), horizon, "tod_mean").write.parquet(issued, mode="overwrite")
         files.mark_complete(spark, issued)
-    updates = open_feed(spark, inputs, UPDATES, folder, batches)
+    updates = open_feed(spark, inputs, UPDATES, folder, batching)
     return flows.forecast_error(updates, spark.read.parquet(issued), horizon, folder).drain()
 
 
@@ -103,7 +108,7 @@ def stream_model_forecast(
     model: str | Learner = "forest",
     horizon: Horizon = HELD_OUT,
     days: DaySelection = TRAINING_DAYS,
-    batches: int = BATCHES,
+    batching: Batching = Batching(),
     output: str | None = None,
 ) -> DataFrame:
     """Rescore the forecast grid with a trained model as security checks arrive.
@@ -112,19 +117,21 @@ def stream_model_forecast(
     checks that it was trained with, for comparison with the streamed ``prediction``.
     """
     learner, folder = learner_for(model), output_path(spark, output, f"stream_model_forecast_{horizon.name}")
+    times = times_of(inputs)
+    require_same_settings(spark, folder, model=learner, days=days, times=times)
     model_path, rows_path = files.join(folder, "model"), files.join(folder, "grid")
     if files.is_complete(spark, rows_path):
         forecaster = Forecaster.load(spark, model_path)
     else:
         table, data = prepare_training(spark, inputs, horizon, days, STANDARD, learner.validation_rows())
-        forecaster = Forecaster.fit(data, learner)
+        forecaster = Forecaster.fit(data, learner, STANDARD, days)
         forecaster.save(spark, model_path)
         rows = forecaster.predict(rows_behind_grid_rates(table), "batch_prediction")
         rows.drop("security_rate").write.parquet(rows_path, mode="overwrite")
         files.mark_complete(spark, rows_path)
 
     rows = spark.read.parquet(rows_path)
-    checks = open_feed(spark, inputs, CHECKS, folder, batches)
-    forecast = flows.model_forecast(checks, read_routes(spark, inputs), forecaster, rows, folder).drain()
+    checks = open_feed(spark, inputs, CHECKS, folder, batching)
+    forecast = flows.model_forecast(checks, read_routes(spark, inputs), forecaster, rows, folder, times).drain()
     batch = rows.where(is_grid()).select("ap_tag", "slot", "batch_prediction")
     return forecast.join(batch, ["ap_tag", "slot"]).select(*forecast.columns, "batch_prediction")

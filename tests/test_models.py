@@ -2,23 +2,35 @@
 
 import math
 import random
-from pathlib import Path
+from bisect import bisect_left
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from footfall import Horizon
+from footfall import DaySelection, Horizon
 from footfall.catalog import JOBS
-from footfall.models import boosting
+from footfall.models import boosting, matrix
 from footfall.models.forecaster import Forecaster
-from footfall.models.learners import BoostedTrees, LeastSquares, SparkRegressor
+from footfall.models.learners import BoostedTrees, Forest, LeastSquares, SparkRegressor
 from footfall.models.matrix import TrainingSet, in_random_share
-from footfall.sources.workspace import output_path
+from footfall.operators.features import LEAK_FREE
+from footfall.sources import files
+from footfall.sources.workspace import shared_folder
 from footfall.specifications import specifications
-from tests.helpers import assert_same_rows, data_files, query, read_csv_folder, rows_of, run_sql, stop_after_write
+from tests.helpers import (
+    assert_same_rows,
+    data_files,
+    query,
+    read_csv_folder,
+    rows_of,
+    run_sql,
+    stop_after_write,
+    write_tables,
+)
 
 
 def assert_fills_the_grid(forecast, folder, scale):
@@ -28,13 +40,41 @@ def assert_fills_the_grid(forecast, folder, scale):
     assert all(row.passenger_count == math.trunc(scale * math.expm1(row.prediction)) for row in rows)
 
 
-def assert_halves_the_error_of_the_mean(forecast, folder):
+def error_against_the_mean(forecast, folder):
+    """The squared error on the held-out hours, as a share of that of the mean training label."""
     ((mean_label,),) = query(folder, "SELECT avg(label) FROM features WHERE is_train = 1")
     truth = dict(query(folder, "SELECT (ap_tag, slot), ln(1 + truth) FROM trials WHERE truth > -1"))
     predictions = {(row.ap_tag, row.slot): row.prediction for row in forecast.collect()}
     actual, predicted = np.array([(truth[key], predictions[key]) for key in truth.keys() & predictions]).T
     assert len(actual) >= 300
-    assert ((predicted - actual) ** 2).sum() < ((mean_label - actual) ** 2).sum() / 2
+    return ((predicted - actual) ** 2).sum() / ((mean_label - actual) ** 2).sum()
+
+
+def assert_halves_the_error_of_the_mean(forecast, folder):
+    assert error_against_the_mean(forecast, folder) < 0.5
+
+
+def held_out_values(folder):
+    return {row[:2]: row[2] for row in query(folder, "SELECT ap_tag, slot, truth::DOUBLE FROM trials")}
+
+
+@pytest.fixture(scope="module")
+def boosted_fits():
+    return {}
+
+
+@pytest.fixture
+def shared_fits(boosted_fits, monkeypatch):
+    """Let jobs reuse a boosted model that an earlier test fitted with the same settings on the same rows."""
+    fit = BoostedTrees.fit
+
+    def fit_once(learner, data):
+        key = learner, data.feature_names, data.rows.agg(F.bit_xor(F.xxhash64(*data.rows.columns))).first()
+        if key not in boosted_fits:
+            boosted_fits[key] = fit(learner, data)
+        return boosted_fits[key]
+
+    monkeypatch.setattr(BoostedTrees, "fit", fit_once)
 
 
 def training_set(spark, columns, rows, is_validation):
@@ -47,7 +87,7 @@ def training_set(spark, columns, rows, is_validation):
 @pytest.mark.parametrize(
     ("job", "scale"), [("forecast_boosted", 1), ("forecast_boosted_prior_days", 1), ("forecast_forest", 1.5)]
 )
-def test_tree_forecasts_are_accurate_on_held_out_hours(spark, planted, tmp_path, job, scale):
+def test_tree_forecasts_are_accurate_on_held_out_hours(spark, planted, shared_fits, tmp_path, job, scale):
     forecast = JOBS[job](spark, planted, output=tmp_path)
     assert_fills_the_grid(forecast, planted, scale)
     assert_halves_the_error_of_the_mean(forecast, planted)
@@ -72,12 +112,12 @@ def test_bad_requests_fail_before_any_fitting(spark, empty):
 
 
 def test_the_linear_forecast_is_the_least_squares_fit(spark, awkward):
-    _, matrix = run_sql(awkward, specifications()["model_matrix"])
-    train = [row for row in matrix if row[2] == "train"]
+    _, rows = run_sql(awkward, specifications()["model_matrix"])
+    train = [row for row in rows if row[2] == "train"]
     design = np.array([(1, *row[3]) for row in train])
     norms = np.linalg.norm(design, axis=0).clip(min=1)
     weights = np.linalg.lstsq(design / norms, [row[4] for row in train])[0] / norms
-    expected = {row[:2]: np.dot((1, *row[3]), weights) for row in matrix if row[2] == "score"}
+    expected = {row[:2]: np.dot((1, *row[3]), weights) for row in rows if row[2] == "score"}
 
     forecast = JOBS["forecast_linear"](spark, awkward)
     assert_fills_the_grid(forecast, awkward, scale=1)
@@ -141,34 +181,47 @@ def test_a_later_tree_takes_its_rate_of_the_residual_and_gets_credit_for_that(sp
     assert [row[3] for row in importance] == pytest.approx(removed / removed.sum())
 
 
-def test_the_learning_curve_ends_at_the_early_stop(spark, planted):
-    curve = JOBS["boosted_learning_curve"](spark, planted, learner=BoostedTrees(max_trees=10, patience=2))
-    numbers, train, validation, best = zip(*rows_of(curve))
+@pytest.mark.parametrize("learner", [Forest(), BoostedTrees(max_trees=4)], ids=["forest", "boosted"])
+def test_a_model_does_not_depend_on_the_size_of_the_cluster(spark, planted, monkeypatch, set_conf, learner):
+    monkeypatch.setattr(matrix, "_MIN_ROWS_PER_TASK", 1000)
+    forecasts = []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        set_conf({"spark.sql.shuffle.partitions": cores, "spark.sql.leafNodeDefaultParallelism": cores})
+        forecasts.append(rows_of(JOBS["forecast_with_model"](spark, planted, learner)))
+    assert_same_rows(*forecasts)
+
+
+def test_the_learning_curve_ends_at_the_early_stop(spark, planted, shared_fits):
+    numbers, train, validation, best = zip(*rows_of(JOBS["boosted_learning_curve"](spark, planted)))
     assert numbers == tuple(range(1, len(numbers) + 1))
     assert best == tuple(np.argmin(validation[:number]) + 1 for number in numbers)
-    assert all(number - leader < 2 for number, leader in zip(numbers[:-1], best))
-    assert numbers[-1] in (10, best[-1] + 2)
+    assert all(number - leader < 10 for number, leader in zip(numbers[:-1], best))
+    assert numbers[-1] == min(60, best[-1] + 10)
     assert train[-1] < train[0] < query(planted, "SELECT stddev(label) FROM features WHERE is_train = 1")[0][0]
 
 
-def test_the_mean_feature_matters_most(spark, planted):
-    importance = JOBS["boosted_feature_importance"](spark, planted, learner=BoostedTrees(max_trees=4)).collect()
+def test_the_mean_feature_matters_most(spark, planted, shared_fits):
+    importance = JOBS["boosted_feature_importance"](spark, planted).collect()
     assert [row.feature_name for row in importance] == [
         "ap_tag", "slot", "gate_count", "tod_mean", *(f"flights_{lead}" for lead in range(60, 0, -10)), "security_rate"
     ]
     assert max(importance, key=lambda row: row.gain_share).feature_name == "tod_mean"
     assert sum(row.gain_share for row in importance) == pytest.approx(1)
-    assert 4 <= sum(row.split_count for row in importance) <= 4 * 63
+    assert 11 <= sum(row.split_count for row in importance) <= 60 * 63
 
 
-def test_models_are_validated_on_the_same_slots_in_passengers(spark, planted):
-    report = JOBS["validation_mae"](spark, planted, models=["forest", "linear"]).collect()
+def test_models_are_validated_on_the_same_slots_in_passengers(spark, planted, shared_fits):
+    report = JOBS["validation_mae"](spark, planted).collect()
     chosen = sorted(row[:3] for row in rows_of(JOBS["validation_split"](spark, planted)) if row[3] and row[2] > -1)
-    for model in ("forest", "linear"):
+    ((mean_label,),) = query(planted, "SELECT avg(label) FROM features WHERE is_train = 1")
+    for model in ("boosted", "forest"):
         rows = [row for row in report if row.model_name == model]
         assert sorted((row.ap_tag, row.slot, row.passenger_count) for row in rows) == chosen
         mae = np.mean([abs(row.predicted_count - row.passenger_count) for row in rows])
         assert [row.mae for row in rows] == pytest.approx([mae] * len(rows))
+        actual, predicted = np.log1p([(row.passenger_count, row.predicted_count) for row in rows]).T
+        assert ((predicted - actual) ** 2).sum() < ((mean_label - actual) ** 2).sum()
 
 
 def date_split_figures(folder):
@@ -178,7 +231,7 @@ def date_split_figures(folder):
 
 
 def test_the_parameter_search_marks_the_lowest_error(spark, planted):
-    rows = JOBS["boosted_parameter_search"](spark, planted, learner=BoostedTrees(max_trees=5, patience=None)).collect()
+    rows = JOBS["boosted_parameter_search"](spark, planted).collect()
     assert [row[:2] for row in rows] == [(3, 10), (3, 30), (6, 10), (6, 30)]
     assert [row[2:5] for row in rows] == [date_split_figures(planted)] * 4
     assert len({row.val_rmse for row in rows}) == 4
@@ -209,6 +262,57 @@ def test_a_saved_model_scores_like_the_fitted_one_and_serves_later_horizons(spar
     assert all(min(labels) <= row.prediction <= max(labels) for row in forecast)
 
 
+def test_a_saved_model_halves_the_error_of_the_mean_on_its_training_rows(spark, planted):
+    scored = JOBS["saved_model_scoring"](spark, planted).where("is_train = 1 AND label IS NOT NULL")
+    labels, predictions = np.array(rows_of(scored.select("label", "loaded_prediction"))).T
+    assert ((predictions - labels) ** 2).mean() < labels.var() / 2
+
+
+def test_a_saved_model_builds_its_features_as_it_was_trained(spark, awkward, tmp_path):
+    settings = {"model": "linear", "days": DaySelection(drop_days_of_month=(12,)), "feature_set": LEAK_FREE}
+    grid = JOBS["saved_model_scoring"](spark, awkward, **settings, output=tmp_path).where("is_train = 0")
+    loaded = Forecaster.load(spark, str(tmp_path / "model"))
+    assert (loaded.days, loaded.feature_set) == (settings["days"], LEAK_FREE)
+    forecast = JOBS["forecast_with_saved_model"](spark, awkward, str(tmp_path / "model"))
+    assert_same_rows(forecast["ap_tag", "slot", "prediction"], rows_of(grid["ap_tag", "slot", "fitted_prediction"]))
+
+
+def test_yesterdays_model_codes_unknown_keys_by_the_known_ones_before_them(spark, planted, tmp_path):
+    tables = {name: query(planted, f"FROM {name}") for name in ("wifi_readings", "gates", "flights", "security_checks")}
+    new_tags = ["!first", "K1-3, new", "K1-3, newer", "🧸 last"]
+    tables["wifi_readings"] += [(tag, 40, "2016-09-24-13-00") for tag in new_tags]
+    folder = write_tables(tmp_path, **tables)
+    forecast = JOBS["forecast_with_saved_model"](spark, folder)
+    assert_fills_the_grid(forecast, folder, scale=1.5)
+    assert_halves_the_error_of_the_mean(forecast, folder)
+
+    tags, slots = map(set, zip(*query(folder, "SELECT ap_tag, slot FROM training_slots WHERE slot < '2016-09-24-12'")))
+    features = {row[:2]: row[3][2:] for row in run_sql(folder, specifications()["model_matrix"])[1]}
+    for row in forecast.collect():
+        assert row.known_tag == (row.ap_tag in tags)
+        assert row.features == [bisect_left(sorted(tags), row.ap_tag), len(slots) + 18, *features[row.ap_tag, row.slot]]
+
+
+def test_each_history_feature_feeds_its_own_model(spark, planted, shared_fits, tmp_path):
+    result, truth = JOBS["backtest_history_features"](spark, planted, output=tmp_path), held_out_values(planted)
+    means = {
+        "all_days": "avg(total) / 10 FROM training_slots",
+        "prior_days": "avg(total) / 10 FROM training_slots WHERE day < '2016-09-25'",
+        "previous_day": "avg(total) / 10 FROM training_slots WHERE day = '2016-09-24'",
+        "stored_profile": "round_even(sum(total) * 10 / count(*), 0) / 100 FROM history",
+    }
+    for source, mean in means.items():
+        forecast = result.where(F.col("mean_source") == source)
+        assert_fills_the_grid(forecast, planted, scale=1)
+        assert error_against_the_mean(forecast, planted) < 1
+        rows, expected = forecast.collect(), dict(query(planted, f"SELECT (ap_tag, tod), {mean} GROUP BY ALL"))
+        assert all(row.mean_value == pytest.approx(expected.get((row.ap_tag, row.slot[-4:]), 0)) for row in rows)
+        counts = {(row.ap_tag, row.slot): row.passenger_count for row in rows}
+        sse = sum((counts.get(key, 0) - value) ** 2 for key, value in truth.items())
+        assert [row.sse for row in rows] == pytest.approx([sse] * len(rows))
+    assert read_csv_folder(tmp_path / "saved_profile")[0] == ("ap_tag", "tod", "profile_mean")
+
+
 def test_any_spark_regressor_can_forecast_and_never_sees_the_held_out_hours(spark, awkward):
     tables = {name: f"{awkward}/{name}.parquet" for name in ("gates", "flights", "security_checks")}
     readings = spark.read.parquet(f"{awkward}/wifi_readings.parquet")
@@ -223,39 +327,38 @@ def test_any_spark_regressor_can_forecast_and_never_sees_the_held_out_hours(spar
     assert sorted(rows_of(first)) == sorted(rows_of(second))
 
 
-def test_all_methods_are_ranked_by_their_written_forecasts_and_finished_ones_are_kept(spark, awkward, tmp_path):
-    # A forecast that an earlier run finished and one that it did not; made up for the test.
-    folder = Path(output_path(spark, tmp_path, "forecasts_2016-09-25-12-0_to_2016-09-25-14-5"))
-    for method in ("boosted", "forest"):
-        (folder / method).mkdir(parents=True)
-        (folder / method / "part-0.csv").write_text("passenger_count,ap_tag,slot\n9,B2-no counts,2016-09-25-12-0\n")
-    (folder / "boosted" / "_SUCCESS").touch()
-
-    ranking = JOBS["backtest_all_methods"](spark, awkward, output=tmp_path).collect()
-    assert data_files(folder / "boosted") == {folder / "boosted" / "part-0.csv"}
-    assert not (folder / "forest" / "part-0.csv").exists()
+def test_all_methods_are_ranked_by_written_forecasts_that_a_rerun_keeps(spark, planted, shared_fits, tmp_path):
+    ranking = JOBS["backtest_all_methods"](spark, planted, output=tmp_path).collect()
     assert [row.place for row in sorted(ranking, key=lambda row: (row.sse, row.method_name))] == [1, 2, 3, 4, 5]
-
-    truth = {row[:2]: row[2] for row in query(awkward, "SELECT ap_tag, slot, truth::DOUBLE FROM trials")}
+    folder, truth = tmp_path / "forecasts_2016-09-25-12-0_to_2016-09-25-14-5", held_out_values(planted)
     for row in ranking:
         written = {line[1:]: float(line[0]) for line in read_csv_folder(folder / row.method_name)[1] if line[0]}
         assert (row.n_truth, row.n_matched) == (len(truth), len(truth.keys() & written))
         assert row.sse == pytest.approx(sum((written.get(key, 0) - value) ** 2 for key, value in truth.items()))
         assert row.zero_sse == pytest.approx(sum(value**2 for value in truth.values()))
-    rules = dict(query(awkward, "SELECT rule_name, sum(error * error)::DOUBLE FROM rule_errors GROUP BY ALL"))
+        assert row.sse < row.zero_sse
+    rules = dict(query(planted, "SELECT rule_name, sum(error * error)::DOUBLE FROM rule_errors GROUP BY ALL"))
     assert {row.method_name: row.sse for row in ranking if row.method_name in rules} == pytest.approx(rules, rel=1e-12)
 
+    # As if the run had been stopped while it wrote the forest's forecast.
+    (folder / "forest" / "_SUCCESS").unlink()
+    finished, unfinished = data_files(folder / "boosted"), data_files(folder / "forest")
+    assert JOBS["backtest_all_methods"](spark, planted, output=tmp_path).collect() == ranking
+    assert data_files(folder / "boosted") == finished and data_files(folder / "forest").isdisjoint(unfinished)
+    with pytest.raises(ValueError, match="other settings for days"):
+        JOBS["backtest_all_methods"](spark, planted, days=DaySelection(), output=tmp_path)
+
 
 def test_each_scale_is_scored_as_the_forecast_it_would_give(spark, planted):
-    predictions = {row[1:3]: row[3] for row in rows_of(JOBS["forecast_linear"](spark, planted))}
-    truth = {row[:2]: row[2] for row in query(planted, "SELECT ap_tag, slot, truth::DOUBLE FROM trials")}
+    predictions = {row[1:3]: row[3] for row in rows_of(JOBS["forecast_forest"](spark, planted))}
+    truth = held_out_values(planted)
     scores = {
         percent: sum((int(math.expm1(predictions.get(key, 0)) * percent / 100) - truth[key]) ** 2 for key in truth)
-        for percent in (50, 100, 150, 300)
+        for percent in range(80, 201, 10)
     }
     n_matched, best = len(truth.keys() & predictions), min(scores, key=scores.get)
     assert_same_rows(
-        JOBS["model_scale_sweep"](spark, planted, "linear", list(scores)),
+        JOBS["model_scale_sweep"](spark, planted),
         [(percent, len(truth), n_matched, sse, percent == best) for percent, sse in scores.items()],
     )
 
@@ -265,7 +368,11 @@ def test_a_resumed_streamed_forecast_ends_at_the_batch_forecast(spark, awkward,
     with pytest.raises(StreamingQueryException, match="Stopped"):
         JOBS["stream_model_forecast"](spark, awkward, output=tmp_path)
     monkeypatch.setattr(Forecaster, "fit", None)
+    work_files = set(files.list_names(spark, shared_folder(spark), ""))
     forecast = JOBS["stream_model_forecast"](spark, awkward, output=tmp_path)
+    assert set(files.list_names(spark, shared_folder(spark), "")) <= work_files
+    with pytest.raises(ValueError, match="other settings for model"):
+        JOBS["stream_model_forecast"](spark, awkward, Forest(n_trees=3), output=tmp_path)
 
     assert_fills_the_grid(forecast, awkward, scale=1.5)
     rates = query(awkward, "SELECT ap_tag, slot, coalesce(security_rate, 0) FROM features WHERE is_train = 0")

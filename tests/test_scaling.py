@@ -11,12 +11,14 @@ from footfall.defaults import HELD_OUT, NEXT_HOURS
 from footfall.operators.checks import checks_with_area, with_next_departure
 from footfall.operators.deliveries import merge_readings
 from footfall.operators.features import add_gate_count
-from footfall.operators.joins import fan_out
+from footfall.operators.joins import fan_out, flag_possible_matches
 from footfall.operators.ordering import number_within_group
 from footfall.operators.readings import slot_totals
+from footfall.operators.requests import serve_runs, validate_runs
 from footfall.operators.rules import rule_forecast
 from footfall.sources.inputs import read_table
-from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS, SCHEMAS
+from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS, RUNS, SCHEMAS
+from footfall.sources.workspace import materialize_table
 from tests.helpers import assert_meets_specification, assert_same_rows, largest_share, physical_plan
 
 NOTHING_IS_SMALL = {
@@ -61,12 +63,45 @@ def test_row_level_joins_split_a_key_that_holds_a_third_of_the_rows(hot, set_con
 
 def test_a_fan_out_is_spread_over_all_partitions(spark, set_conf):
     set_conf(NOTHING_IS_SMALL)
-    copies = fan_out(spark.range(2000), spark.range(2).toDF("request"), spread_by="id")
+    copies = fan_out(spark.range(2000), spark.range(2).toDF("request"), spread_by="id", max_broadcast=1)
     assert_same_rows(copies, [(row, request) for row in range(2000) for request in range(2)])
     assert largest_share(copies) < 0.2
     assert not re.search("Cartesian|Broadcast", physical_plan(copies))
 
 
+def test_all_requested_runs_share_one_scan_and_broadcast_their_steps(spark, sample, set_conf):
+    set_conf(NOTHING_IS_SMALL)
+    runs = validate_runs(read_table(spark, sample, RUNS))
+    plan = physical_plan(serve_runs(read_table(spark, sample, READINGS), runs))
+    assert len(re.findall("FileScan parquet .ap_tag", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_refresh_shuffles_stored_readings_once_and_only_those_that_may_be_resent(spark, set_conf):
+    set_conf(NOTHING_IS_SMALL)
+    stored = spark.range(50_000).select(F.lit("a"), "id", F.col("id").cast("string")).toDF(*SCHEMAS[READINGS].names)
+    delivery = spark.createDataFrame([("a", 0, "7"), ("b", 0, "7")], SCHEMAS[READINGS])
+    joined = []
+
+    def store(rows):
+        joined.append(rows)
+        return materialize_table(rows)
+
+    kept = merge_readings(stored, delivery, store).where("origin = 'kept'")
+    (suspects,) = joined
+    assert physical_plan(suspects).count("Range (0, 50000") == 1 and suspects.count() == 1
+    until_stored_rows, _ = physical_plan(kept).split("Range (0, 50000")
+    assert "Exchange" not in until_stored_rows and kept.count() == 49_999
+
+
+def test_every_match_is_flagged_and_hardly_anything_else(spark):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("id"))
+    flagged = flag_possible_matches(rows, rows.where("id IS NULL OR id % 100 = 0"), ["id"], "flag").where("flag")
+    assert flagged.where("id IS NULL OR id % 100 = 0").count() == 1000
+    assert flagged.count() < 1010
+
+
 def test_the_main_forecast_filters_and_aggregates_before_its_first_shuffle(spark, sample):
     plan = physical_plan(rule_forecast(read_table(spark, sample, READINGS), NEXT_HOURS, "tod_mean"))
     *later_stages, first_stage = plan.split("Exchange")

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from collections import Counter
 from datetime import date, datetime
 from itertools import product
@@ -9,12 +10,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from footfall.sources import csv_files
-from footfall.sources.csv_files import read_csv, read_stage, store_stage, write_stage
+from footfall.sources import csv_files, csv_records, files
+from footfall.sources.csv_files import read_csv, read_csv_records, read_stage, store_stage, write_stage
 from footfall.sources.inputs import Location, read_table
 from footfall.sources.schemas import GATES, READINGS, SCHEMAS, MissingColumnError
-from footfall.sources.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
-from tests.helpers import assert_same_rows, rows_of, write_parquet
+from footfall.sources.workspace import CHECKPOINT_SETTING, output_folder, scratch_tables, shared_folder
+from tests.helpers import assert_same_rows, read_csv_folder, rows_of, write_parquet
 
 # Every short mix of the characters that CSV dialects treat specially; made up for the test.
 TRICKY_TEXTS = ["".join(chars) for n in range(4) for chars in product('a ,"\\\n\r\x00#🧸', repeat=n)]
@@ -47,7 +48,7 @@ def test_a_stored_table_is_not_read_under_another_schema(spark, tmp_path):
 def test_each_file_may_have_its_own_columns_order_and_encoding_quirks(spark, tmp_path):
     (tmp_path / "plain.csv").write_text("ap_tag,passenger_count,time_stamp\na,1,t1\nshort\n")
     (tmp_path / "odd [1] 100%.csv").write_bytes(b"\xef\xbb\xbftime_stamp,x,x,passenger_count,ap_tag\r\nt2,,,2.0,b\r\n")
-    (tmp_path / "export.csv.gz").write_bytes(gzip.compress(b"passengerCount,WIFIAPTag,timeStamp\nmany,c,t3\n"))
+    (tmp_path / "export.csv.gz").write_bytes(gzip.compress(b"passengerCount,WIFIAPTag,timeStamp\n,c,t3\n"))
     (tmp_path / "nothing.csv").write_text("")
     assert_same_rows(
         read_csv(spark, str(tmp_path), SCHEMAS[READINGS]),
@@ -64,18 +65,86 @@ def test_a_missing_column_is_named_with_its_file(spark, tmp_path):
         read_table(spark, {GATES: spark.range(1)}, GATES)
 
 
-@pytest.mark.parametrize(("area", "is_split"), [('K1, "north"', True), ("K1\nnorth", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, set_conf, monkeypatch, area, is_split):
-    set_conf({"spark.sql.files.maxPartitionBytes": "1k"})
-    monkeypatch.setattr(csv_files, "_SPLIT_BYTES", 1024)
+@pytest.fixture(params=["128m", "1k"], ids=["whole", "split"])
+def any_split(request, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": request.param})
+
+
+@pytest.mark.parametrize("area", ['K1, "north"', "K1\nnorth"])
+def test_a_large_file_is_split_even_if_values_span_lines(spark, tmp_path, set_conf, area):
+    set_conf({"spark.sql.files.maxPartitionBytes": "2k"})
     rows = [(f"G{number}", area) for number in range(1000)]
     with (tmp_path / "all gates.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("gate_id", "area"), *rows])
     gates = read_csv(spark, str(tmp_path), SCHEMAS[GATES])
-    assert (gates.rdd.getNumPartitions() > 4) == is_split
+    assert gates.rdd.getNumPartitions() > 4
     assert_same_rows(gates, rows)
 
 
+def test_any_quoted_text_survives_wherever_the_file_is_cut(spark, tmp_path, any_split):
+    generator = random.Random(4)
+    rows = [(generator.choice(TRICKY_TEXTS), generator.choice(TRICKY_TEXTS) * 2) for _ in range(600)]
+    rows.insert(300, ("gate_id", "area"))
+    with (tmp_path / "gates.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("gate_id", "area"), *rows])
+    expected = Counter(tuple(value or None for value in row) for row in rows)
+    assert Counter(rows_of(read_csv(spark, str(tmp_path), SCHEMAS[GATES]))) == expected
+
+
+def test_line_ends_may_be_mixed_and_only_empty_lines_hold_no_record(spark, tmp_path, any_split):
+    lines = b'G1,K1\r\nG2,"K2"\r\n\r\nG3,K3\n\n  \nG4,5" wide\n'
+    (tmp_path / "gates.csv").write_bytes(b"gate_id,area\r\n" + lines * 60)
+    expected = [("G1", "K1"), ("G2", "K2"), ("G3", "K3"), ("  ", None), ("G4", '5" wide')] * 60
+    assert_same_rows(read_csv(spark, str(tmp_path), SCHEMAS[GATES]), expected)
+
+
+def test_a_bad_line_spoils_only_itself_and_is_never_dropped(spark, tmp_path, any_split):
+    # Deliberately broken records, made up for the test.
+    bad = {10: '"never closed,1,t', 400: "a,12.5,t", 500: "a,1,t,surplus", 600: '"a"b,1,t', 900: 'a,1,"open again'}
+    lines = [bad.get(number, f"a,{number},t") for number in range(1000)]
+    lines[700] = '"two\nlines",700,t'
+    (tmp_path / "readings.csv").write_text("\n".join(["ap_tag,passenger_count,time_stamp", *lines]))
+
+    records = read_csv_records(spark, str(tmp_path), SCHEMAS[READINGS]).collect()
+    assert sorted(row.passenger_count for row in records if not row.problem) == sorted(set(range(1000)) - set(bad))
+    assert {row.raw_record: row.problem for row in records if row.problem} == {
+        line: "bad_value" if "12.5" in line else "bad_record" for line in bad.values()
+    }
+    with pytest.raises(Exception, match="bad_(record|value) in"):
+        read_csv(spark, str(tmp_path), SCHEMAS[READINGS]).count()
+
+
+def test_rows_are_the_same_when_irregular_files_are_too_many_to_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_MAX_LISTED_FILES", 0)
+    (tmp_path / "plain.csv").write_text("gate_id,area\nG1,K1\n")
+    (tmp_path / "spanning.csv").write_text('\ngate_id,area\nG2,"K\n\n2"\n')
+    assert_same_rows(read_csv(spark, str(tmp_path), SCHEMAS[GATES]), [("G1", "K1"), ("G2", "K\n\n2")])
+
+
+def test_lines_that_end_with_a_carriage_return_alone_are_refused(spark, tmp_path):
+    (tmp_path / "gates.csv").write_bytes(b"gate_id,area,note\rG1,K1,x\r")
+    with pytest.raises(ValueError, match="LF or CRLF"):
+        read_csv(spark, str(tmp_path), SCHEMAS[GATES])
+
+
+def test_a_count_that_is_not_whole_is_refused_in_a_typed_table_too(spark):
+    def read(count):
+        table = spark.createDataFrame([("a", count, "t")], "ap_tag string, passenger_count double, time_stamp string")
+        return rows_of(read_table(spark, {READINGS: table}, READINGS))
+
+    assert read(12.0) + read(None) == [("a", 12, "t"), ("a", None, "t")]
+    with pytest.raises(Exception, match="passenger_count is 12.5"):
+        read(12.5)
+
+
+def test_sorted_files_are_never_more_than_sort_by_name(spark, tmp_path, monkeypatch, set_conf):
+    monkeypatch.setattr(csv_files, "MAX_SORTED_FILES", 3)
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "7"})
+    csv_files.store_sorted(spark.range(500).repartition(4), ["id"], str(tmp_path / "sorted"))
+    assert len(list(tmp_path.glob("sorted/*.csv"))) == 3
+    assert read_csv_folder(tmp_path)[1] == [(str(number),) for number in range(500)]
+
+
 def test_a_table_may_be_given_in_any_form(spark, tmp_path):
     rows = [("G1", "K1")]
     frame = spark.createDataFrame(rows, SCHEMAS[GATES])
@@ -105,3 +174,11 @@ def test_jobs_without_an_output_get_separate_places_in_the_shared_folder(spark):
     first, second = output_folder(spark), output_folder(spark)
     assert first != second
     assert first.startswith(spark.sparkContext.getCheckpointDir())
+
+
+def test_scratch_tables_last_until_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        stored = store(spark.range(3))
+        assert stored.count() == 3
+        paths = stored.inputFiles()
+    assert paths and not any(files.exists(spark, path) for path in paths)

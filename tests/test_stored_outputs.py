@@ -7,9 +7,9 @@ import pytest
 
 from footfall.catalog import JOBS
 from footfall.defaults import HELD_OUT
-from footfall.sources.schemas import READINGS, UPDATES
+from footfall.sources.schemas import READINGS, UPDATES, MissingColumnError
 from footfall.sources.workspace import output_path
-from tests.helpers import assert_meets_specification, assert_same_rows, query, read_csv_folder, rows_of
+from tests.helpers import assert_meets_specification, assert_same_rows, frames, query, read_csv_folder, rows_of
 
 FORECAST_HEADER = ("passenger_count", "ap_tag", "slot")
 
@@ -102,17 +102,43 @@ def test_a_malformed_holdout_hour_is_refused(spark, awkward):
 def test_separate_jobs_add_up_to_the_whole_backtest(spark, awkward, tmp_path):
     from_one_job = rows_of(JOBS["backtest_tod_mean"](spark, awkward, output=tmp_path))
     JOBS["forecast_tod_mean"](spark, {READINGS: tmp_path / "history"}, HELD_OUT, tmp_path)
-    assert rows_of(JOBS["score_forecast_files"](spark, awkward, str(tmp_path / "forecast"))) == from_one_job
+    forecast, truth = str(tmp_path / "forecast"), str(tmp_path / "truth")
+    scores = JOBS["score_forecast_files"](spark, {}, forecast, truth, name="main")
+    assert_same_rows(scores.select("n_truth", "n_matched", "sse"), from_one_job)
+
+
+def test_outside_forecasts_are_scored_with_all_their_faults(spark, tmp_path):
+    readings = [("a", 50, "2016-09-25-12-00"), ("a", 20, "2016-09-25-12-10"), ("b", 10, "2016-09-25-12-00")]
+    (tmp_path / "theirs.csv").write_text(
+        "slice10min,WIFIAPTag,passengerCount,forecast_name\n"
+        + "2016-09-25-12-0,a,4.5,twice\n" * 2
+        + "2016-09-25-12-0,a,NaN,broken\n2016-09-25-12-1,a,inf,broken\n2016-09-25-12-0,unknown,7,broken\n"
+        + '2016-09-25-12-0,a,1e13,huge\n2016-09-25-12-0,b,"1,5",\n'
+    )
+    inputs = frames(spark, wifi_readings=readings)
+    assert_same_rows(
+        JOBS["score_forecast_files"](spark, inputs, str(tmp_path / "theirs.csv"), output=tmp_path),
+        [
+            ("twice", 3, 1, 4, 0, 0, 0.25 + 0.25 + 4 + 1),
+            ("broken", 3, 0, 3, 1, 2, 25.0 + 4 + 1),
+            ("huge", 3, 1, 3, 0, 0, (1e13 - 5) ** 2 + 4 + 1),
+        ],
+    )
+    assert sorted(row[1] for row in read_csv_folder(tmp_path / "malformed")[1]) == ["1,5", "NaN", "inf"]
+    with pytest.raises(MissingColumnError, match="no column forecast_name"):
+        JOBS["score_forecast_files"](spark, inputs, str(tmp_path / "truth"))
 
 
-def test_a_forecast_that_names_a_slot_twice_is_not_scored(spark, awkward, tmp_path):
-    (tmp_path / "forecast.csv").write_text("passengerCount,WIFIAPTag,slice10min\n" + "1.5,K1-a,2016-09-25-12-0\n" * 2)
-    with pytest.raises(ValueError, match="more than once"):
-        JOBS["score_forecast_files"](spark, awkward, str(tmp_path))
+def test_a_forecast_can_be_written_under_the_export_headers(spark, awkward, tmp_path):
+    forecast = JOBS["forecast_with_rule"](spark, awkward, "tod_mean", output=tmp_path, export_headers=True)
+    assert read_csv_folder(tmp_path / "forecast")[0] == ("passengerCount", "WIFIAPTag", "slice10min")
+    assert_meets_specification(forecast, awkward, "forecast_tod_mean")
 
 
 def test_exported_files_follow_the_row_numbers(spark, awkward, tmp_path):
-    numbered = sorted(rows_of(JOBS["sorted_readings_export"](spark, awkward, tmp_path)))
+    export = JOBS["sorted_readings_export"](spark, awkward, tmp_path)
+    assert export.inputFiles() and all("/sorted_readings/" in path for path in export.inputFiles())
+    numbered = sorted(rows_of(export))
     assert len(list((tmp_path / "sorted_readings").glob("*.csv"))) > 4
     assert read_csv_folder(tmp_path / "sorted_readings")[1] == as_text(row[1:] for row in numbered)
 
@@ -133,6 +159,16 @@ def test_ingested_readings_are_stored_by_date_or_quarantined_once(spark, awkward
     assert_same_rows(quarantined["ap_tag", "passenger_count", "time_stamp", "reject_reason"], query(awkward, unusable))
 
 
+def test_unreadable_csv_records_are_quarantined_with_their_text(spark, tmp_path):
+    # Two deliberately broken records, made up for the test.
+    lines = ['"a,1,2016-09-24-15-00', "a,12.5,2016-09-24-15-00", *["a,1,2016-09-24-15-00"] * 98]
+    (tmp_path / "wifi_readings.csv").write_text("\n".join(["ap_tag,passenger_count,time_stamp", *lines]))
+    result = JOBS["ingest_readings"](spark, tmp_path, tmp_path)
+    assert Counter(row.reject_reason for row in result.collect()) == {None: 98, "bad_record": 1, "bad_value": 1}
+    quarantined = spark.read.parquet(str(tmp_path / "readings" / "status=quarantined"))
+    assert sorted(row.raw_record for row in quarantined.collect()) == lines[:2]
+
+
 def test_cleaned_flights_use_the_given_shift(spark, tmp_path):
     (tmp_path / "flights.csv").write_text(
         'gate_id,actual_time,scheduled_time,flight_id\n"G1,G2",,2016/9/24 23:00:00,F1\nG1,cancelled,,F2\n'

@@ -7,9 +7,11 @@ from footfall.catalog import JOBS
 from footfall.sources.schemas import CHECKS, READINGS, SCHEMAS
 from footfall.specifications import specifications
 from footfall.streaming import flows
+from footfall.streaming.feeds import Batching
 from tests.helpers import (
     assert_meets_specification,
     assert_same_rows,
+    data_files,
     frames,
     rows_of,
     stop_after_write,
@@ -45,7 +47,53 @@ def test_copies_in_later_files_are_dropped_and_unusable_rows_quarantined(spark,
         [("a", None, "2016-09-25-15-00"), ("a", 1, "2000-01-01-00-00"), ("a", 2, "2000-01-01-00-00")],
     )
     quarantine = spark.read.parquet(str(tmp_path / "stream_dedupe_readings" / "quarantine" / "data"))
-    assert_same_rows(quarantine, [("a", 1, "no clock", "bad_time", 0), (None, 1, "2016-09-25-15-00", "no_tag", 1)])
+    assert_same_rows(quarantine, [("a", 1, "no clock", "bad_time", 2), (None, 1, "2016-09-25-15-00", "no_tag", 3)])
+
+
+def n_batches(output):
+    return len(list(output.glob("*/checkpoint/commits/[0-9]*")))
+
+
+def test_a_folder_of_one_file_gives_several_batches(spark, tmp_path):
+    write_parquet(tmp_path / "landing" / "all [1] 100%", READINGS, [("a", 1, "2016-09-24-15-00")] * 30)
+    slots = JOBS["stream_slot_rollup"](spark, {READINGS: tmp_path / "landing"}, output=tmp_path)
+    assert rows_of(slots) == [("a", "2016-09-24-15-0", 3.0, 30)]
+    assert n_batches(tmp_path) == 3
+
+
+def test_a_batch_holds_no_more_bytes_than_it_may(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    text = 'ap_tag,passenger_count,time_stamp\n"a\nb",1,2016-09-24-15-00\r\n'
+    for number in range(4):
+        (tmp_path / "landing" / f"{number}.csv").write_text(text)
+    batching = Batching(max_batch_bytes=2 * len(text), min_batches=1)
+    slots = JOBS["stream_slot_rollup"](spark, {READINGS: tmp_path / "landing"}, batching, tmp_path)
+    assert rows_of(slots) == [("a\nb", "2016-09-24-15-0", 0.4, 4)]
+    assert n_batches(tmp_path) == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_slot_rollup", "stream_dedupe_readings", "stream_tod_forecast", "stream_slots_with_security_rate"]
+)
+def test_a_batch_neither_reads_nor_rewrites_the_other_hours_of_its_date(spark, tmp_path, name):
+    inputs = frames(spark, flights=[("F1", "2016/9/24 9:00:00", None, "G1")], gates=[("G1", "K1")])
+    inputs |= {READINGS: tmp_path / "readings", CHECKS: tmp_path / "checks"}
+
+    def deliver(file, *times):
+        write_parquet(inputs[READINGS] / file, READINGS, [("K1-a", 5, f"2016-09-24-{time}-0{file}") for time in times])
+        write_parquet(inputs[CHECKS] / file, CHECKS, [("P1", f"2016-09-24 {time}:00", "F1") for time in times])
+        return JOBS[name](spark, inputs, batching=Batching(min_batches=1), output=tmp_path / "out")
+
+    deliver("1", 15, 16)
+    # Deliberately corrupted for the test: reading this hour again would fail.
+    other_hour = {path: path.read_bytes() for path in data_files(tmp_path / "out") if "=2016-09-24-16" in str(path)}
+    for path in other_hour:
+        path.write_bytes(b"unreadable")
+    deliver("2", 15)
+    assert other_hour and all(path.read_bytes() == b"unreadable" for path in other_hour)
+    for path, contents in other_hour.items():
+        path.write_bytes(contents)
+    assert {row.slot[-4:] for row in deliver("3").collect()} == {"15-0", "16-0"}
 
 
 def test_either_side_of_the_join_may_run_ahead(spark, tmp_path):
