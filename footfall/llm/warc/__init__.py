@@ -1 +1 @@
-"""Web archives (WARC 1.1) compressed with Zstandard: a dictionary in a leading skippable frame, then a frame per record."""
+"""Web archives (WARC) compressed with Zstandard: a dictionary in a leading skippable frame, then a frame per record."""

@@ -6,7 +6,7 @@ import io
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -49,9 +49,9 @@ def read_archives(spark: SparkSession, path: str, stream: bool = False) -> DataF
 
     The columns are the file's ``path``, the ``offset`` of the record's frame, ``record_type``, ``record_id``, ``url``,
     all ``headers`` by lower-case name, the ``payload`` (the block without any HTTP head) and an ``error``. That is null
-    for a sound record. Otherwise it says what is wrong with the frame, version, mandatory fields, lengths or digests, and
-    only ``path`` and ``offset`` are filled. Reading goes on after a bad record; if the next frame cannot be found, the
-    error row stands for the rest of the file. An empty file or folder gives no rows.
+    for a sound record. Otherwise it says what is wrong with the frame, version, mandatory fields, lengths or digests,
+    and only ``path`` and ``offset`` are filled. Reading goes on after a bad record; if the next frame cannot be found,
+    the error row stands for the rest of the file. An empty file or folder gives no rows.
 
     Spark loads each compressed file whole, from any file system, up to 2 GB. With ``stream``, tasks open the files
     through PyArrow instead and hold one record at a time, which suits larger files on local disks, HDFS, S3 and GCS.
@@ -67,11 +67,11 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             if "content" in batch.schema.names:
                 file = pa.BufferReader(batch["content"][index].as_buffer())
             else:
-                file_system, location = FileSystem.from_uri(path)
+                file_system, location = FileSystem.from_uri(quote(path, safe="/:@"))
                 file = file_system.open_input_stream(location, compression=None)
             with io.BufferedReader(file) as archive:
                 for record in read_records(archive):
-                    records.append(record | {"path": unquote(path)})
+                    records.append(record | {"path": path})
                     size += len(record.get("payload", b"")) + _BYTES_PER_RECORD
                     if size >= _BATCH_BYTES:
                         yield _columns(records)

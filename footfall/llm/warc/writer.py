@@ -44,8 +44,8 @@ def write_archives(
     """Write a record for each page into the new folder ``path``, as one archive per partition.
 
     The payload is the html in UTF-8, and the page's id goes into the field :data:`PAGE_ID_FIELD`. Of pages with equal
-    payloads of at least ``min_revisit_bytes``, that with the smallest id is a ``response`` and the others are ``revisit``
-    records that refer to it. ``captured`` is the records' date, by default now.
+    payloads of at least ``min_revisit_bytes``, that with the smallest id is a ``response`` and the others are
+    ``revisit`` records that refer to it. ``captured`` is the records' date, by default now.
 
     Null html is an empty payload, and html of any length is stored whole. A null or empty URL is written as
     ``about:blank``, and spaces and control characters in a URL as ``%20``. A page without id is a response that nothing
