@@ -1 +1 @@
-"""Main-text extraction: a page is cut into blocks, and a bidirectional LSTM labels each in the light of all the others."""
+"""Main-text extraction: a page is cut into blocks, and a bidirectional LSTM labels each in the light of the others."""

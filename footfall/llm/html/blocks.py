@@ -10,11 +10,13 @@ from html.parser import HTMLParser
 
 # Elements that do not interrupt a block, that have no content, and whose content is never shown as text.
 INLINE_TAGS = frozenset(
-    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr picture q rp rt
-    ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr picture q rp
+    rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+SILENT_TAGS = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # For a start tag, the open elements that it ends if nothing but inline elements lies between. Any block ends a ``p``.
 _ENDED_BY = {
@@ -55,8 +57,10 @@ def parse_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""
     parser = _BlockParser()
     # The standard parser refuses numeric references of thousands of digits. None of over seven names a character.
-    parser.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("﻿")))
-    parser.close()
+    parser.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\ufeff")))
+    # Closing would turn a tag that the end of the page cuts off into text.
+    if not re.match("<[a-zA-Z/!?]", parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 
@@ -109,6 +113,10 @@ class _BlockParser(HTMLParser):
             if self._holder is None or self._current.depth < self._holder.depth:
                 self._holder = self._current
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![`` for the start of a comment, as browsers do. The standard parser fails on most such sections."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if self._holder is not None and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(text, min(self._n_linked, len(text)), self._holder))

@@ -7,6 +7,7 @@ lacks, and pages whose markup says nothing, the sample's words are set anew in r
 import html
 import random
 from dataclasses import dataclass
+from typing import TypeVar
 
 from footfall.llm.html.blocks import Block, Element, parse_blocks
 
@@ -30,9 +31,11 @@ FORM = Part("form button", "form login newsletter search signup subscribe")
 COMMENTS = Part("", "comment comments discussion disqus replies reply respond responses")
 
 _BOILERPLATE = (MENU, HEADER, FOOTER, SIDEBAR, NOTICE, ADVERT, FORM, COMMENTS)
+_AROUND_ALL = (Part("form", "form"), Part("", "ads header menu nav sidebar"))
 
 # Words in class names that say nothing about a part, and phrases that are typical of boilerplate.
-_NEUTRAL_NAMES = "area block body box col container grid inner item layout left list page row site text wrap wrapper".split()
+_NEUTRAL_NAMES = """area block body box col container grid inner item layout left list page right row site text wrap
+wrapper""".split()
 _STOCK_PHRASES = (
     "© All rights reserved.",
     "Privacy policy and terms of use",
@@ -47,13 +50,15 @@ _STOCK_PHRASES = (
     "Reply",
     "Sign in",
 )
-_MAIN_MARK = ""
+_MAIN_MARK = "\ue000"
 
 Example = tuple[list[Block], list[bool]]
+Option = TypeVar("Option")
 
 
 def _tokens(*parts: Part) -> frozenset[str]:
-    return frozenset(token for part in parts for token in [*part.tags.split(), *(f".{name}" for name in part.names.split())])
+    tags = {tag for part in parts for tag in part.tags.split()}
+    return frozenset(tags | {f".{name}" for part in parts for name in part.names.split()})
 
 
 _ARTICLE_TOKENS, _HEADER_TOKENS, _BOILERPLATE_TOKENS = _tokens(ARTICLE), _tokens(HEADER), _tokens(*_BOILERPLATE)
@@ -69,7 +74,7 @@ def self_labelled(pages: list[list[Block]]) -> list[Example]:
 def _is_in_article(element: Element) -> bool:
     """Whether no boilerplate surrounds an element of an article. A headline may stand in the article's own header."""
     marks = element.path & _BOILERPLATE_TOKENS
-    return "article" in element.path and not (marks - _HEADER_TOKENS if "h1" in element.path else marks)
+    return "article" in element.path and not (marks - _HEADER_TOKENS if element.path & {"h1", "h2"} else marks)
 
 
 def composed(words: list[str], n_pages: int, seed: int) -> list[Example]:
@@ -91,97 +96,125 @@ class _Composer:
         self._words, self._random, self._marking = words, generator, "tags"
 
     def page(self) -> str:
-        self._marking = self._random.choices(("tags", "names", "none"), (4, 4, 2))[0]
-        before, after = self._some(HEADER, MENU, MENU, NOTICE, ADVERT), self._some(FORM, NOTICE, ADVERT, chance=0.15)
-        column = [*self._some(MENU, ADVERT, chance=0.15), self._article(), *self._some(COMMENTS, SIDEBAR, chance=0.3)]
-        middle = [self._wrapped("".join(column), may_be_main=True), *self._some(SIDEBAR)]
-        self._random.shuffle(middle)
-        middle = self._wrapped("".join(middle), may_be_main=True)
-        return self._wrapped("".join([*before, middle, *after, *self._some(FOOTER, chance=0.8), *self._some(NOTICE, chance=0.1)]))
+        self._marking = self._pick("tags", "names", "none")
+        if self._chance(0.06):
+            return self._pick(self._article(), self._passage("p"), self._main_text(12))
+        if self._marking != "none" and self._chance(0.05):
+            return "".join(self._part(part) for part in self._random.sample(_BOILERPLATE, self._pick(1, 2, 3)))
+        top = self._some(0.45, HEADER, MENU, MENU, NOTICE, ADVERT)
+        bottom = [*self._some(0.15, FORM, NOTICE, ADVERT), *self._some(0.8, FOOTER), *self._some(0.1, NOTICE)]
+        column = [*self._some(0.15, MENU, ADVERT), self._article(), *self._some(0.3, COMMENTS, SIDEBAR)]
+        columns = [self._wrapped("".join(column), may_be_main=True), *self._some(0.3, SIDEBAR, SIDEBAR, MENU)]
+        self._random.shuffle(columns)
+        if self._chance(0.1):
+            middle = f"<table>{'<tbody>' * self._chance(0.5)}<tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
+        else:
+            middle = self._wrapped("".join(columns), may_be_main=True)
+        page = self._wrapped("".join([*top, middle, *bottom]))
+        # Some sites put a form, or a class such as "has-sidebar", around the whole page.
+        return self._marked(self._pick(*_AROUND_ALL), page) if self._chance(0.1) else page
 
     def _article(self) -> str:
-        tag = "p" if self._chance(0.85) else "div"
+        tag, is_marked = "p" if self._chance(0.85) else "div", self._marking != "none"
         body = [self._passage(tag) for _ in range(1 + int(self._random.expovariate(1 / 6)))]
-        if self._marking != "none":
-            for insert in self._some(ADVERT, SIDEBAR, MENU, FORM, NOTICE, chance=0.12):
-                body.insert(self._random.randint(0, len(body)), insert)
-            body += self._some(FOOTER, COMMENTS, chance=0.12)
-        headline = f"<h1>{self._main_text(8)}</h1>" * self._chance(0.8)
-        if self._marking != "none" and self._chance(0.2):
-            headline = self._marked(HEADER, headline)
+        for insert in self._some(0.12, *([ADVERT, SIDEBAR, MENU, FORM, NOTICE] if is_marked else [MENU])):
+            body.insert(self._random.randint(0, len(body)), insert)
+        level = self._pick("h1", "h1", "h1", "h2")
+        headline = f"<{level}>{self._main_text(8)}</{level}>" * self._chance(0.8)
+        if is_marked:
+            # Inside a marked article, even a line that reads like boilerplate is the author's.
+            quoted = [f"<p>{_MAIN_MARK}{self._pick(*_STOCK_PHRASES)}</p>"] * self._chance(0.2)
+            body += [*quoted, *self._some(0.12, FOOTER, COMMENTS)]
+            headline = self._marked(HEADER, headline) if self._chance(0.2) else headline
         content = headline + self._wrapped("".join(body))
-        return content if self._chance(0.08) else self._marked(ARTICLE, content)
+        return content if self._chance(0.1) else self._marked(ARTICLE, content)
 
     def _passage(self, tag: str) -> str:
-        kind = self._random.choices((tag, "h2", "h3", "blockquote", "pre", "ul", "ol", "table"), (40, 3, 1, 1, 1, 1, 1, 1))[0]
+        kind = tag if self._chance(0.82) else self._pick("h2", "h2", "h3", "blockquote", "pre", "ul", "ol", "table")
         if kind in ("ul", "ol"):
-            return f"<{kind}>{''.join(f'<li>{self._main_text(8)}' for _ in self._few())}</{kind}>"
-        if kind == "table":
-            return f"<table>{''.join(f'<tr><th>{self._main_text(2)}<td>{self._main_text(3)}' for _ in self._few())}</table>"
-        if kind == "blockquote" and self._chance(0.5):
-            return f"<blockquote><p>{self._main_text(20)}</p></blockquote>"
-        text = self._main_text(5 if kind in ("h2", "h3") else 30)
-        if self._chance(0.2):
-            text += f" <a href=x>{self._text(2)}</a> {self._text(10)}"
-        return f"<{kind}>{self._random.choice(('<b>', '<em>', '<span>', '<strong>')) * self._chance(0.15)}{text}</{kind}>"
+            content = "".join(f"<li>{self._main_text(8)}" for _ in self._few())
+        elif kind == "table":
+            first_cell = self._pick("<th>", "<td>")
+            content = "".join(f"<tr>{first_cell}{self._main_text(2)}<td>{self._main_text(3)}" for _ in self._few())
+        elif kind == "blockquote" and self._chance(0.5):
+            content = f"<p>{self._main_text(20)}</p>"
+        else:
+            emphasis = self._pick("<b>", "<em>", "<font>", "<span>", "<strong>") * self._chance(0.15)
+            content = emphasis + self._main_text(5 if kind in ("h2", "h3") else self._pick(2, 30, 30, 30, 30, 30))
+            content += f" <a href=x>{self._text(2)}</a> {self._text(10)}" * self._chance(0.2)
+        return f"<{kind}>{content}</{kind}>"
 
     def _part(self, part: Part) -> str:
-        links = self._links()
-        lines = "".join(self._line(12) for _ in range(self._random.randint(1, 2)))
+        lines = "".join(self._line(self._pick(12, 12, 30)) for _ in range(self._random.randint(1, 2)))
         if part is MENU:
-            content = links
+            content = self._links()
         elif part is COMMENTS:
-            remarks = (f"{self._line(2) * (self._marking == 'none' or self._chance(0.6))}<p>{self._text(25)}</p>" for _ in self._few())
-            content = self._line(2) * self._chance(0.6) + "".join(self._marked(self._random.choice((COMMENTS, COMMENTS, ARTICLE)), remark) for remark in remarks)
+            content = self._line(2) * self._chance(0.6) + self._remarks()
         elif part is FORM:
             content = f"{lines}<label>{self._text(2)}</label><input><button>{self._text(1)}</button>"
         elif part in (NOTICE, ADVERT):
-            content = self._random.choice((lines, self._text(12), f"{lines}<a href=x>{self._text(2)}</a>"))
+            content = self._pick(lines, self._text(12), f"{lines}<a href=x>{self._text(2)}</a>")
         else:
-            content = self._random.choice((lines, self._text(12), self._line(2) + links, lines + links))
+            content = self._pick(lines, self._text(12), self._pick("", lines, self._line(2)) + self._links())
         return self._marked(part, content)
 
+    def _remarks(self) -> str:
+        """Readers' comments, which all have one form: a name above the text, a name before it, or the text alone."""
+        above = self._pick("<div>{}</div><p>{}</p>", "<a href=x>{}</a><p>{}</p>", "<span>{}</span><div>{}</div>")
+        form = self._pick(above, above, above, "<p><b>{}</b> {}</p>", "<p>{1}</p>")
+        form += "<a href=x>Reply</a>" * self._chance(0.3)
+        remarks = [form.format(self._text(2), self._text(25)) for _ in self._few()]
+        if self._chance(0.2):
+            return f"<ol><li>{'</li><li>'.join(remarks)}</li></ol>"
+        part = self._pick(COMMENTS, COMMENTS, ARTICLE)
+        return "".join(self._marked(part, remark) for remark in remarks)
+
     def _marked(self, part: Part, content: str) -> str:
         if self._marking == "none":
-            return f'<div class="{self._random.choice(_NEUTRAL_NAMES) * self._chance(0.5)}">{content}</div>'
+            return f'<div class="{self._pick(*_NEUTRAL_NAMES) * self._chance(0.3)}">{content}</div>'
         by_tag = self._marking == "tags" and part.tags and self._chance(0.85)
-        tag = self._random.choice(part.tags.split() if by_tag else ("div", "div", "section"))
-        names = [self._random.choice(part.names.split())] * (not by_tag or self._chance(0.2))
-        names += [self._random.choice([*_NEUTRAL_NAMES, *ARTICLE.names.split()])] * self._chance(0.3)
+        tag = self._pick(*part.tags.split()) if by_tag else self._pick("div", "div", "section")
+        names = [self._pick(*part.names.split())] * (not by_tag or self._chance(0.2))
+        names += [self._pick(*_NEUTRAL_NAMES, *ARTICLE.names.split())] * self._chance(0.3)
         return f'<{tag} class="{"-".join(names)}">{content}</{tag}>'
 
     def _wrapped(self, content: str, may_be_main: bool = False) -> str:
         if may_be_main and self._chance(0.2):
             return self._marked(Part("main", "content main"), content)
-        if self._chance(0.04):
-            return f"<table><tbody><tr><td>{content}</td></tr></tbody></table>"
-        tag = self._random.choice(("div", "div", "section"))
-        return self._wrapped(f'<{tag} class="{self._random.choice(_NEUTRAL_NAMES)}">{content}</{tag}>') if self._chance(0.3) else content
-
-    def _some(self, *parts: Part, chance: float = 0.45) -> list[str]:
+        if self._chance(0.02):
+            return f"<table><tr><td>{content}</td></tr></table>"
+        while self._chance(0.3):
+            tag = self._pick("div", "div", "section")
+            content = f'<{tag} class="{self._pick(*_NEUTRAL_NAMES) * self._chance(0.6)}">{content}</{tag}>'
+        return content
+
+    def _some(self, chance: float, *parts: Part) -> list[str]:
         return [self._part(part) for part in self._random.sample(parts, len(parts)) if self._chance(chance)]
 
     def _links(self) -> str:
-        length = self._random.choice((1, 1, 6))
+        length = self._pick(1, 1, 6)
         links = [f"<a href=x>{self._text(length)}</a>" for _ in self._few()]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else " | ".join(links)
 
     def _line(self, typical_words: int) -> str:
-        tag = self._random.choice(("p", "p", "div") if typical_words > 2 else ("h1", "h2", "h3", "h4", "div", "p"))
-        stock = self._random.choice(_STOCK_PHRASES) * self._chance(0.3)
+        tag = self._pick("p", "p", "div") if typical_words > 2 else self._pick("h1", "h2", "h3", "h4", "div", "p")
+        stock = self._pick(*_STOCK_PHRASES) * self._chance(0.3)
         return f"<{tag}>{stock} {self._text(typical_words) * (not stock or self._chance(0.5))}</{tag}>"
 
     def _main_text(self, typical_words: int) -> str:
         return _MAIN_MARK + self._text(typical_words)
 
     def _text(self, typical_words: int) -> str:
-        n_words = max(1, round(typical_words * self._random.lognormvariate(0, 0.5 if typical_words < 20 else 1.2)))
+        n_words = max(1, round(typical_words * self._random.lognormvariate(0, 0.5 if typical_words < 20 else 1)))
         start = self._random.randrange(len(self._words))
         text = " ".join(self._words[(start + step) % len(self._words)] for step in range(n_words)).rstrip(".")
-        return html.escape(text + "." * self._chance(0.85 if typical_words > 8 else 0.1) or ".")
+        return html.escape(text + "." * self._chance(0.85 if typical_words > 8 else 0.25) or ".")
 
     def _few(self) -> range:
         return range(self._random.randint(1, 6))
 
+    def _pick(self, *options: Option) -> Option:
+        return self._random.choice(options)
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

@@ -30,7 +30,7 @@ from footfall.llm.training import Adam, Weights, minibatches, random_layer, samp
 _PATH_VOCABULARY = 1_024
 _MIN_PAGES_PER_TOKEN = 3
 _WORD_BINS = 4_096
-_N_MEASURES = 7
+_N_MEASURES = 11
 _PATH_SIZE, _WORD_SIZE, _STATE_SIZE = 16, 4, 24
 _PAGES_PER_STEP = 24
 _DIRECTIONS = ("forwards", "backwards")
@@ -55,7 +55,7 @@ class BlockLabeller:
         id_column: str = "page_id",
         html_column: str = "html",
     ) -> BlockLabeller:
-        """Learn from at most ``max_pages`` pages of up to ``max_chars``, and ``n_composed`` layouts made of their words."""
+        """Learn from at most ``max_pages`` pages of up to ``max_chars``, and ``n_composed`` layouts of their words."""
         html = column(html_column).cast("string")
         whole = F.when(F.length(html) <= max_chars, html)
         rows = pages.select(column(id_column).alias("id"), whole.alias("text"), F.lit(0).alias("label"))
@@ -81,13 +81,14 @@ class BlockLabeller:
         return labeller
 
     def extract(self, pages: DataFrame, html_column: str = "html") -> DataFrame:
-        """Add each page's main ``text``, its blocks joined by blank lines, with ``n_chars``, ``n_blocks`` and ``n_kept``.
+        """Add the main ``text``, its blocks joined by blank lines, with ``n_chars``, ``n_blocks`` and ``n_kept``.
 
         Character references are decoded, and white space inside a block becomes one space. Null html, and html without
         main text, give empty text. Pages of any length are read whole, and broken markup is mended. Every row is kept,
         repeats too, with its other columns; any of these four names is replaced.
         """
-        return annotate(pages, column(html_column), self.extract_texts, "text string, n_chars bigint, n_blocks int, n_kept int")
+        schema = "text string, n_chars bigint, n_blocks int, n_kept int"
+        return annotate(pages, column(html_column), self.extract_texts, schema)
 
     def extract_texts(self, html: pa.Array) -> Columns:
         """The columns of :meth:`extract` for one batch."""
@@ -95,7 +96,8 @@ class BlockLabeller:
         is_main = iter((_Pass(self.weights, _Inputs.of(pages, self.vocabulary)).scores >= 0.5).tolist())
         kept = [[block.text for block in blocks if next(is_main)] for blocks in pages]
         texts = ["\n\n".join(blocks) for blocks in kept]
-        return {"text": texts, "n_chars": [*map(len, texts)], "n_blocks": [*map(len, pages)], "n_kept": [*map(len, kept)]}
+        counted = {"n_chars": texts, "n_blocks": pages, "n_kept": kept}
+        return {"text": texts} | {name: list(map(len, values)) for name, values in counted.items()}
 
 
 @dataclass(frozen=True)
@@ -111,8 +113,15 @@ class _Inputs:
 
     @classmethod
     def of(cls, pages: list[list[Block]], vocabulary: dict[str, int]) -> _Inputs:
-        numbered = cache(lambda path: sorted(vocabulary[token] for token in path if token in vocabulary))
-        paths = [numbered(block.element.path) for block in chain(*pages)]
+        @cache
+        def numbered(path: frozenset[str], page_wide: frozenset[str]) -> list[int]:
+            # A token on all paths of a page, such as a form around everything, means less and has a vector of its own.
+            return sorted(2 * vocabulary[token] + (token in page_wide) for token in path if token in vocabulary)
+
+        paths = []
+        for blocks in filter(None, pages):
+            page_wide = frozenset.intersection(*(block.element.path for block in blocks))
+            paths += [numbered(block.element.path, page_wide) for block in blocks]
         batch = TextBatch([block.text for block in chain(*pages)])
         words = batch.words()
         return cls(
@@ -126,25 +135,36 @@ class _Inputs:
 
     def pages(self, chosen: np.ndarray) -> _Inputs:
         blocks = run_elements(self.n_blocks, chosen)
-        tokens, words = self.tokens[run_elements(self.n_tokens, blocks)], self.words[run_elements(self.n_words, blocks)]
-        return _Inputs(self.n_blocks[chosen], tokens, self.n_tokens[blocks], words, self.n_words[blocks], self.measures[blocks])
+        return _Inputs(
+            self.n_blocks[chosen],
+            self.tokens[run_elements(self.n_tokens, blocks)],
+            self.n_tokens[blocks],
+            self.words[run_elements(self.n_words, blocks)],
+            self.n_words[blocks],
+            self.measures[blocks],
+        )
 
 
 def _measures(blocks: list[Block]) -> list[tuple[float, ...]]:
     """Each block's length, share of links and ending, and how its group of sibling blocks lies in the page."""
     groups = [_group(block.element) for block in blocks]
-    prose = Counter()
+    prose, sizes = Counter(), Counter(groups)
     for group, block in zip(groups, blocks):
         prose[group] += len(block.text) - block.n_linked
     total = max(1, prose.total())
+    headed = {group for group, block in zip(groups, blocks) if "h1" in block.element.path}
     return [
         (
             math.log(len(block.text)) / 2 - 2,
             block.n_linked / len(block.text),
             block.text[-1] in ".!?。",
             prose[group] / total,
+            prose[group.container] / total,
+            1 / sizes[group],
+            group in headed,
             group is before,
             group is after,
+            group.container is before.container,
             math.tanh(group.depth - before.depth),
         )
         for block, before, group, after in zip(blocks, groups[:1] + groups, groups, groups[1:] + groups[-1:])
@@ -160,7 +180,7 @@ def _group(element: Element) -> Element:
 def _first_weights(n_tokens: int, random: np.random.Generator) -> Weights:
     n_inputs = _PATH_SIZE + _WORD_SIZE + _N_MEASURES + 1
     weights = {
-        "paths": np.zeros((n_tokens, _PATH_SIZE), np.float32),
+        "paths": np.zeros((2 * n_tokens, _PATH_SIZE), np.float32),
         "words": np.zeros((_WORD_BINS, _WORD_SIZE), np.float32),
         "output": random_layer(random, 2 * _STATE_SIZE + n_inputs),
     }
@@ -179,10 +199,10 @@ class _Pass:
         paths = embed(weights["paths"], inputs.tokens, inputs.n_tokens)
         words = embed(weights["words"], inputs.words, inputs.n_words) * self._per_word
         self._vectors = np.concatenate([paths, words, inputs.measures, np.ones_like(self._per_word)], axis=1)
-        self._recurrences = [
-            Recurrence(self._vectors @ weights[f"{name} drive"], weights[f"{name} feedback"], inputs.n_blocks, name == "backwards")
-            for name in _DIRECTIONS
-        ]
+        self._recurrences = []
+        for name in _DIRECTIONS:
+            drive, feedback = self._vectors @ weights[f"{name} drive"], weights[f"{name} feedback"]
+            self._recurrences.append(Recurrence(drive, feedback, inputs.n_blocks, backwards=name == "backwards"))
         self._evidence = np.concatenate([*(each.states for each in self._recurrences), self._vectors], axis=1)
         self.scores = sigmoid(self._evidence @ weights["output"])
 
@@ -190,7 +210,8 @@ class _Pass:
         """The gradients of the mean cross-entropy. Each ``at_`` value is the derivative by the quantity it names."""
         weights, inputs = self._weights, self._inputs
         at_output = (self.scores - targets) / len(targets)
-        *at_states, at_vectors = np.split(at_output[:, None] * weights["output"], [_STATE_SIZE, 2 * _STATE_SIZE], axis=1)
+        at_evidence = at_output[:, None] * weights["output"]
+        *at_states, at_vectors = np.split(at_evidence, [_STATE_SIZE, 2 * _STATE_SIZE], axis=1)
         gradients = {"output": at_output @ self._evidence}
         for name, recurrence, at_own_states in zip(_DIRECTIONS, self._recurrences, at_states):
             at_drive, gradients[f"{name} feedback"] = recurrence.gradients(at_own_states)
