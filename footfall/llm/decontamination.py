@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, also where their numbers, names and units were changed.
 
 Texts are cut into tokens, ignoring letter case, punctuation and spacing, and are read twice: *verbatim*, and as a
-*template* in which each number, name and unit is a placeholder of its type. So "Ann walks 3 km" and "Raj walks 12 miles"
-have one template. Windows of both readings are hashed and joined with those of the benchmark.
+*template* in which each number, name and unit is a placeholder of its type. So "Ann walks 3 km" and "Raj walks 12
+miles" have one template. Windows of both readings are hashed and joined with those of the benchmark.
 
 The windows that match at one alignment bind the item's slot values to the document's. A real variant of a question does
 so consistently: Ann is Raj throughout, and two people stay two. Alignments that do not are discarded.
@@ -21,15 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import chain, places_in_run, run_numbers
-from footfall.llm.columns import column, ids_and_texts
-from footfall.llm.selection import document_key, select_by_key
+from footfall.llm.columns import column
+from footfall.llm.selection import KEY_TYPE, document_key, keyed_texts, select_by_key
 from footfall.llm.tasks import Columns, list_column, map_batches, small_batches
 from footfall.llm.text import DIGIT, LETTER, MARK, UPPER, SpanHasher, TextBatch, hashes_of
 from footfall.sources.workspace import materialize_table, scratch_tables
 
 # Words that count as numbers.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"""
+NUMBER_WORDS = """zero one two three four five six seven eight nine ten
+eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"""
 
 # Words that are units when they follow a number: length, speed, mass, volume, time, money and others.
 UNITS = """mm cm m km millimeter millimeters millimetre millimetres centimeter centimeters centimetre centimetres meter
@@ -41,8 +42,9 @@ cent cents dollar dollars euro euros yen rupee rupees usd eur gbp
 percent degree degrees celsius fahrenheit kelvin volt volts watt watts joule joules newton newtons kb mb gb tb"""
 
 # Words that often open a sentence and are no names, though they then have a capital.
-OPENING_WORDS = """a an the this that these those each every all some any no not i you he she it we they his her its their
-our your my there here what which who whom whose when where why how if then and or but so because after before while
+OPENING_WORDS = """a an the this that these those each every all some any no not
+i you he she it we they my your his her its our their there here
+what which who whom whose when where why how if then and or but so because after before while
 in on at of to for from with by as is are was were do does did has have had can could will would should
 find calculate compute determine explain suppose assume given let consider solve choose question answer"""
 
@@ -80,15 +82,15 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document: its id, whether it is ``contaminated``, and the ``n_items`` of ``benchmark`` that it holds.
 
-    The benchmark has the columns ``item_id`` and ``text``. ``item_id``, ``coverage`` (the share of its tokens found) and
-    ``reparameterised`` (whether any slot value differs) describe the best covered item, ties to the smaller id, and are
-    null for a clean document.
+    The benchmark has the columns ``item_id`` and ``text``. ``item_id``, ``coverage`` (the share of its tokens found)
+    and ``reparameterised`` (whether any slot value differs) describe the best covered item, ties to the smaller id, and
+    are null for a clean document.
 
-    Null and empty texts are clean, and as items match nothing. Texts of any length are searched whole. Repeated rows and
-    rows with a null id each get their result; a repeated item counts once. Other columns are ignored. An empty benchmark
-    leaves all documents clean, and no documents give an empty result.
+    Null and empty texts are clean, and as items match nothing. Texts of any length are searched whole. Repeated rows
+    and rows with a null id each get their result; a repeated item counts once. Other columns are ignored. An empty
+    benchmark leaves all documents clean, and no documents give an empty result.
     """
-    keyed = _keyed(documents, id_column, text_column)
+    keyed = keyed_texts(documents, id_column, text_column)
     return (
         keyed.select("key")
         .join(_leaks(keyed, benchmark, rule), "key", "left")
@@ -111,24 +113,16 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns."""
-    leaks = _leaks(_keyed(documents, id_column, text_column), benchmark, rule)
+    leaks = _leaks(keyed_texts(documents, id_column, text_column), benchmark, rule)
     return select_by_key(documents, document_key(column(id_column), column(text_column)), leaks.select("key"), "anti")
 
 
-def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    texts = ids_and_texts(documents, id_column, text_column)
-    return texts.select(document_key(F.col("id"), F.col("text")).alias("key"), "text")
-
-
 def _leaks(keyed: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The ``key``, ``n_items`` and ``best`` item of each contaminated document, stored."""
     spark = keyed.sparkSession
-    schema = (
-        "key struct<id: bigint, text_hash: bigint>, n_tokens int, start int, hash bigint,"
-        "slots array<bigint>, is_name array<boolean>"
-    )
+    schema = f"key {KEY_TYPE}, n_tokens int, start int, hash bigint, slots array<bigint>, is_name array<boolean>"
     with scratch_tables(spark) as store:
-        items = _keyed(benchmark, "item_id", "text").distinct()
+        items = keyed_texts(benchmark, "item_id", "text").distinct()
         item_windows = store(map_batches(items, partial(_item_windows, rule), schema))
         widths = F.collect_set(F.least("n_tokens", F.lit(rule.window)))
         n_windows, widths = item_windows.agg(F.count("*"), widths).first()

@@ -1,8 +1,8 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles, by a size-aware heavy-light join.
 
-Put all shingles in one order. Two sets that are similar enough have their first ``k`` common shingles within a prefix of
-each that is ``k`` longer than what the set may have to itself. Finding them is then an overlap join on those prefixes,
-done as in Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018):
+Put all shingles in one order. Two sets that are similar enough have their first ``k`` common shingles within a prefix
+of each that is ``k`` longer than what the set may have to itself. Finding them is then an overlap join on those
+prefixes, done as in Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018):
 
 1. Equal sets are merged, and sets are ruled out whose prefix in hash order has too many shingles found nowhere else.
 2. The others are ordered rarest shingle first, which keeps boilerplate out of their prefixes.
@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import places_in_run, run_numbers, run_starts, window_hashes
-from footfall.llm.columns import column, ids_and_texts, unused_name
+from footfall.llm.columns import column, unused_name
 from footfall.llm.components import connected_components, smallest_reachable
-from footfall.llm.selection import document_key, select_by_key
+from footfall.llm.selection import KEY_TYPE, document_key, keyed_texts, select_by_key
 from footfall.llm.tasks import Columns, list_column, map_batches, small_batches
 from footfall.llm.text import SpanHasher, TextBatch
 from footfall.operators.joins import lookup
@@ -85,11 +85,11 @@ def jaccard_components(
     unless given, and never changes the result.
 
     A null or blank text has no shingles and links with nothing. Texts of any length are taken whole. Repeated rows, and
-    rows that share an id, are documents like any other. A null id is never a ``component_id`` if there is another. Other
-    columns are ignored, and an empty table gives an empty result.
+    rows that share an id, are documents like any other. A null id is never a ``component_id`` if there is another.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     with scratch_tables(documents.sparkSession) as store:
-        classes = _classify(ids_and_texts(documents, id_column, text_column), similarity, boundary, store)
+        classes = _classify(keyed_texts(documents, id_column, text_column), similarity, boundary, store)
         result = classes.select(F.col("key.id").alias(id_column), "n_shingles", "component_id", "n_links")
         return materialize_table(result)
 
@@ -102,7 +102,7 @@ def drop_near_duplicates(
     Of repeated rows one stays. Rows without words are duplicates of nothing, so they all stay.
     """
     with scratch_tables(documents.sparkSession) as store:
-        classes = _classify(ids_and_texts(documents, id_column, text_column), similarity, None, store)
+        classes = _classify(keyed_texts(documents, id_column, text_column), similarity, None, store)
         linked = classes.where(F.col("n_links") > 0).groupBy("key", (F.col("key") == F.col("first")).alias("stays"))
         surplus = materialize_table(linked.count().where(~F.col("stays") | (F.col("count") > 1)))
     key = document_key(column(id_column), column(text_column))
@@ -115,10 +115,9 @@ def drop_near_duplicates(
     return kept.union(copies.agg(F.first(F.struct(*map(column, documents.columns))).alias(row)).select(f"{row}.*"))
 
 
-def _classify(texts: DataFrame, similarity: Similarity, boundary: int | None, store: Store) -> DataFrame:
+def _classify(keyed: DataFrame, similarity: Similarity, boundary: int | None, store: Store) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, ``n_links``, ``component_id`` and the ``first`` key of its component."""
-    keyed = texts.select(document_key(F.col("id"), F.col("text")).alias("key"), "text")
-    schema = "key struct<id: bigint, text_hash: bigint>, n_shingles bigint, slack int, digest binary, prefix array<bigint>"
+    schema = f"key {KEY_TYPE}, n_shingles bigint, slack int, digest binary, prefix array<bigint>"
     outlines = map_batches(keyed, partial(_outline, similarity), schema)
     outlines = store(outlines.withColumn("row", F.monotonically_increasing_id()))
     sets = store(
@@ -272,9 +271,11 @@ def _heavy_light_join(placed: DataFrame, boundary: int) -> DataFrame:
     subsets = subsets.groupBy("subset", "block").agg(F.count("*").alias("n_sets"))
     light_pairs = _meetings(subsets, subsets, "subset", F.col("left") <= F.col("right"))
 
-    lists = postings.groupBy("shingle", "block").agg(F.count("*").alias("n_sets"), F.every("is_light").alias("is_light"))
+    by_block = postings.groupBy("shingle", "block")
+    lists = by_block.agg(F.count("*").alias("n_sets"), F.every("is_light").alias("is_light"))
     hits = _meetings(lists.where(~F.col("is_light")), lists, "shingle", F.lit(True)).groupBy("left", "right").count()
-    heavy_pairs = hits.where(F.col("count") >= _SUBSET_SIZE).select(F.least("left", "right"), F.greatest("left", "right"))
+    ordered_pair = F.least("left", "right"), F.greatest("left", "right")
+    heavy_pairs = hits.where(F.col("count") >= _SUBSET_SIZE).select(*ordered_pair)
     return light_pairs.union(heavy_pairs).distinct()
 
 

@@ -86,7 +86,8 @@ class LanguageTagger:
         targets = np.repeat(targets, lengths)
 
         counts = (Counter(words.hashes[words.types[targets == index]].tolist()) for index in range(len(languages)))
-        lexicons = [np.array([word for word, n in each.most_common(_LEXICON_WORDS) if n > 1], np.uint64) for each in counts]
+        frequent = ([word for word, n in own.most_common(_LEXICON_WORDS) if n > 1] for own in counts)
+        lexicons = [np.array(own, np.uint64) for own in frequent]
         n_rows = {"features": 2**_FEATURE_BITS, "lexicons": len(languages), "transitions": len(languages)}
         weights = {name: np.zeros((count, len(languages)), np.float32) for name, count in n_rows.items()}
         tagger = cls(languages.tolist(), lexicons, weights)
@@ -99,12 +100,12 @@ class LanguageTagger:
         return tagger
 
     def label(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``lang_pred``, its ``score``, and the ``spans`` (``start``, ``end``, ``lang``) of each language in the text.
+        """Add ``lang_pred``, its ``score``, and the ``spans`` (``start``, ``end``, ``lang``) of each language.
 
         ``lang_pred`` is the language with the highest mean probability over all words of the whole text, ties to the
-        first in sort order, and ``score`` is that mean. Spans count code points from 0 and exclude their end. A text that
-        is null or has no letter gets ``und``, 0 and no spans, as does every text if the tagger knows no language. Every
-        row is kept, repeats too, with its other columns; any of these three names is replaced.
+        first in sort order, and ``score`` is that mean. Spans count code points from 0 and exclude their end. A text
+        that is null or has no letter gets ``und``, 0 and no spans, as does every text if the tagger knows no language.
+        Every row is kept, repeats too, with its other columns; any of these three names is replaced.
         """
         tagger = documents.sparkSession.sparkContext.broadcast(self)
         return annotate(documents, column(text_column), lambda texts: tagger.value.label_texts(texts), _SCHEMA)

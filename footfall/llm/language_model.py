@@ -1,16 +1,18 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman 2001; Mikolov et al. 2011).
 
 Tokens are the words between ASCII blanks, with A to Z in lower case, and one end mark per text. Each token belongs to a
-*cell*: the most frequent have one each, and the others share cells by their endings. Cells are grouped into classes, and
+*cell*: the most frequent have one each, and the others share cells by their endings. Cells are grouped into classes,
+and
 
     P(token | history) = P(class | history) * P(cell | class, history) * P(token | cell).
 
-The first two factors are softmaxes over the summed weights of hashed n-gram and skip features. The last comes from exact
-counts plus one, with one more entry in each shared cell for unseen words. Without any weights this is a unigram model.
+The first two factors are softmaxes over the summed weights of hashed n-gram and skip features. The last comes from
+exact counts plus one, with one more entry in each shared cell for unseen words. Without any weights this is a unigram
+model.
 
-Training reads every text. The texts are dealt into slices; for each, all tasks sum the gradient of the log-likelihood, and
-the driver takes one step. The result does not depend on the partitioning, apart from rounding. The vocabulary stays a
-table of 64-bit word hashes: only its most frequent part is broadcast, and the rest is joined.
+Training reads every text. The texts are dealt into slices; for each, all tasks sum the gradient of the log-likelihood,
+and the driver takes one step. The result does not depend on the partitioning, apart from rounding. The vocabulary stays
+a table of 64-bit word hashes: only its most frequent part is broadcast, and the rest is joined.
 """
 
 from __future__ import annotations
@@ -87,7 +89,8 @@ class LanguageModel:
         network = Network(words, masses, np.zeros((len(FEATURES), WIDTH, n_rows), np.float32))
 
         # Every task returns a gradient as large as the weights, so few large tasks are best.
-        n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_tokens // max(1, n_steps) // _TOKENS_PER_TASK)
+        n_cores = texts.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(n_cores, n_tokens // max(1, n_steps) // _TOKENS_PER_TASK)
         for step in range(n_steps):
             in_slice = F.pmod(F.xxhash64("id"), F.lit(n_steps)) == step
             _improve(network, texts.where(in_slice).select("text").coalesce(n_tasks), _STEP_SIZE / math.sqrt(1 + step))
@@ -96,9 +99,9 @@ class LanguageModel:
     def score(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row per input row: its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-        ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a unigram model with one
-        added to each count. A null or blank text is scored as its end mark alone. Repeated rows and rows with a null id
-        each get their result. Other columns are ignored, and an empty table gives an empty result.
+        ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a unigram model with
+        one added to each count. A null or blank text is scored as its end mark alone. Repeated rows and rows with a
+        null id each get their result. Other columns are ignored, and an empty table gives an empty result.
         """
         least_count = self._least_broadcast_count()
         common = self.vocabulary.where(F.col("count") >= least_count).select("word", "count").toArrow()
@@ -111,8 +114,11 @@ class LanguageModel:
 
         rare_words = self.vocabulary.where(F.col("count") < least_count)
         found = lookup(scored.select("row", F.explode("rare").alias("word")), rare_words, ["word"], "inner")
-        rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-        totals = scored.withColumn("n_common", F.col("n_tokens") - F.size("rare")).drop("rare").join(rare, "row", "left")
+        rare = found.groupBy("row").agg(
+            F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
+        )
+        n_common = F.col("n_tokens") - F.size("rare")
+        totals = scored.withColumn("n_common", n_common).drop("rare").join(rare, "row", "left")
         log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
         return totals.select(
             F.col("id").alias(id_column),
@@ -132,7 +138,7 @@ class LanguageModel:
 
 
 class Tokens:
-    """The tokens of a batch: their ``words`` as hashes, the ``shared_cells`` of their endings, and how many ``per_text``."""
+    """The tokens of a batch: ``words`` as hashes, the ``shared_cells`` of their endings, and how many ``per_text``."""
 
     def __init__(self, texts: pa.Array):
         batch = TextBatch(texts)
@@ -158,15 +164,17 @@ class Network:
         return np.where(own >= 0, own, tokens.shared_cells)
 
     def decisions(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """The two softmaxes for a chunk of tokens at a time: the chunk, its features' rows, probabilities and outcomes."""
+        """Both softmaxes for a chunk of tokens at a time: the chunk, its feature rows, probabilities and outcomes."""
         cells, places = self.cells(tokens), places_in_run(tokens.per_text)
         seen = {"words": tokens.words, "cells": cells.astype(np.uint64) + 1}
         contexts = np.stack([_context(seen[kind], distances, places) for kind, distances in FEATURES])
         classes, members = np.divmod(cells, WIDTH)
         for start in range(0, len(cells), _TOKENS_PER_CHUNK):
             chunk = slice(start, start + _TOKENS_PER_CHUNK)
-            for choice, outcomes in ((np.full_like(classes[chunk], WIDTH), classes[chunk]), (classes[chunk], members[chunk])):
-                rows = ((contexts[:, chunk] * (WIDTH + 1) + choice.view(np.uint64)) % self.weights.shape[2]).view(np.int64)
+            class_choice = np.full_like(classes[chunk], WIDTH)
+            for choice, outcomes in ((class_choice, classes[chunk]), (classes[chunk], members[chunk])):
+                keys = contexts[:, chunk] * (WIDTH + 1) + choice.view(np.uint64)
+                rows = (keys % self.weights.shape[2]).view(np.int64)
                 scores = self._biases.take(choice, axis=1)
                 for table, own_rows in zip(self.weights, rows):
                     for outcome_scores, outcome_weights in zip(scores, table):
@@ -255,5 +263,5 @@ class _Scorer:
             "n_tokens": tokens.per_text,
             "log_counts": run_sums(log_counts[places], tokens.per_text),
             "log_rest": run_sums(log_rest, tokens.per_text),
-            "rare": list_column(tokens.words[is_rare].view(np.int64), run_sums(is_rare.astype(np.int32), tokens.per_text)),
+            "rare": list_column(tokens.words[is_rare].view(np.int64), run_sums(is_rare.astype(int), tokens.per_text)),
         }

@@ -47,10 +47,10 @@ def schedule(
     (such as tokens), and holds the rows that start in it. The mixture ends at the first step whose source has run out:
     rows before it are selected, and no longer mixture meets the weights.
 
-    A null source is a source of its own, and a null or smaller size counts as 1. Weights of absent sources are shared out
-    among the others. A source of weight 0 has null times. Equal deadlines go to the source first in sort order. Repeated
-    rows and null ids get places like any other. Other columns, texts of any length included, are kept, but any of the six
-    new names is replaced. An empty table stays empty, and over :data:`MAX_SOURCES` sources raise an error.
+    A null source is a source of its own, and a null or smaller size counts as 1. Weights of absent sources are shared
+    out among the others. A source of weight 0 has null times. Equal deadlines go to the source first in sort order.
+    Repeated rows and null ids get places like any other. Other columns, texts of any length included, are kept, but any
+    of the six new names is replaced. An empty table stays empty, and over :data:`MAX_SOURCES` sources raise an error.
     """
     placed = _schedule(documents, weights, exponent, block_size, size_column, seed, id_column, source_column)
     kept = (F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in _NEW_COLUMNS)
@@ -109,10 +109,11 @@ def _schedule(
     wanted = {name: total**exponent if weights is None else weights.get(name, 0) for name, total in totals.items()}
     shares = _whole_shares({name: weight for name, weight in wanted.items() if weight > 0})
     names, period = list(shares), max(1, sum(shares.values()))
-    steps = {(names[source], turn): step for step, (source, turn) in enumerate(earliest_deadline_first([*shares.values()]))}
+    one_period = earliest_deadline_first(list(shares.values()))
+    steps = {(names[source], turn): step for step, (source, turn) in enumerate(one_period)}
 
     first_missing = {name: divmod(-(-totals[name] // block_size), share) for name, share in shares.items()}
-    length = min((n_periods * period + steps[name, turn] for name, (n_periods, turn) in first_missing.items()), default=0)
+    length = min((periods * period + steps[name, turn] for name, (periods, turn) in first_missing.items()), default=0)
 
     spark, key = documents.sparkSession, "source struct<name: string>"
     share_table = small_table(spark, (({"name": name}, n) for name, n in shares.items()), f"{key}, share bigint")

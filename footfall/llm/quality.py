@@ -1,8 +1,8 @@
 """A quality classifier by attention-based multiple-instance learning (Ilse, Tomczak and Welling, 2018).
 
-A document is a bag of passages, and only documents have labels. Every passage is encoded, a gated attention learns which
-passages tell the label, and the attention-weighted mean of the encodings is scored. A little spam in a long text can
-so decide its score, where an average over the whole text would drown it.
+A document is a bag of passages, and only documents have labels. Every passage is encoded, a gated attention learns
+which passages tell the label, and the attention-weighted mean of the encodings is scored. A little spam in a long text
+can so decide its score, where an average over the whole text would drown it.
 """
 
 from __future__ import annotations
@@ -86,15 +86,16 @@ class QualityClassifier:
         weights = _first_weights(features.shape[1], random)
         optimiser = Adam(weights, 0.005, n_steps, decay=0.3)
         for chosen in minibatches(len(bags), _BAGS_PER_STEP, n_steps if len(bags) else 0, random):
-            optimiser.step(_Pass(weights, features[run_elements(bags, chosen)], bags[chosen]).gradients(targets[chosen]))
+            result = _Pass(weights, features[run_elements(bags, chosen)], bags[chosen])
+            optimiser.step(result.gradients(targets[chosen]))
         return cls(centre, weights)
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add the ``score`` of each whole text from 0 to 1, and ``predicted``: 1 if it is at least 0.5, else 0.
 
-        ``n_passages`` and the span of the passage with the most attention, ``evidence_start`` to ``evidence_end`` in code
-        points, are added too. A null or blank text scores 0 and has the span 0 to 0. Every row is kept, repeats too, with
-        its other columns; any of these five names is replaced.
+        ``n_passages`` and the span of the passage with the most attention, ``evidence_start`` to ``evidence_end`` in
+        code points, are added too. A null or blank text scores 0 and has the span 0 to 0. Every row is kept, repeats
+        too, with its other columns; any of these five names is replaced.
         """
         return annotate(documents, column(text_column), self.score_texts, _SCHEMA)
 
@@ -134,7 +135,7 @@ class _Passages:
 
     @classmethod
     def of(cls, batch: TextBatch) -> _Passages:
-        """The features are the roots of shares: of characters, word lengths and hashed words, and of kinds of repeat."""
+        """The features are roots of shares: of characters, word lengths, hashed words and kinds of repeat."""
         words = batch.words()
         sizes, per_text = split_runs(words.per_text, PASSAGE_WORDS)
         starts, ends = words.starts[run_starts(sizes)], words.ends[np.cumsum(sizes) - 1]

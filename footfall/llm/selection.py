@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import column, unused_name
+from footfall.llm.columns import column, ids_and_texts, unused_name
+
+KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
 # A key is two 64-bit numbers, so this is a broadcast of about 100 MB at most.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -14,6 +16,12 @@ def document_key(document_id: Column, text: Column) -> Column:
     return F.struct(document_id.cast("bigint").alias("id"), F.xxhash64(text.cast("string")).alias("text_hash"))
 
 
+def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Just each row's ``key`` and ``text``."""
+    texts = ids_and_texts(documents, id_column, text_column)
+    return texts.select(document_key(F.col("id"), F.col("text")).alias("key"), "text")
+
+
 def select_by_key(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """The rows whose ``key`` is (``semi``) or is not (``anti``) in a stored table of one column.
 

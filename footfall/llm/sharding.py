@@ -1,10 +1,11 @@
 """Sharding along a Hilbert curve, so that a filter on any of several columns can skip most shards.
 
-Each dimension is quantised into cells that hold equally many rows and keep the values' order. The rows are sorted by the
-curve's index of their cells and cut into runs. Neighbours on the curve are close in every dimension, so each run covers a
-small box, which the minimum and maximum in its files' footers describe.
+Each dimension is quantised into cells that hold equally many rows and keep the values' order. The rows are sorted by
+the curve's index of their cells and cut into runs. Neighbours on the curve are close in every dimension, so each run
+covers a small box, which the minimum and maximum in its files' footers describe.
 
-Everything here is DataFrame functions. Whole-table steps work on sorted ranges, linked by a summary of one row per range.
+Everything here is DataFrame functions. Whole-table steps work on sorted ranges, linked by a summary of one row per
+range.
 """
 
 from collections.abc import Sequence
@@ -30,8 +31,8 @@ def assign_shards(
     """Add each row's ``curve_index``, its ``shard`` from 0, and its ``slot``, which counts from 0 within the shard.
 
     Without ``weight``, the shards' row counts are at most one apart. With it, each shard's sum of that column is within
-    the largest weight of an even share; a null or smaller weight counts as 1. Rows of one cell go by ``tie_break``, and a
-    cell may span shards, so a hot value unbalances nothing. ``bits`` per dimension give ``2**bits`` cells.
+    the largest weight of an even share; a null or smaller weight counts as 1. Rows of one cell go by ``tie_break``, and
+    a cell may span shards, so a hot value unbalances nothing. ``bits`` per dimension give ``2**bits`` cells.
 
     A dimension may be of any ordered type, and null is its lowest value. Repeated rows get slots of their own. Other
     columns, texts of any length included, are kept, but any of the three new names is replaced. With fewer rows than
@@ -62,7 +63,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Each shard's ``n_rows`` and, per dimension, its ``min`` and ``max``: what a reader needs to skip shards."""
-    boxes = (F.struct(F.min(column(name)).alias("min"), F.max(column(name)).alias("max")).alias(name) for name in dimensions)
+    extremes = {name: (F.min(column(name)).alias("min"), F.max(column(name)).alias("max")) for name in dimensions}
+    boxes = (F.struct(*both).alias(name) for name, both in extremes.items())
     return sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), *boxes)
 
 
@@ -115,7 +117,8 @@ def _cut_into_runs(rows: DataFrame, order: Sequence[str], size: str, n_runs: int
     packed = rows.select(F.struct(*map(column, rows.columns)).alias("row"), F.spark_partition_id().alias("origin"))
     # The origin lets a mass of equal rows span ranges. The bounds of ranges are sampled, so the result is stored.
     ordered = packed.orderBy(*keys, "origin")
-    ranges = store(ordered.select("row", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")))
+    whereabouts = F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")
+    ranges = store(ordered.select("row", *whereabouts))
 
     sizes = ranges.select("range", "place", F.col("row")[size].alias("size"))
     totals = sizes.groupBy("range").agg(F.sum("size").alias("range_size"))

@@ -19,7 +19,7 @@ from footfall.llm.columns import column, unused_name
 from footfall.sources import files
 from footfall.sources.workspace import output_folder
 
-# The kernels need some tens of bytes per character, so this bounds a task's memory. A longer text is a batch of its own.
+# Work on a batch takes some tens of bytes per character, so this bounds a task's memory. A longer text is never cut.
 BATCH_BYTES = 2**20
 _BYTES_PER_ROW = 64
 

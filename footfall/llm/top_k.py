@@ -53,9 +53,9 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` rows with the highest integer inner product: ``query_id``, ``rank`` from 1, id and ``score``.
 
-    Ties go to the smaller id. With ``skip_own_id``, rows with the query's id are no candidates. Queries are quantised as
-    in :func:`build_index`, and of those that share an id the smallest vector is asked. With fewer than ``k`` candidates
-    all are returned, and an empty index or no queries give an empty result.
+    Ties go to the smaller id. With ``skip_own_id``, rows with the query's id are no candidates. Queries are quantised
+    as in :func:`build_index`, and of those that share an id the smallest vector is asked. With fewer than ``k``
+    candidates all are returned, and an empty index or no queries give an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -132,7 +132,8 @@ def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _search_tiles(k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for tile in batch.to_struct_array():
-            ids, lows, n_slices = tile["ids"].values.to_numpy(), tile["lows"].values.to_numpy(), tile["n_slices"].as_py()
+            ids, lows = tile["ids"].values.to_numpy(), tile["lows"].values.to_numpy()
+            n_slices = tile["n_slices"].as_py()
             slices = np.frombuffer(tile["slices"].as_py(), np.uint64).reshape(n_slices, len(lows), -1)
             step = max(1, _WORKING_WORDS // slices.size)
             for start in range(0, len(tile["queries"]), step):
