@@ -1,7 +1,7 @@
 """From raw documents to a sharded training corpus: quality, near duplicates, decontamination, mixing and sharding.
 
-A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its result is
-written as Parquet to the shared folder and read back for the next stage.
+A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its result
+is written as Parquet to the shared folder and read back for the next stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
