@@ -35,8 +35,8 @@ def build_index(
     """The index of all vectors, as a table of one row per block that can be stored and searched many times.
 
     A component ``x`` becomes ``floor(scale * x)``. Rows whose id or vector is null, or whose vector holds a null or a
-    value that is not finite, take no part. A shorter vector counts as padded with zeros. One so long that its scores
-    could overflow 64 bits raises an error. Repeated rows each count, and other columns are ignored.
+    value that is not finite, take no part. A shorter vector counts as padded with zeros. A component too large for
+    62 bits raises an error. Repeated rows each count, and other columns are ignored.
     """
     schema = "ids array<bigint>, lows array<bigint>, n_slices int, slices binary"
     return map_batches(_quantised(vectors, scale, id_column, vector_column), _index_blocks, schema)
@@ -55,7 +55,8 @@ def search(
 
     Ties go to the smaller id. With ``skip_own_id``, rows with the query's id are no candidates. Queries are quantised
     as in :func:`build_index`, and of those that share an id the smallest vector is asked. With fewer than ``k``
-    candidates all are returned, and an empty index or no queries give an empty result.
+    candidates all are returned, and an empty index or no queries give an empty result. A winning score that does not
+    fit into 64 bits raises an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -90,10 +91,8 @@ def _quantised(vectors: DataFrame, scale: int, id_column: str, vector_column: st
         column(id_column).cast("bigint").alias("id"), column(vector_column).cast("array<double>").alias("vector")
     )
     is_finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * scale) + 1, 2))
-    values = F.when(squared_length < 2.0**62, F.transform("vector", lambda x: F.floor(x * scale))).otherwise(
-        F.raise_error(F.format_string("the scores of vector %d could overflow 64 bits; use a smaller scale", "id"))
-    )
+    refusal = F.raise_error(F.format_string("vector %d is too large to quantise; use a smaller scale", "id"))
+    values = F.transform("vector", lambda x: F.when(F.abs(x * scale) < 2.0**62, F.floor(x * scale)).otherwise(refusal))
     return rows.where(F.col("id").isNotNull() & is_finite).select("id", values.alias("values"))
 
 
@@ -142,9 +141,11 @@ def _search_tiles(k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch])
                 sums = _weighted_sums(slices, weights)
                 query, row = _top_rows(sums, _pack((ids != query_ids[:, None]) | (not skip_own_id)), k)
 
-                bits = (sums[:64, query, row >> 6] >> (row & 63).astype(np.uint64) & 1).view(np.int64)
-                shifts = weights @ lows + np.minimum(weights, 0).sum(axis=1) * (2**n_slices - 1)
-                scores = (bits << np.arange(len(bits))[:, None]).sum(axis=0) + shifts[query]
+                # The sums may be wider than 64 bits where the scores are not, so they are read as Python integers.
+                bits = (sums[:, query, row >> 6] >> (row & 63).astype(np.uint64) & 1).astype(object)
+                exact = weights.astype(object)
+                shifts = exact @ lows.astype(object) + np.minimum(exact, 0).sum(axis=1) * (2**n_slices - 1)
+                scores = (sum(bit << place for place, bit in enumerate(bits)) + shifts[query]).astype(np.int64)
                 yield {"query_id": query_ids[query], "id": ids[row], "score": scores}
 
 

@@ -51,6 +51,11 @@ def test_all_candidates_are_returned_if_they_are_few(spark):
     assert top_k.search(top_k.build_index(vectors.limit(0)), vectors).isEmpty()
 
 
-def test_a_score_that_could_overflow_is_refused(spark):
-    with pytest.raises(Exception, match="vector 4 could overflow"):
+def test_huge_components_are_scored_exactly_or_refused(spark):
+    vectors = table(spark, [(1, [1.0, -1.0]), (2, [2.0**50 + 1, 2.0**50]), (3, [-(2.0**50), -(2.0**50)])], VECTORS)
+    index = top_k.build_index(vectors.coalesce(1))
+    assert_same_rows(top_k.search(index, vectors.where("vec_id = 1")), [(1, 1, 2, 1024**2), (1, 2, 3, 0)])
+    with pytest.raises(Exception, match="OverflowError"):
+        top_k.search(index, vectors).collect()
+    with pytest.raises(Exception, match="vector 4 is too large"):
         top_k.build_index(table(spark, [(4, [1e30])], VECTORS)).collect()
