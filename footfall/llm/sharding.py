@@ -57,8 +57,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder, as a Parquet file per shard in the order of slots."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of :func:`assign_shards` to a new folder, as a subfolder of Parquet files for each shard.
+
+    The rows already lie in ranges of the curve, so nothing is shuffled and a large shard is written by many tasks.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -121,21 +124,21 @@ def _cut_into_runs(rows: DataFrame, order: Sequence[str], size: str, n_runs: int
     ranges = store(ordered.select("row", *whereabouts))
 
     sizes = ranges.select("range", "place", F.col("row")[size].alias("size"))
-    totals = sizes.groupBy("range").agg(F.sum("size").alias("range_size"))
-    totals = _with_sums(totals.withColumn("all", F.least("range", F.lit(0))), "range_size", "all", "range")
+    # This window has no partitions, but it runs over one row per shuffle partition, whatever the data.
+    totals = _with_sums(sizes.groupBy("range").agg(F.sum("size").alias("range_size")), "range_size", [], "range")
     middle = 2 * (F.col("before") + F.sum("size").over(Window.partitionBy("range").orderBy("place"))) - F.col("size")
     run = F.call_function("div", middle.cast("decimal(20)") * n_runs, 2 * F.col("total")).cast("int")
 
     # A piece is what one range has of one run. There are fewer pieces than ranges and runs together.
     pieces = sizes.join(F.broadcast(totals), "range").withColumn("run", run).groupBy("range", "run")
-    pieces = _with_sums(pieces.agg(F.min("place").alias("start"), F.count("*").alias("n")), "n", "run", "range")
+    pieces = _with_sums(pieces.agg(F.min("place").alias("start"), F.count("*").alias("n")), "n", ["run"], "range")
     within = F.col("place") - F.col("start")
     placed = ranges.join(F.broadcast(pieces), "range").where((within >= 0) & (within < F.col("n")))
     return placed.select("row", "run", (F.col("before") + within).alias("slot"))
 
 
-def _with_sums(summary: DataFrame, measure: str, group: str, order: str) -> DataFrame:
+def _with_sums(summary: DataFrame, measure: str, group: Sequence[str], order: str) -> DataFrame:
     """Add the sum of a measure ``before`` each row in its group, and the group's ``total``."""
-    whole = Window.partitionBy(group)
+    whole = Window.partitionBy(*group)
     before = F.sum(measure).over(whole.orderBy(order)) - F.col(measure)
     return summary.withColumns({"before": before, "total": F.sum(measure).over(whole)})

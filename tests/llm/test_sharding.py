@@ -61,8 +61,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     boxes = shard_bounds(sharded, ["x", "y"])
     assert boxes.where("40 BETWEEN x.min AND x.max").count() == boxes.where("100 BETWEEN y.min AND y.max").count() == 4
     write_shards(sharded, str(tmp_path / "shards"))
-    files = list(tmp_path.glob("shards/shard=*/*.parquet"))
-    assert [pq.read_table(file)["slot"].to_pylist() for file in files] == [list(range(256))] * 16
+    folders = tmp_path.glob("shards/shard=*")
+    assert [sorted(pq.read_table(folder)["slot"].to_pylist()) for folder in folders] == [list(range(256))] * 16
 
 
 def test_there_may_be_fewer_rows_than_shards(spark):
