@@ -11,7 +11,7 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ _WORD_BINS = 4_096
 _N_MEASURES = 11
 _PATH_SIZE, _WORD_SIZE, _STATE_SIZE = 16, 4, 24
 _PAGES_PER_STEP = 24
+_FILLER_WORDS = 200_000
 _DIRECTIONS = ("forwards", "backwards")
 
 
@@ -60,7 +61,7 @@ class BlockLabeller:
         whole = F.when(F.length(html) <= max_chars, html)
         rows = pages.select(column(id_column).alias("id"), whole.alias("text"), F.lit(0).alias("label"))
         sample = [parse_blocks(page) for page in sample_texts(rows, max_pages, max_chars, seed)[0]]
-        words = [word for blocks in sample for block in blocks for word in block.text.split()]
+        words = list(islice((word for block in chain(*sample) for word in block.text.split()), _FILLER_WORDS))
         return cls.fit_examples([*self_labelled(sample), *composed(words, n_composed, seed)], n_steps, seed)
 
     @classmethod

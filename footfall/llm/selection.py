@@ -7,8 +7,8 @@ from footfall.llm.columns import column, ids_and_texts, unused_name
 
 KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
-# A key is two 64-bit numbers, so this is a broadcast of about 100 MB at most.
-MAX_BROADCAST_KEYS = 1_000_000
+# A key is two 64-bit numbers, so this is a broadcast of about 40 MB at most.
+MAX_BROADCAST_KEYS = 250_000
 
 
 def document_key(document_id: Column, text: Column) -> Column:
