@@ -75,10 +75,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 def _store(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back. Nothing needs the shuffle files that led to it, so Spark drops them at once."""
     spark = rows.sparkSession
-    setting = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
     try:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, setting)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
     return spark.read.schema(rows.schema).parquet(path)
