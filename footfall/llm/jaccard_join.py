@@ -11,8 +11,9 @@ prefixes, done as in Deng, Tao and Li, "Overlap Set Similarity Joins with Theore
 4. Candidates are compared on their whole sets, and linked sets are merged into components.
 
 Pairs of documents never become rows. Sets that resemble each other are packed into blocks of bounded size, step 3 finds
-pairs of blocks, and step 4 returns for each such pair only link counts and a spanning forest. A large group of near
-copies so becomes many small matrix products, spread over all tasks. Shingles are compared by their 64-bit hashes.
+pairs of blocks, and step 4 returns for each such pair only link counts and a spanning forest. In a large group of near
+copies, the sets close to one centre all link by the triangle inequality and are not compared with each other. The rest
+of the group becomes many small matrix products, spread over all tasks. Shingles are compared by their 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import places_in_run, run_numbers, run_starts, window_hashes
@@ -36,7 +37,7 @@ from footfall.llm.text import SpanHasher, TextBatch
 from footfall.operators.joins import lookup
 from footfall.sources.workspace import Store, materialize_table, scratch_tables
 
-# What a block holds on average at most. Two blocks are compared in one task.
+# What a block, or a part of a clique, holds on average at most. Two are compared in one task.
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 2**17
 
@@ -131,9 +132,10 @@ def _classify(keyed: DataFrame, similarity: Similarity, boundary: int | None, st
     shingled = map_batches(suspect_texts, partial(_shingle, similarity), "digest binary, shingles array<bigint>")
     members = store(shingled.dropDuplicates(["digest"]).join(suspects, "digest").drop("digest", "key"))
 
-    placed = store(_place_in_blocks(store(_rarest_first(members))))
+    placed = store(_place_in_blocks(store(_rarest_first(members)), members, similarity))
     block_pairs = store(_heavy_light_join(placed, _cheapest_boundary(placed) if boundary is None else boundary))
-    links = store(_compare(block_pairs, members.join(placed.select("set", "block"), "set"), similarity, store))
+    packed = members.join(placed.select("set", "block", "part"), "set")
+    links = store(_compare(block_pairs, packed, similarity, store).union(_clique_links(placed)))
 
     roots = connected_components(links.select("set", "joins"), store).withColumnRenamed("node", "set")
     linked = links.groupBy("set").agg(F.sum("n_links").alias("n_links")).join(roots, "set")
@@ -225,12 +227,13 @@ def _rarest_first(members: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("length", "shingle"))).alias("shared"),
         F.mode("first_holder", deterministic=True).alias("family"),
     )
-    ordered = ordered.join(members.select("set", "slack", F.size("shingles").alias("size")), "set")
+    ordered = ordered.join(members.select("set", "slack", "copies", F.size("shingles").alias("size")), "set")
     spare = F.col("slack") - (F.col("size") - F.size("shared"))
     prefixed = ordered.where(spare >= 0).withColumn("shared", F.slice("shared", 1, spare + _SUBSET_SIZE))
     return prefixed.select(
         "set",
         "size",
+        "copies",
         "family",
         F.col("shared.shingle").alias("prefix"),
         F.aggregate("shared.length", F.lit(0.0), lambda total, length: total + length).alias("list_lengths"),
@@ -238,25 +241,49 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_blocks(ordered: DataFrame) -> DataFrame:
-    """Deal each family out over as many blocks as it fills."""
+def _place_in_blocks(ordered: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal each family out over as many parts as it fills. Each ``part`` is a ``block``, except in a clique.
+
+    Jaccard distance is a metric, so the sets within half the allowed distance of a family's first set all link with
+    each other. In a family of several parts, they are ``in_clique`` and share one block.
+    """
     load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
-    families = ordered.groupBy("family").agg(F.ceil(load).alias("n_blocks"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("set"), F.col("n_blocks")))
-    return lookup(ordered, families, ["family"]).withColumn("block", block)
+    families = ordered.groupBy("family").agg(F.ceil(load).alias("n_parts"))
+    centres = members.select(F.col("set").alias("family"), F.col("shingles").alias("centre"))
+    centres = centres.join(families.where(F.col("n_parts") > 1), "family", "semi")
+    compared = lookup(members.join(ordered.select("set", "family"), "set"), centres, ["family"], "inner")
+
+    numerator, denominator = similarity.ratio
+    overlap = F.size(F.array_intersect("shingles", "centre")).cast("bigint")
+    union = F.size("shingles") + F.size("centre") - overlap
+    is_close = 2 * denominator * overlap >= (denominator + numerator) * union
+    closeness = compared.select("set", is_close.alias("in_clique"))
+    placed = lookup(ordered, families, ["family"]).join(closeness, "set", "left").fillna({"in_clique": False})
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("set"), F.col("n_parts")))
+    return placed.withColumn("block", F.xxhash64("family", F.when(F.col("in_clique"), -1).otherwise(F.col("part"))))
+
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    """The links within cliques, in the form of :func:`_compare`."""
+    inside = placed.where("in_clique")
+    cliques = inside.groupBy("block").agg(F.min("set").alias("joins"), F.sum("copies").alias("n_rows"))
+    return lookup(inside, cliques, ["block"]).select("set", "joins", F.col("n_rows") - F.col("copies"))
 
 
 def _cheapest_boundary(placed: DataFrame) -> int:
     """The prefix length up to which enumerating subsets, and beyond which scanning lists, costs least in all."""
-    length = F.size("prefix").cast("bigint")
-    extra_cost = F.sum(length * (length - 1) / 2 - F.col("list_lengths"))
-    by_length = sorted(placed.where(length <= _LARGEST_LIGHT_PREFIX).groupBy(length).agg(extra_cost).collect())
+    short = placed.withColumn("length", F.size("prefix")).where(F.col("length") <= _LARGEST_LIGHT_PREFIX)
+    groups = short.groupBy("block", "length").agg(F.count("*").alias("n_sets"), F.sum("list_lengths").alias("entries"))
+    n_subsets = F.col("n_sets") * F.col("length") * (F.col("length") - 1) / 2
+    # Lists hold blocks and are scanned once for a whole block. Either divides the cost by about the size of a block.
+    n_scanned = F.col("entries") / F.sum("n_sets").over(Window.partitionBy("block")) ** 2
+    by_length = sorted(groups.withColumn("extra", n_subsets - n_scanned).groupBy("length").sum("extra").collect())
     totals = accumulate((cost for _, cost in by_length), initial=0.0)
     return min(zip(totals, [0, *(length for length, _ in by_length)]))[1]
 
 
 def _heavy_light_join(placed: DataFrame, boundary: int) -> DataFrame:
-    """The pairs of blocks, ``left`` <= ``right``, that may hold two sets whose prefixes overlap enough."""
+    """The pairs of blocks, ``left`` <= ``right``, whose prefixes overlap enough; no clique with itself."""
     is_light = F.size("prefix") <= boundary
     postings = placed.select(
         "block", "prefix", "one_suffices", is_light.alias("is_light"), F.posexplode("prefix").alias("place", "shingle")
@@ -276,7 +303,8 @@ def _heavy_light_join(placed: DataFrame, boundary: int) -> DataFrame:
     hits = _meetings(lists.where(~F.col("is_light")), lists, "shingle", F.lit(True)).groupBy("left", "right").count()
     ordered_pair = F.least("left", "right"), F.greatest("left", "right")
     heavy_pairs = hits.where(F.col("count") >= _SUBSET_SIZE).select(*ordered_pair)
-    return light_pairs.union(heavy_pairs).distinct()
+    cliques = placed.where("in_clique").select("block").distinct()
+    return light_pairs.union(heavy_pairs).distinct().subtract(cliques.select("block", "block"))
 
 
 def _meetings(probes: DataFrame, index: DataFrame, on: str, wanted: Column) -> DataFrame:
@@ -288,7 +316,8 @@ def _meetings(probes: DataFrame, index: DataFrame, on: str, wanted: Column) -> D
 
 def _compare(block_pairs: DataFrame, members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """For each set with links in a pair of blocks: the rows it links with there, and a set that it ``joins``."""
-    blocks = store(members.groupBy("block").agg(F.collect_list(F.struct("set", "copies", "shingles")).alias("members")))
+    parts = members.groupBy("block", "part").agg(F.collect_list(F.struct("set", "copies", "shingles")).alias("members"))
+    blocks = store(parts.drop("part"))
     tiles = block_pairs
     for side in ("left", "right"):
         tiles = tiles.join(blocks.toDF(side, f"{side}_members"), side)

@@ -79,13 +79,29 @@ def test_one_row_of_each_group_stays_however_long_its_text(spark, monkeypatch):
     assert Counter(row[:2] for row in rows_of(kept)) == Counter(staying)
 
 
+def test_the_copies_of_a_template_are_counted_without_comparing_them_all(spark, monkeypatch):
+    compare, n_block_pairs = jaccard_join._compare, []
+
+    def counting_compare(block_pairs, *arguments):
+        n_block_pairs.append(block_pairs.count())
+        return compare(block_pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting_compare)
+    template = " ".join(words(random.Random(5), 60))
+    result = jaccard_components(table(spark, [(number, f"{template} {number}") for number in range(6000)]))
+    assert rows_of(result.groupBy("component_id", "n_links").count()) == [(0, 5999, 6000)]
+    assert n_block_pairs == [0]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(table(spark, [])).isEmpty()
 
 
 def test_the_boundary_is_where_subsets_begin_to_cost_more_than_lists(spark):
-    prefixes = [(list(range(length)), cost) for length, cost in [(2, 4.0), (4, 5.0), (6, 90.0), (40, 80.0)]]
-    assert jaccard_join._cheapest_boundary(table(spark, prefixes, "prefix array<bigint>, list_lengths double")) == 6
+    alone = [(length, list(range(length)), cost) for length, cost in [(2, 4.0), (4, 5.0), (6, 90.0), (40, 80.0)]]
+    in_one_block = [(0, list(range(20)), 2000.0)] * 100
+    placed = table(spark, alone + in_one_block, "block bigint, prefix array<bigint>, list_lengths double")
+    assert jaccard_join._cheapest_boundary(placed) == 6
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
