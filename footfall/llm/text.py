@@ -20,6 +20,9 @@ BLANK, LETTER, UPPER, DIGIT, MARK = 1, 2, 4, 8, 16
 # Sums of powers modulo 2^64 can be made to collide on long patterned strings, so longer spans get a full hash.
 _LONGEST_ROLLING_SPAN = 128
 
+# The powers for a batch of up to so many characters are kept between batches.
+_USUAL_CHARS = 1_250_000
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -70,8 +73,8 @@ class SpanHasher:
 
     def __init__(self, codes: np.ndarray):
         self._codes = codes
-        powers, self._inverse_powers = _powers(len(codes))
-        self._sums = np.cumulative_sum((codes + np.uint32(1)) * powers, include_initial=True)
+        powers, self._inverse_powers = _usual_powers() if len(codes) <= _USUAL_CHARS else _powers(len(codes))
+        self._sums = np.cumulative_sum((codes + np.uint32(1)) * powers[: len(codes)], include_initial=True)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         hashes = (self._sums.take(ends) - self._sums.take(starts)) * self._inverse_powers.take(starts)
@@ -97,6 +100,11 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.broadcast_to(base, length)) for base in bases)
 
 
+@cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_USUAL_CHARS)
+
+
 @cache
 def _kinds() -> np.ndarray:
     characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
