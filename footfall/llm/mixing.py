@@ -12,6 +12,7 @@ import heapq
 import math
 from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from footfall.llm.columns import column
 from footfall.sources.literals import small_table
 from footfall.sources.workspace import materialize_table
 
-# Weights whose common denominator is larger are rounded to multiples of one over this. It bounds what is broadcast.
+# Weights whose common denominator is larger are rounded down to multiples of one over this, to bound the broadcast.
 MAX_PERIOD = 2**16
 MAX_SOURCES = 2**14
 
@@ -42,10 +43,12 @@ def schedule(
     """Give every row its place in the mixture: the ``block`` of its source, that block's ``release``, ``deadline`` and
     ``position``, the source's ``target_weight``, and whether the row is ``selected``.
 
-    ``weights`` are relative, and sources without one get none of the mixture. By default they are each source's size to
-    the power ``exponent``, which lifts small sources. A block is ``block_size`` rows, or that much of ``size_column``
-    (such as tokens), and holds the rows that start in it. The mixture ends at the first step whose source has run out:
-    rows before it are selected, and no longer mixture meets the weights.
+    ``weights`` are relative, and sources without one get none of the mixture. By default a source of up to the mean
+    size weighs its size, and a larger one is damped: its multiple of the mean is raised to the power ``exponent``. A
+    block is ``block_size`` rows, or that much of ``size_column`` (such as tokens), and holds the rows that start in it.
+    The mixture ends at the first step whose source has run out: rows before it are selected, and no longer mixture
+    meets the weights. Only a source too light for one step in :data:`MAX_PERIOD` may run out sooner, leaving its steps
+    empty.
 
     A null source is a source of its own, and a null or smaller size counts as 1. Weights of absent sources are shared
     out among the others. A source of weight 0 has null times. Equal deadlines go to the source first in sort order.
@@ -106,13 +109,16 @@ def _schedule(
         size.alias("size"),
     )
     started, totals = _shuffle_sources(rows)
-    wanted = {name: total**exponent if weights is None else weights.get(name, 0) for name, total in totals.items()}
-    shares = _whole_shares({name: weight for name, weight in wanted.items() if weight > 0})
+    wanted = _damped(totals, exponent) if weights is None else weights
+    fractions = _fractions({name: wanted[name] for name in totals if wanted.get(name)})
+    denominator = reduce(lambda n, fraction: min(math.lcm(n, fraction.denominator), MAX_PERIOD), fractions.values(), 1)
+    shares = {name: max(1, math.floor(fraction * denominator)) for name, fraction in fractions.items()}
     names, period = list(shares), max(1, sum(shares.values()))
     one_period = earliest_deadline_first(list(shares.values()))
     steps = {(names[source], turn): step for step, (source, turn) in enumerate(one_period)}
 
-    first_missing = {name: divmod(-(-totals[name] // block_size), share) for name, share in shares.items()}
+    limiting = (name for name in names if fractions[name] * denominator >= 1)
+    first_missing = {name: divmod(-(-totals[name] // block_size), shares[name]) for name in limiting}
     length = min((periods * period + steps[name, turn] for name, (periods, turn) in first_missing.items()), default=0)
 
     spark, key = documents.sparkSession, "source struct<name: string>"
@@ -143,7 +149,7 @@ def _shuffle_sources(rows: DataFrame) -> tuple[DataFrame, dict[Source, int]]:
     The draws are cut into equal ranges, so the largest source is spread over all tasks. The number of ranges does not
     change the order.
     """
-    n_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    n_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
     rows = rows.withColumn("range", F.shiftright("draw", 64 - n_bits))
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     up_to_here = F.sum("range_size").over(Window.partitionBy("source").orderBy("range"))
@@ -157,17 +163,16 @@ def _shuffle_sources(rows: DataFrame) -> tuple[DataFrame, dict[Source, int]]:
     return rows.join(ranges, ["source", "range"]).withColumn("start", start), dict(totals)
 
 
-def _whole_shares(weights: dict[Source, float]) -> dict[Source, int]:
-    """The smallest whole numbers in the weights' proportions: exact if they fit into a period, and otherwise close."""
+def _damped(sizes: dict[Source, int], exponent: float) -> dict[Source, float]:
+    mean = sum(sizes.values()) / max(1, len(sizes))
+    return {name: min(size, mean * (size / mean) ** exponent) for name, size in sizes.items()}
+
+
+def _fractions(weights: dict[Source, float]) -> dict[Source, Fraction]:
+    """The weights as exact parts of one, each read as the decimal that it prints as."""
     exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
     total = sum(exact.values())
-    period = 1
-    for weight in exact.values():
-        period = math.lcm(period, (weight / total).denominator)
-        if period > MAX_PERIOD:
-            period = MAX_PERIOD
-            break
-    return {name: max(1, round(weight / total * period)) for name, weight in exact.items()}
+    return {name: weight / total for name, weight in exact.items()}
 
 
 def _divide(dividend: Column, divisor: Column) -> Column:

@@ -101,7 +101,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Interleave the documents so that each source's share follows the square root of its size at every point."""
+    """Interleave the documents so that every stretch has the target mix, in which oversized sources are damped."""
     return mixing.schedule(read(spark, folder, "documents").select("doc_id", "source"))
 
 

@@ -97,9 +97,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample):
         if name in planted:
             dropped = [row.text for row in set(before) - set(after) if row.doc_id >= 1000]
             assert Counter(dropped) == Counter(planted[name])
-    roots = {source: count**0.5 for source, count in Counter(row.source for row in before).items()}
+    sizes = Counter(row.source for row in before)
+    weights = {source: min(size, (size * len(before) / len(sizes)) ** 0.5) for source, size in sizes.items()}
     for source, count in Counter(row.source for row in after).items():
-        assert abs(count - len(after) * roots[source] / sum(roots.values())) < 1.01
+        assert abs(count - len(after) * weights[source] / sum(weights.values())) < 1.01
 
     sharded = corpus_pipeline.cut_into_shards(spark, docs, sample)
     assert set(sharded.select(*docs.columns).collect()) == set(after)
