@@ -31,7 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest mixture in which each source's share follows the square root of its number of documents."""
+    """Keep the longest mixture of the target weights: a source of n times the mean size weighs the root of n times."""
     return mixing.mix(docs, exponent=0.5)
 
 
