@@ -74,10 +74,12 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def with_hilbert_index(rows: DataFrame, cells: Sequence[Column], bits: int, name: str) -> DataFrame:
     """Add the place on the Hilbert curve of coordinates below ``2**bits``, by Skilling's transform (2004).
 
-    Each step is a projection of its own, since as one expression the steps would grow exponentially.
+    Each step is a projection of its own, since as one expression the steps would grow exponentially. Spark would merge
+    the steps of constant coordinates all the same, so the coordinates come out of a generator.
     """
     axes = [unused_name(rows, f"axis{number}") for number in range(len(cells))]
-    rows = rows.withColumns({axis: cell.cast("bigint") for axis, cell in zip(axes, cells)})
+    coordinates = F.struct(*(cell.cast("bigint").alias(axis) for axis, cell in zip(axes, cells)))
+    rows = rows.select("*", F.inline(F.array(coordinates)))
     first = F.col(axes[0])
     for bit in range(bits - 1, 0, -1):
         lower_bits = 2**bit - 1

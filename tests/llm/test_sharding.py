@@ -65,7 +65,7 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     assert [sorted(pq.read_table(folder)["slot"].to_pylist()) for folder in folders] == [list(range(256))] * 16
 
 
-def test_there_may_be_fewer_rows_than_shards(spark):
+def test_there_may_be_fewer_rows_than_shards_and_only_one_cell(spark):
     assert assign_shards(spark.range(0), ["id"], 8).isEmpty()
-    few = assign_shards(spark.range(3), ["id"], 8).collect()
+    few = assign_shards(table(spark, [(1, "a", None, 5, "")] * 3, SCHEMA), ["source", "day", "size"], 8).collect()
     assert len({row.shard for row in few}) == 3 and {row.slot for row in few} == {0}
