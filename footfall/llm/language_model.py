@@ -11,7 +11,7 @@ exact counts plus one, with one more entry in each shared cell for unseen words.
 model.
 
 Training reads every text. The texts are dealt into slices; for each, all tasks sum the gradient of the log-likelihood,
-and the driver takes one step. The result does not depend on the partitioning, apart from rounding. The vocabulary stays
+and the weights take one step. The result does not depend on the partitioning, apart from rounding. The vocabulary stays
 a table of 64-bit word hashes: only its most frequent part is broadcast, and the rest is joined.
 """
 

@@ -23,6 +23,9 @@ from footfall.sources.workspace import output_folder
 BATCH_BYTES = 2**20
 _BYTES_PER_ROW = 64
 
+# By default Spark hands Python up to 64 MB at a time, and both sides keep copies of that outside the executor's heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 _PACKAGE = Path(__file__).parents[1]
@@ -33,7 +36,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    _supply_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -46,7 +49,7 @@ def map_batches(
 
 def annotate(rows: DataFrame, text: Column, function: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns that ``function`` computes for each text, in place of any of the same names."""
-    _supply_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -78,6 +81,13 @@ def _parts(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Keep transfers to Python small, unless the session sets their size itself, and let workers import the library."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, unless it already came as an archive."""
     if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
