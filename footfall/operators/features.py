@@ -11,7 +11,7 @@ from footfall.functions.slots import per_minute
 from footfall.functions.times import FeedTimes
 from footfall.operators.checks import checks_per_flight, security_counts, security_rates
 from footfall.operators.flights import LEADS, departures, flight_routes, gates_per_area, lead_columns, lead_counts
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, spread
 from footfall.operators.ordering import fill_across_groups, fill_within_groups
 from footfall.operators.profiles import add_previous_day, add_prior_mean, add_stored_profile, add_tod_mean
 from footfall.periods import Horizon
@@ -91,7 +91,7 @@ def feature_table(
     activity = lead_counts(schedule, gates, feature_set.leads).join(rates, ["area", "slot"], "full")
 
     # One shuffle by access point serves the windows of the grid, the mean and the fill.
-    rows = _add_mean(stack_train_and_grid(slots.repartition("ap_tag"), horizon), feature_set.mean, profile)
+    rows = _add_mean(stack_train_and_grid(spread(slots, "ap_tag"), horizon), feature_set.mean, profile)
     rows = add_gate_count(add_area_activity(rows, materialize_table(activity)), gates)
     value = F.coalesce(per_minute("total"), F.lit(0.0))
     rows = rows.fillna(0, lead_columns(feature_set.leads)).select(

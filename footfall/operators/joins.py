@@ -11,6 +11,16 @@ MAX_BROADCAST_REQUESTS = 100_000
 _BITMAP_BITS = 2**26
 
 
+def n_shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of these rows has before Spark merges any."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into all partitions. Spark merges them by bytes, which suits no step that is mostly work."""
+    return rows.repartition(n_shuffle_partitions(rows), *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join raw rows, whose keys may be badly skewed, to a table aggregated on keys of the same names and types.
 
@@ -35,22 +45,18 @@ def flag_possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], n
 
 
 def fan_out(
-    rows: DataFrame,
-    requests: DataFrame,
-    spread_by: str,
-    on: Sequence[str] = (),
-    max_broadcast: int = MAX_BROADCAST_REQUESTS,
+    rows: DataFrame, requests: DataFrame, spread_by: str, on: Sequence[str] = (), n_requests: int | None = None
 ) -> DataFrame:
     """Give each request a copy of the rows that match it ``on`` a key with few values, or of all rows.
 
-    The requests are counted, and up to ``max_broadcast`` are broadcast. With more, such a key would leave the work to a
-    few tasks, so the rows are hashed into buckets by ``spread_by`` and each request goes to every bucket.
+    Requests that were counted and are few are broadcast. Otherwise such a key would leave the work to a few tasks, so
+    the rows are hashed into buckets by ``spread_by`` and each request goes to every bucket.
     """
-    if requests.count() <= max_broadcast:
+    if n_requests is not None and n_requests <= MAX_BROADCAST_REQUESTS:
         buckets, strategy = 1, "broadcast"
     else:
         # Spark's size estimates ignore explode, so without the hint it could broadcast far more than it thinks.
-        buckets, strategy = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "merge"
+        buckets, strategy = n_shuffle_partitions(rows), "merge"
     bucketed = rows.withColumn("_bucket", F.pmod(F.hash(spread_by), F.lit(buckets)))
     everywhere = requests.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return bucketed.join(everywhere.hint(strategy), ["_bucket", *on]).drop("_bucket")

@@ -9,7 +9,7 @@ from footfall.functions.columns import evaluated_once
 from footfall.functions.numbers import sum_or_zero
 from footfall.functions.slots import SLOT_SECONDS, SLOTS_PER_DAY, slot_at, slot_from_text, slot_index, time_of_day
 from footfall.functions.times import REQUEST_TIME_FORMAT, has_minute_digit, is_real_slot, parse_time, seconds_between
-from footfall.operators.joins import fan_out
+from footfall.operators.joins import fan_out, spread
 from footfall.operators.profiles import tod_profile
 from footfall.operators.readings import has_tag
 from footfall.operators.rules import FORECAST_COLUMNS, PROFILE_COLUMNS, RULES, mean_count
@@ -50,8 +50,8 @@ def serve_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
     steps = steps.withColumn("tod", F.when(follows_tod, time_of_day("slot")).otherwise(_ANY_TOD))
 
     # At most 145 values. As a literal list they pool the other readings before the first shuffle.
-    tods = steps.agg(F.collect_set("tod")).first()[0]
-    forecasts = fan_out(_rule_values(readings, tods), steps, spread_by="ap_tag", on=["rule_name", "tod"])
+    tods, n_steps = steps.agg(F.collect_set("tod"), F.count("*")).first()
+    forecasts = fan_out(_rule_values(readings, tods), steps, "ap_tag", ["rule_name", "tod"], n_steps)
     return forecasts.select("run_id", "rule_name", *FORECAST_COLUMNS)
 
 
@@ -64,7 +64,7 @@ def _rule_values(readings: DataFrame, tods: Sequence[str]) -> DataFrame:
     groups = readings.where(has_tag()).groupBy("ap_tag", F.when(is_wanted, slot_from_text("time_stamp")).alias("slot"))
     slots = groups.agg(sum_or_zero("passenger_count").alias("total"), F.count("passenger_count").alias("n_counts"))
     # One shuffle by access point serves both the profile and the sums over it.
-    slots = slots.withColumn("slot", F.when(is_real_slot("slot"), F.col("slot"))).repartition("ap_tag")
+    slots = spread(slots, "ap_tag").withColumn("slot", F.when(is_real_slot("slot"), F.col("slot")))
     profile = tod_profile(slots, also_sum=["n_counts"])
 
     of_ap = Window.partitionBy("ap_tag")
@@ -80,5 +80,6 @@ def _rule_values(readings: DataFrame, tods: Sequence[str]) -> DataFrame:
 
 def run_grids(aps: DataFrame, runs: DataFrame) -> DataFrame:
     """Every access point in every slot of each validated run that has a horizon, with a placeholder count of 0."""
-    grid = fan_out(aps, run_steps(runs), spread_by="ap_tag")
+    steps = run_steps(runs)
+    grid = fan_out(spread(aps, "ap_tag"), steps, "ap_tag", n_requests=steps.count())
     return grid.select("run_id", "ap_tag", "slot", "step_no", F.lit(0.0).alias("passenger_count"))

@@ -45,18 +45,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     line is a record under the usual header are then parsed as they are read. The lines of the others are numbered
     first.
     """
-    survey = _survey(_with_place(lines), schema).persist()
+    inspected = _inspect_files(_with_place(lines), schema).persist()
     try:
-        headers = survey.groupBy("header").agg(F.count("*").alias("n_files"), F.min("file").alias("file"))
+        headers = inspected.groupBy("header").agg(F.count("*").alias("n_files"), F.min("file").alias("file"))
         headers = headers.orderBy(F.desc("n_files"), "header").limit(MAX_HEADERS + 1).collect()
         if len(headers) > MAX_HEADERS:
             raise ValueError(f"the files have more than {MAX_HEADERS} different headers")
         usual = headers[0].header if headers else ",".join(schema.names)
         layouts = {row.header: _layout(row.header, schema, row.file) for row in headers}
-        irregular = survey.where(~F.col("is_plain") | (F.col("header") != usual)).select("file")
+        irregular = inspected.where(~F.col("is_plain") | (F.col("header") != usual)).select("file")
         irregular = [file for (file,) in irregular.limit(_MAX_LISTED_FILES + 1).collect()]
     finally:
-        survey.unpersist()
+        inspected.unpersist()
 
     is_irregular = F.col("file").isin(irregular) if len(irregular) <= _MAX_LISTED_FILES else F.lit(True)
     plain = lines.where(~is_irregular).select(_unended("line").alias("record"))
@@ -78,7 +78,7 @@ def _with_place(lines: DataFrame) -> DataFrame:
     return lines.withColumn("place", F.monotonically_increasing_id())
 
 
-def _survey(lines: DataFrame, schema: StructType) -> DataFrame:
+def _inspect_files(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each ``file``'s ``header``, and whether it ``is_plain``: no line leaves a quote open or repeats the header."""
     # Only a line that names a column can be a usable header. All others fall into one group per file.
     names = [*schema.names, *(EXPORT_HEADERS[name] for name in schema.names if name in EXPORT_HEADERS)]
