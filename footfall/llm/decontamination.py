@@ -1,11 +1,12 @@
 """Finding benchmark items in documents, also where their numbers, names and units were changed.
 
 Texts are cut into tokens, ignoring letter case, punctuation and spacing, and are read twice: *verbatim*, and as a
-*template* in which each number, name and unit is a placeholder of its type. So "Ann walks 3 km" and "Raj walks 12
-miles" have one template. Windows of both readings are hashed and joined with those of the benchmark.
+*template* in which each number, name and unit is a placeholder of its type. So "Ann walks 3 km" and "Raj Patel walks
+twenty-five miles" have one template. Windows of both readings are hashed and joined with those of the benchmark.
 
-The windows that match at one alignment bind the item's slot values to the document's. A real variant of a question does
-so consistently: Ann is Raj throughout, and two people stay two. Alignments that do not are discarded.
+The template windows that match at one alignment bind the item's slot values to the document's. A real variant of a
+question does so consistently: Ann is Raj throughout, and two people stay two. Alignments that do not are discarded.
+Verbatim windows always count, so one stray value cannot hide a long copied passage.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import chain, places_in_run, run_numbers
+from footfall.llm.arrays import chain, places_in_run, run_numbers, run_sums
 from footfall.llm.columns import column
 from footfall.llm.selection import KEY_TYPE, document_key, keyed_texts, select_by_key
 from footfall.llm.tasks import Columns, list_column, map_batches, small_batches
@@ -50,10 +51,18 @@ find calculate compute determine explain suppose assume given let consider solve
 
 _WORD, _NUMBER, _NAME, _UNIT, _OPENING = range(5)
 
+# Tells which windows to keep, given their width, their hashes and the length of the reading that each lies in.
+_WindowFilter = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
 # The bitmap of the benchmark's windows has 2^27 bits at most, or 16 MB, however large the benchmark is.
 _MAX_FILTER_BITS = 27
 _FILTER_BITS_PER_WINDOW = 1024
 
+# ``start`` and ``width`` count a placeholder once; ``first`` and ``last`` are the tokens that the window spans. The
+# core of a name is its last word, since a capitalised word before it may be no part of it. Other cores are the value.
+_WINDOW_SCHEMA = f"""key {KEY_TYPE}, n_tokens int, start int, width int, first int, last int, hash bigint,
+slots array<bigint>, cores array<bigint>, is_name array<boolean>"""
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -120,14 +129,12 @@ def drop_contaminated(
 def _leaks(keyed: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The ``key``, ``n_items`` and ``best`` item of each contaminated document, stored."""
     spark = keyed.sparkSession
-    schema = f"key {KEY_TYPE}, n_tokens int, start int, hash bigint, slots array<bigint>, is_name array<boolean>"
     with scratch_tables(spark) as store:
         items = keyed_texts(benchmark, "item_id", "text").distinct()
-        item_windows = store(map_batches(items, partial(_item_windows, rule), schema))
-        widths = F.collect_set(F.least("n_tokens", F.lit(rule.window)))
-        n_windows, widths = item_windows.agg(F.count("*"), widths).first()
+        item_windows = store(map_batches(items, partial(_item_windows, rule), _WINDOW_SCHEMA))
+        n_windows, widths = item_windows.agg(F.count("*"), F.collect_set("width")).first()
         bitmap = spark.sparkContext.broadcast(_bitmap(item_windows, n_windows))
-        windows = map_batches(keyed, partial(_document_windows, set(widths), bitmap), schema)
+        windows = map_batches(keyed, partial(_document_windows, set(widths), bitmap), _WINDOW_SCHEMA)
         found = _covered_items(windows, item_windows, rule)
         best = F.struct(-F.col("coverage"), F.col("item.id").alias("item_id"), "coverage", "reparameterised")
         leaks = materialize_table(found.groupBy("key").agg(F.count("*").alias("n_items"), F.min(best).alias("best")))
@@ -147,17 +154,19 @@ def _bitmap(item_windows: DataFrame, n_windows: int) -> np.ndarray:
 
 def _covered_items(windows: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataFrame:
     """The pairs of document ``key`` and ``item`` in which consistent alignments cover enough of the item."""
-    windows = windows.select("key", "hash", F.col("start").alias("found_at"), F.col("slots").alias("found"))
+    found = {"start": "found_at", "slots": "found", "cores": "found_cores"}
+    windows = windows.select("key", "hash", *found).withColumnsRenamed(found)
     matches = windows.join(item_windows.withColumnRenamed("key", "item"), "hash")
-    last = F.least(F.col("start") + rule.window, F.col("n_tokens")) - 1
-    alignments = matches.groupBy("key", "item", "n_tokens", F.col("found_at") - F.col("start")).agg(
-        _union(F.sequence("start", last)).alias("tokens"),
-        _union(F.arrays_zip("slots", "found", "is_name")).alias("bindings"),
+    is_template, offset = F.size("slots") > 0, F.col("found_at") - F.col("start")
+    alignments = matches.groupBy("key", "item", "n_tokens", is_template, offset).agg(
+        _union(F.sequence("first", "last")).alias("tokens"),
+        _union(F.arrays_zip("slots", "cores", "found", "found_cores", "is_name")).alias("bindings"),
     )
 
-    names = F.filter("bindings", lambda binding: binding["is_name"])
-    consistent = alignments.where(_all_differ(F.col("bindings.slots")) & _all_differ(names["found"]))
-    changed = F.exists("bindings", lambda binding: binding["slots"] != binding["found"])
+    bindings = F.col("bindings")
+    names = F.filter(bindings, lambda binding: binding["is_name"])
+    consistent = alignments.where(_determines(bindings, "slots", "found_cores") & _determines(names, "found", "cores"))
+    changed = F.exists(bindings, lambda binding: ~binding["slots"].isin(binding["found"], binding["found_cores"]))
     pairs = consistent.groupBy("key", "item", "n_tokens").agg(
         F.size(_union(F.col("tokens"))).alias("n_covered"), F.some(changed).alias("reparameterised")
     )
@@ -169,8 +178,10 @@ def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _all_differ(values: Column) -> Column:
-    return F.size(F.array_distinct(values)) == F.size(values)
+def _determines(bindings: Column, given: str, implied: str) -> Column:
+    """Whether bindings that agree in one field always agree in another."""
+    pairs = F.transform(bindings, lambda binding: F.array(binding[given], binding[implied]))
+    return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(bindings[given]))
 
 
 class _Tokens:
@@ -198,33 +209,53 @@ class _Tokens:
         is_titled = (text.kinds[spans.starts] == LETTER | UPPER) & (text.kinds[spans.starts + 1] == LETTER)
         self.types = np.select([is_number, is_unit, is_titled & (listed != _OPENING)], [_NUMBER, _UNIT, _NAME], _WORD)
 
-    def windows(self, widths: set[int], wanted: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[Columns]:
-        """The windows of both readings that are ``wanted``, given their width and hashes, with their slot values.
+        # One name or number may take several tokens, as do "Jean-Luc", "3 million" and "3/4".
+        gap = text.codes[spans.starts - 1]
+        in_figures, in_words = ((gap == ord(one)) | (gap == ord(other)) for one, other in ("/:", " -"))
+        adjoins = (spans.starts - np.roll(spans.ends, 1) == 1) & np.where(digits[spans.starts], in_figures, in_words)
+        self.continues = adjoins & (self.places > 0) & (self.types != _WORD) & (self.types == np.roll(self.types, 1))
 
-        A template window counts only if at least half of its tokens are words, or any row of numbers would match. One
-        without placeholders says nothing that the verbatim window does not.
+    def windows(self, widths: set[int], wanted: _WindowFilter) -> Iterator[Columns]:
+        """The windows of both readings that are ``wanted``, with their slot values.
+
+        A template window counts only if at least half of it is words, or any row of numbers would match. One without
+        placeholders says nothing that the verbatim window does not.
         """
-        room = self.per_text[self.rows] - self.places
         for is_template in (False, True):
-            is_slot = (self.types != _WORD) & is_template
-            tokens = np.where(is_slot, self.types.astype(np.uint64), self.values)
-            hashes, n_slots = np.zeros(len(tokens), np.uint64), np.zeros(len(tokens), np.int16)
+            edges = np.flatnonzero(np.append(~(self.continues & is_template), True))
+            firsts = edges[:-1]
+            per_text = np.bincount(self.rows[firsts], minlength=len(self.per_text))
+            lengths, places = np.repeat(per_text, per_text), places_in_run(per_text)
+            is_slot = (self.types[firsts] != _WORD) & is_template
+            symbols = np.where(is_slot, self.types[firsts].astype(np.uint64), self.values[firsts])
+            hashes, n_slots = np.zeros(len(symbols), np.uint64), np.zeros(len(symbols), np.int16)
             for width in range(1, max(widths, default=0) + 1):
-                hashes = chain(hashes, np.roll(tokens, 1 - width))
+                hashes = chain(hashes, np.roll(symbols, 1 - width))
                 n_slots += np.roll(is_slot, 1 - width)
                 if width in widths:
-                    counts = (room >= width) & (n_slots >= is_template) & (2 * n_slots <= width)
-                    starts = np.flatnonzero(counts & wanted(width, hashes))
+                    counts = (lengths - places >= width) & (n_slots >= is_template) & (2 * n_slots <= width)
+                    starts = np.flatnonzero(counts & wanted(width, hashes, lengths))
                     inside = (starts[:, None] + np.arange(width)).ravel()
-                    slots = inside[is_slot[inside]]
+                    slots, rows = inside[is_slot[inside]], self.rows[edges[starts]]
                     yield {
-                        "key": self.keys.take(self.rows[starts]),
-                        "n_tokens": self.per_text[self.rows[starts]],
-                        "start": self.places[starts],
+                        "key": self.keys.take(rows),
+                        "n_tokens": self.per_text[rows],
+                        "start": places[starts],
+                        "width": np.full(len(starts), width),
+                        "first": self.places[edges[starts]],
+                        "last": self.places[edges[starts + width] - 1],
                         "hash": hashes[starts].view(np.int64),
-                        "slots": list_column(self.values[slots].view(np.int64), n_slots[starts]),
-                        "is_name": list_column(self.types[slots] == _NAME, n_slots[starts]),
-                    }
+                    } | self._slot_lists(edges[slots], edges[slots + 1], n_slots[starts])
+
+    def _slot_lists(self, firsts: np.ndarray, ends: np.ndarray, per_window: np.ndarray) -> Columns:
+        """Each window's ``slots``, ``cores`` and ``is_name``, given the tokens at which the slots start and end."""
+        sizes = ends - firsts
+        steps = places_in_run(sizes)
+        values = run_sums(self.values[np.repeat(firsts, sizes) + steps] * (2 * steps + 1).astype(np.uint64), sizes)
+        is_name = self.types[firsts] == _NAME
+        cores = np.where(is_name, self.values[ends - 1], values)
+        lists = {"slots": values.view(np.int64), "cores": cores.view(np.int64), "is_name": is_name}
+        return {name: list_column(elements, per_window) for name, elements in lists.items()}
 
 
 @cache
@@ -238,14 +269,13 @@ def _lexicon() -> tuple[pd.Index, np.ndarray]:
 def _item_windows(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     widths = set(range(rule.shortest_item, rule.window + 1))
     for tokens in map(_Tokens, small_batches(batches)):
-        own_width = np.minimum(tokens.per_text, rule.window)[tokens.rows]
-        yield from tokens.windows(widths, lambda width, _, own_width=own_width: own_width == width)
+        yield from tokens.windows(widths, lambda width, _, lengths: np.minimum(lengths, rule.window) == width)
 
 
 def _document_windows(widths: set[int], bitmap: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     words = bitmap.value
 
-    def may_match(_: int, hashes: np.ndarray) -> np.ndarray:
+    def may_match(_width: int, hashes: np.ndarray, _lengths: np.ndarray) -> np.ndarray:
         return words.take(((hashes >> 6) & (len(words) - 1)).view(np.int64)) >> (hashes & 63) & 1 == 1
 
     for tokens in map(_Tokens, small_batches(batches)):

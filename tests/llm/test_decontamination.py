@@ -10,6 +10,9 @@ from tests.llm.corpora import prose, table
 
 QUESTION = "{0} walks {2} {4} to meet {1}, then {0} and {1} cycle {3} {4} together. How far has {0} gone, says {1}?"
 ORIGINAL = QUESTION.format("Ann", "Ben", 3, 12, "km")
+STORY = """A baker packs {} buns and {} rolls into each of the baskets that stand along the wall behind the counter, and
+sells them all before the market closes."""
+SHORT = "How many legs do {} spiders of {} have?"
 ITEMS = [
     (1, ORIGINAL),
     (1, ORIGINAL),
@@ -19,6 +22,8 @@ ITEMS = [
     (5, None),
     (6, ""),
     (7, "wie groß ist die straße"),
+    (8, STORY.format(3, 3)),
+    (9, SHORT.format("two hundred", "New South Wales")),
 ]
 
 # Each text with the item that it holds, and whether its slots were changed.
@@ -35,6 +40,13 @@ CASES = [
     ("WIE GROSS IST DIE STRASSE", 2, False),
     ("Yes or no", None, None),
     ("Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", 4, False),
+    (QUESTION.format("Mary Smith", "Jean-Luc Smith", "twenty-five", "3/4", "miles"), 1, True),
+    (QUESTION.format("Mary Smith", "Mary Smith", "twenty-five", "3/4", "miles"), None, None),
+    ("Yesterday " + QUESTION.format("Raj", "Sue", 5, 6, "km"), 1, True),
+    ("Yesterday " + ORIGINAL, 1, False),
+    (STORY.format(3, 7), 8, False),
+    (STORY.format(7, 7), 8, True),
+    (SHORT.format(6, "Peru"), 9, True),
     ("Scores 9 8 7 6 5 4 3 2 1 10 20 30 40 50 60", None, None),
 ]
 
