@@ -7,6 +7,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # Elements that do not interrupt a block, that have no content, and whose content is never shown as text.
 INLINE_TAGS = frozenset(
@@ -31,6 +32,9 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MAX_PATH_TOKENS = 128
 
+# After one of these words, a name such as "has-sidebar" says what an element holds or lacks, not what it is.
+_CONTENT_WORDS = frozenset("has no with without".split())
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -66,8 +70,9 @@ def parse_blocks(html: str) -> list[Block]:
 
 
 @lru_cache(maxsize=4096)
-def _name_words(name: str) -> tuple[str, ...]:
-    return tuple(f".{word.lower()}" for word in _NAME_WORD.findall(name))
+def _name_words(attribute: str) -> tuple[str, ...]:
+    names = (map(str.lower, _NAME_WORD.findall(name)) for name in attribute.split())
+    return tuple(f".{word}" for words in names for word in takewhile(lambda word: word not in _CONTENT_WORDS, words))
 
 
 class _BlockParser(HTMLParser):

@@ -111,7 +111,7 @@ class _Composer:
         else:
             middle = self._wrapped("".join(columns), may_be_main=True)
         page = self._wrapped("".join([*top, middle, *bottom]))
-        # Some sites put a form, or a class such as "has-sidebar", around the whole page.
+        # Some sites put a form, or a class such as "sidebar-left", around the whole page.
         return self._marked(self._pick(*_AROUND_ALL), page) if self._chance(0.1) else page
 
     def _article(self) -> str:

@@ -28,6 +28,8 @@ LAYOUTS = {
     "table": """<table><tr><td>{menu}</td><td>{article}</td></tr></table>
         <div><a href=/p>Privacy</a> | <a href=/t>Terms</a></div>""",
     "wrapped": """<form class="has-sidebar"><nav>{menu}</nav><div>{article}</div><aside>{other}</aside></form>""",
+    "partly wrapped": """<div class="page has-sidebar noAds"><nav>{menu}</nav><div class="post with-comments">{article}
+        </div><div class="sidebar"><p>{other}</p></div></div><footer><p>© Example</p></footer>""",
 }
 
 
