@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.encoding import codes_between, sorted_codes
+from footfall.concurrency import side_by_side
+from footfall.operators.encoding import codes_between, sorted_dictionary
 from footfall.sources import files
 from footfall.sources.workspace import materialize, materialize_table
 
@@ -40,9 +42,8 @@ class KeyCodes:
     @classmethod
     def fit(cls, table: DataFrame) -> KeyCodes:
         """Number the tags and the slots of a feature table, training and grid rows together, in sorted order."""
-        codes = sorted_codes(table, list(CODE_COLUMNS))
-        own = {key: codes.where(F.col("column_name") == key).drop("column_name") for key in CODE_COLUMNS}
-        return cls({key: materialize_table(dictionary) for key, dictionary in own.items()})
+        steps = (partial(sorted_dictionary, table, key) for key in CODE_COLUMNS)
+        return cls(dict(zip(CODE_COLUMNS, side_by_side(table.sparkSession, steps))))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KeyCodes:
@@ -113,12 +114,12 @@ class TrainingSet:
     def of(cls, table: DataFrame, feature_columns: Sequence[str], is_validation: Column) -> TrainingSet:
         """Use the two key codes and ``feature_columns``, and keep the rows that meet ``is_validation`` out of fits."""
         labelled = table.where(is_labelled()).withColumn("is_validation", is_validation)
-        n_rows, n_validation = labelled.agg(F.count("*"), F.count_if("is_validation")).first()
+        counts = labelled.agg(F.count("*"), F.count_if("is_validation"))
+        (n_rows, n_validation), codes = side_by_side(table.sparkSession, [counts.first, partial(KeyCodes.fit, table)])
         if n_rows == n_validation:
             raise ValueError("there are no labelled slots to fit a model on")
         small_tasks = min(_TASKS_BEFORE_THEY_GROW, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
         n_tasks = max(small_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-        codes = KeyCodes.fit(table)
         # Spark ML samples rows by their place in a partition. With a layout that follows from the rows alone, the seed
         # gives the same model on any cluster.
         rows = codes.encode(labelled).repartition(n_tasks, *CODE_COLUMNS).sortWithinPartitions(*CODE_COLUMNS.values())

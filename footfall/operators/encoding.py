@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
 from footfall.operators.ordering import with_position
+from footfall.sources.workspace import materialize_table
 
 
 def sorted_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,6 +23,12 @@ def sorted_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.join(starts, "column_name").select("column_name", "text_value", code.alias("code"))
 
 
+def sorted_dictionary(rows: DataFrame, column: str) -> DataFrame:
+    """The ``text_value`` and ``code`` that :func:`sorted_codes` gives for one column, stored."""
+    values = rows.select(F.col(column).alias("text_value")).dropna().distinct()
+    return materialize_table(with_position(values, ["text_value"], "code"))
+
+
 def codes_between(dictionary: DataFrame, unknown: DataFrame) -> DataFrame:
     """A ``code`` for each ``text_value`` that a sorted dictionary lacks: the number of its values that sort before.
 

@@ -1,7 +1,10 @@
 """Tables that several jobs derive from the inputs in the same way."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from footfall.concurrency import side_by_side
 from footfall.models.matrix import TrainingSet, in_random_share
 from footfall.operators.checks import checks_per_flight, security_counts
 from footfall.operators.features import STANDARD, FeatureSet, feature_table
@@ -38,7 +41,8 @@ def read_feature_table(
     spark: SparkSession, inputs: Inputs, horizon: Horizon, days: DaySelection, feature_set: FeatureSet
 ) -> DataFrame:
     """The feature table for a horizon. Readings inside the horizon have no influence on it."""
-    readings, gates, flights, checks = (read_table(spark, inputs, name) for name in (READINGS, GATES, FLIGHTS, CHECKS))
+    reads = (partial(read_table, spark, inputs, name) for name in (READINGS, GATES, FLIGHTS, CHECKS))
+    readings, gates, flights, checks = side_by_side(spark, reads)
     slots = training_slots(readings, horizon, days)
     profile = read_saved_profile(spark, feature_set.profile) if feature_set.profile else None
     return feature_table(slots, gates, flights, checks, horizon, feature_set, times_of(inputs), profile)
