@@ -52,9 +52,9 @@ class KeyCodes:
         return cls({key: reader.parquet(files.join(folder, key)) for key in CODE_COLUMNS})
 
     def save(self, folder: str) -> None:
-        """Store the dictionaries, replacing earlier ones."""
+        """Store the dictionaries in a new folder."""
         for key, dictionary in self.dictionaries.items():
-            dictionary.write.mode("overwrite").parquet(files.join(folder, key))
+            dictionary.write.parquet(files.join(folder, key))
 
     def covering(self, table: DataFrame) -> KeyCodes:
         """These codes, and for each other key of a table that of the next known value, or one past the last."""

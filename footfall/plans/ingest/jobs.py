@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import checks, flights, quality, readings
+from footfall.sources import files
 from footfall.sources.csv_files import store_stage
 from footfall.sources.inputs import Feeds, Inputs, read_records, read_table, times_of
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS
@@ -22,10 +23,9 @@ def ingest_readings(spark: SparkSession, inputs: Inputs, output: str | None = No
     typed = readings.with_calendar_keys(read_records(spark, inputs, READINGS))
     typed = typed.withColumn("reject_reason", F.coalesce("problem", "reject_reason")).drop("problem")
     status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantined")
-    path = output_path(spark, output, "readings")
+    path = files.vacated(spark, output_path(spark, output, "readings"))
     # Files arrive roughly in time order, so a task holds few dates and no shuffle is needed to keep files large.
-    writer = typed.withColumn("status", status).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("status", "reading_date").parquet(path)
+    typed.withColumn("status", status).write.partitionBy("status", "reading_date").parquet(path)
     return spark.read.schema(typed.schema).parquet(path).select(*typed.columns).drop("raw_record")
 
 

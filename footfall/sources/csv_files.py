@@ -44,9 +44,9 @@ def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def write_stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store rows as a folder of headed CSV files, one per partition, replacing an earlier one."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="static", maxRecordsPerFile=0).csv(path)
+    """Store rows as a folder of headed CSV files, one per partition. An earlier one moves to ``_earlier``."""
+    writer = rows.write.partitionBy(*partition_by).options(**_DIALECT, lineSep="\n", maxRecordsPerFile=0)
+    writer.csv(files.vacated(rows.sparkSession, path))
     files.mark_complete(rows.sparkSession, path)
 
 

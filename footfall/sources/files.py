@@ -3,14 +3,16 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
+_EARLIER_RESULTS = "_earlier"
 
 
 def join(folder: str, *names: str) -> str:
@@ -87,12 +89,28 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name on the same file system."""
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
+    """Give a file or folder another path on the same file system, creating any missing parent folders."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(location, new_location):
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def set_aside(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Make room in a folder: those of the relative paths that exist move to a new, dated subfolder of ``_earlier``."""
+    keep = join(folder, _EARLIER_RESULTS, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    for name in names:
+        if exists(spark, join(folder, name)):
+            rename(spark, join(folder, name), join(keep, name))
+
+
+def vacated(spark: SparkSession, path: str) -> str:
+    """The same path, free for a new result. Whatever was there is kept beside it by :func:`set_aside`."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    set_aside(spark, folder, [name])
+    return path
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new name inside ``parent``, and remove it with its contents afterwards."""

@@ -1,14 +1,17 @@
 """Partitioned Parquet tables that are updated in place and survive a stop at any moment.
 
 The rows lie in ``<folder>/data`` as plain partitioned Parquet that any tool can read. An update reads and writes only
-the partitions that it touches. Each table has one writer at a time.
+the partitions that it touches. Each table has one writer at a time, and other readers wait until an update has ended.
+
+A writer overwrites only what it wrote itself. The first time that it replaces a partition of an earlier run, the old
+files move to ``<folder>/_earlier``. So a run keeps at most one old copy of a partition, however many updates it makes.
 """
 
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +57,7 @@ class PartitionedTable:
     columns: str
     partition_by: str
     rebalance: bool = True
+    _claimed: set[str] = field(default_factory=set, init=False, repr=False)
 
     @cached_property
     def schema(self) -> StructType:
@@ -66,23 +70,40 @@ class PartitionedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into. Other partitions' files are not even listed."""
-        names = set(files.list_names(self.spark, self._data, f"{self.partition_by}="))
-        if names:
-            # One value per folder, whatever the number of rows.
-            values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-            names &= {f"{self.partition_by}={value or _NULL_PARTITION}" for (value,) in values}
+        if names := self._stored_partitions():
+            names &= self._partitions_of(rows)
         return self._read_folders([files.join(self._data, name) for name in sorted(names)])
 
     @property
     def _data(self) -> str:
         return files.join(self.folder, "data")
 
+    def _stored_partitions(self) -> set[str]:
+        return set(files.list_names(self.spark, self._data, f"{self.partition_by}="))
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        # One value per folder, whatever the number of rows.
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        return {f"{self.partition_by}={value or _NULL_PARTITION}" for (value,) in values}
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if folders:
             reader = reader.option("basePath", self._data)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def _claim(self, *subfolders: str) -> None:
+        """Make subfolders this writer's own, setting aside what an earlier run left in them."""
+        files.set_aside(self.spark, self.folder, sorted(set(subfolders) - self._claimed))
+        self._claimed.update(subfolders)
+
+    def _claim_partitions(self, names: Callable[[], set[str]], *subfolder: str) -> None:
+        """Claim some partitions, or one subfolder of each. A table that this writer starts is claimed whole."""
+        if not files.exists(self.spark, self._data):
+            self._claim("data")
+        elif "data" not in self._claimed:
+            self._claim(*(files.join("data", name, *subfolder) for name in names()))
+
     def _write(self, rows: DataFrame, overwrite: str, *subfolders: str) -> None:
         """Write the table's columns; those that the rows lack are null."""
         rows = rows.to(self.schema)
@@ -102,6 +123,9 @@ class AppendTable(PartitionedTable):
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch. Storing it again after a stop replaces its files instead of adding to them."""
+        # Batches come in order, so only a writer's first one can have been begun by an earlier run.
+        if not self._claimed:
+            self._claim_partitions(self._stored_partitions, f"batch={batch}")
         self._write(rows.withColumn("batch", F.lit(batch).cast("bigint")), "dynamic", "batch")
 
 
@@ -119,6 +143,7 @@ class MergeTable(PartitionedTable):
 
     def load(self, rows: DataFrame, including: str | None = None) -> None:
         """Store the table's first contents. ``including`` names a change that they already reflect."""
+        self._claim("data")
         self._write(rows, "static")
         if including is not None:
             files.touch(self.spark, self._marker(including))
@@ -141,14 +166,18 @@ class MergeTable(PartitionedTable):
         """Finish a change that was staged when its run stopped."""
         change = self.last_change()
         if change is not None and not self.has_applied(change):
-            self._write(self.read_last_change(), "dynamic")
+            staged = self.read_last_change()
+            self._claim_partitions(partial(self._partitions_of, staged))
+            self._write(staged, "dynamic")
             files.touch(self.spark, self._marker(change))
 
     def replace(self, change: str, build: Callable[[], DataFrame]) -> None:
         """Replace the partitions that ``build`` returns rows for, unless the change was applied before."""
         self.recover()
         if not self.has_applied(change):
-            build().to(self.schema).write.mode("overwrite").parquet(self._staged)
+            rows = build().to(self.schema)
+            self._claim("staged")
+            rows.write.mode("overwrite").parquet(self._staged)
             files.touch(self.spark, files.join(self._staged, _STAGED_MARKER + change))
             self.recover()
 

@@ -43,7 +43,7 @@ def output_path(spark: SparkSession, output: str | os.PathLike | None, name: str
     """The subfolder of ``output`` in which a job keeps the result called ``name``, and which a rerun replaces.
 
     A marker beside the subfolder records that a job created it. Anything else of that name is refused, so that a
-    badly chosen ``output`` cannot cost anyone their files.
+    badly chosen ``output`` does not move anyone's files aside.
     """
     folder = output_folder(spark, output)
     path, marker = files.join(folder, name), files.join(folder, f"_{name}.footfall")

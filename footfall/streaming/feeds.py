@@ -69,7 +69,7 @@ def _replay(spark: SparkSession, source: Location | DataFrame, name: str, path:
     if not files.is_complete(spark, path):
         rows = read_table(spark, {name: source}, name)
         rows_per_file = math.ceil(rows.count() / batching.min_batches)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.vacated(spark, path))
         files.mark_complete(spark, path)
     return _follow(spark, Location(path), name, batching)
 

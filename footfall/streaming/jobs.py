@@ -96,7 +96,8 @@ def stream_forecast_error(
     folder = output_path(spark, output, f"stream_forecast_error_{horizon.name}")
     issued = files.join(folder, "issued_forecast")
     if not files.is_complete(spark, issued):
-        rule_forecast(read_table(spark, inputs, READINGS), horizon, "tod_mean").write.parquet(issued, mode="overwrite")
+        forecast = rule_forecast(read_table(spark, inputs, READINGS), horizon, "tod_mean")
+        forecast.write.parquet(files.vacated(spark, issued))
         files.mark_complete(spark, issued)
     updates = open_feed(spark, inputs, UPDATES, folder, batching)
     return flows.forecast_error(updates, spark.read.parquet(issued), horizon, folder).drain()
@@ -127,7 +128,7 @@ def stream_model_forecast(
         forecaster = Forecaster.fit(data, learner, STANDARD, days)
         forecaster.save(spark, model_path)
         rows = forecaster.predict(rows_behind_grid_rates(table), "batch_prediction")
-        rows.drop("security_rate").write.parquet(rows_path, mode="overwrite")
+        rows.drop("security_rate").write.parquet(files.vacated(spark, rows_path))
         files.mark_complete(spark, rows_path)
 
     rows = spark.read.parquet(rows_path)

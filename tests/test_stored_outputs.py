@@ -29,12 +29,14 @@ def many_files(set_conf):
 def test_forecast_files_are_ordered_and_a_rerun_replaces_only_them(spark, sample, awkward, tmp_path, job, order):
     (tmp_path / "notes.txt").write_text("not the job's")
     JOBS[job](spark, sample, output=tmp_path)
+    first_forecast = read_csv_folder(tmp_path / "forecast")
     keys = [tuple(row[index] for index in order) for row in rows_of(JOBS[job](spark, awkward, output=tmp_path))]
     header, rows = read_csv_folder(tmp_path / "forecast")
     assert header == FORECAST_HEADER
     assert [tuple(row[index] for index in order) for row in rows] == sorted(keys)
     assert {row[1] for row in rows} <= {tag for (tag,) in query(awkward, "SELECT ap_tag FROM wifi_readings")}
     assert (tmp_path / "notes.txt").exists()
+    assert [read_csv_folder(kept) for kept in tmp_path.glob("_earlier/*/forecast")] == [first_forecast]
 
 
 def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward, tmp_path):

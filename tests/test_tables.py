@@ -74,6 +74,27 @@ def test_a_stop_between_dropping_and_replacing_a_partition_loses_nothing(tmp_pat
     assert_same_rows(table.read(), [("a", 1, 1), ("a", 12, 2), ("b", 103, 2)])
 
 
+def test_a_later_run_keeps_one_copy_of_each_partition_that_it_replaces(spark, tmp_path, table, rows):
+    later = MergeTable(spark, str(tmp_path), SCHEMA, "day")
+    for change in ("first", "second", "third"):
+        later.add(change, rows(("a", 10, 2), ("c", 1, 3)), measures=["n"])
+    assert_same_rows(later.read(), [("a", 1, 1), ("a", 32, 2), ("b", 3, 2), ("c", 3, 3)])
+    (kept,) = tmp_path.glob("_earlier/*/*")
+    assert_same_rows(spark.read.parquet(str(kept)), [("a", 2, 2), ("b", 3, 2)])
+
+
+def test_a_stop_after_setting_a_partition_aside_loses_nothing(spark, tmp_path, table, rows, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    stopping, resuming = (MergeTable(spark, str(tmp_path), SCHEMA, "day") for _ in range(2))
+    monkeypatch.setattr(stopping, "_write", stop)
+    with pytest.raises(Stopped):
+        stopping.add("change", rows(("a", 10, 2)), measures=["n"])
+    resuming.add("next-change", rows(("b", 100, 2)), measures=["n"])
+    assert_same_rows(resuming.read(), [("a", 1, 1), ("a", 12, 2), ("b", 103, 2)])
+
+
 def test_the_name_of_a_change_cannot_leave_the_table(table, rows):
     with pytest.raises(ValueError, match="name of a change"):
         table.upsert("../elsewhere", rows(("a", 1, 1)), key=["key"])
@@ -85,3 +106,9 @@ def test_appending_a_batch_again_replaces_it(spark, tmp_path, rows):
     for batch in (0, 1, 1):
         table.append(batch, rows(("a", 1, 1)))
     assert_same_rows(table.read(), [("a", 1, 1, 0), ("a", 1, 1, 1)])
+    assert not (tmp_path / "_earlier").exists()
+
+    AppendTable(spark, str(tmp_path), SCHEMA, "day").append(1, rows(("b", 2, 1)))
+    assert_same_rows(table.read(), [("a", 1, 1, 0), ("b", 2, 1, 1)])
+    (kept,) = tmp_path.glob("_earlier/*/data")
+    assert_same_rows(spark.read.parquet(str(kept)), [("a", 1, 1, 1)])
