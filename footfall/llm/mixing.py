@@ -55,7 +55,7 @@ def schedule(
     Repeated rows and null ids get places like any other. Other columns, texts of any length included, are kept, but any
     of the six new names is replaced. An empty table stays empty, and over :data:`MAX_SOURCES` sources raise an error.
     """
-    placed = _schedule(documents, weights, exponent, block_size, size_column, seed, id_column, source_column)
+    placed = _schedule(_drawn(documents, size_column, seed, id_column, source_column), weights, exponent, block_size)
     kept = (F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in _NEW_COLUMNS)
     return placed.select(*kept, *_NEW_COLUMNS)
 
@@ -70,9 +70,23 @@ def mix(
     id_column: str = "doc_id",
     source_column: str = "source",
 ) -> DataFrame:
-    """The rows that :func:`schedule` selects, with their columns unchanged and in no particular order."""
-    placed = _schedule(documents, weights, exponent, block_size, size_column, seed, id_column, source_column)
-    return placed.where("selected").select("row.*")
+    """The rows that :func:`schedule` selects, with their columns unchanged and in no particular order.
+
+    A source is taken in the order of its draws, so the first draw left out decides all its rows. That ``end`` is found
+    from ids and sizes alone, and the texts are filtered where they lie, without a shuffle.
+    """
+    rows = _drawn(documents, size_column, seed, id_column, source_column)
+    left_out = _schedule(rows, weights, exponent, block_size).where(~F.col("selected"))
+    # One row per source, of which there are at most MAX_SOURCES.
+    ends = materialize_table(left_out.groupBy("source").agg(F.min(F.struct("draw", "n_tied_before")).alias("end")))
+    rows = rows.join(F.broadcast(ends), "source", "left")
+    kept = rows.where(F.col("end").isNull() | (F.col("draw") < F.col("end.draw"))).select("row.*")
+    if ends.where(F.col("end.n_tied_before") > 0).isEmpty():
+        return kept
+    # Rows with one id share their draw, and the mixture ends among them.
+    number = F.row_number().over(Window.partitionBy("source").orderBy("draw"))
+    tied = rows.where(F.col("draw") == F.col("end.draw")).withColumn("number", number)
+    return kept.union(tied.where(F.col("number") <= F.col("end.n_tied_before")).select("row.*"))
 
 
 def earliest_deadline_first(shares: list[int]) -> Iterator[tuple[int, int]]:
@@ -88,26 +102,21 @@ def earliest_deadline_first(shares: list[int]) -> Iterator[tuple[int, int]]:
         yield source, block
 
 
-def _schedule(
-    documents: DataFrame,
-    weights: Mapping[Source, float] | None,
-    exponent: float,
-    block_size: int,
-    size_column: str | None,
-    seed: int,
-    id_column: str,
-    source_column: str,
-) -> DataFrame:
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
-        raise ValueError("block_size must be at least 1, and weights finite and not negative")
+def _drawn(documents: DataFrame, size_column: str | None, seed: int, id_column: str, source_column: str) -> DataFrame:
+    """Each whole ``row`` with its ``source``, its ``size`` and the random ``draw`` that orders it within its source."""
     size = F.lit(1) if size_column is None else F.greatest(column(size_column).cast("bigint"), F.lit(1))
-    rows = documents.select(
+    return documents.select(
         F.struct(*map(column, documents.columns)).alias("row"),
         # In a struct, null is a key like any other.
         F.struct(column(source_column).cast("string").alias("name")).alias("source"),
         F.xxhash64(F.lit(seed), column(id_column), size).alias("draw"),
         size.alias("size"),
     )
+
+
+def _schedule(rows: DataFrame, weights: Mapping[Source, float] | None, exponent: float, block_size: int) -> DataFrame:
+    if block_size < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
+        raise ValueError("block_size must be at least 1, and weights finite and not negative")
     started, totals = _shuffle_sources(rows)
     wanted = _damped(totals, exponent) if weights is None else weights
     fractions = _fractions({name: wanted[name] for name in totals if wanted.get(name)})
@@ -121,7 +130,7 @@ def _schedule(
     first_missing = {name: divmod(-(-totals[name] // block_size), shares[name]) for name in limiting}
     length = min((periods * period + steps[name, turn] for name, (periods, turn) in first_missing.items()), default=0)
 
-    spark, key = documents.sparkSession, "source struct<name: string>"
+    spark, key = rows.sparkSession, "source struct<name: string>"
     share_table = small_table(spark, (({"name": name}, n) for name, n in shares.items()), f"{key}, share bigint")
     step_rows = (({"name": name}, turn, step) for (name, turn), step in steps.items())
     step_table = small_table(spark, step_rows, f"{key}, turn bigint, step bigint")
@@ -132,7 +141,7 @@ def _schedule(
         .withColumn("turn", block % share)
         .join(F.broadcast(step_table), ["source", "turn"], "left")
         .select(
-            "row",
+            *started.columns,
             (F.zeroifnull(share) / period).alias("target_weight"),
             "block",
             _divide(block * period, share).alias("release"),
@@ -146,8 +155,8 @@ def _schedule(
 def _shuffle_sources(rows: DataFrame) -> tuple[DataFrame, dict[Source, int]]:
     """The rows with their ``start``, the size of all earlier rows of their source by ``draw``; and each source's size.
 
-    The draws are cut into equal ranges, so the largest source is spread over all tasks. The number of ranges does not
-    change the order.
+    ``n_tied_before`` counts the earlier rows with the same draw. The draws are cut into equal ranges, so the largest
+    source is spread over all tasks. The number of ranges does not change the order.
     """
     n_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
     rows = rows.withColumn("range", F.shiftright("draw", 64 - n_bits))
@@ -158,9 +167,11 @@ def _shuffle_sources(rows: DataFrame) -> tuple[DataFrame, dict[Source, int]]:
     totals = ranges.groupBy("source.name").agg(F.sum("range_size")).orderBy("name").limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"at most {MAX_SOURCES} sources can be mixed; group the small ones first")
-    in_range = Window.partitionBy("source", "range").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.col("range_start") + F.sum("size").over(in_range) - F.col("size")
-    return rows.join(ranges, ["source", "range"]).withColumn("start", start), dict(totals)
+    in_range = Window.partitionBy("source", "range").orderBy("draw")
+    before = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    n_tied_before = F.row_number().over(in_range) - F.rank().over(in_range)
+    placed = rows.join(ranges, ["source", "range"])
+    return placed.withColumns({"start": F.col("range_start") + before, "n_tied_before": n_tied_before}), dict(totals)
 
 
 def _damped(sizes: dict[Source, int], exponent: float) -> dict[Source, float]:
