@@ -1,15 +1,19 @@
-"""Picking documents by a table of keys, without shuffling their texts if the keys are few."""
+"""Picking documents by a table of keys, shuffling as few of their texts as the number of keys allows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import column, ids_and_texts, unused_name
+from footfall.operators.joins import flag_possible_matches, lookup
 
 KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
 # A key is two 64-bit numbers, so this is a broadcast of about 40 MB at most.
 MAX_BROADCAST_KEYS = 250_000
 
+# The bitmap of so many keys lets two in five other rows through. With more, it no longer pays for its scan.
+MAX_BITMAP_KEYS = 2**25
+
 
 def document_key(document_id: Column, text: Column) -> Column:
     """What tells a row from all others but its exact repeats, even where ids are missing or used twice."""
@@ -25,10 +29,24 @@ def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataF
 def select_by_key(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """The rows whose ``key`` is (``semi``) or is not (``anti``) in a stored table of one column.
 
-    The keys are counted first. Up to :data:`MAX_BROADCAST_KEYS` are broadcast; more are joined by a shuffle.
+    The keys are counted first, which chooses the plan and never changes the result. Up to :data:`MAX_BROADCAST_KEYS`
+    are broadcast. Up to :data:`MAX_BITMAP_KEYS`, a bitmap of fixed size is, and only the rows that it lets through are
+    shuffled. Beyond that all rows are.
     """
-    name = unused_name(rows, "key")
-    listed = keys.toDF(name)
-    if listed.count() <= MAX_BROADCAST_KEYS:
-        listed = F.broadcast(listed)
-    return rows.join(listed, key == column(name), how)
+    n_keys = keys.count()
+    if n_keys <= MAX_BROADCAST_KEYS:
+        name = unused_name(rows, "key")
+        return rows.join(F.broadcast(keys.toDF(name)), key == column(name), how)
+
+    listed = keys.toDF("key")
+    packed = rows.select(F.struct(*map(column, rows.columns)).alias("row"), key.alias("key"))
+    if n_keys > MAX_BITMAP_KEYS:
+        return packed.join(listed, "key", how).select("row.*")
+
+    flagged = flag_possible_matches(packed, listed, ["key"], "may_be_listed")
+    # This is an outer join because Spark would move a semi or anti join in front of the bitmap.
+    checked = lookup(flagged.where("may_be_listed"), listed.distinct().withColumn("is_listed", F.lit(True)), ["key"])
+    if how == "semi":
+        return checked.where("is_listed").select("row.*")
+    cleared = flagged.where(~F.col("may_be_listed")).select("row.*")
+    return cleared.union(checked.where(F.col("is_listed").isNull()).select("row.*"))
