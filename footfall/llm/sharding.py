@@ -19,6 +19,11 @@ from footfall.sources.workspace import Store, materialize_table, scratch_tables
 
 CELL_BITS = 6
 
+# In a sort, a row counts once more for every so many bytes of its strings. One row cannot be split, so its count is
+# bounded, or a huge one would use up the ranges of all others.
+_BYTES_PER_STAND_IN = 2_048
+_MAX_STAND_INS = 100
+
 
 def assign_shards(
     rows: DataFrame,
@@ -118,12 +123,8 @@ def _cell(value: Column, bounds: list[tuple[int, object]]) -> Column:
 
 def _cut_into_runs(rows: DataFrame, order: Sequence[str], size: str, n_runs: int, store: Store) -> DataFrame:
     """Sort, and cut into runs of equal size: each ``row``, the ``run`` in which its middle lies, and its ``slot``."""
-    keys = [F.col("row")[name] for name in order]
-    packed = rows.select(F.struct(*map(column, rows.columns)).alias("row"), F.spark_partition_id().alias("origin"))
-    # The origin lets a mass of equal rows span ranges. The bounds of ranges are sampled, so the result is stored.
-    ordered = packed.orderBy(*keys, "origin")
-    whereabouts = F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")
-    ranges = store(ordered.select("row", *whereabouts))
+    # The bounds of ranges are sampled, so the result is stored.
+    ranges = store(_sort_into_ranges(rows, order).withColumn("place", F.monotonically_increasing_id()))
 
     sizes = ranges.select("range", "place", F.col("row")[size].alias("size"))
     # This window has no partitions, but it runs over one row per shuffle partition, whatever the data.
@@ -139,6 +140,26 @@ def _cut_into_runs(rows: DataFrame, order: Sequence[str], size: str, n_runs: int
     return placed.select("row", "run", (F.col("before") + within).alias("slot"))
 
 
+def _sort_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each ``row`` with its ``range``, in order. The ranges hold about equally many bytes.
+
+    Spark evens out rows, but a curve through the size puts all long texts side by side. So a long row is accompanied
+    through the sort by stand-ins that hold only its keys.
+    """
+    strings = (column(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    n_bytes = sum((F.zeroifnull(F.octet_length(string)) for string in strings), F.lit(0).cast("bigint"))
+    # The partition that a row comes from lets a mass of equal rows span ranges.
+    keys = {f"key{number}": key for number, key in enumerate([*map(column, order), F.spark_partition_id()])}
+    packed = rows.select(
+        F.struct(*map(column, rows.columns)).alias("row"),
+        F.least(F.floor(n_bytes / _BYTES_PER_STAND_IN), F.lit(_MAX_STAND_INS)).alias("n_stand_ins"),
+        *(key.alias(name) for name, key in keys.items()),
+    )
+    copies = packed.withColumn("copy", F.explode(F.sequence(F.lit(0), "n_stand_ins")))
+    ordered = copies.select(F.when(F.col("copy") == 0, F.col("row")).alias("row"), *keys).orderBy(*keys)
+    return ordered.select("row", F.spark_partition_id().alias("range")).where(F.col("row").isNotNull())
+
+
 def _with_sums(summary: DataFrame, measure: str, group: Sequence[str], order: str) -> DataFrame:
     """Add the sum of a measure ``before`` each row in its group, and the group's ``total``."""
     whole = Window.partitionBy(*group)

@@ -69,3 +69,12 @@ def test_there_may_be_fewer_rows_than_shards_and_only_one_cell(spark):
     assert assign_shards(spark.range(0), ["id"], 8).isEmpty()
     few = assign_shards(table(spark, [(1, "a", None, 5, "")] * 3, SCHEMA), ["source", "day", "size"], 8).collect()
     assert len({row.shard for row in few}) == 3 and {row.slot for row in few} == {0}
+
+
+def test_long_texts_that_the_curve_brings_together_are_spread_over_tasks(spark, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(2000, numPartitions=4).withColumn("size", F.when(F.col("id") % 50 == 0, 400_000).otherwise(100))
+    sharded = assign_shards(rows.withColumn("text", F.repeat(F.lit("x"), F.col("size"))), ["size"], 8, ["id"])
+    by_task = sharded.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")).alias("n_bytes")).collect()
+    assert max(row.n_bytes for row in by_task) < 0.3 * sum(row.n_bytes for row in by_task)
+    assert sorted(map(tuple, sharded["shard", "slot"].collect())) == [divmod(place, 250) for place in range(2000)]
