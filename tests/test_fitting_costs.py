@@ -42,6 +42,7 @@ def record_calls(monkeypatch, module, name):
 
 FITS_PER_JOB = {
     "backtest_history_features": 4,
+    "boosted_parameter_search": 4,
 }
 
 
