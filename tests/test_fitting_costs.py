@@ -5,9 +5,10 @@ from itertools import pairwise
 
 import pytest
 from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import functions as F
 
 from footfall.catalog import JOBS
-from footfall.models import evaluation
+from footfall.models import evaluation, matrix
 from footfall.models.learners import BoostedTrees, Forest
 from footfall.operators import features
 from footfall.plans import shared
@@ -43,6 +44,7 @@ def record_calls(monkeypatch, module, name):
 FITS_PER_JOB = {
     "backtest_history_features": 4,
     "boosted_parameter_search": 4,
+    "feature_group_ablation": 5,
 }
 
 
@@ -61,3 +63,16 @@ def test_history_features_share_their_slot_totals_and_checks(spark, planted, fit
     assert (len(tables), len(parses)) == (4, 1)
     (slot_files,) = {frozenset(slots.inputFiles()) for slots, *_ in tables}
     assert slot_files and not any("wifi_readings" in path for path in slot_files)
+
+
+def labelled_rows(spark, n_rows):
+    keys = (F.col("id") % 7).cast("string").alias("ap_tag"), F.col("id").cast("string").alias("slot")
+    return spark.range(n_rows).select(*keys, F.lit(1).alias("is_train"), F.lit(1.0).alias("label"))
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(50, 2), (2_000, 12), (20_000, 12), (40_000, 20)])
+def test_the_tasks_that_shuffle_bins_fill_up_before_they_multiply(spark, monkeypatch, n_rows, n_tasks):
+    monkeypatch.setattr(matrix, "_MIN_ROWS_PER_TASK", 25)
+    monkeypatch.setattr(matrix, "_MAX_ROWS_PER_TASK", 2_000)
+    data = matrix.TrainingSet.of(labelled_rows(spark, n_rows), [], F.lit(False))
+    assert (data.fitting.count(), data.fitting.rdd.getNumPartitions()) == (n_rows, n_tasks)
