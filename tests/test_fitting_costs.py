@@ -45,6 +45,7 @@ FITS_PER_JOB = {
     "backtest_history_features": 4,
     "boosted_parameter_search": 4,
     "feature_group_ablation": 5,
+    "backtest_all_methods": 2,
 }
 
 
