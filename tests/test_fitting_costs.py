@@ -46,6 +46,7 @@ FITS_PER_JOB = {
     "boosted_parameter_search": 4,
     "feature_group_ablation": 5,
     "backtest_all_methods": 2,
+    "validation_mae": 2,
 }
 
 
