@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_or_zero
-from footfall.functions.slots import time_of_day
+from footfall.functions.slots import minute_digit, slot_from_text, time_of_day
+from footfall.functions.times import has_minute_digit
 from footfall.operators.joins import flag_possible_matches, lookup
+from footfall.operators.readings import has_tag, real_slots
 from footfall.sources.workspace import Store, materialize_table
 
 READING_KEY = ["ap_tag", "time_stamp"]
+_SLOT_KEY = ["ap_tag", "slot"]
 
 
 def fingerprint(delivery: DataFrame) -> str:
@@ -34,6 +37,32 @@ def merge_readings(stored: DataFrame, delivery: DataFrame, store: Store = materi
     return kept.withColumn("origin", F.lit("kept")).unionByName(fresh)
 
 
+def arrival_slots(readings: DataFrame) -> DataFrame:
+    """Each ``ap_tag`` and ``slot`` of the usable readings, and whether it ``repeats_a_minute``, as a copy would."""
+    minutes = F.bit_or(F.call_function("shiftleft", F.lit(1), minute_digit("time_stamp").try_cast("int")))
+    groups = _with_slot(readings.where(has_tag() & has_minute_digit("time_stamp"))).groupBy(*_SLOT_KEY)
+    return real_slots(groups.agg((F.count("*") > F.bit_count(minutes)).alias("repeats_a_minute")))
+
+
+def unseen_readings(arrived: DataFrame, slots: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each of the arrived, usable readings that is not among the stored ones, once. Two null counts are equal.
+
+    ``slots`` are their :func:`arrival_slots`. Only a slot that repeats a minute or has stored rows can hold a copy.
+    The rows of such slots are compared in one shuffle, and the others pass through.
+    """
+    suspects = flag_possible_matches(_with_slot(stored), slots, _SLOT_KEY, "may_match").where("may_match")
+    doubtful = slots.where("repeats_a_minute").select(*_SLOT_KEY).union(suspects.select(*_SLOT_KEY))
+    flagged = flag_possible_matches(_with_slot(arrived), doubtful, _SLOT_KEY, "may_match")
+    unsure = flagged.where("may_match").select(*arrived.columns, F.lit(False).alias("is_stored"))
+    compared = unsure.union(suspects.select(*arrived.columns, F.lit(True))).groupBy(*arrived.columns)
+    cleared = compared.agg(F.some("is_stored").alias("is_stored")).where(~F.col("is_stored")).drop("is_stored")
+    return flagged.where(~F.col("may_match")).select(*arrived.columns).union(cleared)
+
+
+def _with_slot(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("slot", slot_from_text("time_stamp"))
+
+
 def with_old_totals(slots: DataFrame, old_slots: DataFrame) -> DataFrame:
     """Add the total that each slot had before, as ``old_total``; null for a new slot."""
     return slots.join(old_slots.select("ap_tag", "slot", F.col("total").alias("old_total")), ["ap_tag", "slot"], "left")

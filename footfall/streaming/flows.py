@@ -11,10 +11,9 @@ from footfall.functions.slots import date_hour, slot_date, slot_from_text
 from footfall.functions.times import FeedTimes, is_reading_time
 from footfall.models.forecaster import Forecaster
 from footfall.operators.checks import checks_per_flight, security_counts, security_rates
-from footfall.operators.deliveries import profile_increments
+from footfall.operators.deliveries import arrival_slots, profile_increments, unseen_readings
 from footfall.operators.features import add_area_activity, fill_rate_down_table
 from footfall.operators.flights import LEADS, departures, lead_columns, lead_counts
-from footfall.operators.joins import flag_possible_matches
 from footfall.operators.profiles import rounded_mean_value
 from footfall.operators.readings import reject_reason, slot_totals, slot_value
 from footfall.operators.rules import FORECAST_COLUMNS, place_in_horizon
@@ -55,14 +54,12 @@ def distinct_readings(readings: Feed, folder: str) -> Flow:
     def store(number: int, batch: DataFrame) -> None:
         marked = batch.withColumn("reject_reason", evaluated_once(reject_reason(is_reading_time("time_stamp"))))
         rejects.append(number, marked.where(F.col("reject_reason").isNotNull()))
-        arrived = marked.where(F.col("reject_reason").isNull()).select(*columns).distinct()
-        with cached(arrived.withColumn("date_hour", date_hour("time_stamp"))) as new:
+        arrived = marked.where(F.col("reject_reason").isNull()).select(*columns)
+        with cached(_with_hour(arrival_slots(batch))) as slots:
             # Copies share an hour. Files of this same batch are left from a stopped attempt and will be replaced.
-            earlier = stored.read_partitions_of(new).where(F.col("batch") < number)
-            suspects = flag_possible_matches(earlier, new, columns, "may_match").where("may_match")
-            # As structs, two null counts are equal.
-            seen = suspects.select(F.struct(*columns).alias("seen"))
-            stored.append(number, new.join(seen, F.struct(*columns) == F.col("seen"), "anti"))
+            earlier = stored.read_partitions_of(slots).where(F.col("batch") < number)
+            new = unseen_readings(arrived, slots, earlier)
+            stored.append(number, new.withColumn("date_hour", date_hour("time_stamp")))
 
     def result() -> DataFrame:
         return stored.read().select(*columns, slot_from_text("time_stamp").alias("slot"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import JOBS
 from footfall.defaults import HELD_OUT, NEXT_HOURS
 from footfall.operators.checks import checks_with_area, with_next_departure
-from footfall.operators.deliveries import merge_readings
+from footfall.operators.deliveries import arrival_slots, merge_readings, unseen_readings
 from footfall.operators.features import add_gate_count
 from footfall.operators.joins import fan_out, flag_possible_matches
 from footfall.operators.ordering import number_within_group
@@ -18,6 +18,7 @@ from footfall.operators.requests import serve_runs, validate_runs
 from footfall.operators.rules import rule_forecast
 from footfall.sources.inputs import read_table
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS, RUNS, SCHEMAS
+from footfall.sources.tables import AppendTable
 from footfall.sources.workspace import materialize_table
 from tests.helpers import assert_meets_specification, assert_same_rows, largest_share, physical_plan
 
@@ -125,3 +126,27 @@ def test_results_are_the_same_when_no_table_is_small(spark, awkward, set_conf, n
     result = JOBS[name](spark, awkward)
     assert_meets_specification(result, awkward, name)
     assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+
+
+def test_one_shuffle_finds_copies_both_within_a_batch_and_among_stored_readings(spark, awkward, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    append, plans = AppendTable.append, []
+
+    def record_and_append(table, batch, rows):
+        if table.partition_by == "date_hour":
+            plans.append(physical_plan(rows))
+        append(table, batch, rows)
+
+    monkeypatch.setattr(AppendTable, "append", record_and_append)
+    assert_meets_specification(JOBS["stream_dedupe_readings"](spark, awkward), awkward, "stream_dedupe_readings")
+    assert [len(re.findall("Exchange hashpartitioning.*time_stamp", plan)) for plan in plans] == [1, 1, 1]
+    assert not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_readings_that_cannot_be_copies_pass_without_a_shuffle(spark):
+    alone, twice, known = (("a", None, f"2016-09-24-15-{minute}") for minute in ("00", "10", "20"))
+    recounted, later = ("a", 1, "2016-09-24-15-10"), ("a", None, "2016-09-24-15-21")
+    arrived = spark.createDataFrame([alone, twice, twice, recounted, known, later], SCHEMAS[READINGS])
+    new = unseen_readings(arrived, arrival_slots(arrived), spark.createDataFrame([known], SCHEMAS[READINGS]))
+    assert "Exchange" not in physical_plan(new).split("Scan")[0]
+    assert_same_rows(new, [alone, twice, recounted, later])
