@@ -23,6 +23,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FIRST_LOAD = "first-load"
 _STAGED_MARKER = "_change-"
 
+# Each open file buffers one row group, so together these bound the memory of a task that writes without sorting.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
+_ROW_GROUP_BYTES = 2**23
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -33,6 +37,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let a writing task keep a file open for each partition. It sorts its rows only once it meets too many."""
+    was_off = spark.conf.get(_OPEN_FILES_SETTING) == "0"
+    try:
+        if was_off:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+        yield
+    finally:
+        if was_off:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def add_up(stored: DataFrame, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Both tables in one, with the ``measures`` summed of rows that agree in all other columns.
 
@@ -49,7 +66,7 @@ class PartitionedTable:
     """A Parquet table partitioned by one column with few, plain values, such as dates or hours.
 
     With ``rebalance``, rows are shuffled into few large files per partition. That suits aggregates, of which every
-    task holds a little of every date. Raw rows arrive roughly by date and are too many to shuffle for it.
+    task holds a little of every date. Raw rows arrive roughly by date and are too many to shuffle or sort for it.
     """
 
     spark: SparkSession
@@ -110,7 +127,12 @@ class PartitionedTable:
         if self.rebalance:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(self.partition_by, *subfolders).parquet(self._data)
+        writer = writer.partitionBy(self.partition_by, *subfolders)
+        if self.rebalance:
+            writer.parquet(self._data)
+        else:
+            with _several_open_files(rows.sparkSession):
+                writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._data)
 
 
 class AppendTable(PartitionedTable):

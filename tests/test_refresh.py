@@ -1,9 +1,11 @@
 """Deliveries applied twice, one after another, and with a stop on the way."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.catalog import JOBS
 from footfall.operators.deliveries import fingerprint
+from footfall.plans.refresh.store import ReadingStore
 from footfall.sources import files
 from tests.helpers import (
     Stopped,
@@ -77,3 +79,24 @@ def test_a_delivery_is_recognised_by_its_rows_in_any_order(spark):
     names = [fingerprint(frames(spark, wifi_updates=rows)["wifi_updates"]) for rows in deliveries]
     assert names[0] == names[1]
     assert len(set(names)) == 5
+
+
+def test_readings_are_stored_and_rewritten_without_a_sort(spark, tmp_path):
+    readings = [("a", day, f"2016-09-{day}-15-00") for day in (22, 23, 22)]
+    JOBS["merge_reading_updates"](spark, frames(spark, wifi_readings=readings, wifi_updates=readings), output=tmp_path)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+    plans = (executions.apply(place).physicalPlanDescription() for place in range(executions.size()))
+    writes = [plan for plan in plans if f"Arguments: file:{tmp_path}/store/readings/data," in plan]
+    assert len(writes) == 2 and not any("Sort" in plan for plan in writes)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_task_stores_more_dates_than_it_may_keep_files_open(spark, tmp_path):
+    day = F.date_add(F.lit("2016-01-01"), (F.col("id") % 50).cast("int")).cast("string")
+    readings = spark.range(200, numPartitions=1).select(F.lit("a"), "id", F.concat(day, F.lit("-15-00")))
+    readings = readings.toDF("ap_tag", "passenger_count", "time_stamp")
+    store = ReadingStore(spark, str(tmp_path))
+    store.load(lambda: readings)
+    assert sorted(store.readings.read().select(*readings.columns).collect()) == readings.collect()
