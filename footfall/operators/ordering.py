@@ -5,9 +5,11 @@ it comes from a summary with one row per range. A range is a shuffle partition,
 whatever the data, which is why it can be collected and broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +36,25 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def number_sorted_files(stored: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number the rows from 1 of files that follow ``order`` when taken by name. Each file is one range."""
+def number_sorted_files(stored: DataFrame, name: str) -> DataFrame:
+    """Number from 1 the rows that :func:`~footfall.sources.csv_files.store_sorted` returns. Each file is one range.
+
+    One task reads such a file from start to end, so its rows are counted as they pass, without a shuffle or a sort.
+    """
     rows = stored.withColumn("_range", F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
     summary = _summarise(rows, F.count("*").alias("size"))
-    rows_before = zip((entry.range for entry in summary), accumulate((entry.size for entry in summary), initial=0))
-    shifts = small_table(stored.sparkSession, rows_before, "_range int, _shift bigint")
-    number = F.col("_shift") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return rows.join(F.broadcast(shifts), "_range").select(*stored.columns, number.alias(name))
+    firsts = dict(zip((entry.range for entry in summary), accumulate((entry.size for entry in summary), initial=1)))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        following = dict(firsts)
+        for batch in batches:
+            ranges, numbers = batch["_range"].to_numpy(), np.empty(batch.num_rows, np.int64)
+            for file, size in zip(*np.unique(ranges, return_counts=True)):
+                numbers[ranges == file] = following[file] + np.arange(size)
+                following[file] += size
+            yield batch.drop_columns("_range").append_column(name, pa.array(numbers))
+
+    return rows.mapInArrow(number, stored.withColumn(name, F.lit(None).cast("bigint")).schema)
 
 
 def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:

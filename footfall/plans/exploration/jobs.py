@@ -21,7 +21,7 @@ def sorted_readings_export(spark: SparkSession, inputs: Inputs, output: str | No
     """
     order, path = series.reading_order(), output_path(spark, output, "sorted_readings")
     stored = store_sorted(read_table(spark, inputs, READINGS), order, path)
-    return number_sorted_files(stored, order, "row_no").select("row_no", *stored.columns)
+    return number_sorted_files(stored, "row_no").select("row_no", *stored.columns)
 
 
 def ap_daily_series(spark: SparkSession, inputs: Inputs) -> DataFrame:

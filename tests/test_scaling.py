@@ -150,3 +150,12 @@ def test_readings_that_cannot_be_copies_pass_without_a_shuffle(spark):
     new = unseen_readings(arrived, arrival_slots(arrived), spark.createDataFrame([known], SCHEMAS[READINGS]))
     assert "Exchange" not in physical_plan(new).split("Scan")[0]
     assert_same_rows(new, [alone, twice, recounted, later])
+
+
+@pytest.mark.parametrize("bytes_per_task", ["100", "1g"])
+def test_an_export_is_numbered_without_a_shuffle_however_it_is_read(spark, awkward, set_conf, bytes_per_task):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "1"})
+    export = JOBS["sorted_readings_export"](spark, awkward)
+    set_conf({"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert "Exchange" not in physical_plan(export)
+    assert_meets_specification(export, awkward, "sorted_readings_export")
