@@ -9,6 +9,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,12 +70,22 @@ def _parse_format(text: Column, time_format: str) -> Column:
     pattern = rf"\A{shape}\z"
     if _CASTABLE_FORMAT.fullmatch(time_format):
         castable = text
+    elif time_format.isascii() and all(len(field) > 1 for field in parts[1::2]):
+        castable = _rearranged(text, parts)
     else:
         clock = ":".join(f"${{{field}}}" if field in fields else "0" for field in "Hms")
         castable = F.regexp_replace(text, pattern, "${y}-${M}-${d} " + clock)
     return F.when(text.rlike(pattern), castable.try_cast("timestamp_ntz"))
 
 
+def _rearranged(text: Column, parts: Sequence[str]) -> Column:
+    """A text whose fields have fixed places, as ``yyyy-MM-dd HH:mm:ss``. Cutting costs less than a second match."""
+    starts = list(accumulate(map(len, parts), initial=1))
+    cut = {field[0]: ascii_slice(text, start, len(field)) for field, start in zip(parts[1::2], starts[1::2])}
+    date, clock = ([cut.get(field, F.lit("0")) for field in fields] for fields in ("yMd", "Hms"))
+    return F.concat_ws(" ", F.concat_ws("-", *date), F.concat_ws(":", *clock))
+
+
 def parse_flight_time(text: ColumnOrName, shift_hours: int = FLIGHT_SHIFT_HOURS) -> Column:
     """A departure time, moved to the airport's clock."""
     return parse_time(text, [FLIGHT_TIME_FORMAT]) + F.lit(timedelta(hours=shift_hours))

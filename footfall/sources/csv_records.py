@@ -154,14 +154,19 @@ def _split_fields(records: DataFrame, layouts: dict[str, Sequence[int]], schema:
         for numbers in zip(*layouts.values())
     )
     is_broken = (F.size(fields) > n_fields) | (has_quotes & (F.array_join(fields, ",") != record))
-    texts = [_unquoted(F.get(fields, place)) for place in places]
+    # Every later check and filter would otherwise get its own copy of the code that picks and unquotes a field, and
+    # together they outgrow what the JVM compiles.
+    picked = F.array(*(_unquoted(F.get(fields, place)) for place in places))
+    split = split.select("record", is_broken.alias("is_broken"), "fields", "header")
+    split = split.select("record", "is_broken", evaluated_once(picked).alias("texts"))
+    texts = [F.get("texts", number) for number in range(len(places))]
     values = [as_type(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
     misfits = (
         text.isNotNull() & value.isNull()
         for text, value, field in zip(texts, values, schema)
         if field.dataType.typeName() != "string"
     )
-    problem = F.when(is_broken, "bad_record").when(reduce(or_, misfits, F.lit(False)), "bad_value")
+    problem = F.when(F.col("is_broken"), "bad_record").when(reduce(or_, misfits, F.lit(False)), "bad_value")
     judged = split.withColumn("problem", problem)
     return judged.select(*values, "problem", F.when(F.col("problem").isNotNull(), record).alias("raw_record"))
 
