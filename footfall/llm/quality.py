@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,14 +22,14 @@ from footfall.llm.arrays import GOLDEN, run_elements, run_numbers, run_starts, r
 from footfall.llm.columns import column, ids_and_texts, unused_name
 from footfall.llm.tasks import Columns, annotate
 from footfall.llm.text import DIGIT, LETTER, MARK, UPPER, SpanHasher, TextBatch
-from footfall.llm.training import Adam, Weights, minibatches, random_layer, sample_ids, sample_texts
+from footfall.llm.training import Adam, Weights, fit_on_sample, minibatches, random_layer, sample_ids
 
 PASSAGE_WORDS = 48
 
 _ENCODING_SIZE = 32
 _ATTENTION_SIZE = 16
 _BAGS_PER_STEP = 64
-_TEXTS_PER_BATCH = 200
+_CHARS_PER_BATCH = 2**18
 
 # Characters are counted in these bins: lower-case letters, capitals, digits, other characters, then each listed one.
 _LISTED_CHARACTERS = string.punctuation + " \n\t"
@@ -70,14 +71,12 @@ class QualityClassifier:
         )
         marks = marks.where(F.col("label").isin(0, 1)).join(texts, "id", "semi")
         chosen = texts.join(F.broadcast(sample_ids(marks, max_documents, seed)), "id")
-        return cls.fit_texts(*sample_texts(chosen, max_documents, max_chars, seed), n_steps, seed)
+        return fit_on_sample(chosen, max_documents, max_chars, seed, partial(cls.fit_texts, n_steps=n_steps, seed=seed))
 
     @classmethod
     def fit_texts(cls, texts: list[str], labels: list[int], n_steps: int, seed: int) -> QualityClassifier:
         """Learn from texts in memory."""
-        parts = [_Passages.of(TextBatch(part)) for part in [(), *batched(texts, _TEXTS_PER_BATCH)]]
-        features = np.concatenate([part.features for part in parts])
-        bags = np.concatenate([part.per_text for part in parts])
+        features, bags = _features_and_bags(texts)
         bags, targets = bags[bags > 0], np.array(labels, np.float32)[bags > 0]
 
         random = np.random.default_rng(seed)
@@ -164,6 +163,18 @@ class _Passages:
         return cls(4 * np.sqrt(np.concatenate(shares, axis=1, dtype=np.float32)), spans, per_text)
 
 
+def _features_and_bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all passages, and how many each text has. They are counted first, so that one copy is enough."""
+    cuts = np.flatnonzero(np.diff(np.cumsum([len(text) for text in texts]) // _CHARS_PER_BATCH)) + 1
+    parts = [texts[start:end] for start, end in pairwise([0, *cuts, len(texts)])]
+    bags = [split_runs(TextBatch(part).words().per_text, PASSAGE_WORDS)[1] for part in parts]
+    bounds = np.cumsum([0, *(part.sum() for part in bags)])
+    features = np.empty((bounds[-1], _Passages.of(TextBatch([])).features.shape[1]), np.float32)
+    for part, (start, end) in zip(parts, pairwise(bounds)):
+        features[start:end] = _Passages.of(TextBatch(part)).features
+    return features, np.concatenate(bags)
+
+
 def _character_bins(batch: TextBatch) -> np.ndarray:
     by_kind, by_code = np.full(256, 3, np.uint8), np.zeros(129, np.uint8)
     by_kind[[LETTER, MARK, LETTER | UPPER, DIGIT]] = 0, 0, 1, 2

@@ -1,15 +1,20 @@
 """What the small classifiers share: a bounded sample of texts, and an optimiser for NumPy weights."""
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.tasks import Columns, map_batches
 from footfall.llm.text import decode
 from footfall.sources.workspace import materialize_table
 
 Weights = dict[str, np.ndarray]
+Model = TypeVar("Model")
 
 MAX_LABELS = 1_000
 _OVERSAMPLING = 1.2
@@ -28,12 +33,31 @@ def sample_texts(labelled: DataFrame, max_rows: int, max_chars: int, seed: int)
     anywhere in it. Labels keep their shares, except that a rare one is raised to half of an even share. Rows without a
     label or a text are left out.
     """
+    return _distinct_texts(_sampled_rows(labelled, max_rows, max_chars, seed).toArrow().to_batches())
+
+
+def fit_on_sample(
+    labelled: DataFrame, max_rows: int, max_chars: int, seed: int, fit: Callable[[list[str], list], Model]
+) -> Model:
+    """What ``fit`` makes of :func:`sample_texts`. It runs in the task that holds the sample; only the model returns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield {"model": [pickle.dumps(fit(*_distinct_texts(batches)))]}
+
+    fitted = map_batches(_sampled_rows(labelled, max_rows, max_chars, seed).coalesce(1), run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit([], [])
+
+
+def _sampled_rows(labelled: DataFrame, max_rows: int, max_chars: int, seed: int) -> DataFrame:
     room = F.greatest(F.length("text") - max_chars + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(F.hash("id"), room) + 1, F.lit(max_chars))
     drawn = _draw(labelled, max_rows, seed).where(F.col("text").isNotNull())
     drawn = drawn.select("priority", excerpt.alias("text"), "label")
-    sample = drawn.orderBy("priority", "text", "label").limit(max_rows).toArrow()
-    distinct = dict.fromkeys(zip(decode(sample["text"].combine_chunks()), sample["label"].to_pylist()))
+    return drawn.orderBy("priority", "text", "label").limit(max_rows)
+
+
+def _distinct_texts(batches: Iterable[pa.RecordBatch]) -> tuple[list[str], list]:
+    distinct = dict.fromkeys(row for batch in batches for row in zip(decode(batch["text"]), batch["label"].to_pylist()))
     return [text for text, _ in distinct], [label for _, label in distinct]
 
 

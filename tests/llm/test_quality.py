@@ -7,6 +7,7 @@ import pytest
 
 from footfall.llm import quality
 from footfall.llm.quality import QualityClassifier
+from footfall.llm.training import sample_texts
 from tests.helpers import rows_of
 from tests.llm.corpora import prose, table, words
 from tests.llm.gradients import assert_gradients_are_right
@@ -62,3 +63,17 @@ def test_without_labels_every_text_with_words_is_kept(spark):
     untaught = QualityClassifier.fit(documents, table(spark, [], LABELS))
     assert rows_of(untaught.score(documents)["score", "predicted"]) == [(0.5, 1)]
     assert untaught.score(documents.limit(0)).isEmpty()
+
+
+def test_the_calling_process_never_handles_the_sampled_texts(spark, monkeypatch):
+    generator = random.Random(7)
+    rows = [(number, text(generator, number % 2, 100), number % 2) for number in range(30)]
+    labelled = spark.createDataFrame(rows, "id bigint, text string, label int").repartition(3)
+    with monkeypatch.context() as patch:
+        patch.setattr(quality, "TextBatch", None)
+        fitted = QualityClassifier.fit(labelled, labelled, n_steps=20, id_column="id", label_column="label")
+
+    monkeypatch.setattr(quality, "_CHARS_PER_BATCH", 1_000)
+    expected = QualityClassifier.fit_texts(*sample_texts(labelled, 6_000, 20_000, seed=0), n_steps=20, seed=0)
+    assert np.array_equal(fitted.centre, expected.centre)
+    assert all(np.allclose(fitted.weights[name], weights, atol=1e-6) for name, weights in expected.weights.items())
