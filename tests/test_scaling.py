@@ -16,6 +16,7 @@ from footfall.operators.ordering import number_within_group
 from footfall.operators.readings import slot_totals
 from footfall.operators.requests import serve_runs, validate_runs
 from footfall.operators.rules import rule_forecast
+from footfall.operators.scoring import scale_scores
 from footfall.sources.inputs import read_table
 from footfall.sources.schemas import CHECKS, FLIGHTS, GATES, READINGS, RUNS, SCHEMAS
 from footfall.sources.tables import AppendTable
@@ -159,3 +160,11 @@ def test_an_export_is_numbered_without_a_shuffle_however_it_is_read(spark, awkwa
     set_conf({"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert "Exchange" not in physical_plan(export)
     assert_meets_specification(export, awkward, "sorted_readings_export")
+
+
+def test_scale_factors_are_scored_on_all_partitions(spark):
+    keys = spark.range(100).select(F.col("id").cast("string").alias("ap_tag"), F.lit("2016-09-25-12-0").alias("slot"))
+    truth, predictions = keys.withColumn("passenger_count", F.lit(3.0)), keys.withColumn("prediction", F.lit(1.0))
+    scores = scale_scores(truth, predictions, [100, 200])
+    assert re.search("partial_.*REPARTITION_BY_NUM", physical_plan(scores), re.DOTALL)
+    assert_same_rows(scores, [(100, 100, 100, 400.0, False), (200, 100, 100, 0.0, True)])
