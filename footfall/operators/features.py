@@ -150,7 +150,8 @@ def add_area_activity(rows: DataFrame, activity: DataFrame) -> DataFrame:
 def fill_rate_down_table(rows: DataFrame, store: Store = materialize_table) -> DataFrame:
     """Carry ``security_rate`` forward through the training rows and then the grid, each by access point and slot."""
     key_order = [F.desc("is_train"), "ap_tag"]
-    return fill_across_groups(rows, "security_rate", ["is_train", "ap_tag"], "slot", key_order, store)
+    # The rows arrive by tag, and a sort settles most comparisons on its first key alone, so the tag comes first.
+    return fill_across_groups(rows, "security_rate", ["ap_tag", "is_train"], "slot", key_order, store)
 
 
 def rows_behind_grid_rates(table: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from footfall.models import evaluation, matrix
 from footfall.models.learners import BoostedTrees, Forest
 from footfall.operators import features
 from footfall.plans import shared
+from footfall.sources.workspace import materialize_table
+from tests.helpers import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -78,3 +80,15 @@ def test_the_tasks_that_shuffle_bins_fill_up_before_they_multiply(spark, monkeyp
     monkeypatch.setattr(matrix, "_MAX_ROWS_PER_TASK", 2_000)
     data = matrix.TrainingSet.of(labelled_rows(spark, n_rows), [], F.lit(False))
     assert (data.fitting.count(), data.fitting.rdd.getNumPartitions()) == (n_rows, n_tasks)
+
+
+def test_the_rate_is_filled_after_a_sort_that_starts_with_the_tag(spark):
+    rows = [("b", "1", 1, 2.0), ("a", "2", 0, None), ("a", "1", 1, 1.0)]
+    table, plans = spark.createDataFrame(rows, "ap_tag string, slot string, is_train int, security_rate double"), []
+
+    def store(rows):
+        plans.append(physical_plan(rows))
+        return materialize_table(rows)
+
+    assert_same_rows(features.fill_rate_down_table(table, store), [rows[0], ("a", "2", 0, 2.0), rows[2]])
+    assert "Sort [ap_tag" in plans[0]
