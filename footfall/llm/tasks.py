@@ -1,11 +1,7 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.llm.columns import column, unused_name
-from footfall.sources import files
-from footfall.sources.workspace import output_folder
+from footfall.sources.workspace import supply_package
 
 # Work on a batch takes some tens of bytes per character, so this bounds a task's memory. A longer text is never cut.
 BATCH_BYTES = 2**20
@@ -28,9 +23,6 @@ _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied_contexts = WeakSet()
-
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -85,18 +77,4 @@ def _prepare_session(spark: SparkSession) -> None:
     """Keep transfers to Python small, unless the session sets their size itself, and let workers import the library."""
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
-    _supply_package(spark)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, unless it already came as an archive."""
-    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{output_folder(spark)}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
+    supply_package(spark)

@@ -8,6 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegres
 from pyspark.sql import Column
 
 from footfall.models.boosting import first_trees, rmse_by_tree, trees_until_stop
+from footfall.models.histograms import fit_boosted
 from footfall.models.matrix import SEED, VALIDATION_SHARE, TrainingSet, in_random_share
 
 # Spark splits a feature only at its quantiles. With the default of 32, the few busy slots that make up most of the
@@ -17,6 +18,9 @@ _BINS = 1024
 # What one task may spend on the bins of a forest's nodes. Spark takes more passes rather than exceed it.
 _HISTOGRAM_MEGABYTES = 64
 
+# From so many rows on, boosting on packed columns saves more than its Python tasks cost to start.
+_MIN_PACKED_ROWS = 1_000_000
+
 
 @dataclass(frozen=True, kw_only=True)
 class Learner(ABC):
@@ -50,7 +54,7 @@ class BoostedTrees(Learner):
 
     def fit(self, data: TrainingSet) -> GBTRegressionModel:
         """Grow the trees and keep those up to the early stop."""
-        model = GBTRegressor(
+        settings = GBTRegressor(
             lossType="squared",
             maxIter=self.max_trees,
             maxDepth=self.max_depth,
@@ -60,7 +64,8 @@ class BoostedTrees(Learner):
             featureSubsetStrategy="all",
             maxBins=_BINS,
             seed=self.seed,
-        ).fit(data.fitting)
+        )
+        model = fit_boosted(settings, data) if data.n_fitting >= _MIN_PACKED_ROWS else settings.fit(data.fitting)
         if self.patience is None or data.n_validation == 0:
             return model
         # Spark's own early stop has no patience. No tree depends on later ones, so cutting gives the same model.

@@ -1,10 +1,14 @@
 """The shared folder that holds checkpoints, and the output of jobs that are not told where to write."""
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +19,9 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 Store = Callable[[DataFrame], DataFrame]
 
+_PACKAGE = Path(__file__).parents[1]
+_supplied_contexts = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -72,6 +79,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _store(rows, files.join(folder, uuid.uuid4().hex))
 
 
+def supply_package(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, unless it already came as an archive."""
+    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    path = f"{output_folder(spark)}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back. Nothing needs the shuffle files that led to it, so Spark drops them at once."""
     spark = rows.sparkSession
