@@ -9,6 +9,7 @@ from footfall.models import histograms, learners, matrix
 from footfall.models.forecaster import Forecaster
 from footfall.models.learners import BoostedTrees
 from footfall.models.matrix import TrainingSet, in_random_share
+from footfall.plans.modelling import jobs
 from tests.helpers import rows_of
 
 
@@ -70,3 +71,11 @@ def test_histograms_of_many_tasks_are_added_in_steps(spark, as_large, monkeypatc
     model = learner.fit(data)
     assert model.totalNumNodes == expected.totalNumNodes
     assert predictions(model, data.fitting) == pytest.approx(predictions(expected, data.fitting), abs=1e-10)
+
+
+def test_a_large_forecast_is_that_of_spark_ml(spark, planted, as_large, monkeypatch):
+    monkeypatch.setitem(learners.LEARNERS, "boosted", BoostedTrees(max_trees=3, max_depth=3))
+    expected = {row[:3]: row[3] for row in rows_of(jobs.forecast_boosted(spark, planted))}
+    as_large()
+    forecast = {row[:3]: row[3] for row in rows_of(jobs.forecast_boosted(spark, planted))}
+    assert forecast == pytest.approx(expected, abs=1e-10)
