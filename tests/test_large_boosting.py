@@ -79,3 +79,18 @@ def test_a_large_forecast_is_that_of_spark_ml(spark, planted, as_large, monkeypa
     as_large()
     forecast = {row[:3]: row[3] for row in rows_of(jobs.forecast_boosted(spark, planted))}
     assert forecast == pytest.approx(expected, abs=1e-10)
+
+
+def small_and_large(spark, job, as_large, monkeypatch):
+    """A job's rows from Spark ML's fit, and from the fit on packed columns."""
+    data, learner = random_rows(spark, 4000, noisy_wave()), BoostedTrees(max_trees=3, max_depth=3)
+    monkeypatch.setattr(jobs, "prepare_training", lambda *arguments: (None, data))
+    small = rows_of(job(spark, {}, learner=learner))
+    as_large()
+    return small, rows_of(job(spark, {}, learner=learner))
+
+
+def test_a_large_model_has_the_splits_and_gains_of_spark_ml(spark, as_large, monkeypatch):
+    expected, importance = small_and_large(spark, jobs.boosted_feature_importance, as_large, monkeypatch)
+    assert [row[:3] for row in importance] == [row[:3] for row in expected]
+    assert [row[3] for row in importance] == pytest.approx([row[3] for row in expected], abs=1e-10)
