@@ -94,3 +94,8 @@ def test_a_large_model_has_the_splits_and_gains_of_spark_ml(spark, as_large, mon
     expected, importance = small_and_large(spark, jobs.boosted_feature_importance, as_large, monkeypatch)
     assert [row[:3] for row in importance] == [row[:3] for row in expected]
     assert [row[3] for row in importance] == pytest.approx([row[3] for row in expected], abs=1e-10)
+
+
+def test_a_large_learning_curve_is_that_of_spark_ml(spark, as_large, monkeypatch):
+    expected, curve = small_and_large(spark, jobs.boosted_learning_curve, as_large, monkeypatch)
+    assert np.array(curve) == pytest.approx(np.array(expected), abs=1e-10)
