@@ -1,7 +1,9 @@
 """Boosting on large tables, from histograms that Spark tasks add up over packed columns.
 
 ``GBTRegressor`` caches several objects for each row, and visits every row and feature for each level of each tree. Here
-a row takes about 30 bytes, and only the smaller side of a split is counted, since the other is its parent less that.
+a level reads only a row's bundled features, its residual and whether this tree samples it, and only the smaller side of
+a split is counted, since the other is its parent less that.
+
 Thresholds, row samples and the choice of splits are those of ``GBTRegressor``, so the trees are too, except where two
 splits are equally good. The driver sees only histograms, whose size the depth and the number of bins bound.
 """
@@ -9,7 +11,8 @@ splits are equally good. The driver sees only histograms, whose size the depth a
 import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +22,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from footfall.models.bundles import Bundle, Columns, bundled
 from footfall.models.matrix import TrainingSet, feature_array
 from footfall.models.trees import ROOT, Node, Split, Tree, as_model, split_thresholds
 from footfall.sources.workspace import supply_package
@@ -26,6 +30,7 @@ from footfall.sources.workspace import supply_package
 # A task works on one block of about so many rows at a time.
 _BLOCK_ROWS = 2**17
 _TREES_PER_CHECKPOINT = 10
+_DRAWS_PER_WORD = 31
 
 # The histograms of more tasks than this are added up on the executors first.
 _TASKS_ADDED_AT_ONCE = 16
@@ -35,14 +40,16 @@ _TIE = 1e-12
 
 
 class _Block(NamedTuple):
-    """Rows by column: a bit for each tree that samples them, and each feature's bins."""
+    """Rows by column: their binned features, each tree's sample of them, and their labels."""
 
+    bundles: list[Bundle]
     samples: np.ndarray
-    bins: list[np.ndarray]
+    label: np.ndarray
 
 
-# A block, and the residuals of its rows.
-_Part = tuple[_Block, np.ndarray]
+# What a boosted tree is fitted to: a bit for each row that it samples, and the residuals of all rows.
+_Targets = tuple[np.ndarray, np.ndarray]
+_Part = tuple[list[Bundle], _Targets]
 
 
 def fit_boosted(settings: GBTRegressor, data: TrainingSet) -> GBTRegressionModel:
@@ -51,22 +58,26 @@ def fit_boosted(settings: GBTRegressor, data: TrainingSet) -> GBTRegressionModel
     supply_package(spark)
     starts = np.cumsum([0, *(len(cuts) + 1 for cuts in thresholds)])
     packed = _packed(data, thresholds, settings)
-    blocks, residuals, earlier = _kept(packed.keys()), packed.values(), packed
+    features, samples = (_kept(packed.map(attrgetter(name))) for name in ("bundles", "samples"))
+    targets, earlier = packed.map(lambda block: (block.samples[0], block.label)), packed
     trees, weights = [], []
     try:
         for number in range(settings.getMaxIter()):
-            residuals = _kept(residuals)
+            targets = _kept(targets)
             if number and number % _TREES_PER_CHECKPOINT == 0:
-                residuals.checkpoint()
+                targets.checkpoint()
             # The first tree is fitted to the label, and later ones to twice the residual.
             factor, weight = (2.0, settings.getStepSize()) if number else (1.0, 1.0)
-            parts = blocks.zip(residuals)
-            trees.append(_grow(parts, number, factor, starts, settings.getMaxDepth()))
+            parts = features.zip(targets)
+            trees.append(_grow(parts, factor, starts, settings.getMaxDepth()))
             weights.append(weight)
+            if earlier is packed:
+                # The samples are copied out while the packed rows are still cached.
+                samples.count()
             earlier.unpersist()
-            earlier, residuals = residuals, parts.map(partial(_less_tree, trees[-1], weight))
+            earlier, targets = targets, parts.zip(samples).map(partial(_next_targets, trees[-1], weight, number + 1))
     finally:
-        for copy in (blocks, earlier, residuals):
+        for copy in (features, samples, earlier, targets):
             copy.unpersist()
     return as_model(spark, settings, trees, weights, thresholds)
 
@@ -79,26 +90,39 @@ def _kept(values: RDD) -> RDD:
 def _packed(data: TrainingSet, thresholds: Sequence[np.ndarray], settings: GBTRegressor) -> RDD:
     """The fitting rows as cached blocks with their labels, partition for partition."""
     kinds, block_rows = [np.min_scalar_type(len(cuts)) for cuts in thresholds], _BLOCK_ROWS
-    features, seed, share = feature_array(data.feature_names), settings.getSeed(), settings.getSubsamplingRate()
-    # Each tree's sample goes by the seed and the row's place in its partition.
-    draws = [F.rand(seed + number + 1) < share for number in range(settings.getMaxIter())]
+    features, draws, n_trees = feature_array(data.feature_names), _draw_words(settings), settings.getMaxIter()
     columns = [F.col("label").cast("double"), *(features[place] for place in range(len(kinds))), *draws]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches, block_rows):
             label, *others = (column.to_numpy() for column in table.columns)
             bins = [cuts.searchsorted(x).astype(kind).tobytes() for cuts, x, kind in zip(thresholds, others, kinds)]
-            bits = np.packbits(others[len(kinds) :], axis=1)
+            bits = _sample_bits(n_trees, others[len(kinds) :])
             yield pa.RecordBatch.from_pylist([{"label": label.tobytes(), "samples": bits.tobytes(), "bins": bins}])
 
-    def unpack(row: Row) -> _Part:
+    def unpack(row: Row) -> _Block:
         label, bins = np.frombuffer(row.label), list(map(np.frombuffer, row.bins, kinds))
-        return _Block(np.frombuffer(row.samples, np.uint8).reshape(-1, math.ceil(len(label) / 8)), bins), label
+        return _Block(bundled(bins), np.frombuffer(row.samples, np.uint8).reshape(-1, math.ceil(len(label) / 8)), label)
 
     numbers = data.fitting.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
     return _kept(numbers.mapInArrow(pack, "label binary, samples binary, bins array<binary>").rdd.map(unpack))
 
 
+def _draw_words(settings: GBTRegressor) -> Iterator[Column]:
+    """Whether each tree samples a row, as bits of integers, which reach Python far faster than a column for each."""
+    # Each tree's sample goes by the seed and the row's place in its partition.
+    seed, share = settings.getSeed(), settings.getSubsamplingRate()
+    draws = [(F.rand(seed + number + 1) < share).cast("int") for number in range(settings.getMaxIter())]
+    for first in range(0, len(draws), _DRAWS_PER_WORD):
+        yield reduce(lambda word, bit: word.bitwiseOR(bit), map(F.shiftleft, draws[first:], range(_DRAWS_PER_WORD)))
+
+
+def _sample_bits(n_trees: int, words: Sequence[np.ndarray]) -> np.ndarray:
+    """The :func:`_draw_words` of some rows, as a bit for each row, tree by tree."""
+    places = (divmod(number, _DRAWS_PER_WORD) for number in range(n_trees))
+    return np.array([np.packbits(words[word] & (1 << bit) != 0) for word, bit in places])
+
+
 def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """The batches, joined into tables of about ``n_rows``."""
     waiting, size = [], 0
@@ -112,12 +136,12 @@ def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(waiting)
 
 
-def _grow(parts: RDD, number: int, factor: float, starts: np.ndarray, max_depth: int) -> Tree:
+def _grow(parts: RDD, factor: float, starts: np.ndarray, max_depth: int) -> Tree:
     """Fit a tree to ``factor`` times the residuals of its sample, with one Spark job for each level."""
     rounds = max(1, math.ceil(math.log(parts.getNumPartitions(), _TASKS_ADDED_AT_ONCE)))
     tree, parents, counted = {}, {}, [ROOT]
     for depth in range(max(1, max_depth)):
-        count = partial(_histograms, dict(tree), counted, number, factor, starts)
+        count = partial(_histograms, dict(tree), counted, factor, starts)
         level = dict(zip(counted, parts.mapPartitions(count).treeReduce(np.add, rounds)))
         level |= {node ^ 1: parents[node // 2] - level[node] for node in counted if node != ROOT}
         parents, counted = level, []
@@ -133,22 +157,17 @@ def _grow(parts: RDD, number: int, factor: float, starts: np.ndarray, max_depth:
 
 
 def _histograms(
-    tree: Tree, leaves: Sequence[int], number: int, factor: float, starts: np.ndarray, parts: Iterable[_Part]
+    tree: Tree, leaves: Sequence[int], factor: float, starts: np.ndarray, parts: Iterable[_Part]
 ) -> Iterator[np.ndarray]:
     """For each of the leaves, the count and the total of its sampled rows in every bin of every feature."""
     _settle_worker()
     sums = np.zeros((len(leaves), 2, starts[-1]))
-    for block, residual in parts:
-        sampled = np.unpackbits(block.samples[number], count=len(residual)).view(bool)
-        for leaf, inside in _members(tree, block, sampled):
-            if leaf not in leaves:
-                continue
-            rows, (counts, totals) = np.flatnonzero(inside), sums[leaves.index(leaf)]
-            targets = factor * residual.take(rows)
-            for column, start, end in zip(block.bins, starts, starts[1:]):
-                bins = column.take(rows).astype(np.intp)
-                counts[start:end] += np.bincount(bins, minlength=end - start)
-                totals[start:end] += np.bincount(bins, targets, minlength=end - start)
+    for bundles, (sample, residual) in parts:
+        columns = Columns(bundles)
+        for leaf, inside in _members(tree, columns, np.unpackbits(sample, count=len(residual)).view(bool)):
+            if leaf in leaves and len(rows := np.flatnonzero(inside)):
+                columns.add_to(sums[leaves.index(leaf)], starts, rows, None, residual.take(rows))
+    sums[:, 1] *= factor
     yield sums
 
 
@@ -167,24 +186,24 @@ def _best_split(histogram: np.ndarray, starts: np.ndarray) -> tuple[Split, Node,
     return split, Node(*left[:, best].tolist()), Node(*right[:, best].tolist())
 
 
-def _members(tree: Tree, block: _Block, chosen: np.ndarray, node: int = ROOT) -> Iterator[tuple[int, np.ndarray]]:
+def _members(tree: Tree, columns: Columns, chosen: np.ndarray, node: int = ROOT) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf below a node, and which of the chosen rows reach it."""
     if node in tree and (split := tree[node].split):
-        left = chosen & (block.bins[split.feature] <= split.last_left_bin)
-        yield from _members(tree, block, left, 2 * node)
-        yield from _members(tree, block, chosen ^ left, 2 * node + 1)
+        left = chosen & (columns[split.feature] <= split.last_left_bin)
+        yield from _members(tree, columns, left, 2 * node)
+        yield from _members(tree, columns, chosen ^ left, 2 * node + 1)
     else:
         yield node, chosen
 
 
-def _less_tree(tree: Tree, weight: float, part: _Part) -> np.ndarray:
-    """The residuals of all rows of a block, less the tree's weighted estimates."""
-    block, residual = part
+def _next_targets(tree: Tree, weight: float, number: int, rows: tuple[_Part, np.ndarray]) -> _Targets:
+    """The sample of tree ``number``, and the residuals of all rows less the weighted estimates of the tree before."""
+    (bundles, (_, residual)), samples = rows
     places, estimates = np.zeros(len(residual), np.min_scalar_type(len(tree))), []
-    for leaf, inside in _members(tree, block, np.ones(len(places), bool)):
+    for leaf, inside in _members(tree, Columns(bundles), np.ones(len(places), bool)):
         places += inside.view(np.uint8) * places.dtype.type(len(estimates))
         estimates.append(weight * tree[leaf].mean)
-    return residual - np.take(estimates, places)
+    return samples[number], residual - np.take(estimates, places)
 
 
 @cache
