@@ -11,6 +11,7 @@ from footfall.models import histograms, learners
 from footfall.models.bundles import Columns, bundled
 from footfall.models.learners import BoostedTrees
 from footfall.models.matrix import TrainingSet, in_random_share
+from footfall.plans.modelling import jobs
 from tests.helpers import rows_of
 
 
@@ -63,3 +64,14 @@ def test_a_level_reads_little_more_than_the_residuals(shared_features, level_byt
     monkeypatch.setattr(learners, "_MIN_PACKED_ROWS", 0)
     BoostedTrees(max_trees=2, max_depth=1, patience=None).fit(shared_features)
     assert max(level_bytes) < 12 * shared_features.n_fitting
+
+
+def test_bundled_features_each_keep_their_own_importance(spark, shared_features, level_bytes, monkeypatch):
+    monkeypatch.setattr(jobs, "prepare_training", lambda *arguments: (None, shared_features))
+    learner = BoostedTrees(max_trees=2, max_depth=2)
+    expected = rows_of(jobs.boosted_feature_importance(spark, {}, learner=learner))
+    monkeypatch.setattr(learners, "_MIN_PACKED_ROWS", 0)
+    importance = rows_of(jobs.boosted_feature_importance(spark, {}, learner=learner))
+    assert [row[:3] for row in importance] == [row[:3] for row in expected]
+    assert [row[3] for row in importance] == pytest.approx([row[3] for row in expected], abs=1e-10)
+    assert max(level_bytes) < 12 * shared_features.n_fitting
