@@ -75,3 +75,13 @@ def test_bundled_features_each_keep_their_own_importance(spark, shared_features,
     assert [row[:3] for row in importance] == [row[:3] for row in expected]
     assert [row[3] for row in importance] == pytest.approx([row[3] for row in expected], abs=1e-10)
     assert max(level_bytes) < 12 * shared_features.n_fitting
+
+
+def test_bundled_features_give_the_same_learning_curve(spark, shared_features, level_bytes, monkeypatch):
+    monkeypatch.setattr(jobs, "prepare_training", lambda *arguments: (None, shared_features))
+    learner = BoostedTrees(max_trees=3, max_depth=2)
+    expected = rows_of(jobs.boosted_learning_curve(spark, {}, learner=learner))
+    monkeypatch.setattr(learners, "_MIN_PACKED_ROWS", 0)
+    curve = rows_of(jobs.boosted_learning_curve(spark, {}, learner=learner))
+    assert np.array(curve) == pytest.approx(np.array(expected), abs=1e-10)
+    assert max(level_bytes) < 12 * shared_features.n_fitting
