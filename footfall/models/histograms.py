@@ -1,16 +1,16 @@
-"""Boosting on large tables, from histograms that Spark tasks add up over packed columns.
+"""Boosted trees and forests on large tables, from histograms that Spark tasks add up over packed columns.
 
-``GBTRegressor`` caches several objects for each row, and visits every row and feature for each level of each tree. Here
-a level reads only a row's bundled features, its residual and whether this tree samples it, and only the smaller side of
-a split is counted, since the other is its parent less that.
+Spark ML caches several objects for each row, and visits every row and feature for each level of each tree. Here a
+level reads only a row's bundled features, its target and how often the growing trees sample it, and only the smaller
+side of a split is counted, since the other is its parent less that.
 
-Thresholds, row samples and the choice of splits are those of ``GBTRegressor``, so the trees are too, except where two
-splits are equally good. The driver sees only histograms, whose size the depth and the number of bins bound.
+Thresholds, row samples and the choice of splits are those of Spark ML, so the trees are too, except where two splits
+are equally good. The driver sees only histograms, whose size the model's settings bound.
 """
 
 import gc
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, partial, reduce
 from operator import attrgetter
 from typing import NamedTuple
@@ -18,13 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, CPickleSerializer, StorageLevel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Row
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.models.bundles import Bundle, Columns, bundled
 from footfall.models.matrix import TrainingSet, feature_array
-from footfall.models.trees import ROOT, Node, Split, Tree, as_model, split_thresholds
+from footfall.models.trees import ROOT, Node, Split, Tree, as_model, split_thresholds, with_bootstrap_counts
 from footfall.sources.workspace import supply_package
 
 # A task works on one block of about so many rows at a time.
@@ -51,25 +51,29 @@ class _Block(NamedTuple):
 _Targets = tuple[np.ndarray, np.ndarray]
 _Part = tuple[list[Bundle], _Targets]
 
+# By number, the trees that are still growing and those of their leaves whose rows are to be counted.
+_Growing = dict[int, tuple[Tree, list[int]]]
+
 
 def fit_boosted(settings: GBTRegressor, data: TrainingSet) -> GBTRegressionModel:
     """The model that ``settings`` describe, for squared loss with every feature open to every split."""
     spark, thresholds = data.rows.sparkSession, split_thresholds(settings, data.fitting)
     supply_package(spark)
     starts = np.cumsum([0, *(len(cuts) + 1 for cuts in thresholds)])
-    packed = _packed(data, thresholds, settings)
+    drawn, n_trees = data.fitting.select(*_numbers(data), *_draw_words(settings)), settings.getMaxIter()
+    packed = _packed(drawn, thresholds, n_trees, partial(_sample_bits, n_trees))
     features, samples = (_kept(packed.map(attrgetter(name))) for name in ("bundles", "samples"))
     targets, earlier = packed.map(lambda block: (block.samples[0], block.label)), packed
     trees, weights = [], []
     try:
-        for number in range(settings.getMaxIter()):
+        for number in range(n_trees):
             targets = _kept(targets)
             if number and number % _TREES_PER_CHECKPOINT == 0:
                 targets.checkpoint()
             # The first tree is fitted to the label, and later ones to twice the residual.
             factor, weight = (2.0, settings.getStepSize()) if number else (1.0, 1.0)
             parts = features.zip(targets)
-            trees.append(_grow(parts, factor, starts, settings.getMaxDepth()))
+            trees += _grow(partial(_count_residuals, parts, factor, starts), 1, starts, settings.getMaxDepth())
             weights.append(weight)
             if earlier is packed:
                 # The samples are copied out while the packed rows are still cached.
@@ -82,29 +86,49 @@ def fit_boosted(settings: GBTRegressor, data: TrainingSet) -> GBTRegressionModel
     return as_model(spark, settings, trees, weights, thresholds)
 
 
+def fit_forest(settings: RandomForestRegressor, data: TrainingSet) -> RandomForestRegressionModel:
+    """The forest that ``settings`` describe, with every feature open to every split. Its trees grow side by side."""
+    spark, thresholds = data.rows.sparkSession, split_thresholds(settings, data.fitting)
+    supply_package(spark)
+    starts = np.cumsum([0, *(len(cuts) + 1 for cuts in thresholds)])
+    drawn, n_trees = with_bootstrap_counts(settings, data.fitting, _numbers(data)), settings.getNumTrees()
+    blocks = _packed(drawn, thresholds, n_trees, partial(np.array, dtype=np.uint8))
+    try:
+        trees = _grow(partial(_count_labels, blocks, starts), n_trees, starts, settings.getMaxDepth())
+    finally:
+        blocks.unpersist()
+    return as_model(spark, settings, trees, [1.0] * len(trees), thresholds)
+
+
 def _kept(values: RDD) -> RDD:
     """The values, cached one by one. ``zip`` would send batches of them through Python once more on every pass."""
     return values._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _packed(data: TrainingSet, thresholds: Sequence[np.ndarray], settings: GBTRegressor) -> RDD:
-    """The fitting rows as cached blocks with their labels, partition for partition."""
+def _numbers(data: TrainingSet) -> list[Column]:
+    """The label and then each feature."""
+    features = feature_array(data.feature_names)
+    return [F.col("label").cast("double"), *(features[place] for place in range(len(data.feature_names)))]
+
+
+def _packed(
+    rows: DataFrame, thresholds: Sequence[np.ndarray], n_trees: int, as_bytes: Callable[[list], np.ndarray]
+) -> RDD:
+    """Rows of :func:`_numbers` and then the trees' draws as cached blocks, partition for partition."""
     kinds, block_rows = [np.min_scalar_type(len(cuts)) for cuts in thresholds], _BLOCK_ROWS
-    features, draws, n_trees = feature_array(data.feature_names), _draw_words(settings), settings.getMaxIter()
-    columns = [F.col("label").cast("double"), *(features[place] for place in range(len(kinds))), *draws]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches, block_rows):
             label, *others = (column.to_numpy() for column in table.columns)
             bins = [cuts.searchsorted(x).astype(kind).tobytes() for cuts, x, kind in zip(thresholds, others, kinds)]
-            bits = _sample_bits(n_trees, others[len(kinds) :])
-            yield pa.RecordBatch.from_pylist([{"label": label.tobytes(), "samples": bits.tobytes(), "bins": bins}])
+            samples = as_bytes(others[len(kinds) :])
+            yield pa.RecordBatch.from_pylist([{"label": label.tobytes(), "samples": samples.tobytes(), "bins": bins}])
 
     def unpack(row: Row) -> _Block:
         label, bins = np.frombuffer(row.label), list(map(np.frombuffer, row.bins, kinds))
-        return _Block(bundled(bins), np.frombuffer(row.samples, np.uint8).reshape(-1, math.ceil(len(label) / 8)), label)
+        return _Block(bundled(bins), np.frombuffer(row.samples, np.uint8).reshape(n_trees, -1), label)
 
-    numbers = data.fitting.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
+    numbers = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
     return _kept(numbers.mapInArrow(pack, "label binary, samples binary, bins array<binary>").rdd.map(unpack))
 
 
@@ -136,24 +160,41 @@ def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(waiting)
 
 
-def _grow(parts: RDD, factor: float, starts: np.ndarray, max_depth: int) -> Tree:
-    """Fit a tree to ``factor`` times the residuals of its sample, with one Spark job for each level."""
-    rounds = max(1, math.ceil(math.log(parts.getNumPartitions(), _TASKS_ADDED_AT_ONCE)))
-    tree, parents, counted = {}, {}, [ROOT]
+def _grow(
+    count: Callable[[_Growing], dict[int, np.ndarray]], n_trees: int, starts: np.ndarray, max_depth: int
+) -> list[Tree]:
+    """Grow trees level by level, from the histograms that one call of ``count`` gives for each level."""
+    trees, levels = [{} for _ in range(n_trees)], {}
+    growing = {number: (tree, [ROOT]) for number, tree in enumerate(trees)}
     for depth in range(max(1, max_depth)):
-        count = partial(_histograms, dict(tree), counted, factor, starts)
-        level = dict(zip(counted, parts.mapPartitions(count).treeReduce(np.add, rounds)))
-        level |= {node ^ 1: parents[node // 2] - level[node] for node in counted if node != ROOT}
-        parents, counted = level, []
-        for node, histogram in level.items():
-            tree[node] = Node(*histogram[:, : starts[1]].sum(axis=1).tolist())
-            if depth < max_depth and (best := _best_split(histogram, starts)):
-                split, left, right = best
-                tree |= {node: tree[node]._replace(split=split), 2 * node: left, 2 * node + 1: right}
-                counted.append(2 * node + (right.n_rows < left.n_rows))
-        if not counted:
+        for number, sums in count(growing).items():
+            tree, counted = growing.pop(number)
+            level = dict(zip(counted, sums))
+            level |= {node ^ 1: levels[number][node // 2] - level[node] for node in counted if node != ROOT}
+            levels[number], counted = level, []
+            for node, histogram in level.items():
+                tree[node] = Node(*histogram[:, : starts[1]].sum(axis=1).tolist())
+                if depth < max_depth and (best := _best_split(histogram, starts)):
+                    split, left, right = best
+                    tree |= {node: tree[node]._replace(split=split), 2 * node: left, 2 * node + 1: right}
+                    counted.append(2 * node + (right.n_rows < left.n_rows))
+            if counted:
+                growing[number] = tree, counted
+        if not growing:
             break
-    return tree
+    return trees
+
+
+def _count_residuals(parts: RDD, factor: float, starts: np.ndarray, growing: _Growing) -> dict[int, np.ndarray]:
+    """The histograms of one boosted tree, which is fitted to ``factor`` times the residuals of its sample."""
+    rounds = max(1, math.ceil(math.log(parts.getNumPartitions(), _TASKS_ADDED_AT_ONCE)))
+    return {0: parts.mapPartitions(partial(_histograms, *growing[0], factor, starts)).treeReduce(np.add, rounds)}
+
+
+def _count_labels(blocks: RDD, starts: np.ndarray, growing: _Growing) -> dict[int, np.ndarray]:
+    """The histograms of a forest. They are added up on the executors, tree by tree."""
+    sums = blocks.mapPartitions(partial(_forest_histograms, growing, starts))
+    return sums.reduceByKey(np.add, len(growing)).collectAsMap()
 
 
 def _histograms(
@@ -171,6 +212,22 @@ def _histograms(
     yield sums
 
 
+def _forest_histograms(
+    growing: _Growing, starts: np.ndarray, blocks: Iterable[_Block]
+) -> Iterable[tuple[int, np.ndarray]]:
+    """For each tree, :func:`_histograms` of the labels, in which a row counts as often as that tree drew it."""
+    _settle_worker()
+    sums = {number: np.zeros((len(leaves), 2, starts[-1])) for number, (_, leaves) in growing.items()}
+    for bundles, samples, label in blocks:
+        columns = Columns(bundles)
+        for number, (tree, leaves) in growing.items():
+            for leaf, inside in _members(tree, columns, samples[number] > 0):
+                if leaf in leaves and len(rows := np.flatnonzero(inside)):
+                    counts = samples[number].take(rows).astype(float)
+                    columns.add_to(sums[number][leaves.index(leaf)], starts, rows, counts, counts * label.take(rows))
+    return sums.items()
+
+
 def _best_split(histogram: np.ndarray, starts: np.ndarray) -> tuple[Split, Node, Node] | None:
     """The split that lowers a node's variance most, and its two sides. Ties go to the first feature and bin."""
     # Subtracting histograms leaves rounding errors in the totals of empty bins.

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegres
 from pyspark.sql import Column
 
 from footfall.models.boosting import first_trees, rmse_by_tree, trees_until_stop
-from footfall.models.histograms import fit_boosted
+from footfall.models.histograms import fit_boosted, fit_forest
 from footfall.models.matrix import SEED, VALIDATION_SHARE, TrainingSet, in_random_share
 
 # Spark splits a feature only at its quantiles. With the default of 32, the few busy slots that make up most of the
@@ -18,9 +18,12 @@ _BINS = 1024
 # What one task may spend on the bins of a forest's nodes. Spark takes more passes rather than exceed it.
 _HISTOGRAM_MEGABYTES = 64
 
-# From so many rows on, boosting on packed columns saves more than its Python tasks cost to start.
+# From so many rows on, growing trees on packed columns saves more than its Python tasks cost to start.
 _MIN_PACKED_ROWS = 1_000_000
 
+# A task on packed columns holds the bins of a whole level of the forest, so larger forests are left to Spark ML.
+_MAX_PACKED_LEAVES = 4096
+
 
 @dataclass(frozen=True, kw_only=True)
 class Learner(ABC):
@@ -91,6 +94,8 @@ class Forest(Learner):
             maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             seed=self.seed,
         )
+        if data.n_fitting >= _MIN_PACKED_ROWS and self.n_trees * 2**self.max_depth <= _MAX_PACKED_LEAVES:
+            return fit_forest(forest, data)
         return forest.fit(data.fitting)
 
 

@@ -1,4 +1,4 @@
-"""Regression trees as plain values, the thresholds that they may split at, and their form as a Spark ML model."""
+"""Regression trees as plain values, the thresholds and samples they grow from, and their form as a Spark ML model."""
 
 import json
 import math
@@ -7,8 +7,9 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.sources import files
 from footfall.sources.literals import small_table
@@ -49,7 +50,7 @@ class Node(NamedTuple):
 Tree = dict[int, Node]
 
 
-def split_thresholds(settings: GBTRegressor, rows: DataFrame) -> list[np.ndarray]:
+def split_thresholds(settings: GBTRegressor | RandomForestRegressor, rows: DataFrame) -> list[np.ndarray]:
     """For each feature, the ascending thresholds among which ``settings.fit(rows)`` would choose."""
     # Spark ML has no Python call for this step, and quantiles found in any other way would give other trees.
     ml, estimator = rows.sparkSession._jvm.org.apache.spark.ml, settings._to_java()
@@ -69,14 +70,41 @@ def split_thresholds(settings: GBTRegressor, rows: DataFrame) -> list[np.ndarray
     return [np.array([split.threshold() for split in feature]) for feature in splits]
 
 
+def with_bootstrap_counts(settings: RandomForestRegressor, rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
+    """The ``numbers`` of each row, and then for each tree how often ``settings.fit(rows)`` would draw that row."""
+    # Spark ML has no Python call for this step either, and any other sampler would give another forest.
+    spark, n_trees = rows.sparkSession, settings.getNumTrees()
+    jvm, session = spark._jvm, spark._jsparkSession
+    doubles, counts = session.implicits().newDoubleArrayEncoder(), session.implicits().newIntArrayEncoder()
+    values = getattr(rows.select(F.array(*numbers))._jdf, "as")(doubles).rdd()
+    sampler = jvm.org.apache.spark.ml.tree.impl.BaggedPoint
+    unweighted = getattr(sampler, "convertToBaggedRDD$default$5")()
+    share, seed = settings.getSubsamplingRate(), settings.getSeed()
+    drawn = sampler.convertToBaggedRDD(values, share, n_trees, settings.getBootstrap(), unweighted, seed)
+
+    sql, option = jvm.org.apache.spark.sql, jvm.scala.Option
+    encoders = sql.catalyst.encoders.AgnosticEncoders
+    fields = [
+        encoders.EncoderField(name, kind, False, sql.types.Metadata.empty(), option.apply(name), option.empty())
+        for name, kind in (("datum", doubles), ("subsampleCounts", counts))
+    ]
+    tag = jvm.scala.reflect.ClassTag.apply(sampler._java_lang_class)
+    table = session.createDataset(drawn, encoders.JavaBeanEncoder(tag, jvm.PythonUtils.toSeq(fields))).toDF()
+    return DataFrame(table, spark).select(
+        *(F.col("datum")[place] for place in range(len(numbers))),
+        *(F.col("subsampleCounts")[number] for number in range(n_trees)),
+    )
+
+
 def as_model(
     spark: SparkSession,
-    settings: GBTRegressor,
+    settings: GBTRegressor | RandomForestRegressor,
     trees: Sequence[Tree],
     weights: Sequence[float],
     thresholds: Sequence[np.ndarray],
-) -> GBTRegressionModel:
+) -> GBTRegressionModel | RandomForestRegressionModel:
     """The weighted trees as a Spark ML model, by way of its saved form. The nodes' variances are unknown, so NaN."""
+    model = GBTRegressionModel if isinstance(settings, GBTRegressor) else RandomForestRegressionModel
     chosen = {param.name: value for param, value in settings.extractParamMap().items()}
 
     def metadata(kind: str, params: dict, **sizes: int) -> str:
@@ -84,7 +112,7 @@ def as_model(
         contents = {"class": f"org.apache.spark.ml.regression.{kind}", "paramMap": params, "defaultParamMap": {}}
         return json.dumps(origin | contents | sizes)
 
-    of_model = metadata("GBTRegressionModel", chosen, numFeatures=len(thresholds), numTrees=len(trees))
+    of_model = metadata(model.__name__, chosen, numFeatures=len(thresholds), numTrees=len(trees))
     of_tree = metadata("DecisionTreeRegressionModel", {name: chosen[name] for name in ("maxDepth", "maxBins")})
     listing = [(number, of_tree, weight) for number, weight in enumerate(weights)]
     nodes = [(number, node) for number, tree in enumerate(trees) for node in _saved_nodes(tree, thresholds)]
@@ -92,7 +120,7 @@ def as_model(
         files.write_bytes(spark, files.join(folder, "metadata", "part-00000"), of_model.encode())
         small_table(spark, listing, _TREES).write.parquet(files.join(folder, "treesMetadata"))
         small_table(spark, nodes, _NODES).write.parquet(files.join(folder, "data"))
-        return GBTRegressionModel.load(folder)
+        return model.load(folder)
 
 
 def _saved_nodes(tree: Tree, thresholds: Sequence[np.ndarray]) -> Iterator[tuple]:
